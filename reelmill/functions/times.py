@@ -7,7 +7,7 @@ yyyy/MM label only on the way out.
 from __future__ import annotations
 
 from calendar import monthrange
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ ISO_WITH_ZONE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z
 ISO_WITHOUT_ZONE = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
 
 
+def utc_now() -> datetime:
+    """The current UTC wall-clock time, for stamps that don't come from the data."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def time_literal(moment: date | None) -> Column:
     """A date or time as a zone-less literal; `lit` would read it in this machine's time zone."""
     return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")

@@ -37,7 +37,9 @@ def forecast_monthly_posts(posts: DataFrame) -> DataFrame:
 
     author = Window.partitionBy("yt_user").orderBy("month")
     last_active = F.max(F.when(F.col("posts") > 0, F.col("month"))).over(author.rowsBetween(-max(LOOKBACK_MONTHS), -1))
-    features = {f"mean_{months}": F.log1p(F.avg("posts").over(author.rowsBetween(-months, -1))) for months in LOOKBACK_MONTHS}
+    features = {
+        f"mean_{months}": F.log1p(F.avg("posts").over(author.rowsBetween(-months, -1))) for months in LOOKBACK_MONTHS
+    }
     features["recency"] = F.zeroifnull(1 / (F.col("month") - last_active))
     months = unfold_months(authors, F.sequence(start, target)).withColumns(features)
     months, found = materialize_measured(

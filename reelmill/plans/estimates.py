@@ -83,12 +83,12 @@ def heavy_tags(posts: DataFrame) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(tag, {TRACKED_TAGS}) AS sketch"), F.count("*").alias("uses"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row when there is no sketch, where a plain aggregate would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_TAGS}) AS sketch"), F.sum("uses").alias("all_uses")
     )
     return (
-        merged.where("all_uses > 0")
-        .selectExpr("all_uses", f"inline(approx_top_k_estimate(sketch, {MOST_HEAVY_TAGS}))")
+        merged.selectExpr("all_uses", f"inline(approx_top_k_estimate(sketch, {MOST_HEAVY_TAGS}))")
         .where(F.col("count") >= HEAVY_SHARE * F.col("all_uses"))
         .selectExpr("item AS tag", "count AS uses")
     )

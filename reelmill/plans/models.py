@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import time_literal
+from reelmill.functions.times import time_literal, utc_now
 from reelmill.operators.joins import union_all
 from reelmill.operators.months import fold_months, unfold_months
 from reelmill.operators.quality import Checks
@@ -153,7 +152,7 @@ def check_models(lake: Lake) -> CheckRun:
     report = lake.overwrite("audit", "model_checks", union_all(reports).coalesce(1))
     failed_checks = sum(not check.passed for check in report.collect())
     verdict = {
-        "checked_at": time_literal(datetime.now(UTC).replace(tzinfo=None)),
+        "checked_at": time_literal(utc_now()),
         "failed_checks": F.lit(failed_checks).cast("bigint"),
         "failed": F.lit(failed_checks > 0),
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,7 +14,7 @@ from reelmill.functions.times import time_literal
 from reelmill.operators.quality import Checks
 from reelmill.operators.upsert import MergePolicy, absent_rows
 from reelmill.session import side_by_side
-from reelmill.sources.files import parse_proposal_lines
+from reelmill.sources.files import PROPOSAL_RECORD, parse_proposal_lines
 from reelmill.sources.tables import SCHEMAS, load
 from reelmill.sources.video_site import SEEN
 from reelmill.storage.lake import Lake, TableSpec
@@ -74,6 +74,12 @@ def active_handles(watchlist: DataFrame) -> DataFrame:
     return watchlist.where("active").select(bare_handle("handle").alias("handle")).distinct()
 
 
+def proposals_of(spark: SparkSession, creators: Sequence[tuple[str, str | None]]) -> DataFrame:
+    """A few (handle, name) pairs given by hand, in the shape of parsed CSV records."""
+    rows = [(number, handle or None, name or None) for number, (handle, name) in enumerate(creators)]
+    return spark.createDataFrame(rows, f"line_id bigint, {PROPOSAL_RECORD}")
+
+
 def add_to_watchlist(lake: Lake, proposals: DataFrame, added_at: datetime) -> DataFrame:
     """Insert the proposed handles that are valid and absent, as active, and return the watchlist."""
     watchlist = lake.table(WATCHLIST)

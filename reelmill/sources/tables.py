@@ -38,9 +38,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan Parquet files with the columns of the table `name`; no job has to read their footers first."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table; as its schema is declared, no job has to read file footers first."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan one input table of a data folder."""
+    return read_table(spark, table_path(data_dir, name), name)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -68,8 +68,16 @@ class Lake:
         return f"{namespace}.{table}"
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """A table or view, by its catalog name."""
-        return self.spark.table(self.name(layer, table))
+        """A table or view, by its catalog name.
+
+        A session without a metastore starts with an empty catalog; written tables are entered in it again.
+        """
+        name = self.name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            snapshot = self._open(layer, table, StructType()).snapshot_folder()
+            if snapshot:
+                point_table(self.spark, name, snapshot, self.spark.read.parquet(snapshot).schema)
+        return self.spark.table(name)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a keyed table; it is empty until something is written to it."""

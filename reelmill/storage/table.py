@@ -74,11 +74,14 @@ class Table:
         replaced = lookup(self.read(), added, self.key, "left_semi")
         return added.unionByName(replaced).select(column).distinct()
 
+    def snapshot_folder(self) -> str | None:
+        """Where the latest published snapshot lies, if there is one."""
+        return next((self._path(write) for write in reversed(self.history()) if write.is_snapshot), None)
+
     def create(self) -> None:
         """Make sure that the table exists, also in the catalog; rows that it has are kept."""
-        snapshots = [write for write in self.history() if write.is_snapshot]
-        if snapshots:
-            point_table(self.spark, self.name, self._path(snapshots[-1]), self.schema)
+        if snapshot := self.snapshot_folder():
+            point_table(self.spark, self.name, snapshot, self.schema)
         else:
             self.overwrite(self.read())
 

@@ -37,8 +37,8 @@ def _appended_folder(lake: Lake) -> str:
 
 def append_posts(lake: Lake, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Parse a stream of export lines and append them; the file sink's own log makes that exactly once."""
-    posts = parse_post_lines(lines, "file_name")
-    return start(lake, APPENDED_POSTS, posts.writeStream.format("parquet").option("path", _appended_folder(lake)), every)
+    writer = parse_post_lines(lines, "file_name").writeStream.format("parquet")
+    return start(lake, APPENDED_POSTS, writer.option("path", _appended_folder(lake)), every)
 
 
 def appended_posts(lake: Lake) -> DataFrame:
@@ -56,11 +56,15 @@ def file_accounts(posts: DataFrame) -> DataFrame:
     )
 
 
-def count_monthly_posts(lake: Lake, posts: DataFrame, users: DataFrame, every: str | None = None) -> StreamingQuery:
+def count_monthly_posts(
+    lake: Lake, posts: DataFrame, users: DataFrame | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep the posts and views per known creator and month; an id listed k times counts each post k times.
 
     The posts are summed first and only the changed sums meet the users, so no join sees a hot author's posts.
+    Without `users`, the lake's user table is read.
     """
+    users = lake.read("export", "users_yt") if users is None else users
     sums = posts.where("yt_user IS NOT NULL").groupBy(
         F.col("yt_user").alias("user_id"), month_number("published_at").alias("month")
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmill.functions.json_text import is_json
 from reelmill.operators.joins import lookup, union_all
 from reelmill.plans.extraction import PLAYLIST
-from reelmill.plans.raw_layer import POST_MERGE, POSTS, stored_posts, working_copy
+from reelmill.plans.raw_layer import POST_MERGE, POSTS, WATCHLIST, stored_posts, working_copy
 from reelmill.plans.refresh import followed_playlists, loaded_posts
 from reelmill.sources.tables import load, load_all
 from reelmill.sources.video_site import Answers
@@ -34,14 +34,16 @@ FETCH_HEALTH = TableSpec(
 
 
 def refresh_as_landed(
-    lake: Lake, responses: DataFrame, watchlist: DataFrame, every: str | None = None
+    lake: Lake, responses: DataFrame, watchlist: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the post table as the daily load would leave it for all responses that have landed so far.
 
     A page may land before the answer that ties it to a followed handle, and a later answer may untie it
     again. So every answer is kept, parsed, in a log. After each batch, the videos that it concerns are worked
-    out afresh from that log and from the rows that the table had when the stream began.
+    out afresh from that log and from the rows that the table had when the stream began. The stream must
+    therefore be the table's only writer. Without `watchlist`, the lake's is read.
     """
+    watchlist = lake.table(WATCHLIST).read() if watchlist is None else watchlist
     posts, baseline = lake.table(POSTS), lake.table(POSTS_BEFORE_STREAM)
     if not baseline.history():
         baseline.overwrite(posts.read())
@@ -85,7 +87,8 @@ def _concerned_videos(playlists: DataFrame, log: Answers, number: int) -> DataFr
     """The videos that the batch names, and those on playlists which it made followed or unfollowed."""
     switched = playlists.where(F.isnull("then") | F.isnull("now"))
     named = (rows.where(F.col("batch") == number) for rows in (log.listings, log.stats))
-    return union_all([*named, lookup(log.listings, switched, PLAYLIST, "left_semi")]).select("video_id").dropna().distinct()
+    on_switched = lookup(log.listings, switched, PLAYLIST, "left_semi")
+    return union_all([*named, on_switched]).select("video_id").dropna().distinct()
 
 
 def watch_fetch_health(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
