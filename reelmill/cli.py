@@ -33,7 +33,7 @@ STREAMS = {
     "top-videos": ("post_readings", readings.rank_videos),
     "milestones": ("post_readings", readings.record_milestones),
     "refresh-posts": ("api_responses", responses.refresh_as_landed),
-    "fetch-health": ("api_responses", responses.watch_fetch_health),
+    "fetch-health": ("api_responses", responses.count_fetches),
 }
 
 
@@ -127,6 +127,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job(_lake(spark, args), read_landed(spark, args.inbox, SCHEMAS[table]), every=args.every).awaitTermination()
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of old table versions, which may be expired."""
+    for folder in _lake(spark, args).superseded_folders():
+        print(folder)
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one job or report on a folder of input tables."""
     rows = all_reports()[args.name](spark, args.data)
@@ -173,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, lake, landed)
     command("readings", _readings, lake).add_argument("--readings", required=True, help="readings, as Parquet")
     command("models", _models, lake)
+    command("superseded", _superseded, lake)
 
     options = command("stream", _stream, lake)
     options.add_argument("name", choices=STREAMS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ TOPICS = 12
 LABEL_TAGS = 8
 ITERATIONS = 20
 # An iteration learns from about this many authors, or from more if it takes more to cover all of them once.
-AUTHORS_PER_ITERATION = 2_000
+AUTHORS_PER_ITERATION = 1_000
 # A tag ties authors to a topic only if this many use it.
 MIN_AUTHORS = 3
 # Tags are hashed into at most this many slots, which bounds both the model and an author's row.
@@ -31,50 +31,50 @@ def tag_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     """The `weight` of every `topic` for every tagging author, and the `topic_tags` that characterise it.
 
     Authors are the documents of a latent Dirichlet allocation, and their distinct tags the words. An
-    author's weights sum to 1, and are equal if hardly anyone shares their tags.
+    author's weights sum to 1, and are equal if hardly anyone shares their tags. If no tag at all is shared,
+    there are no topics and no rows.
     """
-    uses = tag_uses(posts.where("yt_user IS NOT NULL"), "yt_user").distinct()
-    reach = uses.groupBy("tag").agg(F.count("*").alias("authors"))
-    is_shared = F.col("authors") >= MIN_AUTHORS
-    uses, vocabulary = materialize_measured(
-        lookup(uses, reach, ["tag"]), "uses", tags=F.sum(F.when(is_shared, 1 / F.col("authors")).otherwise(0))
-    )
-    if vocabulary["tags"] is None:
+    uses = materialize(tag_uses(posts.where("yt_user IS NOT NULL"), "yt_user").distinct(), "uses")
+    reach = uses.groupBy("tag").agg(F.count("*").alias("authors")).where(F.col("authors") >= MIN_AUTHORS)
+    shared, found = materialize_measured(lookup(uses, reach, ["tag"]), "shared", uses=F.count("*"))
+    if not found["uses"]:
         return empty_table(posts.sparkSession, COLUMNS)
 
-    slot = F.when(is_shared, F.pmod(F.xxhash64("tag"), MAX_SLOTS))
-    documents = uses.groupBy("yt_user").agg(F.collect_set(slot).alias("slots"))
-    slots = min(MAX_SLOTS, 2 * round(vocabulary["tags"]) + 1)
-    mixes = materialize(_topic_mixes(documents, topics, slots), "mixes")
-    weights = mixes.select("yt_user", F.posexplode("mix").alias("topic", "weight"))
-    labelled = lookup(weights, _topic_labels(uses.where(is_shared), mixes), ["topic"], "left")
+    mixes = materialize(_topic_mixes(shared, topics), "mixes")
+    weights = (
+        uses.select("yt_user")
+        .distinct()
+        .join(mixes, "yt_user", "left")
+        .select("yt_user", F.posexplode(F.coalesce("mix", F.lit([1 / topics] * topics))).alias("topic", "weight"))
+    )
+    labelled = lookup(weights, _topic_labels(shared, mixes), ["topic"], "left")
     return labelled.withColumn("topic_tags", F.coalesce("topic_tags", F.array()))
 
 
-def _topic_mixes(documents: DataFrame, topics: int, slots: int) -> DataFrame:
-    vectors = HashingTF(numFeatures=slots, inputCol="slots", outputCol="features").transform(documents)
-    vectors, size = materialize_measured(vectors.drop("slots"), "documents", authors=F.count("*"))
+def _topic_mixes(uses: DataFrame, topics: int) -> DataFrame:
+    slot = F.pmod(F.xxhash64("tag"), MAX_SLOTS).cast("string")
+    documents = uses.groupBy("yt_user").agg(F.sort_array(F.collect_set(slot)).alias("slots"))
+    # Inference costs far more per byte than a scan, so even few documents are worth spreading over all cores.
+    spread = documents.repartition(uses.sparkSession.sparkContext.defaultParallelism, "yt_user")
+    documents, size = materialize_measured(spread, "documents", authors=F.count("*"))
+    vectors = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=MAX_SLOTS).fit(documents)
+    documents = vectors.transform(documents)
     model = LDA(
         k=topics,
         maxIter=ITERATIONS,
         subsamplingRate=min(1.0, max(1 / ITERATIONS, AUTHORS_PER_ITERATION / size["authors"])),
         learningOffset=1.0,
+        optimizeDocConcentration=False,
         seed=0,
-    ).fit(vectors)
-    inferred = vector_to_array(F.col("topicDistribution"))
-    mix = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.lit([1 / topics] * topics))
-    return model.transform(vectors).select("yt_user", mix.alias("mix"))
+    ).fit(documents)
+    return model.transform(documents).select("yt_user", vector_to_array(F.col("topicDistribution")).alias("mix"))
 
 
 def _topic_labels(uses: DataFrame, mixes: DataFrame) -> DataFrame:
-    """Each topic's best tags: used by many of its authors, and by few others."""
-    scores = (
-        lookup(uses, mixes, ["yt_user"])
-        .select("tag", F.posexplode("mix").alias("topic", "weight"))
-        .groupBy("topic", "tag")
-        .agg((F.sum("weight") * F.avg("weight")).alias("score"))
-    )
-    best = first_rows(scores, ["topic"], [F.desc("score"), "tag"], LABEL_TAGS, "place")
+    """Each topic's best tags: used by many of the authors whose main topic it is, and by few others."""
+    main_topics = mixes.selectExpr("yt_user", "int(array_position(mix, array_max(mix)) - 1) AS topic")
+    scores = lookup(uses, main_topics, ["yt_user"]).groupBy("topic", "tag", "authors").count()
+    best = first_rows(scores, ["topic"], [F.expr("count / authors * count").desc(), "tag"], LABEL_TAGS, "place")
     return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"].alias("topic_tags"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup
-from reelmill.storage.scratch import materialize, materialize_measured
+from reelmill.storage.scratch import LoopState
 
 
 def nearest_roots(links: DataFrame) -> DataFrame:
@@ -18,11 +18,10 @@ def nearest_roots(links: DataFrame) -> DataFrame:
     Where a target has several ways on, its best known distance is handed back until none improves.
     """
     links = links.select("node", "target", "arrived", F.lit(1).cast("bigint").alias("steps"))
-    known = None
+    loop, known = LoopState("links"), None
     while True:
-        links, state = materialize_measured(
+        links, state = loop.advance(
             _shorten(links),
-            "links",
             underway=F.count_if(~F.col("arrived")),
             nodes=F.count_if("arrived"),
             steps=total(F.when(F.col("arrived"), F.col("steps"))),
@@ -62,8 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a number of iterations that grows with the logarithm of a component's size.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    loop = LoopState("components")
     while True:
-        links = materialize(links.distinct(), "components")
+        links, _ = loop.advance(links.distinct())
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -104,11 +104,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     outgoing = outgoing.repartition("node").sortWithinPartitions("node").persist()
     received = nodes.select("node", F.lit(0.0).alias("received"))
     score = F.lit(1.0 / count)
+    loop = LoopState("ranks")
     try:
         for _ in range(iterations):
             sent = outgoing.join(received, "node", "left").groupBy(F.col("target").alias("node"))
-            received, sums = materialize_measured(
-                sent.agg(F.sum(score / F.col("degree")).alias("received")), "ranks", linked=total("received")
+            received, sums = loop.advance(
+                sent.agg(F.sum(score / F.col("degree")).alias("received")), linked=total("received")
             )
             score = (1.0 - damping * sums["linked"]) / count + damping * F.zeroifnull("received")
     finally:

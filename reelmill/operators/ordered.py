@@ -18,48 +18,54 @@ def value_band(value: Column) -> Column:
     return (F.signum(number) * F.log2(F.abs(number) + 1) * BANDS_PER_DOUBLING).cast("int")
 
 
+def _earlier(amount: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(amount).over(earlier_rows))
+
+
+def _chunk_totals(chunked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each chunk's `_subtotal`, the `_offset` that the chunks before it add up to, and its group's `overall`."""
+    subtotals = chunked.groupBy(*keys, "_chunk").agg(F.sum("_amount").alias("_subtotal"))
+    overall = F.sum("_subtotal").over(Window.partitionBy(*keys))
+    return subtotals.withColumns({"_offset": _earlier("_subtotal", keys, ["_chunk"]), "overall": overall})
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column | str], amount: Column
 ) -> DataFrame:
-    """Add `before`, the sum of `amount` over the group's earlier rows, and `overall`, that over all its rows.
+    """Add `before`, the sum of `amount` over the earlier rows of the group.
 
     Rows are ordered by `chunk`, then `order`. Each chunk is summed where it lies, and only one subtotal per
     chunk meets the rest of its group. Neither the keys nor the chunk may be null.
     """
     chunked = rows.withColumns({"_chunk": chunk, "_amount": amount})
     chunk_keys = [*keys, "_chunk"]
-    earlier = (Window.unboundedPreceding, -1)
-
-    group = Window.partitionBy(*keys).orderBy("_chunk")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        chunked.groupBy(*chunk_keys)
-        .agg(F.sum("_amount").alias("_subtotal"))
-        .select(
-            *chunk_keys,
-            F.sum("_subtotal").over(group.rowsBetween(*earlier)).alias("_offset"),
-            F.sum("_subtotal").over(whole_group).alias("overall"),
-        )
-    )
-    within = F.sum("_amount").over(Window.partitionBy(*chunk_keys).orderBy(*order).rowsBetween(*earlier))
     return (
-        chunked.withColumn("_within", within)
-        .join(offsets, chunk_keys)
-        .withColumn("before", F.zeroifnull("_offset") + F.zeroifnull("_within"))
-        .drop("_chunk", "_amount", "_offset", "_within")
+        chunked.withColumn("_within", _earlier("_amount", chunk_keys, order))
+        .join(_chunk_totals(chunked, keys), chunk_keys)
+        .select(*rows.columns, F.expr("_offset + _within AS before"))
     )
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the `median` of the non-null integers in `value`, and their number as `observations`.
 
-    The built-in median gathers all of a group's values in one buffer. This one counts equal values, and
-    finds the middle positions in the running total of those counts.
+    The built-in median gathers all of a group's values in one buffer. This one first counts rows per band to
+    find the band in the middle, and then counts rows per value within that band alone.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    placed = running_total(counts, keys, value_band(F.col(value)), [value], F.col("count"))
-    middle = placed.where("2 * before <= overall AND overall <= 2 * (before + count)")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("overall").alias("observations"))
+    chunk_keys = [*keys, "_chunk"]
+    is_middle = F.expr("overall BETWEEN 2 * _offset AND 2 * (_offset + _subtotal)")
+    banded = rows.where(F.isnotnull(value)).select(*keys, value, value_band(F.col(value)).alias("_chunk"))
+    middle_bands = _chunk_totals(banded.withColumn("_amount", F.lit(1)), keys).where(is_middle)
+    return (
+        lookup(banded, middle_bands, chunk_keys)
+        .groupBy(*chunk_keys, "_offset", "overall", value)
+        .agg(F.count("*").alias("_subtotal"))
+        .withColumn("_offset", F.col("_offset") + _earlier("_subtotal", chunk_keys, [value]))
+        .where(is_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"), F.max("overall").alias("observations"))
+    )
 
 
 def full_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -24,6 +24,8 @@ SPLIT_FACTOR = 4
 MAX_BUCKET_ITEMS = 4
 # A set with more items than this is ordered in chunks.
 LARGE_SET = 10_000
+# The 64-bit words of the bitmap that summarises a set.
+BITMAP_WORDS = 8
 
 
 def similar_pairs(
@@ -40,7 +42,8 @@ def similar_pairs(
     max_depth = min(MAX_BUCKET_ITEMS, math.ceil(_share_of_smaller(threshold) * min_size))
     fronts = materialize(_fronts(members, owners, threshold, max_depth), "fronts")
     candidates = _candidates(union_all(_buckets(fronts, threshold, max_depth, split_factor)), threshold)
-    return _owner_pairs(materialize(_verified(candidates, members, threshold), "similar"), owners)
+    similar_sets = _verified(_with_close_bitmaps(candidates, owners, threshold), members, threshold)
+    return _owner_pairs(materialize(similar_sets, "similar"), owners)
 
 
 def _share_of_smaller(threshold: Fraction) -> Fraction:
@@ -58,10 +61,15 @@ def _most_shared() -> Column:
 
 
 def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
-    """Each `owner` with its `size` and its `set_id`, the smallest owner with the same 128-bit fingerprint."""
+    """Each `owner` with `size`, `bitmap` and `set_id`, the smallest owner with the same 128-bit fingerprint."""
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
-    sized = members.groupBy("owner").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
-    sized = sized.where(F.col("size") >= min_size)
+    words = (f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(BITMAP_WORDS))
+    sized = (
+        members.withColumn("bit", F.pmod(F.hash("item"), 64 * BITMAP_WORDS))
+        .groupBy("owner")
+        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"), F.array(*map(F.expr, words)).alias("bitmap"))
+        .where(F.col("size") >= min_size)
+    )
     sets = sized.groupBy("size", "fingerprint").agg(F.min("owner").alias("set_id"))
     return lookup(sized, sets, ["size", "fingerprint"]).drop("fingerprint")
 
@@ -121,6 +129,15 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _with_close_bitmaps(candidates: DataFrame, owners: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every item flips one bit, so two sets differ in at least as many items as their bitmaps do in bits."""
+    for side in ("a", "b"):
+        candidates = lookup(candidates, owners.selectExpr(f"owner {side}", f"bitmap bitmap_{side}"), [side])
+    differing = sum(F.expr(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])") for word in range(BITMAP_WORDS))
+    sizes = F.expr("size_a + size_b")
+    return candidates.where(_reaches(sizes - differing, _share_of_smaller(threshold), sizes))
+
+
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the smaller set's items that the larger has too, and keep the similar pairs."""
     items_of_a = lookup(candidates, members.withColumnRenamed("owner", "a"), ["a"])

@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 from reelmill.functions.times import minute_number
 from reelmill.storage.scratch import materialize
 
-CHUNK_MINUTES = 60
-
 
 def versions(observations: DataFrame, key: str, time: str, tiebreak: str, values: Sequence[str]) -> DataFrame:
     """One row per unbroken run of equal `values` in a key's observations, ordered by `time` and `tiebreak`.
 
     Gives the key, `version` from 1, the values, the run's `observations`, `valid_from` and `valid_to`, which
-    is null for the open version. Runs are found within each hour on its own. Only an hour's first and last
-    run can continue elsewhere, so at most two rows per hour meet the rest of their key in one task.
+    is null for the open version. Runs are found within each minute on its own. Only a minute's first and last
+    run can continue elsewhere, so at most two rows per minute meet the rest of their key in one task.
     """
     chunked = observations.select(
         F.col(key).alias("key"),
-        F.floor(minute_number(time) / CHUNK_MINUTES).alias("chunk"),
+        minute_number(time).alias("chunk"),
         F.col(time).alias("valid_from"),
         F.col(tiebreak).alias("tiebreak"),
         F.struct(*values).alias("content"),

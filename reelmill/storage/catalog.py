@@ -1,4 +1,4 @@
-"""Catalog entries for files that are already written."""
+"""Catalog entries for files that are already written. They are all external, so none of this touches a file."""
 
 from __future__ import annotations
 
@@ -6,27 +6,42 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
     """Create the namespace `name` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Make the external table `name` show the Parquet files at `path`.
+    """Make `name` an external table of the Parquet files at `path`.
 
-    With unchanged columns that is one catalog update, so readers never miss the table. A managed table or a
-    view of that name belongs to someone else and is refused.
+    If it is such a table with the same columns already, that is one catalog update and no reader misses it.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
-            return
-        spark.sql(f"DROP TABLE {name}")
+    kind = _existing_kind(spark, name)
+    if kind == "TABLE" and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+        return
+    if kind:
+        spark.sql(f"DROP {kind} {name}")
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(path)}")
+
+
+def point_view(spark: SparkSession, name: str, select: str) -> None:
+    """Make `name` a view of `select`."""
+    if _existing_kind(spark, name) == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+
+
+def _existing_kind(spark: SparkSession, name: str) -> str | None:
+    """TABLE, VIEW or None. A managed table is refused: it isn't ours, and dropping it would delete its files."""
+    if not spark.catalog.tableExists(name):
+        return None
+    table_type = spark.catalog.getTable(name).tableType
+    if table_type not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} exists and is not an external table")
+    return "VIEW" if table_type == "VIEW" else "TABLE"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as its methods take it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -20,24 +21,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, so that the catalog and the readers mean the same place."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents where they are absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all; fails if it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from reelmill.session import side_by_side
 from reelmill.storage import folders
-from reelmill.storage.catalog import create_namespace, point_table
+from reelmill.storage.catalog import create_namespace, point_table, point_view
 from reelmill.storage.scratch import shared_folder, unique_name
-from reelmill.storage.table import Table
+from reelmill.storage.table import Table, published_writes, since_snapshot
 
 LAYERS = ("export", "analysis", "raw", "staging", "intermediate", "mart", "audit")
 
@@ -70,13 +70,14 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         """A table or view, by its catalog name.
 
-        A session without a metastore starts with an empty catalog; written tables are entered in it again.
+        A session without a metastore starts with an empty catalog; overwritten tables are entered in it again.
         """
-        name = self.name(layer, table)
-        if not self.spark.catalog.tableExists(name):
-            snapshot = self._open(layer, table, StructType()).snapshot_folder()
-            if snapshot:
-                point_table(self.spark, name, snapshot, self.spark.read.parquet(snapshot).schema)
+        name, folder = self.name(layer, table), self._folder(layer, table)
+        if not self.spark.catalog.tableExists(name) and (writes := published_writes(self.spark, folder)):
+            if not writes[-1].is_snapshot:
+                raise LookupError(f"{name} is not in the catalog; a keyed table is opened with Lake.table")
+            snapshot = f"{folder}/{writes[-1].folder}"
+            point_table(self.spark, name, snapshot, self.spark.read.parquet(snapshot).schema)
         return self.spark.table(name)
 
     def table(self, spec: TableSpec) -> Table:
@@ -95,7 +96,7 @@ class Lake:
 
     def publish_view(self, layer: str, view: str, select: str) -> DataFrame:
         """Create or replace a view and return it as read back."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {select}")
+        point_view(self.spark, self.name(layer, view), select)
         return self.read(layer, view)
 
     def register_source(self, layer: str, table: str, path: str, columns: str) -> None:
@@ -107,5 +108,16 @@ class Lake:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/streams/{stream}"
 
+    def superseded_folders(self) -> Iterator[str]:
+        """The folders of writes that a later snapshot has replaced, for a retention rule to expire."""
+        for layer in LAYERS:
+            for table in folders.list_names(self.spark, f"{self.root}/{layer}"):
+                writes = published_writes(self.spark, self._folder(layer, table))
+                for write in writes[: len(writes) - len(since_snapshot(writes))]:
+                    yield f"{self._folder(layer, table)}/{write.folder}"
+
+    def _folder(self, layer: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}"
+
     def _open(self, layer: str, table: str, schema: StructType, key: tuple[str, ...] = ()) -> Table:
-        return Table(self.spark, self.name(layer, table), f"{self.root}/{layer}/{table}", schema, key)
+        return Table(self.spark, self.name(layer, table), self._folder(layer, table), schema, key)

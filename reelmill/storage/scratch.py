@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelmill.storage import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,9 +33,25 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+class ScratchFolder:
+    """A folder of this run's own making inside the shared folder."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.path = f"{shared_folder(spark)}/{unique_name(purpose)}"
+
+    def write(self, rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Fill the folder with `rows`; return them as read back, and the aggregates `totals` from the same pass."""
+        observation = Observation()
+        if totals:
+            rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+        rows.write.parquet(self.path)
+        return self._spark.read.schema(rows.schema).parquet(self.path), observation.get if totals else {}
+
+    def discard(self) -> None:
+        """Remove the folder, once nothing reads it any more."""
+        file_system, location = folders.locate(self._spark, self.path)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -42,14 +60,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like a checkpoint. As Parquet, the result also lets later steps prune columns, and
     gives the optimizer its true size in place of an estimate that grows with every join of a loop.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return materialize_measured(rows, purpose)[0]
 
 
-def materialize_measured(rows: DataFrame, purpose: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, purpose: str, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and take the aggregates `totals` during the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed, purpose), observation.get
+    return ScratchFolder(rows.sparkSession, purpose).write(rows, **totals)
+
+
+class LoopState:
+    """Materializes one state of a loop after the other, and keeps only the latest."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._latest: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `materialize_measured`; the rows that the call before returned can't be read afterwards."""
+        previous, self._latest = self._latest, ScratchFolder(rows.sparkSession, self._purpose)
+        written = self._latest.write(rows, **totals)
+        if previous:
+            previous.discard()
+        return written

@@ -1,9 +1,9 @@
-"""Overwrites and upserts for plain Parquet tables, in three steps: write, check, publish.
+"""Overwrites and upserts for plain Parquet tables, which have no MERGE: write, check, publish.
 
 A write goes to a new folder, and counts only once an empty marker file names it. So a job that stops at any
 point leaves the table as it was, and a write may read the table that it replaces. An upsert writes only the
-changed rows; after `MAX_PENDING_CHANGES` of them, the table is rewritten as one snapshot. No file is ever
-deleted here. A table has one writer at a time.
+changed rows, which a view lays over the last snapshot; after `MAX_PENDING_CHANGES` of them, a new snapshot
+is written. No file is ever deleted here. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,14 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill.operators.joins import lookup
 from reelmill.sources.tables import empty_table
-from reelmill.storage import folders
-from reelmill.storage.catalog import point_table
+from reelmill.storage import catalog, folders
 from reelmill.storage.scratch import unique_name
 
 MAX_PENDING_CHANGES = 16
 
+# A row is current unless a later write names its key. The rows of the last write need no such test.
+CURRENT_ROWS = """
+SELECT {columns}
+FROM (
+    SELECT {columns}, 0 AS _write FROM {snapshot}
+    UNION ALL
+    SELECT {columns}, _write FROM {changes} WHERE NOT _removed AND _write < {last} AND {first} < {last}
+) AS older
+LEFT ANTI JOIN (SELECT {key}, max(_write) AS _write FROM {changes} GROUP BY {key}) AS newer
+    ON {same_key} AND older._write < newer._write
+UNION ALL
+SELECT {columns} FROM {changes} WHERE NOT _removed AND _write = {last}
+"""
+
 
 @dataclass(frozen=True)
 class Write:
@@ -37,11 +49,9 @@ class Write:
 
 
 class Table:
-    """A table under `folder` whose latest snapshot is also in the catalog as `name`."""
+    """A table under `folder`, whose current rows the catalog shows as `name`."""
 
-    def __init__(
-        self, spark: SparkSession, name: str, folder: str, schema: StructType, key: tuple[str, ...] = ()
-    ):
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType, key: tuple[str, ...] = ()):
         self.spark = spark
         self.name = name
         self.folder = folder
@@ -50,38 +60,34 @@ class Table:
 
     def history(self) -> list[Write]:
         """The published writes, oldest first."""
-        markers = (name.split("~", 2) for name in folders.list_names(self.spark, f"{self.folder}/published"))
-        return [Write(int(number), folder, label) for number, folder, label in markers]
+        return published_writes(self.spark, self.folder)
 
     def read(self, including: Write | None = None) -> DataFrame:
         """The current rows, or the rows as they would be after publishing the staged write `including`."""
-        writes = _since_snapshot(self.history() + ([including] if including else []))
+        writes = since_snapshot(self.history() + ([including] if including else []))
         if not writes:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(writes)
-        if len(writes) > 1:
-            newest = self._scan(writes[1:]).groupBy(*self.key).agg(F.max("_write").alias("_newest"))
-            rows = lookup(rows, newest, self.key, "left").where("_newest IS NULL OR _write = _newest")
-        return rows.where("_removed IS NULL").select(*self.schema.names)
+        snapshot, *changes = writes
+        if not changes:
+            return self.rows_of(snapshot)
+        select = self._current_rows(changes, "{snapshot}", "{changes}")
+        return self.spark.sql(select, snapshot=self.rows_of(snapshot), changes=self._scan_changes(changes))
 
     def rows_of(self, write: Write) -> DataFrame:
         """The rows that one write adds."""
-        return self._scan([write]).where("_removed IS NULL").select(*self.schema.names)
+        if write.is_snapshot:
+            return self.spark.read.schema(self.schema).parquet(self._path(write))
+        return self._scan_changes([write]).where("NOT _removed").select(*self.schema.names)
 
     def touched_by(self, staged: Write, column: str) -> DataFrame:
         """The distinct values of `column` in the rows that staged changes add and in those they replace."""
         added = self.rows_of(staged)
-        replaced = lookup(self.read(), added, self.key, "left_semi")
-        return added.unionByName(replaced).select(column).distinct()
-
-    def snapshot_folder(self) -> str | None:
-        """Where the latest published snapshot lies, if there is one."""
-        return next((self._path(write) for write in reversed(self.history()) if write.is_snapshot), None)
+        return added.unionByName(self.read().join(added, self.key, "left_semi")).select(column).distinct()
 
     def create(self) -> None:
         """Make sure that the table exists, also in the catalog; rows that it has are kept."""
-        if snapshot := self.snapshot_folder():
-            point_table(self.spark, self.name, snapshot, self.schema)
+        if history := self.history():
+            self._show_in_catalog(*since_snapshot(history))
         else:
             self.overwrite(self.read())
 
@@ -94,23 +100,25 @@ class Table:
         self.publish(self.stage_changes(rows, replacing))
 
     def compact(self) -> None:
-        """Fold pending changes into a snapshot, so that the catalog name shows the current rows."""
-        history = self.history()
-        if history and not history[-1].is_snapshot:
+        """Fold pending changes into a snapshot, which is cheaper to read many times."""
+        if len(since_snapshot(self.history())) > 1:
             self.overwrite(self.read())
         else:
             self.create()
 
-    def stage_snapshot(self, rows: DataFrame) -> Write:
-        """The writing half of `overwrite`; readers see nothing until it is published."""
-        write = Write(len(self.history()) + 1, unique_name("snapshot"))
+    def stage_snapshot(self, rows: DataFrame, label: str = "") -> Write:
+        """The writing half of `overwrite`. `label` is published with the rows, to record what they came from."""
+        write = Write(len(self.history()) + 1, unique_name("snapshot"), label)
         rows.select(*self.schema.names).write.parquet(self._path(write))
         return write
 
     def stage_changes(self, rows: DataFrame, replacing: DataFrame | None = None, label: str = "") -> Write:
-        """The writing half of `upsert`. `label` is published with the rows, to record what they came from."""
-        write = Write(len(self.history()) + 1, unique_name("changes"), label)
-        changes = rows.select(*self.schema.names)
+        """The writing half of `upsert`; readers see nothing until it is published."""
+        history = self.history()
+        if not history:
+            return self.stage_snapshot(rows, label)
+        write = Write(len(history) + 1, unique_name("changes"), label)
+        changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
@@ -122,26 +130,46 @@ class Table:
         history = self.history()
         if write.number != len(history) + 1:
             raise RuntimeError(f"{self.name} was changed by another job after this write was staged")
-        marker = f"{write.number:010d}~{write.folder}~{write.label}"
-        folders.make_marker(self.spark, f"{self.folder}/published/{marker}")
-        if write.is_snapshot:
-            point_table(self.spark, self.name, self._path(write), self.schema)
-        elif len(_since_snapshot(history)) >= MAX_PENDING_CHANGES:
+        folders.make_marker(self.spark, f"{self.folder}/published/{write.number:010d}~{write.folder}~{write.label}")
+        snapshot, *changes = since_snapshot([*history, write])
+        self._show_in_catalog(snapshot, *changes)
+        if len(changes) >= MAX_PENDING_CHANGES:
             self.compact()
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of writes before the latest snapshot, for the storage's retention rule to expire."""
-        history = self.history()
-        return [self._path(write) for write in history[: len(history) - len(_since_snapshot(history))]]
+    def _show_in_catalog(self, snapshot: Write, *changes: Write) -> None:
+        if changes:
+            pattern = self.folder + "/{" + ",".join(write.folder for write in changes) + "}"
+            select = self._current_rows(list(changes), f"parquet.`{self._path(snapshot)}`", f"parquet.`{pattern}`")
+            catalog.point_view(self.spark, self.name, select)
+        else:
+            catalog.point_table(self.spark, self.name, self._path(snapshot), self.schema)
+
+    def _current_rows(self, writes: list[Write], snapshot: str, changes: str) -> str:
+        return CURRENT_ROWS.format(
+            columns=", ".join(self.schema.names),
+            key=", ".join(self.key),
+            same_key=" AND ".join(f"older.{column} <=> newer.{column}" for column in self.key),
+            snapshot=snapshot,
+            changes=changes,
+            first=writes[0].number,
+            last=writes[-1].number,
+        )
+
+    def _scan_changes(self, writes: list[Write]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_write", "integer")
+        return self.spark.read.schema(schema).parquet(*map(self._path, writes))
 
     def _path(self, write: Write) -> str:
         return f"{self.folder}/{write.folder}"
 
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_write", "integer").add("_removed", "boolean")
-        return self.spark.read.schema(schema).parquet(*map(self._path, writes))
+
+def published_writes(spark: SparkSession, folder: str) -> list[Write]:
+    """The published writes of the table under `folder`, oldest first."""
+    markers = (name.split("~", 2) for name in folders.list_names(spark, f"{folder}/published"))
+    return [Write(int(number), subfolder, label) for number, subfolder, label in markers]
 
 
-def _since_snapshot(writes: list[Write]) -> list[Write]:
+def since_snapshot(writes: list[Write]) -> list[Write]:
+    """The writes that make up the current rows: the last snapshot and the changes after it."""
     start = max((index for index, write in enumerate(writes) if write.is_snapshot), default=0)
     return writes[start:]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelmill.storage import folders
 from reelmill.storage.lake import Lake
-from reelmill.storage.scratch import new_folder
+from reelmill.storage.scratch import ScratchFolder
 
 MAX_BATCH_BYTES = 64 * 1024**3
 DELIVERIES = 3
@@ -32,8 +32,8 @@ def replay(lake: Lake, archive: DataFrame, job: StreamJob, deliveries: int = DEL
     the job is started from its checkpoint and stops when it has caught up, as it does on a schedule.
     """
     spark = lake.spark
-    folder = new_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    folder = ScratchFolder(spark, "replay")
+    waiting, inbox = f"{folder.path}/waiting", f"{folder.path}/inbox"
     dealt = archive.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
     dealt.write.partitionBy("delivery").parquet(waiting)
     folders.make_folder(spark, inbox)
@@ -41,3 +41,4 @@ def replay(lake: Lake, archive: DataFrame, job: StreamJob, deliveries: int = DEL
         if delivery.startswith("delivery="):
             folders.move(spark, f"{waiting}/{delivery}", f"{inbox}/{delivery}")
             job(lake, read_landed(spark, inbox, archive.schema)).awaitTermination()
+    folder.discard()

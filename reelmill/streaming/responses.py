@@ -24,12 +24,12 @@ REFRESH_STREAM = "refresh_posts"
 POSTS_BEFORE_STREAM = TableSpec("raw", "posts_before_stream", POSTS.columns, POSTS.key)
 
 HEALTH_WINDOW = "5 minutes"
-FETCH_HEALTH = TableSpec(
+IDS_PER_BLOCK = 1024
+FETCH_COUNTS = TableSpec(
     "audit",
-    "fetch_health",
-    "window_start timestamp_ntz, endpoint string, responses bigint, failed bigint, malformed bigint, "
-    "error_rate double",
-    key=("window_start", "endpoint"),
+    "fetch_counts",
+    "window_start timestamp_ntz, endpoint string, outcome string, id_block bigint, responses int",
+    key=("window_start", "endpoint", "outcome", "id_block"),
 )
 
 
@@ -91,26 +91,36 @@ def _concerned_videos(playlists: DataFrame, log: Answers, number: int) -> DataFr
     return union_all([*named, on_switched]).select("video_id").dropna().distinct()
 
 
-def watch_fetch_health(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the numbers of all, failed and malformed responses per endpoint and `HEALTH_WINDOW`.
+def count_fetches(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the numbers of distinct good, failed and malformed responses per endpoint and `HEALTH_WINDOW`.
 
-    Bodies are judged before repeated deliveries are dropped, so neither the shuffle nor the state has any.
+    The state holds the ids seen, in sets of at most `IDS_PER_BLOCK`. Unlike `dropDuplicates`, that merges
+    copies before the shuffle, and it spreads a busy window over many tasks.
     """
-    succeeded = F.col("status").eqNullSafe(200)
-    health = (
-        responses.select(
-            "response_id",
+    outcome = F.when(~F.col("status").eqNullSafe(200), "failed").when(is_json(F.col("body")), "good")
+    counts = (
+        responses.groupBy(
+            F.window("fetched_at", HEALTH_WINDOW),
             "endpoint",
-            "fetched_at",
-            (~succeeded).alias("failed"),
-            (succeeded & ~is_json(F.col("body"))).alias("malformed"),
+            outcome.otherwise("malformed").alias("outcome"),
+            F.expr(f"response_id div {IDS_PER_BLOCK}").alias("id_block"),
         )
-        .dropDuplicates(["response_id"])
-        .groupBy(F.window("fetched_at", HEALTH_WINDOW), "endpoint")
-        .agg(F.count("*").alias("responses"), *(F.count_if(fault).alias(fault) for fault in ("failed", "malformed")))
-        .withColumns({"window_start": F.col("window.start"), "error_rate": F.expr("(failed + malformed) / responses")})
+        .agg(F.size(F.collect_set("response_id")).alias("responses"))
+        .withColumn("window_start", F.col("window.start"))
+    )
+    return upsert_stream(lake, FETCH_COUNTS, counts, every)
+
+
+def fetch_health(lake: Lake) -> DataFrame:
+    """The responses, failures and error rate per window and endpoint, as far as `count_fetches` has got."""
+    faults = {fault: F.when(F.col("outcome") == fault, F.col("responses")) for fault in ("failed", "malformed")}
+    return (
+        lake.table(FETCH_COUNTS)
+        .read()
+        .groupBy("window_start", "endpoint")
+        .agg(F.sum("responses").alias("responses"), *(total(count).alias(fault) for fault, count in faults.items()))
+        .withColumn("error_rate", F.expr("(failed + malformed) / responses"))
     )
-    return upsert_stream(lake, FETCH_HEALTH, health, every)
 
 
 def run_stream_refresh_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +134,5 @@ def run_stream_refresh_responses(spark: SparkSession, data_dir: str) -> DataFram
 def run_stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses across restarts, and return each endpoint's error rate in five-minute windows."""
     lake = Lake.scratch(spark, "stream")
-    replay(lake, load(spark, data_dir, "api_responses"), watch_fetch_health)
-    return lake.table(FETCH_HEALTH).read()
+    replay(lake, load(spark, data_dir, "api_responses"), count_fetches)
+    return fetch_health(lake)

@@ -50,6 +50,7 @@ def test_from_a_new_lake_to_marts_and_a_failed_check(run, data, in_lake):
     assert "cats" in run("daily", *in_lake, *landed, "--run-date", "2026-09-01")
     assert "No id" in run("readings", *in_lake, "--readings", table_path(data, "post_readings"))
     assert "not_null(stg_posts.views): 1" in run("models", *in_lake, status=1)
+    assert "mart/mart_top_tags/snapshot" in run("superseded", *in_lake)
 
 
 def test_from_export_files_to_the_analysis(run, data, in_lake, tmp_path):
@@ -60,10 +61,10 @@ def test_from_export_files_to_the_analysis(run, data, in_lake, tmp_path):
     assert "1970/01" in run("analyze", *in_lake)
 
 
-def test_a_stream_catches_up_and_stops(spark, run, data, in_lake, tmp_path):
+def test_a_stream_catches_up_and_stops(spark, run, data, in_lake):
     spark.read.parquet(table_path(data, "api_responses")).write.parquet(f"{data}/inbox")
     run("stream", "fetch-health", *in_lake, "--inbox", f"{data}/inbox")
-    assert len(list((tmp_path / "lake/audit/fetch_health/published").glob("0*"))) == 1
+    assert spark.table(f"{in_lake[-1]}audit.fetch_counts").count() == 4
 
 
 def test_a_report_is_printed_or_written(run, data):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelmill.operators import graphs
+from reelmill.storage.scratch import LoopState
 from tests.support import assert_rows
 
 LINKS = "node int, target int, arrived boolean"
@@ -13,14 +14,14 @@ LINKS = "node int, target int, arrived boolean"
 
 @pytest.fixture
 def iterations(monkeypatch):
-    """The purposes of the intermediate results that the algorithms write, one per iteration."""
-    written = []
+    """The states that the algorithms write, one per iteration."""
+    advance, written = LoopState.advance, []
 
-    def counting(write):
-        return lambda rows, purpose, **totals: written.append(purpose) or write(rows, purpose, **totals)
+    def counting(self, rows, **totals):
+        written.append(rows)
+        return advance(self, rows, **totals)
 
-    for name in ("materialize", "materialize_measured"):
-        monkeypatch.setattr(graphs, name, counting(getattr(graphs, name)))
+    monkeypatch.setattr(LoopState, "advance", counting)
     return written
 
 

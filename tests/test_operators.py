@@ -65,8 +65,8 @@ def test_medians_are_exact_and_skip_nulls(table, grouped, groups):
 def test_running_totals_do_not_depend_on_the_chunks(table, chunk_size):
     rows = table("key string, place int", *((key, place) for key in "ab" for place in range(10)))
     result = running_total(rows, ["key"], F.floor(F.col("place") / chunk_size), ["place"], F.col("place"))
-    expected = [(key, place, sum(range(place)), 45) for key in "ab" for place in range(10)]
-    assert_rows(result.select("key", "place", "before", "overall"), expected)
+    expected = [(key, place, sum(range(place))) for key in "ab" for place in range(10)]
+    assert_rows(result, expected)
 
 
 def test_the_last_row_wins_even_with_null_values(table):
@@ -114,11 +114,11 @@ def test_checks_count_repeated_values_and_null_rows(table):
     checks.require("t", rows.limit(0))
 
 
-def test_versions_are_stitched_across_hours(table):
+def test_versions_are_stitched_across_minutes(table):
     rng = random.Random(0)
     rows, expected = [], []
     for key, size, values in [("hot", 300, ["a", "b", None]), ("steady", 80, ["a"] * 9 + ["b"]), ("one", 1, [None])]:
-        times = sorted(at("2026-08-01") + timedelta(minutes=15 * rng.randrange(60)) for _ in range(size))
+        times = sorted(at("2026-08-01") + timedelta(seconds=15 * rng.randrange(60)) for _ in range(size))
         seen = [(key, time, number, rng.choice(values)) for number, time in enumerate(times)]
         runs = [list(run) for _, run in groupby(seen, key=lambda row: row[3])]
         ends = [run[0][1] for run in runs[1:]] + [None]

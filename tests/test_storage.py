@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill import Lake
 from reelmill.session import side_by_side
@@ -48,16 +49,17 @@ def test_a_failed_overwrite_leaves_the_table_and_a_good_one_may_read_it(lake, ta
     assert_rows(lake.overwrite("mart", "pairs", first.selectExpr("*", "7 AS `2026/01`")), [("a", 1, 7)])
 
 
-def test_changes_are_folded_into_a_snapshot_in_time(lake, table, monkeypatch):
+def test_the_catalog_shows_every_upsert_and_changes_are_folded_in_time(spark, lake, table, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_CHANGES", 3)
     pairs = lake.table(SPEC)
     pairs.create()
-    for value in range(3):
-        assert lake.read("raw", "pairs").isEmpty()
+    for value, kind in enumerate(["VIEW", "VIEW", "EXTERNAL", "VIEW"]):
         pairs.upsert(table(COLUMNS, ("a", value), (f"key{value}", value)))
-    assert_rows(lake.read("raw", "pairs"), [("a", 2), ("key0", 0), ("key1", 1), ("key2", 2)])
-    assert len(pairs.superseded_folders()) == 4
-    assert pairs.snapshot_folder() not in pairs.superseded_folders()
+        assert_rows(spark.table(pairs.name), [("a", value), *((f"key{n}", n) for n in range(value + 1))])
+        assert spark.catalog.getTable(pairs.name).tableType == kind
+    superseded = tuple(lake.superseded_folders())
+    assert len(superseded) == 4
+    assert not any(Path(folder).name in path for folder in superseded for path in pairs.read().inputFiles())
 
 
 def test_tables_are_found_again_by_an_empty_catalog(spark, table, tmp_path):
@@ -87,6 +89,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, table):
     assert shared in Lake.scratch(spark, "test").root
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    loop, rows = scratch.LoopState("doubling"), spark.range(1, 4)
+    for expected in (12, 24, 48):
+        rows, sums = loop.advance(rows.selectExpr("id * 2 AS id"), total=F.sum("id"))
+        assert sums == {"total": expected}
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("doubling_*"))) == 1
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         chosen = [None]
