@@ -1,88 +1,72 @@
-"""Tags to suggest to authors, from what authors with the same signature tags use.
+"""Tags to suggest to authors: those that most of their community use and they don't.
 
-An author's signature is the few tags that they use much and others little. Each signature tag gathers the
-tags of all authors who have it in theirs, and an author is offered what their own signature gathers. The work
-is a fixed multiple of the number of (author, tag) pairs; no author is compared with all tags or all authors.
+An author with n tags finds their best k unused ones among the first n + k of the community's ranking. So the
+result is that of scoring every tag for every author, for work in proportion to the (author, tag) pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup
+from reelmill.learning.communities import author_communities
+from reelmill.operators.joins import lookup, numbered_copies
 from reelmill.operators.months import Span
 from reelmill.operators.ordered import running_total
 from reelmill.operators.ranking import first_rows
 from reelmill.plans.engagement import authored_by_month
 from reelmill.plans.tags import tag_uses
 from reelmill.sources.tables import load
-from reelmill.storage.scratch import materialize
+from reelmill.storage.scratch import materialize, materialize_measured
 
 RECOMMENDATIONS = 5
 HELD_OUT_MONTHS = 6
 
-# The model's size: tags in an author's signature, and companions remembered for each such tag.
-SIGNATURE_TAGS = 10
-COMPANIONS = 40
-# A tag says something about other authors only if this many use it.
-MIN_AUTHORS = 5
+# The community of all authors, for those whose own has too few tags that are new to them.
+EVERYONE = -1
+# Most tags have one author. Tags with equally many are ranked in this many parts, by their hash.
+TIE_PARTS = 256
 
-PLACES_PER_BLOCK = 1_000
 USE = ["yt_user", "tag"]
 
 
 def recommend(uses: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each author in `uses` (yt_user, tag, uses), `count` tags that only others use, by `rank`.
-
-    Where the signature offers too few, the most widely used tags fill the list.
-    """
-    reach = uses.groupBy("tag").agg(F.count("*").alias("authors"))
-    scores = _signature_scores(uses, reach).join(uses, USE, "left_anti")
-    learned = materialize(first_rows(scores, ["yt_user"], [F.desc("score"), "tag"], count, "rank"), "suggested")
-    complete = learned.where(F.col("rank") == count)
-    short = uses.groupBy("yt_user").agg(F.count("*").alias("tags")).join(complete, "yt_user", "left_anti")
-    fillers = _popular_scores(short, reach, count).join(uses, USE, "left_anti").join(learned, USE, "left_anti")
-    offers = learned.drop("rank").unionByName(fillers)
-    return first_rows(offers, ["yt_user"], [F.desc("score"), "tag"], count, "rank").select("yt_user", "rank", "tag")
-
-
-def _signature_scores(uses: DataFrame, reach: DataFrame) -> DataFrame:
-    """A positive `score` for each author and each companion of their signature tags."""
-    all_authors = uses.agg(F.count_distinct("yt_user")).scalar()
-    weighted = lookup(uses, reach.where(F.col("authors") >= MIN_AUTHORS), ["tag"]).select(
-        "yt_user",
-        F.col("tag").alias("signature"),
-        (F.col("uses") * F.log1p(all_authors / F.col("authors"))).alias("weight"),
+    """For each author in the distinct `uses` (yt_user, tag), `count` tags that only others use, by `rank`."""
+    authors = author_communities(uses)
+    reach = lookup(uses, authors, ["yt_user"]).groupBy("community", "tag").agg(F.count("*").alias("authors"))
+    reach = materialize(reach, "reach")
+
+    needed = F.col("tags") + count
+    on_offer = reach.groupBy("community").agg(F.count("*").alias("on_offer"))
+    source = F.when(needed <= F.col("on_offer"), F.col("community")).otherwise(EVERYONE)
+    authors, found = materialize_measured(
+        lookup(authors, on_offer, ["community"]).withColumn("community", source),
+        "authors",
+        outgrown=F.count_if(F.col("community") == EVERYONE),
     )
-    signatures = first_rows(weighted, ["yt_user"], [F.desc("weight"), "signature"], SIGNATURE_TAGS, "place")
-    signatures = materialize(signatures.drop("place"), "signatures")
-    together = lookup(uses, signatures, ["yt_user"]).groupBy("signature", "tag").count()
-    companions = first_rows(together, ["signature"], [F.desc("count"), "tag"], COMPANIONS, "place").withColumn(
-        "share", F.col("count") / F.sum("count").over(Window.partitionBy("signature"))
-    )
-    return lookup(signatures, companions, ["signature"]).groupBy(*USE).agg(F.expr("sum(weight * share) AS score"))
+    if found["outgrown"]:
+        overall = reach.groupBy("tag").agg(F.lit(EVERYONE).alias("community"), F.sum("authors").alias("authors"))
+        reach = reach.unionByName(overall)
 
+    offers = lookup(numbered_copies(authors, needed, "place"), _rankings(reach), ["community", "place"])
+    unused = offers.join(uses, USE, "left_anti")
+    return first_rows(unused, ["yt_user"], ["place"], count, "rank").select("yt_user", "rank", "tag")
 
-def _popular_scores(authors: DataFrame, reach: DataFrame, count: int) -> DataFrame:
-    """A score below all learned ones for popular tags; of the first n + `count`, n can be the author's own."""
-    chunk = F.expr("pmod(xxhash64(tag), 64) - authors * 64")
-    popular = running_total(reach, [], chunk, ["tag"], F.lit(1)).select("tag", F.col("before").alias("place"))
-    places = (
-        authors.withColumn("last", F.col("tags") + count - 1)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), "last", F.lit(PLACES_PER_BLOCK))))
-        .withColumn("place", F.explode(F.sequence("block", F.least("last", F.col("block") + PLACES_PER_BLOCK - 1))))
-    )
-    return lookup(places, popular, ["place"]).select(*USE, (-F.col("place")).cast("double").alias("score"))
+
+def _rankings(reach: DataFrame) -> DataFrame:
+    """The `place`, from 0, of every tag in every community by its number of authors there."""
+    chunk = F.pmod(F.xxhash64("tag"), TIE_PARTS) - F.col("authors") * TIE_PARTS
+    placed = running_total(reach, ["community"], chunk, ["tag"], F.lit(1))
+    return placed.select("community", "tag", F.col("before").alias("place"))
 
 
 def tested_recommendations(posts: DataFrame) -> DataFrame:
     """Recommend from the posts before the last `HELD_OUT_MONTHS`; `hit` says if the author then used the tag."""
     is_training = F.col("month") <= Span.of(posts).last_month - HELD_OUT_MONTHS
     pairs = tag_uses(authored_by_month(posts), "yt_user", "month").groupBy(*USE)
-    pairs = materialize(pairs.agg(F.count_if(is_training).alias("uses")), "uses")
-    adopted = pairs.where("uses = 0").select(*USE, F.lit(True).alias("hit"))
-    offers = recommend(pairs.where("uses > 0")).join(adopted, USE, "left")
+    pairs = materialize(pairs.agg(F.bool_or(is_training).alias("known")), "uses")
+    adopted = pairs.where("NOT known").select(*USE, F.lit(True).alias("hit"))
+    offers = recommend(pairs.where("known").select(*USE)).join(adopted, USE, "left")
     return offers.select("yt_user", "rank", "tag", F.isnotnull("hit").alias("hit"))
 
 

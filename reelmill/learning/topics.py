@@ -2,79 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.learning.communities import COMMUNITIES, MIN_AUTHORS, author_communities
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_rows
 from reelmill.plans.tags import tag_uses
-from reelmill.sources.tables import empty_table, load
-from reelmill.storage.scratch import materialize, materialize_measured
+from reelmill.sources.tables import load
+from reelmill.storage.scratch import materialize
 
-TOPICS = 12
 LABEL_TAGS = 8
-ITERATIONS = 20
-# An iteration learns from about this many authors, or from more if it takes more to cover all of them once.
-AUTHORS_PER_ITERATION = 1_000
-# A tag ties authors to a topic only if this many use it.
-MIN_AUTHORS = 3
-# Tags are hashed into at most this many slots, which bounds both the model and an author's row.
-MAX_SLOTS = 2**18
 
-COLUMNS = "yt_user string, topic int, weight double, topic_tags array<string>"
 
-
-def tag_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
+def tag_topics(posts: DataFrame, topics: int = COMMUNITIES) -> DataFrame:
     """The `weight` of every `topic` for every tagging author, and the `topic_tags` that characterise it.
 
-    Authors are the documents of a latent Dirichlet allocation, and their distinct tags the words. An
-    author's weights sum to 1, and are equal if hardly anyone shares their tags. If no tag at all is shared,
-    there are no topics and no rows.
+    A topic is what one community of authors posts about. A tag speaks for a topic by the squared share of its
+    authors who are in that community, so tags that everyone uses say little. An author's weights are what
+    their tags say, scaled to sum to 1; they are equal if hardly anyone shares those tags.
     """
     uses = materialize(tag_uses(posts.where("yt_user IS NOT NULL"), "yt_user").distinct(), "uses")
-    reach = uses.groupBy("tag").agg(F.count("*").alias("authors")).where(F.col("authors") >= MIN_AUTHORS)
-    shared, found = materialize_measured(lookup(uses, reach, ["tag"]), "shared", uses=F.count("*"))
-    if not found["uses"]:
-        return empty_table(posts.sparkSession, COLUMNS)
+    tags = materialize(_authors_by_topic(uses, topics), "tags")
 
-    mixes = materialize(_topic_mixes(shared, topics), "mixes")
+    evidence = [F.sum((F.col("by_topic")[topic] / F.col("authors")) ** 2) for topic in range(topics)]
     weights = (
-        uses.select("yt_user")
-        .distinct()
-        .join(mixes, "yt_user", "left")
-        .select("yt_user", F.posexplode(F.coalesce("mix", F.lit([1 / topics] * topics))).alias("topic", "weight"))
+        lookup(uses, tags, ["tag"], "left")
+        .groupBy("yt_user")
+        .agg(F.array(*evidence).alias("evidence"), sum(evidence).alias("all_evidence"))
+        .select("yt_user", "all_evidence", F.posexplode("evidence").alias("topic", "evidence"))
+        .withColumn("weight", F.coalesce(F.col("evidence") / F.col("all_evidence"), F.lit(1 / topics)))
+    )
+    return lookup(weights, _topic_labels(tags), ["topic"], "left").select(
+        "yt_user", "topic", "weight", F.coalesce("topic_tags", F.array()).alias("topic_tags")
     )
-    labelled = lookup(weights, _topic_labels(shared, mixes), ["topic"], "left")
-    return labelled.withColumn("topic_tags", F.coalesce("topic_tags", F.array()))
 
 
-def _topic_mixes(uses: DataFrame, topics: int) -> DataFrame:
-    slot = F.pmod(F.xxhash64("tag"), MAX_SLOTS).cast("string")
-    documents = uses.groupBy("yt_user").agg(F.sort_array(F.collect_set(slot)).alias("slots"))
-    # Inference costs far more per byte than a scan, so even few documents are worth spreading over all cores.
-    spread = documents.repartition(uses.sparkSession.sparkContext.defaultParallelism, "yt_user")
-    documents, size = materialize_measured(spread, "documents", authors=F.count("*"))
-    vectors = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=MAX_SLOTS).fit(documents)
-    documents = vectors.transform(documents)
-    model = LDA(
-        k=topics,
-        maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, max(1 / ITERATIONS, AUTHORS_PER_ITERATION / size["authors"])),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=0,
-    ).fit(documents)
-    return model.transform(documents).select("yt_user", vector_to_array(F.col("topicDistribution")).alias("mix"))
+def _authors_by_topic(uses: DataFrame, topics: int) -> DataFrame:
+    """Each shared tag's number of `authors`, in all and `by_topic`."""
+    by_topic = F.array(*(F.count_if(F.col("community") == topic) for topic in range(topics)))
+    return (
+        lookup(uses, author_communities(uses, topics), ["yt_user"])
+        .groupBy("tag")
+        .agg(F.count("*").alias("authors"), by_topic.alias("by_topic"))
+        .where(F.col("authors") >= MIN_AUTHORS)
+    )
 
 
-def _topic_labels(uses: DataFrame, mixes: DataFrame) -> DataFrame:
-    """Each topic's best tags: used by many of the authors whose main topic it is, and by few others."""
-    main_topics = mixes.selectExpr("yt_user", "int(array_position(mix, array_max(mix)) - 1) AS topic")
-    scores = lookup(uses, main_topics, ["yt_user"]).groupBy("topic", "tag", "authors").count()
-    best = first_rows(scores, ["topic"], [F.expr("count / authors * count").desc(), "tag"], LABEL_TAGS, "place")
+def _topic_labels(tags: DataFrame) -> DataFrame:
+    """Each topic's best tags: used by many authors of its community, and by few others."""
+    counts = tags.select("tag", "authors", F.posexplode("by_topic").alias("topic", "inside")).where("inside > 0")
+    best = first_rows(counts, ["topic"], [F.expr("inside / authors * inside").desc(), "tag"], LABEL_TAGS, "place")
     return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"].alias("topic_tags"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 256
+COPIES_PER_BLOCK = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,6 +40,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread: Column | str
     return dealt.drop("_tiles").join(visiting.drop("_tiles"), [key, "_tile"]).drop("_tile")
 
 
+def numbered_copies(rows: DataFrame, count: Column, number: str) -> DataFrame:
+    """Each row `count` times, which is at least once, numbered from 0 in `number`.
+
+    This is a join with a table that has `count` equal rows per key. Those compress to almost nothing, so
+    adaptive execution would not split them; here, many tasks each make a block of one row's copies.
+    """
+    blocks = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BLOCK))))
+    numbers = F.sequence("_start", F.least(count, F.col("_start") + COPIES_PER_BLOCK) - 1)
+    return blocks.hint("rebalance").withColumn(number, F.explode(numbers)).drop("_start")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of `parts`, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.text import normal_tag
 from reelmill.functions.times import first_recent_day, month_label, month_label_of, month_number, time_literal
 from reelmill.functions.totals import total
-from reelmill.operators.joins import lookup, union_all
+from reelmill.operators.joins import lookup, numbered_copies, union_all
 from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.operators.ranking import leading_values, top_ranked
 from reelmill.sources.tables import SCHEMAS, load_all, table_path
@@ -47,9 +47,8 @@ class CreatorAnalysis:
         recent_months: int = RECENT_MONTHS,
         dedupe_users: bool = False,
     ):
-        user_ids = users.select("user_id").dropna()
-        self._users = user_ids.distinct() if dedupe_users else user_ids
-        self._listings = self._users.groupBy("user_id").agg(F.count("*").alias("listings"))
+        listings = F.lit(1).cast("bigint") if dedupe_users else F.count("*")
+        self._listings = users.where("user_id IS NOT NULL").groupBy("user_id").agg(listings.alias("listings"))
         self._posts = posts.withColumnRenamed("yt_user", "user_id")
         self._top = top
         self._recent_months = recent_months
@@ -76,9 +75,8 @@ class CreatorAnalysis:
             .withColumn("rank", (F.col("rank") - 1) * F.col("listings") + 1)
             .where(F.col("rank") <= self._top)
         )
-        best = lookup(recent, winners, ["user_id", measure])
-        once_per_listing = lookup(best, self._users, ["user_id"])
-        return once_per_listing.select("user_id", "title", measure, F.col("rank").cast("int"))
+        best = _once_per_listing(lookup(recent, winners, ["user_id", measure]))
+        return best.select("user_id", "title", measure, F.col("rank").cast("int"))
 
     def unresolved_authors(self) -> DataFrame:
         """The authors that the user table doesn't know, including null if a post has no author."""
@@ -91,10 +89,9 @@ class CreatorAnalysis:
 
     def posts_per_month_dense(self) -> DataFrame:
         """Each listed creator's posts in every month of the span, with zeros."""
-        series = fold_months(self._monthly_counts("left"), ["user_id"], ["publicacoes"])
+        series = fold_months(self._monthly_counts("left"), ["user_id", "listings"], ["publicacoes"])
         calendar = F.sequence(self.span.first_month, self.span.last_month)
-        dense = unfold_months(lookup(self._users, series, ["user_id"]), calendar)
-        return dense.select("user_id", _mes(), "publicacoes")
+        return unfold_months(_once_per_listing(series), calendar).select("user_id", _mes(), "publicacoes")
 
     def posts_per_month_pivot(self, months: list[str] | None = None) -> DataFrame:
         """The dense counts summed into one row per creator and one column per month.
@@ -103,7 +100,7 @@ class CreatorAnalysis:
         """
         months = [month_label_of(month) for month in self.span.months] if months is None else months
         if not months:
-            return self._users.limit(0)
+            return self._listings.select("user_id").where(F.lit(False))
         return (
             self._monthly_counts("left")
             .withColumn("mes", _mes())
@@ -141,6 +138,10 @@ class CreatorAnalysis:
         return self._listings.join(counts, "user_id", how).withColumn("publicacoes", F.expr("count * listings"))
 
 
+def _once_per_listing(rows: DataFrame) -> DataFrame:
+    return numbered_copies(rows, F.col("listings"), "listing")
+
+
 def _mes() -> Column:
     return month_label(F.col("month")).alias("mes")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.learning import forecasts, likes, recommendations, segments, topics
+from reelmill.learning import communities, forecasts, likes, recommendations, segments, topics
 from reelmill.sources.sources_sql import TAGGED_POSTS
 from reelmill.sources.tables import load
 from tests.support import assert_rows, at, duckdb_result, reading, rows_of
@@ -138,6 +138,20 @@ def test_recommended_tags_are_new_complete_and_better_than_popular_ones(spark, r
     assert tables == "messy_dir" or hits >= 1.3 * baseline
 
 
+def test_recommendations_ignore_the_held_out_months(spark, sample_dir):
+    posts = load(spark, sample_dir, "posts_creator")
+    retagged = posts.withColumn("tags", F.expr("if(published_at >= '2026-03-01', array(title), tags)")).repartition(3)
+    expected = rows_of(recommendations.tested_recommendations(posts).drop("hit"))
+    assert_rows(recommendations.tested_recommendations(retagged).drop("hit"), expected)
+
+
+def test_clusters_that_point_the_same_way_are_merged():
+    sums = np.array([[9.0, 1, 0], [0, 7, 0], [5, 0, 1], [0, 0, 6], [1, 8, 0], [0, 0, 0]])
+    groups = communities.merge_clusters(sums, 3)
+    assert groups[0] == groups[2] and groups[1] == groups[4] and {groups[0], groups[1], groups[3]} == {0, 1, 2}
+    assert communities.merge_clusters(sums[:2], 3) == [0, 1]
+
+
 def test_topics_recover_the_communities_that_tags_were_drawn_from(table):
     rng = random.Random(0)
     themes = ["cooking", "gaming", "travel"]
