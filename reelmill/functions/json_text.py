@@ -9,22 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
 def json_document(text: Column, data_type: str) -> Column:
-    """A one-element array with the parsed text, or null if the text isn't valid JSON.
+    """An array with the parsed text as its one element, or with none if the text isn't valid JSON.
 
     The element is null if the document is not of `data_type`. Exploding the array drops invalid text with a
     single parse, where a filter would make Spark parse once to test and once more to select.
     """
-    as_list = F.concat(F.lit("["), text, F.lit("]"))
     # The parser reaches "whole" only by getting through all of the text before it.
-    envelope = F.concat(F.lit('{"values":'), as_list, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, whole boolean", STRICT)
-    document = F.transform(F.array(parsed), lambda it: F.when(it["whole"], F.array(F.get(it["values"], 0))))
-    return F.when(F.json_array_length(as_list) == 1, document[0])
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
+    parsed = F.from_json(envelope, f"values array<{data_type}>, whole boolean, trouble string", STRICT)
+
+    def is_one_value(it: Column) -> Column:
+        # Trouble is a wrong type or a syntax error that the parser skipped; only then is the text read again.
+        recount = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+        return it["whole"] & (F.when(it["trouble"].isNull(), F.size(it["values"])).otherwise(recount) == 1)
+
+    values = F.flatten(F.filter(F.array(parsed), is_one_value)["values"])
+    return F.coalesce(values, F.array(F.lit(None)))
 
 
 def json_object(text: Column, data_type: str) -> Column:
@@ -34,7 +39,7 @@ def json_object(text: Column, data_type: str) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is valid JSON of any shape; false for null."""
-    return json_document(text, "struct<unused:string>").isNotNull()
+    return F.size(json_document(text, "struct<unused:string>")) == 1
 
 
 def json_field_types(text: Column) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import union_all
+from reelmill.functions.totals import total
 
 
 class QualityError(Exception):
@@ -24,18 +24,24 @@ class Checks:
     def report(self, model: str, rows: DataFrame) -> DataFrame:
         """One row per check: model, column_name, test, failures, passed.
 
-        A not_null check counts null rows, all columns in one scan. A unique check counts the non-null values
-        that occur more than once.
+        A not_null check counts null rows, and a unique check the non-null values that occur more than once.
+        All checks share one scan of `rows`.
         """
-        results = []
-        if self.not_null:
-            nulls = (_result(name, "not_null", F.count_if(F.isnull(name))) for name in self.not_null)
-            results.append(rows.agg(F.array(*nulls).alias("results")))
-        for name in self.unique:
-            repeated = rows.where(F.isnotnull(name)).groupBy(name).count().where("count > 1")
-            results.append(repeated.agg(F.array(_result(name, "unique", F.count("*"))).alias("results")))
+        nulls = {name: F.count_if(F.isnull(name)) for name in self.not_null}
+        repeats = {}
+        if self.unique:
+            values = F.posexplode(F.array(*(F.col(name).cast("string") for name in self.unique)))
+            by_value = rows.select(*self.not_null, values.alias("_column", "_value")).groupBy("_column", "_value")
+            rows = by_value.agg(F.count("_value").alias("_rows"), *(count.alias(name) for name, count in nulls.items()))
+            nulls = {name: total(F.when(F.col("_column") == 0, F.col(name))) for name in self.not_null}
+            repeats = {name: F.expr(f"count_if(_column = {n} AND _rows > 1)") for n, name in enumerate(self.unique)}
+        results = [
+            _result(name, test, failures)
+            for test, counts in [("unique", repeats), ("not_null", nulls)]
+            for name, failures in counts.items()
+        ]
         return (
-            union_all(results)
+            rows.agg(F.array(*results).alias("results"))
             .select(F.lit(model).alias("model"), F.inline("results"))
             .withColumn("passed", F.col("failures") == 0)
         )

@@ -46,8 +46,11 @@ class MergePolicy:
         )
 
     def changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The whole new rows for the keys that the condensed rows `incoming` add to or change in `stored`."""
-        resolved = self._resolve(stored, incoming, "left")
+        """The whole new rows for the keys that the condensed rows `incoming` add to or change in `stored`.
+
+        The stored rows are narrowed to those keys first, so a small batch never shuffles the whole table.
+        """
+        resolved = self._resolve(stored.join(incoming, self.key, "left_semi"), incoming, "left")
         changed = resolved.where("NOT (_first <=> _old_first AND _last <=> _old_last)")
         return changed.select(self.key, "_first.*", "_last.*")
 
@@ -67,6 +70,11 @@ class MergePolicy:
         )
 
 
+def with_replaced(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The `incoming` rows, and the `stored` rows of all other keys."""
+    return stored.join(incoming, key, "left_anti").unionByName(incoming.select(*stored.columns))
+
+
 def absent_rows(stored: DataFrame, proposed: DataFrame, key: str, order: str) -> DataFrame:
     """The first `proposed` row, by `order`, of each key that `stored` doesn't have."""
     values = F.struct(*(column for column in proposed.columns if column not in (key, order)))

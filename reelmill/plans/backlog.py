@@ -13,6 +13,7 @@ from reelmill.plans.raw_layer import CREATORS, POST_MERGE, POSTS, stored_posts,
 from reelmill.sources.readings import REQUIRED, usable_readings
 from reelmill.sources.tables import load, load_all
 from reelmill.storage.lake import Lake, TableSpec
+from reelmill.storage.scratch import ScratchFolder
 from reelmill.storage.table import Table, Write
 
 # The post table accepts nulls in these columns, but the staged posts must have them.
@@ -82,9 +83,10 @@ def upsert_readings_and_top_tags(lake: Lake, readings: DataFrame) -> None:
     staged = _stage_readings(posts, readings)
     # A late first reading can move a video to another channel, which touches the one that it leaves too.
     channels = posts.touched_by(staged, "channel_id")
-    touched = lookup(lake.table(CREATORS).read(), channels, ["channel_id"], "left_semi")
-    redone = top_tags(creators_posts(touched, posts.read(including=staged)))
-    lake.table(TOP_TAGS).upsert(redone, replacing=touched)
+    with ScratchFolder(lake.spark, "touched") as scratch:
+        touched, _ = scratch.write(lookup(lake.table(CREATORS).read(), channels, ["channel_id"], "left_semi"))
+        redone = top_tags(creators_posts(touched, posts.read(including=staged)))
+        lake.table(TOP_TAGS).upsert(redone, replacing=touched)
     posts.publish(staged)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import month_label, month_number
-from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup
 from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.operators.ordered import exact_median, full_rank

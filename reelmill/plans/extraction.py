@@ -24,6 +24,7 @@ from reelmill.sources.video_site import (
     channel_answers,
     delivered_once,
     listed_videos,
+    playlist_pages,
     uploads_answers,
     video_stats,
 )
@@ -38,6 +39,7 @@ PREVIEW_TITLE_LENGTH = 60
 PREVIEW_TAGS = 3
 
 PLAYLIST = ["run_date", "playlist_id"]
+FETCH_ORDER = ["fetched_at", "response_id"]
 
 
 def channel_directory(channels: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -73,17 +75,9 @@ def request_batches(responses: DataFrame, size: int = IDS_PER_REQUEST, since: st
     An id's position is its page's offset plus its place on the page, and the offsets are summed minute by
     minute, so even the longest playlist is never sorted in one task.
     """
-    wanted = F.filter("items.snippet", lambda snippet: snippet["publishedAt"] >= since)
-    pages = answers(responses, "playlist").select(
-        "run_date",
-        F.col("request_key").alias("playlist_id"),
-        "fetched_at",
-        "response_id",
-        F.array_compact(wanted["resourceId"]["videoId"]).alias("ids"),
-    )
-    placed = running_total(
-        pages.distinct(), PLAYLIST, minute_number("fetched_at"), ["fetched_at", "response_id"], F.size("ids")
-    )
+    pages = playlist_pages(responses, since).withColumn("ids", F.array_compact("videos.resourceId.videoId"))
+    pages = materialize(pages.drop("videos").where("size(ids) > 0").distinct(), "pages")
+    placed = running_total(pages, PLAYLIST, minute_number("fetched_at"), FETCH_ORDER, F.size("ids"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "video_id")))["video_id"]
     return (
         placed.select(*PLAYLIST, "before", F.posexplode("ids").alias("index", "video_id"))
@@ -101,20 +95,21 @@ def outcomes(watchlist: DataFrame, responses: DataFrame, since: str = PUBLISHED_
         .select(F.col("handle").alias("listed_as"), bare_handle("handle").alias("handle"), run_dates.alias("runs"))
         .select("listed_as", "handle", F.explode("runs").alias("run_date"))
     )
-    items = listed_videos(responses, since).select(*PLAYLIST, "response_id", "item_no").distinct()
-    counted = lookup(_directory(responses), items.groupBy(*PLAYLIST).count(), PLAYLIST, "left")
+    pages = playlist_pages(responses, since).withColumn("videos", F.array_size("videos")).distinct()
+    playlists = pages.groupBy(*PLAYLIST).agg(F.sum("videos").alias("videos"))
+    counted = lookup(_directory(responses), playlists, PLAYLIST, "left")
     outcome = (
         F.when(F.isnull("seen"), "not_reached")
         .when(F.isnull("channel_id"), "channel_not_found")
         .when(F.isnull("playlist_id"), "no_playlist")
-        .when(F.isnull("count"), "no_videos")
+        .when(F.zeroifnull("videos") == 0, "no_videos")
         .otherwise("loaded")
     )
     return lookup(expected, counted, ["run_date", "handle"], "left").select(
         "run_date",
         F.col("listed_as").alias("handle"),
         "channel_id",
-        F.zeroifnull("count").alias("videos"),
+        F.zeroifnull("videos").alias("videos"),
         outcome.alias("outcome"),
     )
 
@@ -124,19 +119,36 @@ def preview(proposals: DataFrame, responses: DataFrame, since: str = PUBLISHED_S
     proposed = proposals.select(F.col("handle").alias("proposed_as")).dropna().distinct()
     playlists = _directory(responses).select("handle", *PLAYLIST)
     reached = lookup(proposed.withColumn("handle", bare_handle("proposed_as")), playlists, ["handle"])
-    listed = listed_videos(responses, since).select(*PLAYLIST, "video_id", "title", "published_text", "seen")
-    firsts = first_rows(listed.distinct(), PLAYLIST, ["seen"], PREVIEW_VIDEOS, "sample_no")
-    samples = lookup(reached, firsts, PLAYLIST)
-    return lookup(samples, last_stats(video_stats(responses)), ["run_date", "video_id"], "left").select(
+    samples = lookup(reached, _first_videos(responses, since), PLAYLIST)
+    stats = last_stats(video_stats(responses).withColumn("tags", F.slice("tags", 1, PREVIEW_TAGS)))
+    return lookup(samples, stats, ["run_date", "video_id"], "left").select(
         "run_date",
         F.col("proposed_as").alias("handle"),
         "sample_no",
-        F.substring("published_text", 1, len("yyyy-MM-dd")).alias("published_day"),
-        F.substring("title", 1, PREVIEW_TITLE_LENGTH).alias("title"),
+        "published_day",
+        "title",
         "views",
         "likes",
-        F.coalesce(F.slice("tags", 1, PREVIEW_TAGS), F.array()).alias("tags"),
+        F.coalesce("tags", F.array()).alias("tags"),
+    )
+
+
+def _first_videos(responses: DataFrame, since: str) -> DataFrame:
+    """Each playlist's first videos by `sample_no`; those are always among the first of their own page."""
+    leading = F.posexplode(F.slice("videos", 1, PREVIEW_VIDEOS)).alias("index", "video")
+    shortened = (
+        playlist_pages(responses, since)
+        .select(*PLAYLIST, *FETCH_ORDER, leading)
+        .withColumns(
+            {
+                "video_id": F.col("video.resourceId.videoId"),
+                "published_day": F.substring("video.publishedAt", 1, len("yyyy-MM-dd")),
+                "title": F.substring("video.title", 1, PREVIEW_TITLE_LENGTH),
+            }
+        )
+        .drop("video")
     )
+    return first_rows(shortened.distinct(), PLAYLIST, [*FETCH_ORDER, "index"], PREVIEW_VIDEOS, "sample_no")
 
 
 def page_chains(responses: DataFrame) -> DataFrame:

@@ -86,8 +86,10 @@ def add_to_watchlist(lake: Lake, proposals: DataFrame, added_at: datetime) -> Da
     valid = proposals.where(
         (F.length("handle") <= MAX_HANDLE_LENGTH) & (F.zeroifnull(F.length("name")) <= MAX_NAME_LENGTH)
     )
-    absent = absent_rows(watchlist.read(), valid, key="handle", order="line_id")
-    watchlist.upsert(absent.withColumns({"active": F.lit(True), "added_at": time_literal(added_at)}))
+    listed = watchlist.read()
+    defaults = {"active": F.lit(True), "added_at": time_literal(added_at)}
+    added = absent_rows(listed, valid, key="handle", order="line_id").withColumns(defaults)
+    watchlist.overwrite(listed.unionByName(added))
     return watchlist.read()
 
 

@@ -1,4 +1,7 @@
-"""The daily load: from the watchlist and the landed responses into the raw creator and post tables."""
+"""The daily load: from the watchlist and the landed responses into the raw creator and post tables.
+
+A run reads every followed creator and video anew, so it changes most rows, and each load writes a new snapshot.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup, union_all
+from reelmill.operators.quality import Checks
 from reelmill.operators.ranking import last_row
+from reelmill.operators.upsert import with_replaced
 from reelmill.plans.extraction import PLAYLIST, channel_directory, last_stats
 from reelmill.plans.raw_layer import (
     CREATOR_CONSTRAINTS,
@@ -56,14 +61,18 @@ def creator_candidates(watchlist: DataFrame, responses: DataFrame, stored: DataF
 def refresh_creators(lake: Lake, watchlist: DataFrame, responses: DataFrame) -> DataFrame:
     """Upsert the creator table and return it. `audit.creator_candidates` tells which finds were refused."""
     creators = lake.table(CREATORS)
-    candidates = creator_candidates(watchlist, responses, creators.read())
-    candidates = lake.overwrite("audit", "creator_candidates", candidates)
-    staged = creators.stage_changes(candidates.where("NOT refused"))
-    CREATOR_CONSTRAINTS.require(creators.name, creators.read(including=staged))
-    creators.publish(staged)
+    stored = creators.read()
+    candidates = lake.overwrite("audit", "creator_candidates", creator_candidates(watchlist, responses, stored))
+    staged = creators.stage_snapshot(with_replaced(stored, candidates.where("NOT refused"), "handle"))
+    _publish_if_sound(creators, staged, CREATOR_CONSTRAINTS)
     return creators.read()
 
 
+def _publish_if_sound(table: Table, staged: Write, constraints: Checks) -> None:
+    constraints.require(table.name, table.rows_of(staged))
+    table.publish(staged)
+
+
 def followed_playlists(watchlist: DataFrame, answers: Answers) -> DataFrame:
     """The playlists that each run reaches from the followed handles."""
     channels = lookup(answers.channels, active_handles(watchlist), ["handle"], "left_semi")
@@ -90,24 +99,15 @@ def counter_losses(posts: DataFrame, watchlist: DataFrame, responses: DataFrame)
     )
 
 
-def _stage_load(posts: Table, watchlist: DataFrame, responses: DataFrame, since: str, label: str = "") -> Write:
-    answers = Answers.parse(responses, since)
+def _stage_load(posts: Table, watchlist: DataFrame, answers: Answers, label: str = "") -> Write:
     loaded = loaded_posts(followed_playlists(watchlist, answers), answers)
-    return posts.stage_changes(POST_MERGE.changes(posts.read(), loaded), label=label)
+    return posts.stage_snapshot(POST_MERGE.merged(posts.read(), loaded), label)
 
 
-def _publish_load(posts: Table, staged: Write) -> None:
-    # Changes replace rows by the unique key, so checking them alone keeps the whole table sound.
-    POST_CONSTRAINTS.require(posts.name, posts.rows_of(staged))
-    posts.publish(staged)
-
-
-def refresh_posts(
-    lake: Lake, watchlist: DataFrame, responses: DataFrame, since: str = PUBLISHED_SINCE
-) -> DataFrame:
+def refresh_posts(lake: Lake, watchlist: DataFrame, responses: DataFrame, since: str = PUBLISHED_SINCE) -> DataFrame:
     """Upsert the videos of all runs in `responses` at once, and return the post table."""
     posts = lake.table(POSTS)
-    _publish_load(posts, _stage_load(posts, watchlist, responses, since))
+    _publish_if_sound(posts, _stage_load(posts, watchlist, Answers.parse(responses, since)), POST_CONSTRAINTS)
     return stored_posts(lake)
 
 
@@ -130,30 +130,30 @@ def load_runs(
     deadline or a shutdown signal.
     """
     posts, figures = lake.table(POSTS), lake.table(LOADED_RUNS)
+    answers = Answers.parse(responses, since)
     done = {write.label for write in posts.history()}
     for run_date in days_with_runs(responses):
-        label = run_date.isoformat()
+        label, is_this_run = run_date.isoformat(), F.col("run_date") == run_date
         if label in done:
             continue
-        staged = _stage_load(posts, watchlist, responses.where(F.col("run_date") == run_date), since, label)
+        staged = _stage_load(posts, watchlist, answers.where(is_this_run), label)
         if should_stop(run_date):
             break
-        figures.upsert(_run_figures(posts, staged, run_date))
-        _publish_load(posts, staged)
+        other_runs = figures.read().where(~is_this_run)
+        figures.overwrite(other_runs.unionByName(_run_figures(posts.rows_of(staged), run_date)))
+        _publish_if_sound(posts, staged, POST_CONSTRAINTS)
         done.add(label)
     return figures.read().where(F.col("run_date").cast("string").isin(*done))
 
 
-def _run_figures(posts: Table, staged: Write, run_date: date) -> DataFrame:
-    states = {"before": posts.read(), "loaded": posts.rows_of(staged), "after": posts.read(including=staged)}
-    rows = union_all(rows.select(F.lit(state).alias("state"), "views") for state, rows in states.items())
-    before, loaded, after = (F.count_if(F.col("state") == state) for state in states)
-    return rows.agg(
+def _run_figures(posts_after: DataFrame, run_date: date) -> DataFrame:
+    inserted, loaded = (F.col(f"{seen}.day").eqNullSafe(run_date) for seen in ("first_seen", "last_seen"))
+    return posts_after.agg(
         F.lit(run_date).alias("run_date"),
-        (after - before).alias("inserted"),
-        (loaded - (after - before)).alias("updated"),
-        after.alias("posts"),
-        total(F.when(F.col("state") == "after", F.col("views"))).alias("total_views"),
+        F.count_if(inserted).alias("inserted"),
+        F.count_if(loaded & ~inserted).alias("updated"),
+        F.count("*").alias("posts"),
+        total("views").alias("total_views"),
     )
 
 

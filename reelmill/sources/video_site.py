@@ -83,6 +83,14 @@ def uploads_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def playlist_pages(responses: DataFrame, since: str = PUBLISHED_SINCE) -> DataFrame:
+    """Each playlist response with the snippets of its `videos` that were published `since`, in order."""
+    videos = F.filter("items.snippet", lambda snippet: snippet["publishedAt"] >= since)
+    return answers(responses, "playlist").select(
+        "run_date", F.col("request_key").alias("playlist_id"), "fetched_at", "response_id", videos.alias("videos")
+    )
+
+
 def listed_videos(responses: DataFrame, since: str | None = PUBLISHED_SINCE) -> DataFrame:
     """The items of all playlist pages that were published `since`; with None, also the undated ones."""
     items = _items(responses, "playlist")
@@ -95,7 +103,6 @@ def listed_videos(responses: DataFrame, since: str | None = PUBLISHED_SINCE) ->
         F.col("item.snippet.resourceId.videoId").alias("video_id"),
         F.col("item.snippet.channelId").alias("channel_id"),
         "item.snippet.title",
-        published.alias("published_text"),
         from_iso_time(published).alias("published_at"),
         _seen(F.col("item_no")),
     )
@@ -130,6 +137,10 @@ class Answers(NamedTuple):
         return cls(
             channel_answers(responses).drop("title", "description"),
             uploads_answers(responses),
-            listings.drop("response_id", "item_no", "published_text"),
+            listings.drop("response_id", "item_no"),
             video_stats(responses).drop("response_id", "item_no"),
         )
+
+    def where(self, condition: Column) -> Answers:
+        """The answers of all four kinds that meet `condition`."""
+        return Answers(*(rows.where(condition) for rows in self))

@@ -34,11 +34,21 @@ def unique_name(purpose: str) -> str:
 
 
 class ScratchFolder:
-    """A folder of this run's own making inside the shared folder."""
+    """A folder of this run's own making inside the shared folder.
+
+    It is removed when its `with` block ends or, since results are lazy, at the latest when the application does.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self.path = f"{shared_folder(spark)}/{unique_name(purpose)}"
+        self._file_system, self._location = folders.locate(spark, self.path)
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
 
     def write(self, rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Fill the folder with `rows`; return them as read back, and the aggregates `totals` from the same pass."""
@@ -46,12 +56,13 @@ class ScratchFolder:
         if totals:
             rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
         rows.write.parquet(self.path)
+        self._file_system.deleteOnExit(self._location)
         return self._spark.read.schema(rows.schema).parquet(self.path), observation.get if totals else {}
 
     def discard(self) -> None:
         """Remove the folder, once nothing reads it any more."""
-        file_system, location = folders.locate(self._spark, self.path)
-        file_system.delete(location, True)
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Overwrites and upserts for plain Parquet tables, which have no MERGE: write, check, publish.
 
 A write goes to a new folder, and counts only once an empty marker file names it. So a job that stops at any
-point leaves the table as it was, and a write may read the table that it replaces. An upsert writes only the
-changed rows, which a view lays over the last snapshot; after `MAX_PENDING_CHANGES` of them, a new snapshot
-is written. No file is ever deleted here. A table has one writer at a time.
+point leaves the table as it was, and a write may read the table that it replaces. A job that changes most
+rows writes a new snapshot. One that changes few writes only those, and a view lays them over the snapshot
+until `MAX_PENDING_CHANGES` have gathered. No file is ever deleted here. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,18 +20,17 @@ from reelmill.storage.scratch import unique_name
 
 MAX_PENDING_CHANGES = 16
 
-# A row is current unless a later write names its key. The rows of the last write need no such test.
+# A row is current unless a later write names its key.
 CURRENT_ROWS = """
+WITH changes AS (SELECT * FROM {changes})
 SELECT {columns}
 FROM (
     SELECT {columns}, 0 AS _write FROM {snapshot}
     UNION ALL
-    SELECT {columns}, _write FROM {changes} WHERE NOT _removed AND _write < {last} AND {first} < {last}
-) AS older
-LEFT ANTI JOIN (SELECT {key}, max(_write) AS _write FROM {changes} GROUP BY {key}) AS newer
-    ON {same_key} AND older._write < newer._write
-UNION ALL
-SELECT {columns} FROM {changes} WHERE NOT _removed AND _write = {last}
+    SELECT {columns}, _write FROM changes WHERE NOT _removed
+) AS written
+LEFT ANTI JOIN (SELECT {key}, max(_write) AS _write FROM changes GROUP BY {key}) AS latest
+    ON {same_key} AND written._write < latest._write
 """
 
 
@@ -70,7 +69,7 @@ class Table:
         snapshot, *changes = writes
         if not changes:
             return self.rows_of(snapshot)
-        select = self._current_rows(changes, "{snapshot}", "{changes}")
+        select = self._current_rows("{snapshot}", "{changes}")
         return self.spark.sql(select, snapshot=self.rows_of(snapshot), changes=self._scan_changes(changes))
 
     def rows_of(self, write: Write) -> DataFrame:
@@ -139,20 +138,18 @@ class Table:
     def _show_in_catalog(self, snapshot: Write, *changes: Write) -> None:
         if changes:
             pattern = self.folder + "/{" + ",".join(write.folder for write in changes) + "}"
-            select = self._current_rows(list(changes), f"parquet.`{self._path(snapshot)}`", f"parquet.`{pattern}`")
+            select = self._current_rows(f"parquet.`{self._path(snapshot)}`", f"parquet.`{pattern}`")
             catalog.point_view(self.spark, self.name, select)
         else:
             catalog.point_table(self.spark, self.name, self._path(snapshot), self.schema)
 
-    def _current_rows(self, writes: list[Write], snapshot: str, changes: str) -> str:
+    def _current_rows(self, snapshot: str, changes: str) -> str:
         return CURRENT_ROWS.format(
             columns=", ".join(self.schema.names),
             key=", ".join(self.key),
-            same_key=" AND ".join(f"older.{column} <=> newer.{column}" for column in self.key),
+            same_key=" AND ".join(f"written.{column} <=> latest.{column}" for column in self.key),
             snapshot=snapshot,
             changes=changes,
-            first=writes[0].number,
-            last=writes[-1].number,
         )
 
     def _scan_changes(self, writes: list[Write]) -> DataFrame:

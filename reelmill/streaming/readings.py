@@ -14,6 +14,7 @@ from reelmill.plans.raw_layer import stored_posts, working_copy
 from reelmill.sources.readings import usable_readings
 from reelmill.sources.tables import load
 from reelmill.storage.lake import Lake, TableSpec
+from reelmill.storage.scratch import ScratchFolder
 from reelmill.streaming.landing import replay
 from reelmill.streaming.sinks import for_each_batch, upsert_stream
 
@@ -57,11 +58,12 @@ def rank_videos(lake: Lake, readings: DataFrame, every: str | None = None) -> St
 
     def publish(changed: DataFrame, _: int) -> None:
         staged = videos.stage_changes(changed)
-        channels = videos.touched_by(staged, "channel_id")
-        contenders = lookup(videos.read(including=staged), channels, ["channel_id"], "left_semi")
-        best = top_ranked(contenders.where("views IS NOT NULL"), ["channel_id"], "views", TOP)
-        # The ranking goes first, so that a repeated batch still sees which channel a video has left.
-        ranking.upsert(best, replacing=channels)
+        with ScratchFolder(lake.spark, "touched") as scratch:
+            channels, _ = scratch.write(videos.touched_by(staged, "channel_id"))
+            contenders = lookup(videos.read(including=staged), channels, ["channel_id"], "left_semi")
+            best = top_ranked(contenders.where("views IS NOT NULL"), ["channel_id"], "views", TOP)
+            # The ranking goes first, so that a repeated batch still sees which channel a video has left.
+            ranking.upsert(best, replacing=channels)
         videos.publish(staged)
 
     return for_each_batch(lake, TOP_VIDEOS.name, current, publish, every)

@@ -13,11 +13,11 @@ from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup, union_all
 from reelmill.plans.extraction import PLAYLIST
 from reelmill.plans.raw_layer import POST_MERGE, POSTS, WATCHLIST, stored_posts, working_copy
-from reelmill.plans.refresh import followed_playlists, loaded_posts
+from reelmill.plans.refresh import days_with_runs, followed_playlists, loaded_posts
 from reelmill.sources.tables import load, load_all
 from reelmill.sources.video_site import Answers
 from reelmill.storage.lake import Lake, TableSpec
-from reelmill.storage.scratch import materialize
+from reelmill.storage.scratch import ScratchFolder
 from reelmill.streaming.landing import replay
 from reelmill.streaming.sinks import for_each_batch, upsert_stream
 
@@ -39,9 +39,10 @@ def refresh_as_landed(
 ) -> StreamingQuery:
     """Keep the post table as the daily load would leave it for all responses that have landed so far.
 
-    A page may land before the answer that ties it to a followed handle, and a later answer may untie it
-    again. So every answer is kept, parsed, in a log. After each batch, the videos that it concerns are worked
-    out afresh from that log and from the rows that the table had when the stream began. The stream must
+    A page may land before the answer that ties it to a followed handle, so every answer is kept, parsed, in a
+    log. After each batch, the videos that it concerns are merged anew from the log of the batch's own runs.
+    Now and then a later answer unties a playlist again, which no merge can undo. Then those videos are worked
+    out from the log of all runs and from the rows that the table had when the stream began. The stream must
     therefore be the table's only writer. Without `watchlist`, the lake's is read.
     """
     watchlist = lake.table(WATCHLIST).read() if watchlist is None else watchlist
@@ -51,15 +52,16 @@ def refresh_as_landed(
 
     def refresh(batch: DataFrame, number: int) -> None:
         log = _log_answers(lake, Answers.parse(batch), number)
-        playlists = materialize(_playlists_then_and_now(watchlist, log, number), "playlists")
-        videos = materialize(_concerned_videos(playlists, log, number), "videos")
-
-        def of_videos(rows: DataFrame) -> DataFrame:
-            return lookup(rows, videos, ["video_id"], "left_semi")
-
-        concerned = log._replace(listings=of_videos(log.listings), stats=of_videos(log.stats))
-        loaded = loaded_posts(playlists.where("now").select(*PLAYLIST), concerned)
-        posts.upsert(POST_MERGE.merged(of_videos(baseline.read()), loaded), replacing=videos)
+        runs = log.where(F.col("run_date").isin(days_with_runs(batch)))
+        with ScratchFolder(lake.spark, "playlists") as for_playlists, ScratchFolder(lake.spark, "videos") as for_videos:
+            then_and_now = _playlists_then_and_now(watchlist, runs, number)
+            playlists, found = for_playlists.write(then_and_now, untied=F.count_if(F.isnull("now")))
+            videos, _ = for_videos.write(_concerned_videos(playlists, runs, number))
+            if found["untied"]:
+                rows = _reloaded(videos, baseline.read(), followed_playlists(watchlist, log), log)
+            else:
+                rows = _reloaded(videos, posts.read(), playlists.where("now").select(*PLAYLIST), runs)
+            posts.upsert(rows, replacing=videos)
 
     return for_each_batch(lake, REFRESH_STREAM, responses, refresh, every)
 
@@ -72,18 +74,27 @@ def _log_answers(lake: Lake, answers: Answers, number: int) -> Answers:
     folder = f"{lake.stream_folder(REFRESH_STREAM)}/answers"
     kinds = answers._asdict()
     entries = union_all(rows.withColumns({"kind": F.lit(kind), "batch": F.lit(number)}) for kind, rows in kinds.items())
-    entries.write.partitionBy("kind").mode("append").parquet(folder)
+    entries.write.partitionBy("run_date", "kind").mode("append").parquet(folder)
     log = lake.spark.read.schema(entries.schema).parquet(folder)
     return Answers(*(log.where(F.col("kind") == kind).select(*rows.columns, "batch") for kind, rows in kinds.items()))
 
 
 def _playlists_then_and_now(watchlist: DataFrame, log: Answers, number: int) -> DataFrame:
     """The playlists followed `then`, before the batch, or `now`; each flag is true or null."""
-    before = Answers(*(rows.where(F.col("batch") < number) for rows in log))
-    then = followed_playlists(watchlist, before).withColumn("then", F.lit(True))
+    then = followed_playlists(watchlist, log.where(F.col("batch") < number)).withColumn("then", F.lit(True))
     return followed_playlists(watchlist, log).withColumn("now", F.lit(True)).join(then, PLAYLIST, "full")
 
 
+def _reloaded(videos: DataFrame, stored: DataFrame, playlists: DataFrame, log: Answers) -> DataFrame:
+    """The rows of `videos` after what the log has on `playlists` is merged into `stored`."""
+
+    def of_videos(rows: DataFrame) -> DataFrame:
+        return lookup(rows, videos, ["video_id"], "left_semi")
+
+    concerned = log._replace(listings=of_videos(log.listings), stats=of_videos(log.stats))
+    return POST_MERGE.merged(of_videos(stored), loaded_posts(playlists, concerned))
+
+
 def _concerned_videos(playlists: DataFrame, log: Answers, number: int) -> DataFrame:
     """The videos that the batch names, and those on playlists which it made followed or unfollowed."""
     switched = playlists.where(F.isnull("then") | F.isnull("now"))

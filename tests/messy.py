@@ -61,7 +61,7 @@ def messy_tables(seed):
         counts = mess.choices(COUNTS, k=2)
         return video_id, channel_id, mess.choice(TITLES), mess.choice(TIMES), *counts, mess.tags()
 
-    return {
+    tables = {
         "posts_creator": mess.with_copies([video(None, mess.or_null(mess.skewed(NAMES)))[1:] for _ in range(220)]),
         "users_yt": [(mess.or_null(mess.choice(NAMES)), mess.or_null(mess.choice(PAGES))) for _ in range(16)],
         "post_lines": _lines(mess, [_post_line(mess) for _ in range(150)]),
@@ -80,6 +80,9 @@ def messy_tables(seed):
         "post_readings": mess.with_copies([_reading(mess, number) for number in range(240)]),
         "api_responses": mess.with_copies([_api_response(mess, number) for number in range(260)]),
     }
+    tables["users_yt"] += [("unfollowed", None)] * 2
+    tables["posts_creator"] += [video(None, "unfollowed")[1:] for _ in range(3)]
+    return tables
 
 
 def _lines(mess, lines):

@@ -61,8 +61,13 @@ def rows_of(result, *columns):
 
 
 def assert_rows(result, expected):
+    """`assert_same_rows` for the rows of a DataFrame."""
+    assert_same_rows(result.collect(), expected)
+
+
+def assert_same_rows(actual, expected):
     """The same rows equally often, in any order, and floats equal but for the order of summation."""
-    actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     assert [_sort_key(row)[0] for row in actual] == [_sort_key(row)[0] for row in expected]
     for got, wanted in zip(actual, expected, strict=True):
         for a, b in zip(got, wanted, strict=True):

@@ -1,9 +1,13 @@
 """Every job whose result SQL can state gives the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmill.reports import all_reports, job_modules
-from tests.support import assert_rows, duckdb_result
+from tests.support import assert_same_rows, duckdb_result
+
+JOBS_AT_ONCE = 5
 
 REPORTS = all_reports()
 STATEMENTS = {
@@ -14,14 +18,30 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future columns and rows of every selected case. Small jobs mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        result = REPORTS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_result_equals_sql]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_result_equals_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    columns, expected = duckdb_result(data_dir, STATEMENTS[name])
-    result = REPORTS[name](spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, expected)
+def test_result_equals_sql(request, results, name, tables):
+    expected_columns, expected = duckdb_result(request.getfixturevalue(tables), STATEMENTS[name])
+    columns, rows = results.pop((name, tables)).result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
     assert expected or tables == "empty_dir"
 
 

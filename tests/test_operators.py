@@ -82,6 +82,13 @@ def test_a_tiled_join_gives_each_pair_once(table, monkeypatch):
     assert_rows(joins.tiled_join(left, right, "key", spread="a"), expected)
 
 
+def test_copies_are_numbered_across_blocks(table, monkeypatch):
+    monkeypatch.setattr(joins, "COPIES_PER_BLOCK", 4)
+    counts = [("one", 1), ("block", 4), ("more", 9), ("more", 9), (None, 2)]
+    copies = joins.numbered_copies(table("key string, times bigint", *counts), F.col("times"), "number")
+    assert_rows(copies, [(key, times, number) for key, times in counts for number in range(times)])
+
+
 def test_a_merge_does_not_depend_on_the_order_or_repetition_of_batches(table):
     policy = MergePolicy("key", keep_first=("title",), keep_last=("views",))
     stored_columns = "key string, title string, first_seen int, views int, last_seen int"
@@ -106,9 +113,9 @@ def test_only_the_first_proposal_of_an_absent_key_is_inserted(table):
 
 def test_checks_count_repeated_values_and_null_rows(table):
     rows = table("id string, name string", *[("a", "")] * 3, ("A", ""), (None, ""), (None, ""))
-    checks = Checks(unique=("id",), not_null=("id", "name"))
+    checks = Checks(unique=("id", "name"), not_null=("id", "name"))
     expected = [("t", "id", "unique", 1, False), ("t", "id", "not_null", 2, False), ("t", "name", "not_null", 0, True)]
-    assert_rows(checks.report("t", rows), expected)
+    assert_rows(checks.report("t", rows), [*expected, ("t", "name", "unique", 1, False)])
     with pytest.raises(QualityError, match=r"not_null\(t.id\): 2, unique\(t.id\): 1"):
         checks.require("t", rows)
     checks.require("t", rows.limit(0))

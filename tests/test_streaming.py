@@ -113,3 +113,23 @@ def test_responses_wait_for_their_counterparts_and_a_later_answer_undoes_them(la
     ) == [("old", 5)]
     assert views_after(response(1, "channel", "ana", channel_item("c1"))) == [("new", 3), ("old", 7)]
     assert views_after(response(5, "channel", "ana", channel_item("elsewhere"))) == [("old", 5)]
+
+
+def test_a_late_run_changes_only_what_it_saw_first_and_an_undone_run_leaves_the_others(lake, table, deliver):
+    job = partial(responses.refresh_as_landed, watchlist=table("watchlist", ("@ana", None, True, None)))
+
+    def run_of(day):
+        return [
+            response(day * 10 + 1, "channel", "ana", channel_item("c1"), day=day),
+            response(day * 10 + 2, "uploads", "c1", uploads_item("p1"), day=day),
+            response(day * 10 + 3, "playlist", "p1", playlist_item("v1", title=f"Day {day}"), day=day),
+            response(day * 10 + 4, "stats", "p1", stats_item("v1", str(day)), day=day),
+        ]
+
+    for landed, expected in [
+        (run_of(2), ("Day 2", 2)),
+        (run_of(1), ("Day 1", 2)),
+        ([response(29, "uploads", "c1", day=2)], ("Day 1", 1)),
+    ]:
+        deliver(job, table("api_responses", *landed))
+        assert rows_of(stored_posts(lake), "title", "views") == [expected]
