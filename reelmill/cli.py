@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -14,7 +15,7 @@ from reelmill.functions.text import VIDEO_SITE
 from reelmill.functions.times import utc_now
 from reelmill.operators.quality import QualityError, raise_on_failure
 from reelmill.plans import analysis, backlog, daily, export, extraction, models, raw_layer, refresh
-from reelmill.reports import all_reports
+from reelmill.reports import all_reports, lake_inputs
 from reelmill.session import build_session
 from reelmill.sources.files import parse_proposal_lines, read_csv_lines
 from reelmill.sources.tables import SCHEMAS, load, read_table
@@ -76,7 +77,7 @@ def _init(spark: SparkSession, args: Arguments) -> None:
     """Create the raw layer where absent, and add creators to the watchlist."""
     lake = _lake(spark, args)
     if args.start_from:
-        absent = {name: spec for name, spec in raw_layer.RAW_TABLES.items() if not lake.table(spec).history()}
+        absent = {name: spec for name, spec in raw_layer.RAW_TABLES.items() if not lake.holds(spec.layer, spec.name)}
         raw_layer.import_tables(lake, {spec: load(spark, args.start_from, name) for name, spec in absent.items()})
     raw_layer.create_raw_layer(lake)
     if args.csv:
@@ -97,7 +98,9 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
     """Load landed responses, rebuild the models and check them."""
     lake = _lake(spark, args)
     watchlist = lake.table(raw_layer.WATCHLIST).read()
-    _show_models(lake, daily.daily_refresh(lake, watchlist, _responses(spark, args), args.since), args)
+    checks = daily.daily_refresh(lake, watchlist, _responses(spark, args), args.since)
+    _show("refused creators", lake.read("audit", "creator_candidates").where("refused"), args, ["handle"])
+    _show_models(lake, checks, args)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
@@ -134,18 +137,25 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """Run one job or report on a folder of input tables."""
-    rows = all_reports()[args.name](spark, args.data)
+    """Run one report on a folder of input tables, a lake's tables, or both; neither is changed."""
+    if not args.lake and not args.data:
+        raise SystemExit("reelmill report: give --data, --lake or both")
+    rows = all_reports()[args.name](spark, lake_inputs(_lake(spark, args), args.data) if args.lake else args.data)
     if args.output:
         rows.write.parquet(args.output)
     else:
         _show(args.name, rows, args)
 
 
+def _lake_options(required: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--lake", required=required, help="root folder of the tables")
+    options.add_argument("--namespace-prefix", default="", help="put before every layer's namespace, such as dev_")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", required=True, help="root folder of the tables")
-    lake.add_argument("--namespace-prefix", default="", help="put before every layer's namespace, such as dev_")
+    lake = _lake_options(required=True)
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--responses", required=True, help="the video site's responses, as Parquet")
     landed.add_argument("--run-date", type=date.fromisoformat, help="use only this run")
@@ -186,9 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--inbox", required=True, help="the landing folder")
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    options = command("report", _report)
+    options = command("report", _report, _lake_options(required=False))
     options.add_argument("name", choices=sorted(all_reports()), metavar="name", help="one of: %(choices)s")
-    options.add_argument("--data", required=True, help="folder of input tables")
+    options.add_argument("--data", help="folder of input tables; with --lake, of those that the lake lacks")
     options.add_argument("--output", help="new folder to write the result to, in place of printing it")
     return parser
 
@@ -196,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelmill").setLevel(logging.INFO)
     try:
         args.job(spark or build_session(), args)
     except QualityError as error:

@@ -44,12 +44,6 @@ def from_iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_WITH_ZONE), in_utc).when(text.rlike(ISO_WITHOUT_ZONE), as_written)
 
 
-def minute_number(moment: Column | str) -> Column:
-    """Consecutive integers for consecutive minutes."""
-    day = F.unix_date(F.to_date(moment)).cast("bigint")
-    return (day * 24 + F.hour(moment)) * 60 + F.minute(moment)
-
-
 def month_number(moment: Column | str) -> Column:
     """Consecutive integers for consecutive calendar months."""
     return F.year(moment) * 12 + F.month(moment) - 1

@@ -10,7 +10,7 @@ from reelmill.learning.regression import fit_linear
 from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.plans.engagement import authored_by_month
 from reelmill.sources.readings import last_per_day, usable_readings
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize, materialize_measured
 
 # The output model learns from this many months, and looks back over each of these spans of months.
@@ -115,11 +115,11 @@ def _learn_decay(examples: DataFrame) -> Column:
     return F.coalesce(*(F.when(F.col("age_band") == band, median) for band, median in medians.items()), overall)
 
 
-def run_forecast_monthly_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_forecast_monthly_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many posts every author was expected to publish in the last complete month, and how many they did."""
-    return forecast_monthly_posts(load(spark, data_dir, "posts_creator"))
+    return forecast_monthly_posts(load(spark, inputs, "posts_creator"))
 
 
-def run_forecast_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_forecast_video_views(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many views every video was expected to have at its latest reading, and how many it had."""
-    return forecast_video_views(load(spark, data_dir, "post_readings"))
+    return forecast_video_views(load(spark, inputs, "post_readings"))

@@ -9,7 +9,7 @@ from reelmill.functions.times import month_number
 from reelmill.learning.regression import fit_linear
 from reelmill.operators.joins import lookup
 from reelmill.operators.months import Span
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize_measured
 
 # A channel's averages are trusted half when they rest on this many posts.
@@ -64,6 +64,6 @@ def estimate_likes(posts: DataFrame) -> DataFrame:
     )
 
 
-def run_estimate_hidden_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_estimate_hidden_likes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The likely likes of stored videos that show none, next to estimates for known ones to judge them by."""
-    return estimate_likes(load(spark, data_dir, "raw_posts"))
+    return estimate_likes(load(spark, inputs, "raw_posts"))

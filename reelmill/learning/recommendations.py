@@ -16,7 +16,7 @@ from reelmill.operators.ordered import running_total
 from reelmill.operators.ranking import first_rows
 from reelmill.plans.engagement import authored_by_month
 from reelmill.plans.tags import tag_uses
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize, materialize_measured
 
 RECOMMENDATIONS = 5
@@ -70,6 +70,6 @@ def tested_recommendations(posts: DataFrame) -> DataFrame:
     return offers.select("yt_user", "rank", "tag", F.isnotnull("hit").alias("hit"))
 
 
-def run_recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_recommend_tags(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Five new tags for every author as of half a year ago, and whether they have taken each up since."""
-    return tested_recommendations(load(spark, data_dir, "posts_creator"))
+    return tested_recommendations(load(spark, inputs, "posts_creator"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize_measured
 
 SEGMENTS = 5
@@ -49,6 +49,6 @@ def creator_segments(posts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return model.transform(points).drop("features")
 
 
-def run_creator_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_creator_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Five kinds of author, by how much they post, how many watch, and how many of those like it."""
-    return creator_segments(load(spark, data_dir, "posts_creator"))
+    return creator_segments(load(spark, inputs, "posts_creator"))

@@ -9,7 +9,7 @@ from reelmill.learning.communities import COMMUNITIES, MIN_AUTHORS, author_commu
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_rows
 from reelmill.plans.tags import tag_uses
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize
 
 LABEL_TAGS = 8
@@ -56,6 +56,6 @@ def _topic_labels(tags: DataFrame) -> DataFrame:
     return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"].alias("topic_tags"))
 
 
-def run_tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tag_topics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What every author's content is about, as a mix of topics that are named by their typical tags."""
-    return tag_topics(load(spark, data_dir, "posts_creator"))
+    return tag_topics(load(spark, inputs, "posts_creator"))

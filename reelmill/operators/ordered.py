@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from reelmill.operators.joins import lookup
 
 BANDS_PER_DOUBLING = 128
+CHUNK_ROWS = 4_096
+
+
+def with_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `chunk`, a number that rises along the unique `order` and that at most `CHUNK_ROWS` rows share.
+
+    Chunks are even however the values are spread. Their bounds come from a sample and differ from one
+    evaluation to the next, so the result must be written before it is used twice.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn("chunk", F.expr(f"monotonically_increasing_id() div {CHUNK_ROWS}"))
 
 
 def value_band(value: Column) -> Column:

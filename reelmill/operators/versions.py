@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import minute_number
+from reelmill.operators.ordered import with_chunks
 from reelmill.storage.scratch import materialize
 
 
@@ -15,17 +15,16 @@ def versions(observations: DataFrame, key: str, time: str, tiebreak: str, values
     """One row per unbroken run of equal `values` in a key's observations, ordered by `time` and `tiebreak`.
 
     Gives the key, `version` from 1, the values, the run's `observations`, `valid_from` and `valid_to`, which
-    is null for the open version. Runs are found within each minute on its own. Only a minute's first and last
-    run can continue elsewhere, so at most two rows per minute meet the rest of their key in one task.
+    is null for the open version. Runs are found within each chunk on its own. Only a chunk's first and last
+    run can continue elsewhere, so at most two rows per chunk meet the rest of their key in one task.
     """
-    chunked = observations.select(
+    contents = observations.select(
         F.col(key).alias("key"),
-        minute_number(time).alias("chunk"),
         F.col(time).alias("valid_from"),
         F.col(tiebreak).alias("tiebreak"),
         F.struct(*values).alias("content"),
     )
-    runs = materialize(_runs_within_chunks(chunked), "runs")
+    runs = materialize(_runs_within_chunks(with_chunks(contents, ["key", "valid_from", "tiebreak"])), "runs")
     on_edge = F.expr("run = 1 OR valid_to IS NULL")
     edges = _number_edge_runs(runs.where(on_edge))
 

@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
-Each module has functions over DataFrames or a `Lake`, followed by `run_<name>(spark, data_dir)` entry points
-that apply them to a folder of input tables. The `_sql` module beside it states the same results in DuckDB
+Each module has functions over DataFrames or a `Lake`, followed by `run_<name>(spark, inputs)` entry points
+that apply them to the input tables. The `_sql` module beside it states the same results in DuckDB
 SQL, which the tests compare them with.
 """

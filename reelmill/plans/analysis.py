@@ -13,7 +13,7 @@ from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup, numbered_copies, union_all
 from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.operators.ranking import leading_values, top_ranked
-from reelmill.sources.tables import SCHEMAS, load_all, table_path
+from reelmill.sources.tables import Inputs, load_all
 from reelmill.storage.lake import Lake
 
 TOP = 3
@@ -193,54 +193,54 @@ def summarize(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _analysis(spark: SparkSession, data_dir: str) -> CreatorAnalysis:
-    return CreatorAnalysis(*load_all(spark, data_dir, "posts_creator", "users_yt"))
+def _analysis(spark: SparkSession, inputs: Inputs) -> CreatorAnalysis:
+    return CreatorAnalysis(*load_all(spark, inputs, "posts_creator", "users_yt"))
 
 
-def run_recent_post_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_recent_post_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The time of the latest post, and how many posts known creators made in the six months up to it."""
-    return _analysis(spark, data_dir).recent_post_count()
+    return _analysis(spark, inputs).recent_post_count()
 
 
-def run_top_posts_by_likes_6m(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_top_posts_by_likes_6m(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every known creator's three best-liked posts of the last six months, with ties."""
-    return _analysis(spark, data_dir).top_recent_posts("likes")
+    return _analysis(spark, inputs).top_recent_posts("likes")
 
 
-def run_top_posts_by_views_6m(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_top_posts_by_views_6m(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every known creator's three most viewed posts of the last six months, with ties."""
-    return _analysis(spark, data_dir).top_recent_posts("views")
+    return _analysis(spark, inputs).top_recent_posts("views")
 
 
-def run_unresolved_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_unresolved_authors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The authors whose posts the analysis misses, as no encyclopedia page gave their id."""
-    return _analysis(spark, data_dir).unresolved_authors()
+    return _analysis(spark, inputs).unresolved_authors()
 
 
-def run_posts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_posts_per_month(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every known creator's number of posts in each month in which they posted."""
-    return _analysis(spark, data_dir).posts_per_month()
+    return _analysis(spark, inputs).posts_per_month()
 
 
-def run_posts_per_month_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_posts_per_month_dense(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Monthly post counts on a calendar without gaps, for charts that must show the silent months."""
-    return _analysis(spark, data_dir).posts_per_month_dense()
+    return _analysis(spark, inputs).posts_per_month_dense()
 
 
-def run_posts_per_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_posts_per_month_pivot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the table of creators by months, and return it with each row's cells packed into an array."""
-    wide = _analysis(spark, data_dir).posts_per_month_pivot()
+    wide = _analysis(spark, inputs).posts_per_month_pivot()
     return pack_months(Lake.scratch(spark, "pivot").overwrite("analysis", "posts_per_month_pivot", wide))
 
 
-def run_top_tags_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_top_tags_per_user(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every known creator's three favourite tags, with ties."""
-    return _analysis(spark, data_dir).top_tags()
+    return _analysis(spark, inputs).top_tags()
 
 
-def run_analyze_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_analyze_creators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write all results of the creator analysis as tables, and return their control totals."""
     lake = Lake.scratch(spark, "analysis")
     for name in ("posts_creator", "users_yt"):
-        lake.register_source("export", name, table_path(data_dir, name), SCHEMAS[name])
+        lake.register_source("export", name, inputs, name)
     return summarize(analyze_creators(lake))

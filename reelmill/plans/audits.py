@@ -9,7 +9,7 @@ from reelmill.functions.text import bare_handle
 from reelmill.functions.totals import total
 from reelmill.operators.graphs import connected_components
 from reelmill.operators.joins import lookup
-from reelmill.sources.tables import load_all
+from reelmill.sources.tables import Inputs, load_all
 from reelmill.sources.video_site import channel_answers, listed_videos
 from reelmill.storage.scratch import materialize
 
@@ -126,36 +126,36 @@ def identity_groups(creators: DataFrame, responses: DataFrame) -> DataFrame:
     return lookup(handles.select("handle", "group_handle"), sizes, ["group_handle"])
 
 
-def run_duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_duplicate_user_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The user ids that stand on several rows, and by how many rows each inflates the creator analysis."""
-    return duplicate_user_ids(*load_all(spark, data_dir, "posts_creator", "users_yt"))
+    return duplicate_user_ids(*load_all(spark, inputs, "posts_creator", "users_yt"))
 
 
-def run_author_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_author_match_suggestions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The user id that each misspelt author most likely means, and how many posts fixing it would win back."""
-    return author_match_suggestions(*load_all(spark, data_dir, "posts_creator", "users_yt"))
+    return author_match_suggestions(*load_all(spark, inputs, "posts_creator", "users_yt"))
 
 
-def run_orphan_post_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_orphan_post_channels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The channels whose stored posts reach no mart, because the creator table lacks them."""
-    return orphan_channels(*load_all(spark, data_dir, "raw_creators", "raw_posts"))
+    return orphan_channels(*load_all(spark, inputs, "raw_creators", "raw_posts"))
 
 
-def run_watchlist_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_watchlist_freshness_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which creators the daily refresh keeps fresh, which it has missed, and which are no longer followed."""
-    return freshness(*load_all(spark, data_dir, "watchlist", "raw_creators", "raw_posts"))
+    return freshness(*load_all(spark, inputs, "watchlist", "raw_creators", "raw_posts"))
 
 
-def run_vanished_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_vanished_videos(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stored videos that their channel no longer lists; the load only adds and would keep them forever."""
-    return vanished_videos(*load_all(spark, data_dir, "raw_posts", "api_responses"))
+    return vanished_videos(*load_all(spark, inputs, "raw_posts", "api_responses"))
 
 
-def run_watchlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_watchlist_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The creators known from the export whom nobody follows yet, with the size of their audience."""
-    return watchlist_candidates(*load_all(spark, data_dir, "posts_creator", "users_yt", "watchlist"))
+    return watchlist_candidates(*load_all(spark, inputs, "posts_creator", "users_yt", "watchlist"))
 
 
-def run_creator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_creator_identity_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The handles that renames and moves tie to the same channels, which explains refused creators."""
-    return identity_groups(*load_all(spark, data_dir, "raw_creators", "api_responses"))
+    return identity_groups(*load_all(spark, inputs, "raw_creators", "api_responses"))

@@ -11,7 +11,7 @@ from reelmill.operators.ranking import last_row
 from reelmill.plans.models import creators_posts, top_tags
 from reelmill.plans.raw_layer import CREATORS, POST_MERGE, POSTS, stored_posts, working_copy
 from reelmill.sources.readings import REQUIRED, usable_readings
-from reelmill.sources.tables import load, load_all
+from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.storage.scratch import ScratchFolder
 from reelmill.storage.table import Table, Write
@@ -90,29 +90,29 @@ def upsert_readings_and_top_tags(lake: Lake, readings: DataFrame) -> None:
     posts.publish(staged)
 
 
-def run_upsert_post_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_upsert_post_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge all readings into a copy of the post table: newest counters, first-seen description."""
-    lake = working_copy(spark, data_dir, "raw_posts")
-    upsert_readings(lake, load(spark, data_dir, "post_readings"))
+    lake = working_copy(spark, inputs, "raw_posts")
+    upsert_readings(lake, load(spark, inputs, "post_readings"))
     return stored_posts(lake)
 
 
-def run_refresh_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_change_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The inserts and updates that merging the readings causes, with the counters before and after."""
-    return change_feed(*load_all(spark, data_dir, "raw_posts", "post_readings"))
+    return change_feed(*load_all(spark, inputs, "raw_posts", "post_readings"))
 
 
-def run_reading_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reading_constraint_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Sort the readings into accepted and quarantined ones, and list every missing value that matters."""
-    accepted, quarantined = screen_readings(Lake.scratch(spark, "screen"), load(spark, data_dir, "post_readings"))
+    accepted, quarantined = screen_readings(Lake.scratch(spark, "screen"), load(spark, inputs, "post_readings"))
     return violations(accepted.unionByName(quarantined))
 
 
-def run_incremental_mart_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_incremental_mart_top_tags(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the top-tags mart, then keep it current through the earlier and the later half of the backlog."""
-    lake = working_copy(spark, data_dir, "raw_creators", "raw_posts")
+    lake = working_copy(spark, inputs, "raw_creators", "raw_posts")
     rebuild_top_tags(lake)
-    readings = load(spark, data_dir, "post_readings")
+    readings = load(spark, inputs, "post_readings")
     first, last = readings.agg(F.min("read_at"), F.max("read_at")).first()
     is_early = F.col("read_at") <= time_literal(first and first + (last - first) / 2)
     for half in (is_early, ~is_early):

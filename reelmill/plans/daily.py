@@ -10,7 +10,7 @@ from reelmill.plans.models import CheckRun, build_models, check_models
 from reelmill.plans.raw_layer import CREATORS, POSTS, working_copy
 from reelmill.plans.refresh import refresh_creators, refresh_posts
 from reelmill.session import side_by_side
-from reelmill.sources.tables import load_all
+from reelmill.sources.tables import Inputs, load_all
 from reelmill.sources.video_site import PUBLISHED_SINCE
 from reelmill.storage.lake import Lake
 
@@ -53,8 +53,8 @@ def all_mart_rows(lake: Lake) -> DataFrame:
     return union_all(marts).select("mart", "handle", "item", "amount", "rank")
 
 
-def run_daily_refresh_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_refresh_to_marts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Do a whole day on copies of the raw tables, and return every row of the marts that it publishes."""
-    lake = working_copy(spark, data_dir, "raw_creators", "raw_posts")
-    daily_refresh(lake, *load_all(spark, data_dir, "watchlist", "api_responses"))
+    lake = working_copy(spark, inputs, "raw_creators", "raw_posts")
+    daily_refresh(lake, *load_all(spark, inputs, "watchlist", "api_responses"))
     return all_mart_rows(lake)

@@ -11,7 +11,7 @@ from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.operators.ordered import exact_median, full_rank
 from reelmill.operators.ranking import leading_values
 from reelmill.plans.analysis import RECENT_MONTHS, TOP
-from reelmill.sources.tables import load, load_all
+from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.storage.scratch import materialize
 
 # A breakout has this many times its author's median views, given enough posts to trust the median.
@@ -136,31 +136,31 @@ def breakout_posts(posts: DataFrame, factor: int = BREAKOUT_FACTOR, min_posts: i
     )
 
 
-def run_creator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_creator_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One line per stored creator: output, audience, like rate, and their place among all by views."""
-    return scorecard(*load_all(spark, data_dir, "raw_creators", "raw_posts"))
+    return scorecard(*load_all(spark, inputs, "raw_creators", "raw_posts"))
 
 
-def run_monthly_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_monthly_engagement_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every author's posts and views month after month, to see who is rising and who is fading."""
-    return monthly_trend(load(spark, data_dir, "posts_creator"))
+    return monthly_trend(load(spark, inputs, "posts_creator"))
 
 
-def run_posting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_posting_streaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How dependably every author posts: active weeks, longest weekly streak and longest pause."""
-    return posting_streaks(load(spark, data_dir, "posts_creator"))
+    return posting_streaks(load(spark, inputs, "posts_creator"))
 
 
-def run_creator_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_creator_cohort_retention(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What part of each month's new authors still posts in the months that follow."""
-    return cohort_retention(load(spark, data_dir, "posts_creator"))
+    return cohort_retention(load(spark, inputs, "posts_creator"))
 
 
-def run_rolling_top_posts_6m(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rolling_top_posts_6m(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The six-month top three by likes as it stood in every past month, for every author."""
-    return rolling_top_posts(load(spark, data_dir, "posts_creator"))
+    return rolling_top_posts(load(spark, inputs, "posts_creator"))
 
 
-def run_breakout_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_breakout_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The posts that reached ten or more times as many viewers as is usual for their author."""
-    return breakout_posts(load(spark, data_dir, "posts_creator"))
+    return breakout_posts(load(spark, inputs, "posts_creator"))

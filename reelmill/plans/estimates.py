@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.text import normal_tag, tag_set
 from reelmill.functions.times import month_label, month_number
 from reelmill.plans.analysis import RECENT_MONTHS
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 
 # 2^14 registers: a standard error of 0.8% in 8 KB.
 DISTINCT_SKETCH_BITS = 14
@@ -94,16 +94,16 @@ def heavy_tags(posts: DataFrame) -> DataFrame:
     )
 
 
-def run_approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_monthly_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """About how many different authors and tags were active in each month, and in the half year up to it."""
-    return monthly_reach(load(spark, data_dir, "posts_creator"))
+    return monthly_reach(load(spark, inputs, "posts_creator"))
 
 
-def run_approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_view_percentiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """About how many views make a post average, good or outstanding in each month."""
-    return view_percentiles(load(spark, data_dir, "posts_creator"))
+    return view_percentiles(load(spark, inputs, "posts_creator"))
 
 
-def run_approx_heavy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_heavy_tags(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The few tags that account for much of all tagging, with their estimated numbers of posts."""
-    return heavy_tags(load(spark, data_dir, "posts_creator"))
+    return heavy_tags(load(spark, inputs, "posts_creator"))

@@ -12,7 +12,7 @@ from reelmill.plans.analysis import CreatorAnalysis
 from reelmill.session import side_by_side
 from reelmill.sources.encyclopedia import latest_pages
 from reelmill.sources.files import parse_page_lines, parse_post_lines, read_json_lines, write_gzip_lines
-from reelmill.sources.tables import load, load_all
+from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.storage.lake import Lake
 
 
@@ -67,35 +67,35 @@ def schema_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _landed(lake: Lake, data_dir: str, lines: str) -> str:
-    return write_gzip_lines(load(lake.spark, data_dir, lines), f"{lake.root}/landing/{lines}")
+def _landed(lake: Lake, inputs: Inputs, lines: str) -> str:
+    return write_gzip_lines(load(lake.spark, inputs, lines), f"{lake.root}/landing/{lines}")
 
 
-def run_ingest_wiki_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ingest_wiki_pages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Land the page list as gzip files and load it into the page table, keeping corrupt lines."""
     lake = Lake.scratch(spark, "pages")
-    return ingest_wiki_pages(lake, _landed(lake, data_dir, "wiki_lines"))
+    return ingest_wiki_pages(lake, _landed(lake, inputs, "wiki_lines"))
 
 
-def run_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ingest_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Land the post export as gzip files and load it into the typed post table, keeping corrupt lines."""
     lake = Lake.scratch(spark, "posts")
-    return ingest_posts(lake, _landed(lake, data_dir, "post_lines"))
+    return ingest_posts(lake, _landed(lake, inputs, "post_lines"))
 
 
-def run_resolve_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_resolve_user_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the user table: every listed page with the video-site id in its HTML, if there is one."""
-    lines, responses = load_all(spark, data_dir, "wiki_lines", "wiki_responses")
+    lines, responses = load_all(spark, inputs, "wiki_lines", "wiki_responses")
     return resolve_user_ids(Lake.scratch(spark, "users"), parse_page_lines(lines), responses)
 
 
-def run_export_files_to_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_export_files_to_top_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Take a new export all the way from its files to the recent top posts by likes and by views."""
     lake = Lake.scratch(spark, "export")
-    pages_path, posts_path = _landed(lake, data_dir, "wiki_lines"), _landed(lake, data_dir, "post_lines")
-    return top_posts_by_metric(load_export(lake, pages_path, posts_path, load(spark, data_dir, "wiki_responses")))
+    pages_path, posts_path = _landed(lake, inputs, "wiki_lines"), _landed(lake, inputs, "post_lines")
+    return top_posts_by_metric(load_export(lake, pages_path, posts_path, load(spark, inputs, "wiki_responses")))
 
 
-def run_post_file_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_post_file_schema_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The fields and JSON types that the post export really has, to catch drift before a load hides it."""
-    return schema_profile(load(spark, data_dir, "post_lines"))
+    return schema_profile(load(spark, inputs, "post_lines"))

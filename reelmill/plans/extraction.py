@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.json_text import is_json
 from reelmill.functions.text import bare_handle
-from reelmill.functions.times import minute_number
 from reelmill.operators.graphs import nearest_roots
 from reelmill.operators.joins import lookup
-from reelmill.operators.ordered import running_total
+from reelmill.operators.ordered import running_total, with_chunks
 from reelmill.operators.ranking import first_rows, last_row
 from reelmill.sources.files import parse_proposal_lines
-from reelmill.sources.tables import load, load_all
+from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.sources.video_site import (
     PUBLISHED_SINCE,
     answers,
@@ -72,12 +71,12 @@ def resolved_channels(responses: DataFrame) -> DataFrame:
 def request_batches(responses: DataFrame, size: int = IDS_PER_REQUEST, since: str = PUBLISHED_SINCE) -> DataFrame:
     """Each playlist's video ids in the order listed, cut into comma-joined batches of `size`.
 
-    An id's position is its page's offset plus its place on the page, and the offsets are summed minute by
-    minute, so even the longest playlist is never sorted in one task.
+    An id's position is its page's offset plus its place on the page, and the offsets are summed chunk by
+    chunk, so even the longest playlist is never sorted in one task.
     """
     pages = playlist_pages(responses, since).withColumn("ids", F.array_compact("videos.resourceId.videoId"))
-    pages = materialize(pages.drop("videos").where("size(ids) > 0").distinct(), "pages")
-    placed = running_total(pages, PLAYLIST, minute_number("fetched_at"), FETCH_ORDER, F.size("ids"))
+    pages = materialize(with_chunks(pages.drop("videos").dropna().distinct(), [*PLAYLIST, *FETCH_ORDER]), "pages")
+    placed = running_total(pages, PLAYLIST, F.col("chunk"), FETCH_ORDER, F.size("ids"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "video_id")))["video_id"]
     return (
         placed.select(*PLAYLIST, "before", F.posexplode("ids").alias("index", "video_id"))
@@ -198,44 +197,44 @@ def unanswered_requests(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_resolve_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_resolve_channels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which channel and uploads playlist each handle led to in each run."""
-    return resolved_channels(load(spark, data_dir, "api_responses"))
+    return resolved_channels(load(spark, inputs, "api_responses"))
 
 
-def run_parse_playlist_pages(spark: SparkSession, data_dir: str, since: str = PUBLISHED_SINCE) -> DataFrame:
+def run_parse_playlist_pages(spark: SparkSession, inputs: Inputs, since: str = PUBLISHED_SINCE) -> DataFrame:
     """One row per video on a landed playlist page, from the start of the loaded period on."""
-    return listed_videos(delivered_once(load(spark, data_dir, "api_responses")), since).select(
+    return listed_videos(delivered_once(load(spark, inputs, "api_responses")), since).select(
         "response_id", "item_no", "run_date", "video_id", "channel_id", "title", "published_at"
     )
 
 
-def run_parse_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_parse_video_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One typed row of views, likes and tags per video in a landed statistics response."""
-    return video_stats(delivered_once(load(spark, data_dir, "api_responses"))).drop("seen")
+    return video_stats(delivered_once(load(spark, inputs, "api_responses"))).drop("seen")
 
 
-def run_stats_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stats_request_batches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The statistics requests that each listing calls for, 50 video ids at a time."""
-    return request_batches(load(spark, data_dir, "api_responses"))
+    return request_batches(load(spark, inputs, "api_responses"))
 
 
-def run_refresh_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_run_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What became of every followed creator in every run: loaded, or the reason why not."""
-    return outcomes(*load_all(spark, data_dir, "watchlist", "api_responses"))
+    return outcomes(*load_all(spark, inputs, "watchlist", "api_responses"))
 
 
-def run_new_creator_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_new_creator_preview(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Two sample videos for every proposed creator, to look at before adding them; nothing is stored."""
-    lines, responses = load_all(spark, data_dir, "watchlist_lines", "api_responses")
+    lines, responses = load_all(spark, inputs, "watchlist_lines", "api_responses")
     return preview(parse_proposal_lines(lines), responses)
 
 
-def run_playlist_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_playlist_page_chains(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The page number of every playlist response, and the places where a listing breaks off."""
-    return page_chains(load(spark, data_dir, "api_responses"))
+    return page_chains(load(spark, inputs, "api_responses"))
 
 
-def run_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_unanswered_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the fetcher should ask again: the requests that only ever timed out, failed or were cut off."""
-    return unanswered_requests(load(spark, data_dir, "api_responses"))
+    return unanswered_requests(load(spark, inputs, "api_responses"))

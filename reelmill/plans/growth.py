@@ -10,7 +10,7 @@ from reelmill.operators.ordered import full_rank
 from reelmill.operators.ranking import last_row
 from reelmill.operators.versions import versions
 from reelmill.sources.readings import last_per_day, usable_readings
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.lake import Lake
 from reelmill.storage.scratch import materialize
 
@@ -57,17 +57,17 @@ def views_at_age(readings: DataFrame, hours: int = WEEK_HOURS) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def run_post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_post_edit_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the history of every video's title and tags, as versions with the time in which each held."""
-    history = edit_history(load(spark, data_dir, "post_readings"))
+    history = edit_history(load(spark, inputs, "post_readings"))
     return Lake.scratch(spark, "history").overwrite("mart", "post_edit_history", history)
 
 
-def run_video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_video_daily_growth(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The views and likes that every video gained from one day's reading to the next."""
-    return daily_growth(load(spark, data_dir, "post_readings"))
+    return daily_growth(load(spark, inputs, "post_readings"))
 
 
-def run_first_week_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_first_week_views(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every channel's videos ranked by their views at one week old, which is fair to the newer ones."""
-    return views_at_age(load(spark, data_dir, "post_readings"))
+    return views_at_age(load(spark, inputs, "post_readings"))

@@ -19,7 +19,7 @@ from reelmill.operators.quality import Checks
 from reelmill.operators.ranking import top_ranked
 from reelmill.plans.analysis import TOP, count_tags
 from reelmill.plans.raw_layer import RAW_TABLES
-from reelmill.sources.tables import SCHEMAS, table_path
+from reelmill.sources.tables import Inputs
 from reelmill.storage.lake import Lake, TableSpec
 
 # The views are SQL, as the catalog stores a view by its text.
@@ -160,59 +160,59 @@ def check_models(lake: Lake) -> CheckRun:
     return CheckRun(report, failed_checks > 0)
 
 
-def _lake_over(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_over(spark: SparkSession, inputs: Inputs) -> Lake:
     lake = Lake.scratch(spark, "models")
     for name in ("raw_creators", "raw_posts"):
-        lake.register_source("raw", RAW_TABLES[name].name, table_path(data_dir, name), SCHEMAS[name])
+        lake.register_source("raw", RAW_TABLES[name].name, inputs, name)
     return lake
 
 
-def _built(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    return build_models(_lake_over(spark, data_dir), marts=MARTS.keys() & {model})[model]
+def _built(spark: SparkSession, inputs: Inputs, model: str) -> DataFrame:
+    return build_models(_lake_over(spark, inputs), marts=MARTS.keys() & {model})[model]
 
 
-def run_stg_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stg_creators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the staging view of creators, where a channel's title is called `channel_title`."""
-    return _built(spark, data_dir, "stg_creators")
+    return _built(spark, inputs, "stg_creators")
 
 
-def run_stg_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stg_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the staging view of posts: the dated ones, with their month."""
-    return _built(spark, data_dir, "stg_posts")
+    return _built(spark, inputs, "stg_posts")
 
 
-def run_int_creators_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_int_creators_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the view that all marts read: the staged posts with their creators."""
-    return _built(spark, data_dir, "int_creators_posts")
+    return _built(spark, inputs, "int_creators_posts")
 
 
-def run_mart_top_posts_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mart_top_posts_likes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the mart of every channel's three best-liked posts, with ties."""
-    return _built(spark, data_dir, "mart_top_posts_likes")
+    return _built(spark, inputs, "mart_top_posts_likes")
 
 
-def run_mart_top_posts_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mart_top_posts_views(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the mart of every channel's three most viewed posts, with ties."""
-    return _built(spark, data_dir, "mart_top_posts_views")
+    return _built(spark, inputs, "mart_top_posts_views")
 
 
-def run_mart_posts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mart_posts_per_month(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the mart of every channel's monthly posts, with zeros in months in which only others posted."""
-    return _built(spark, data_dir, "mart_posts_per_month")
+    return _built(spark, inputs, "mart_posts_per_month")
 
 
-def run_mart_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mart_top_tags(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the mart of every channel's three favourite tags, with ties."""
-    return _built(spark, data_dir, "mart_top_tags")
+    return _built(spark, inputs, "mart_top_tags")
 
 
-def run_build_model_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_build_model_layers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish all seven models in their layers, and list them with their sizes."""
-    return model_inventory(build_models(_lake_over(spark, data_dir)))
+    return model_inventory(build_models(_lake_over(spark, inputs)))
 
 
-def run_model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_model_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build the models, record whether they pass their 24 checks, and return the result of each."""
-    lake = _lake_over(spark, data_dir)
+    lake = _lake_over(spark, inputs)
     build_models(lake)
     return check_models(lake).report

@@ -11,7 +11,7 @@ from reelmill.functions.text import VIDEO_SITE, channel_user_id, linked_pages, r
 from reelmill.operators.graphs import nearest_roots, page_rank
 from reelmill.operators.joins import lookup
 from reelmill.sources.encyclopedia import latest_pages
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize
 
 RANK_ITERATIONS = 20
@@ -60,16 +60,16 @@ def page_influence(responses: DataFrame, iterations: int = RANK_ITERATIONS) -> D
     )
 
 
-def run_resolve_wiki_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_resolve_wiki_redirects(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where every encyclopedia page leads once all redirects are followed, or that it leads nowhere."""
-    return final_pages(load(spark, data_dir, "wiki_responses"))
+    return final_pages(load(spark, inputs, "wiki_responses"))
 
 
-def run_redirected_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_redirected_user_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The user ids that moved pages get from the pages they redirect to, ready to add to the user table."""
-    return redirected_user_ids(load(spark, data_dir, "wiki_responses"))
+    return redirected_user_ids(load(spark, inputs, "wiki_responses"))
 
 
-def run_creator_page_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_creator_page_influence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The PageRank of creators' encyclopedia pages, as a guide to whom to follow first."""
-    return page_influence(load(spark, data_dir, "wiki_responses"))
+    return page_influence(load(spark, inputs, "wiki_responses"))

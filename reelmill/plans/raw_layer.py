@@ -15,7 +15,7 @@ from reelmill.operators.quality import Checks
 from reelmill.operators.upsert import MergePolicy, absent_rows
 from reelmill.session import side_by_side
 from reelmill.sources.files import PROPOSAL_RECORD, parse_proposal_lines
-from reelmill.sources.tables import SCHEMAS, load
+from reelmill.sources.tables import SCHEMAS, Inputs, load
 from reelmill.sources.video_site import SEEN
 from reelmill.storage.lake import Lake, TableSpec
 
@@ -57,10 +57,10 @@ def import_tables(lake: Lake, tables: Mapping[TableSpec, DataFrame]) -> None:
     side_by_side(lake.spark, writes)
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+def working_copy(spark: SparkSession, inputs: Inputs, *names: str) -> Lake:
     """A new lake whose raw layer starts as a copy of the named input tables."""
     lake = Lake.scratch(spark, "raw")
-    import_tables(lake, {RAW_TABLES[name]: load(spark, data_dir, name) for name in names})
+    import_tables(lake, {RAW_TABLES[name]: load(spark, inputs, name) for name in names})
     return lake
 
 
@@ -93,8 +93,8 @@ def add_to_watchlist(lake: Lake, proposals: DataFrame, added_at: datetime) -> Da
     return watchlist.read()
 
 
-def run_init_raw_layer(spark: SparkSession, data_dir: str, added_at: datetime = PROPOSALS_ADDED_AT) -> DataFrame:
+def run_init_raw_layer(spark: SparkSession, inputs: Inputs, added_at: datetime = PROPOSALS_ADDED_AT) -> DataFrame:
     """Create the raw layer around the stored watchlist, and add the creators proposed in CSV files."""
-    lake = working_copy(spark, data_dir, "watchlist")
+    lake = working_copy(spark, inputs, "watchlist")
     create_raw_layer(lake)
-    return add_to_watchlist(lake, parse_proposal_lines(load(spark, data_dir, "watchlist_lines")), added_at)
+    return add_to_watchlist(lake, parse_proposal_lines(load(spark, inputs, "watchlist_lines")), added_at)

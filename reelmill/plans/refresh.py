@@ -27,7 +27,7 @@ from reelmill.plans.raw_layer import (
     stored_posts,
     working_copy,
 )
-from reelmill.sources.tables import load_all
+from reelmill.sources.tables import Inputs, load_all
 from reelmill.sources.video_site import PUBLISHED_SINCE, Answers, channel_answers
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.storage.table import Table, Write
@@ -157,27 +157,27 @@ def _run_figures(posts_after: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def run_refresh_raw_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_raw_creators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bring a copy of the creator table up to date, without giving any channel a second handle."""
-    lake = working_copy(spark, data_dir, "raw_creators")
-    return refresh_creators(lake, *load_all(spark, data_dir, "watchlist", "api_responses"))
+    lake = working_copy(spark, inputs, "raw_creators")
+    return refresh_creators(lake, *load_all(spark, inputs, "watchlist", "api_responses"))
 
 
-def run_refresh_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_raw_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bring a copy of the post table up to date with the followed creators' videos and their counters."""
-    lake = working_copy(spark, data_dir, "raw_posts")
-    return refresh_posts(lake, *load_all(spark, data_dir, "watchlist", "api_responses"))
+    lake = working_copy(spark, inputs, "raw_posts")
+    return refresh_posts(lake, *load_all(spark, inputs, "watchlist", "api_responses"))
 
 
-def run_refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_resume_after_stop(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A recovery drill: load run by run, stop halfway through the middle one, restart, and report each."""
-    lake = working_copy(spark, data_dir, "raw_posts")
-    watchlist, responses = load_all(spark, data_dir, "watchlist", "api_responses")
+    lake = working_copy(spark, inputs, "raw_posts")
+    watchlist, responses = load_all(spark, inputs, "watchlist", "api_responses")
     days = days_with_runs(responses)
     load_runs(lake, watchlist, responses, should_stop=lambda run_date: run_date == days[len(days) // 2])
     return load_runs(lake, watchlist, responses)
 
 
-def run_refresh_counter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_counter_losses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A dry run of the load that shows which stored videos it would rob of views, and in which run."""
-    return counter_losses(*load_all(spark, data_dir, "raw_posts", "watchlist", "api_responses"))
+    return counter_losses(*load_all(spark, inputs, "raw_posts", "watchlist", "api_responses"))

@@ -14,7 +14,7 @@ from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import top_ranked
 from reelmill.operators.similarity import similar_pairs
 from reelmill.plans.engagement import authored_by_month
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 
 TRENDING_TOP = 10
 
@@ -81,21 +81,21 @@ def similar_creators(posts: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed({"a": "user_a", "b": "user_b", "shared": "shared_tags"})
 
 
-def run_tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tag_performance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How widely every tag is used, and whether posts that carry it beat their authors' average."""
-    return tag_performance(load(spark, data_dir, "posts_creator"))
+    return tag_performance(load(spark, inputs, "posts_creator"))
 
 
-def run_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_trending_tags(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ten tags that spread to the most additional authors in each month, with ties."""
-    return trending_tags(load(spark, data_dir, "posts_creator"))
+    return trending_tags(load(spark, inputs, "posts_creator"))
 
 
-def run_frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_frequent_tag_sets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The combinations of two to four tags that keep appearing on the same post."""
-    return frequent_tag_sets(load(spark, data_dir, "posts_creator"))
+    return frequent_tag_sets(load(spark, inputs, "posts_creator"))
 
 
-def run_similar_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_similar_creators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The pairs of authors who have at least half of their tags in common: sister channels and rivals."""
-    return similar_creators(load(spark, data_dir, "posts_creator"))
+    return similar_creators(load(spark, inputs, "posts_creator"))

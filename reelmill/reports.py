@@ -1,4 +1,4 @@
-"""Every `run_<name>(spark, data_dir)` entry point of the library, by name."""
+"""Every `run_<name>(spark, inputs)` entry point of the library, by name."""
 
 from __future__ import annotations
 
@@ -10,8 +10,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import learning, plans, streaming
+from reelmill.plans.raw_layer import RAW_TABLES
+from reelmill.sources.tables import SCHEMAS, Inputs, load
+from reelmill.storage import folders
+from reelmill.storage.lake import Lake
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, Inputs], DataFrame]
 
 
 def job_modules() -> Iterator[ModuleType]:
@@ -22,10 +26,19 @@ def job_modules() -> Iterator[ModuleType]:
 
 
 def all_reports() -> dict[str, Report]:
-    """The entry points, each of which takes a session and a folder of input tables."""
+    """The entry points, each of which takes a session and the input tables."""
     return {
         name.removeprefix("run_"): member
         for module in job_modules()
         for name, member in vars(module).items()
         if name.startswith("run_")
     }
+
+
+def lake_inputs(lake: Lake, data_dir: str | None = None) -> dict[str, DataFrame]:
+    """The input tables as the jobs have left them in `lake`, and those that only `data_dir` has."""
+    files = folders.list_names(lake.spark, data_dir) if data_dir else []
+    landed = {name: load(lake.spark, data_dir, name) for name in SCHEMAS if f"{name}.parquet" in files}
+    exported = {name: lake.read("export", name) for name in ("posts_creator", "users_yt") if lake.holds("export", name)}
+    raw = {name: lake.table(spec).read() for name, spec in RAW_TABLES.items() if lake.holds(spec.layer, spec.name)}
+    return landed | exported | raw

@@ -1,11 +1,16 @@
-"""The input tables: one Parquet file or folder each, `<name>.parquet`, in a data folder."""
+"""The input tables and their columns."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A data folder with one Parquet file or folder per table, `<name>.parquet`, or the tables themselves by name.
+Inputs = str | Mapping[str, DataFrame]
+
 LINES = "line_id bigint, file_name string, line string"
 VIDEO = (
     "video_id string, channel_id string, title string, published_at timestamp_ntz, "
@@ -43,14 +48,18 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table of a data folder."""
-    return read_table(spark, table_path(data_dir, name), name)
+def load(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Scan one input table."""
+    if not isinstance(inputs, Mapping):
+        return read_table(spark, table_path(inputs, name), name)
+    if name not in inputs:
+        raise LookupError(f"the input table {name} is missing")
+    return inputs[name].select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def load_all(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
     """Scan several input tables."""
-    return [load(spark, data_dir, name) for name in names]
+    return [load(spark, inputs, name) for name in names]
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

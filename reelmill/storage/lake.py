@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.session import side_by_side
+from reelmill.sources.tables import SCHEMAS, Inputs, load, table_path
 from reelmill.storage import folders
 from reelmill.storage.catalog import create_namespace, point_table, point_view
 from reelmill.storage.scratch import shared_folder, unique_name
@@ -67,6 +68,10 @@ class Lake:
             self._created.add(namespace)
         return f"{namespace}.{table}"
 
+    def holds(self, layer: str, table: str) -> bool:
+        """Whether a table has ever been written."""
+        return bool(published_writes(self.spark, self._folder(layer, table)))
+
     def read(self, layer: str, table: str) -> DataFrame:
         """A table or view, by its catalog name.
 
@@ -99,10 +104,13 @@ class Lake:
         point_view(self.spark, self.name(layer, view), select)
         return self.read(layer, view)
 
-    def register_source(self, layer: str, table: str, path: str, columns: str) -> None:
-        """Give Parquet files outside the lake a name in one of its layers, without copying them."""
-        location = folders.full_path(self.spark, path)
-        point_table(self.spark, self.name(layer, table), location, StructType.fromDDL(columns))
+    def register_source(self, layer: str, table: str, inputs: Inputs, source: str) -> None:
+        """Give the input table `source` a name in a layer. The files of a data folder stay where they are."""
+        if isinstance(inputs, Mapping):
+            self.overwrite(layer, table, load(self.spark, inputs, source))
+        else:
+            location = folders.full_path(self.spark, table_path(inputs, source))
+            point_table(self.spark, self.name(layer, table), location, StructType.fromDDL(SCHEMAS[source]))
 
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its progress and state."""

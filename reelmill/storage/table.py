@@ -8,6 +8,7 @@ until `MAX_PENDING_CHANGES` have gathered. No file is ever deleted here. A table
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from reelmill.sources.tables import empty_table
 from reelmill.storage import catalog, folders
 from reelmill.storage.scratch import unique_name
 
+log = logging.getLogger(__name__)
+
 MAX_PENDING_CHANGES = 16
 
 # A row is current unless a later write names its key.
@@ -130,6 +133,7 @@ class Table:
         if write.number != len(history) + 1:
             raise RuntimeError(f"{self.name} was changed by another job after this write was staged")
         folders.make_marker(self.spark, f"{self.folder}/published/{write.number:010d}~{write.folder}~{write.label}")
+        log.info("Published write %d of %s from %s", write.number, self.name, write.folder)
         snapshot, *changes = since_snapshot([*history, write])
         self._show_in_catalog(snapshot, *changes)
         if len(changes) >= MAX_PENDING_CHANGES:

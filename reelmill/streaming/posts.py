@@ -12,7 +12,7 @@ from reelmill.functions.times import month_label, month_number
 from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup
 from reelmill.sources.files import parse_post_lines
-from reelmill.sources.tables import SCHEMAS, load, load_all
+from reelmill.sources.tables import SCHEMAS, Inputs, load, load_all
 from reelmill.storage import folders
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.streaming.landing import replay
@@ -84,16 +84,16 @@ def count_monthly_posts(
     return for_each_batch(lake, MONTHLY_POSTS.name, totals, publish, every)
 
 
-def run_stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_ingest_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream the export's lines into a post table across restarts, and account for every file."""
     lake = Lake.scratch(spark, "stream")
-    replay(lake, load(spark, data_dir, "post_lines"), append_posts)
+    replay(lake, load(spark, inputs, "post_lines"), append_posts)
     return file_accounts(appended_posts(lake))
 
 
-def run_stream_posts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_posts_per_month(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream all posts across restarts, and return the monthly counts and views that were kept meanwhile."""
     lake = Lake.scratch(spark, "stream")
-    posts, users = load_all(spark, data_dir, "posts_creator", "users_yt")
+    posts, users = load_all(spark, inputs, "posts_creator", "users_yt")
     replay(lake, posts, partial(count_monthly_posts, users=users))
     return lake.table(MONTHLY_POSTS).read()

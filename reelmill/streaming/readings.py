@@ -12,7 +12,7 @@ from reelmill.plans.analysis import TOP
 from reelmill.plans.backlog import upsert_readings
 from reelmill.plans.raw_layer import stored_posts, working_copy
 from reelmill.sources.readings import usable_readings
-from reelmill.sources.tables import load
+from reelmill.sources.tables import Inputs, load
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.storage.scratch import ScratchFolder
 from reelmill.streaming.landing import replay
@@ -82,22 +82,22 @@ def record_milestones(lake: Lake, readings: DataFrame, every: str | None = None)
     return upsert_stream(lake, VIEW_MILESTONES, reached, every)
 
 
-def run_stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_upsert_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream the readings into a copy of the post table across restarts, and return that table."""
-    lake = working_copy(spark, data_dir, "raw_posts")
-    replay(lake, load(spark, data_dir, "post_readings"), merge_readings)
+    lake = working_copy(spark, inputs, "raw_posts")
+    replay(lake, load(spark, inputs, "post_readings"), merge_readings)
     return stored_posts(lake)
 
 
-def run_stream_top_posts_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_top_posts_views(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream the readings across restarts, and return every channel's live top three by views."""
     lake = Lake.scratch(spark, "stream")
-    replay(lake, load(spark, data_dir, "post_readings"), rank_videos)
+    replay(lake, load(spark, inputs, "post_readings"), rank_videos)
     return lake.table(TOP_VIDEOS).read()
 
 
-def run_stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_view_milestones(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream the readings across restarts, and return when each video passed 1,000 views, 10,000 and so on."""
     lake = Lake.scratch(spark, "stream")
-    replay(lake, load(spark, data_dir, "post_readings"), record_milestones)
+    replay(lake, load(spark, inputs, "post_readings"), record_milestones)
     return lake.table(VIEW_MILESTONES).read()

@@ -14,7 +14,7 @@ from reelmill.operators.joins import lookup, union_all
 from reelmill.plans.extraction import PLAYLIST
 from reelmill.plans.raw_layer import POST_MERGE, POSTS, WATCHLIST, stored_posts, working_copy
 from reelmill.plans.refresh import days_with_runs, followed_playlists, loaded_posts
-from reelmill.sources.tables import load, load_all
+from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.sources.video_site import Answers
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.storage.scratch import ScratchFolder
@@ -135,16 +135,16 @@ def fetch_health(lake: Lake) -> DataFrame:
     )
 
 
-def run_stream_refresh_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_refresh_responses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream the responses in any order and across restarts into a copy of the post table, and return it."""
-    lake = working_copy(spark, data_dir, "raw_posts")
-    watchlist, responses = load_all(spark, data_dir, "watchlist", "api_responses")
+    lake = working_copy(spark, inputs, "raw_posts")
+    watchlist, responses = load_all(spark, inputs, "watchlist", "api_responses")
     replay(lake, responses, partial(refresh_as_landed, watchlist=watchlist))
     return stored_posts(lake)
 
 
-def run_stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_fetch_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream the responses across restarts, and return each endpoint's error rate in five-minute windows."""
     lake = Lake.scratch(spark, "stream")
-    replay(lake, load(spark, data_dir, "api_responses"), count_fetches)
+    replay(lake, load(spark, inputs, "api_responses"), count_fetches)
     return fetch_health(lake)

@@ -11,7 +11,7 @@ from math import prod
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.operators import joins, similarity
+from reelmill.operators import joins, ordered, similarity
 from reelmill.operators.itemsets import frequent_sets
 from reelmill.operators.ordered import exact_median, full_rank, running_total
 from reelmill.operators.quality import Checks, QualityError
@@ -121,7 +121,18 @@ def test_checks_count_repeated_values_and_null_rows(table):
     checks.require("t", rows.limit(0))
 
 
-def test_versions_are_stitched_across_minutes(table):
+def test_chunks_keep_the_order_and_stay_small_when_most_values_are_equal(table, monkeypatch):
+    monkeypatch.setattr(ordered, "CHUNK_ROWS", 8)
+    rows = table("time int, number int", *((max(number - 180, 0), number * 7 % 200) for number in range(200)))
+    chunked = ordered.with_chunks(rows.repartition(3), ["time", "number"])
+    chunks = [row.chunk for row in sorted(chunked.collect())]
+    assert chunks == sorted(chunks) and max(Counter(chunks).values()) == 8
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 16, 4_096])
+def test_versions_are_stitched_across_chunks(table, monkeypatch, settings, chunk_rows):
+    monkeypatch.setattr(ordered, "CHUNK_ROWS", chunk_rows)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(0)
     rows, expected = [], []
     for key, size, values in [("hot", 300, ["a", "b", None]), ("steady", 80, ["a"] * 9 + ["b"]), ("one", 1, [None])]:
