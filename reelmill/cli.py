@@ -131,9 +131,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of old table versions, which may be expired."""
-    for folder in _lake(spark, args).superseded_folders():
-        print(folder)
+    """List the files and folders of old table versions, which may be expired."""
+    for path in _lake(spark, args).superseded():
+        print(path)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:

@@ -35,14 +35,9 @@ def author_communities(uses: DataFrame, count: int = COMMUNITIES) -> DataFrame:
     rarity = IDF(minDocFreq=MIN_AUTHORS, inputCol="used").fit(authors).idf.toArray()
     weigh = ElementwiseProduct(scalingVec=rarity + LEAST_WEIGHT, inputCol="used", outputCol="features")
     points = weigh.transform(authors)
-    model = KMeans(
-        k=count * CLUSTERS_PER_COMMUNITY,
-        distanceMeasure="cosine",
-        initMode="random",
-        solver="block",
-        maxIter=ITERATIONS,
-        seed=0,
-    ).fit(points)
+    # Authors with the same tags can leave fewer than k starting centres, which only the row solver copes with.
+    k_means = KMeans(distanceMeasure="cosine", initMode="random", solver="row", maxIter=ITERATIONS, seed=0)
+    model = k_means.setK(count * CLUSTERS_PER_COMMUNITY).fit(points)
 
     centres = np.array(model.clusterCenters())
     sizes = np.array(model.summary.clusterSizes[: len(centres)])

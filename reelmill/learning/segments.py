@@ -45,7 +45,7 @@ def creator_segments(posts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         for trait, mean, spread in zip(TRAITS, overall["means"], overall["spreads"], strict=True)
     )
     points = authors.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=0).fit(points)
+    model = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=100, tol=0.005, seed=0).fit(points)
     return model.transform(points).drop("features")
 
 

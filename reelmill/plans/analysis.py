@@ -15,6 +15,7 @@ from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.operators.ranking import leading_values, top_ranked
 from reelmill.sources.tables import Inputs, load_all
 from reelmill.storage.lake import Lake
+from reelmill.storage.scratch import materialize
 
 TOP = 3
 RECENT_MONTHS = 6
@@ -50,6 +51,7 @@ class CreatorAnalysis:
         listings = F.lit(1).cast("bigint") if dedupe_users else F.count("*")
         self._listings = users.where("user_id IS NOT NULL").groupBy("user_id").agg(listings.alias("listings"))
         self._posts = posts.withColumnRenamed("yt_user", "user_id")
+        self._counts = self._posts.groupBy("user_id", month_number("published_at").alias("month")).count()
         self._top = top
         self._recent_months = recent_months
 
@@ -80,7 +82,7 @@ class CreatorAnalysis:
 
     def unresolved_authors(self) -> DataFrame:
         """The authors that the user table doesn't know, including null if a post has no author."""
-        authors = self._posts.select("user_id").distinct()
+        authors = self._counts.select("user_id").distinct()
         return authors.join(self._listings, "user_id", "left_anti").withColumnRenamed("user_id", "yt_user")
 
     def posts_per_month(self) -> DataFrame:
@@ -118,7 +120,8 @@ class CreatorAnalysis:
         )
 
     def results(self) -> dict[str, DataFrame]:
-        """The seven results by name."""
+        """The seven results by name. Four of them rest on the monthly counts, which are taken only once."""
+        self._counts = materialize(self._counts, "counts")
         return {
             "top_posts_by_likes_6m": self.top_recent_posts("likes"),
             "top_posts_by_views_6m": self.top_recent_posts("views"),
@@ -134,8 +137,7 @@ class CreatorAnalysis:
         return self._posts.where(F.col("published_at") >= time_literal(start))
 
     def _monthly_counts(self, how: str) -> DataFrame:
-        counts = self._posts.groupBy("user_id", month_number("published_at").alias("month")).count()
-        return self._listings.join(counts, "user_id", how).withColumn("publicacoes", F.expr("count * listings"))
+        return self._listings.join(self._counts, "user_id", how).withColumn("publicacoes", F.expr("count * listings"))
 
 
 def _once_per_listing(rows: DataFrame) -> DataFrame:

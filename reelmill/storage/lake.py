@@ -14,7 +14,7 @@ from reelmill.sources.tables import SCHEMAS, Inputs, load, table_path
 from reelmill.storage import folders
 from reelmill.storage.catalog import create_namespace, point_table, point_view
 from reelmill.storage.scratch import shared_folder, unique_name
-from reelmill.storage.table import Table, published_writes, since_snapshot
+from reelmill.storage.table import Table, published_writes, superseded_paths
 
 LAYERS = ("export", "analysis", "raw", "staging", "intermediate", "mart", "audit")
 
@@ -116,13 +116,11 @@ class Lake:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/streams/{stream}"
 
-    def superseded_folders(self) -> Iterator[str]:
-        """The folders of writes that a later snapshot has replaced, for a retention rule to expire."""
+    def superseded(self) -> Iterator[str]:
+        """The files and folders that no table needs any more, for a retention rule to expire."""
         for layer in LAYERS:
             for table in folders.list_names(self.spark, f"{self.root}/{layer}"):
-                writes = published_writes(self.spark, self._folder(layer, table))
-                for write in writes[: len(writes) - len(since_snapshot(writes))]:
-                    yield f"{self._folder(layer, table)}/{write.folder}"
+                yield from superseded_paths(self.spark, self._folder(layer, table))
 
     def _folder(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"

@@ -41,13 +41,26 @@ LEFT ANTI JOIN (SELECT {key}, max(_write) AS _write FROM changes GROUP BY {key})
 class Write:
     """One folder of rows: a whole snapshot, or changes to the writes before it."""
 
-    number: int
     folder: str
     label: str = ""
 
+    @classmethod
+    def after(cls, history: list[Write], kind: str, label: str = "") -> Write:
+        """The next write of a table. Its folder has a name of its own, and sorts after those of `history`."""
+        number = history[-1].number + 1 if history else 1
+        return cls(unique_name(f"{number:010d}_{kind}"), label)
+
+    @property
+    def number(self) -> int:
+        return int(self.folder.split("_")[0])
+
     @property
     def is_snapshot(self) -> bool:
-        return self.folder.startswith("snapshot")
+        return self.folder.split("_")[1] == "snapshot"
+
+    @property
+    def marker(self) -> str:
+        return f"published/{self.folder}~{self.label}"
 
 
 class Table:
@@ -110,16 +123,16 @@ class Table:
 
     def stage_snapshot(self, rows: DataFrame, label: str = "") -> Write:
         """The writing half of `overwrite`. `label` is published with the rows, to record what they came from."""
-        write = Write(len(self.history()) + 1, unique_name("snapshot"), label)
+        write = Write.after(self.history(), "snapshot", label)
         rows.select(*self.schema.names).write.parquet(self._path(write))
         return write
 
-    def stage_changes(self, rows: DataFrame, replacing: DataFrame | None = None, label: str = "") -> Write:
+    def stage_changes(self, rows: DataFrame, replacing: DataFrame | None = None) -> Write:
         """The writing half of `upsert`; readers see nothing until it is published."""
         history = self.history()
         if not history:
-            return self.stage_snapshot(rows, label)
-        write = Write(len(history) + 1, unique_name("changes"), label)
+            return self.stage_snapshot(rows)
+        write = Write.after(history, "changes")
         changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
@@ -130,10 +143,10 @@ class Table:
     def publish(self, write: Write) -> None:
         """Make a staged write part of the table."""
         history = self.history()
-        if write.number != len(history) + 1:
+        if history and history[-1].number >= write.number:
             raise RuntimeError(f"{self.name} was changed by another job after this write was staged")
-        folders.make_marker(self.spark, f"{self.folder}/published/{write.number:010d}~{write.folder}~{write.label}")
-        log.info("Published write %d of %s from %s", write.number, self.name, write.folder)
+        folders.make_marker(self.spark, f"{self.folder}/{write.marker}")
+        log.info("Published %s to %s", write.folder, self.name)
         snapshot, *changes = since_snapshot([*history, write])
         self._show_in_catalog(snapshot, *changes)
         if len(changes) >= MAX_PENDING_CHANGES:
@@ -166,8 +179,16 @@ class Table:
 
 def published_writes(spark: SparkSession, folder: str) -> list[Write]:
     """The published writes of the table under `folder`, oldest first."""
-    markers = (name.split("~", 2) for name in folders.list_names(spark, f"{folder}/published"))
-    return [Write(int(number), subfolder, label) for number, subfolder, label in markers]
+    return [Write(*marker.split("~", 1)) for marker in folders.list_names(spark, f"{folder}/published")]
+
+
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What the table under `folder` wrote before its last snapshot, published or not, except for labels."""
+    writes = published_writes(spark, folder)
+    current = since_snapshot(writes)[0].folder if writes else ""
+    rows = [name for name in folders.list_names(spark, folder) if name[0].isdigit() and name < current]
+    markers = [write.marker for write in writes if write.folder < current and not write.label]
+    return [f"{folder}/{name}" for name in markers + rows]
 
 
 def since_snapshot(writes: list[Write]) -> list[Write]:

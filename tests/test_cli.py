@@ -52,7 +52,7 @@ def test_from_a_new_lake_to_marts_and_a_failed_check(run, data, in_lake):
     assert "not_reached" in run("report", "refresh_run_report", *in_lake, "--data", data)
     assert "No id" in run("readings", *in_lake, "--readings", table_path(data, "post_readings"))
     assert "not_null(stg_posts.views): 1" in run("models", *in_lake, status=1)
-    assert "mart/mart_top_tags/snapshot" in run("superseded", *in_lake)
+    assert "mart/mart_top_tags/0000000001_snapshot" in run("superseded", *in_lake)
 
 
 def test_from_export_files_to_the_analysis(run, data, in_lake, tmp_path):

@@ -145,6 +145,13 @@ def test_recommendations_ignore_the_held_out_months(spark, sample_dir):
     assert_rows(recommendations.tested_recommendations(retagged).drop("hit"), expected)
 
 
+def test_many_authors_with_few_different_sets_of_tags_form_as_many_communities(table):
+    uses = [(f"author{n}", f"set{n % 5} tag{tag}") for n in range(3_000) for tag in range(n % 5 + 1)]
+    found = communities.author_communities(table("yt_user string, tag string", *uses))
+    sizes = found.groupBy("community").agg(F.collect_set("tags"), F.count("*"))
+    assert_rows(sizes.drop("community"), [([tags], 600) for tags in range(1, 6)])
+
+
 def test_clusters_that_point_the_same_way_are_merged():
     sums = np.array([[9.0, 1, 0], [0, 7, 0], [5, 0, 1], [0, 0, 6], [1, 8, 0], [0, 0, 0]])
     groups = communities.merge_clusters(sums, 3)

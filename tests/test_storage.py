@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill import Lake
 from reelmill.session import side_by_side
-from reelmill.storage import scratch
+from reelmill.storage import folders, scratch
 from reelmill.storage import table as table_module
 from reelmill.storage.lake import TableSpec, namespace_name
 from tests.support import assert_rows
@@ -57,11 +57,28 @@ def test_the_catalog_shows_every_upsert_and_changes_are_folded_in_time(spark, la
         pairs.upsert(table(COLUMNS, ("a", value), (f"key{value}", value)))
         assert_rows(spark.table(pairs.name), [("a", value), *((f"key{n}", n) for n in range(value + 1))])
         assert spark.catalog.getTable(pairs.name).tableType == kind
-    superseded = tuple(lake.superseded_folders())
+    superseded = [path for path in lake.superseded() if "/published/" not in path]
     assert len(superseded) == 4
     assert not any(Path(folder).name in path for folder in superseded for path in pairs.read().inputFiles())
 
 
+def test_a_table_carries_on_with_its_labels_after_its_old_versions_are_expired(spark, lake, table):
+    pairs = lake.table(SPEC)
+    pairs.publish(pairs.stage_snapshot(table(COLUMNS, ("a", 1)), label="first"))
+    abandoned = pairs.stage_changes(table(COLUMNS, ("never", 0)))
+    pairs.upsert(table(COLUMNS, ("b", 2)))
+    pairs.compact()
+    expired = list(lake.superseded())
+    assert f"{pairs.folder}/{abandoned.folder}" in expired
+    for path in expired:
+        file_system, location = folders.locate(spark, path)
+        assert file_system.delete(location, True)
+    pairs.upsert(table(COLUMNS, ("a", 3)))
+    assert_rows(pairs.read(), [("a", 3), ("b", 2)])
+    assert [(write.number, write.label) for write in pairs.history()] == [(1, "first"), (3, ""), (4, "")]
+    assert not list(lake.superseded())
+
+
 def test_tables_are_found_again_by_an_empty_catalog(spark, table, tmp_path):
     root = str(tmp_path / "it's a lake")
     Lake(spark, root, {"mart": scratch.unique_name("before")}).overwrite("mart", "pairs", table(COLUMNS, ("a", 1)))
