@@ -28,16 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, spread: Column | str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_rows: str, spread: Column | str) -> DataFrame:
     """An inner join for keys with many rows on both sides, whose output dwarfs its input.
 
-    Adaptive execution goes by input size and would not split those. So the left rows of a key are dealt by
-    `spread` into tiles of about `TILE_ROWS`, and each right row visits every tile of its key.
+    Adaptive execution goes by input size and would not split those. So the left rows of a key, whose number
+    both sides have in `left_rows`, are dealt by `spread` into tiles of about `TILE_ROWS`, and each right row
+    visits every tile of its key.
     """
-    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    dealt = lookup(left, tiles, [key]).withColumn("_tile", F.pmod(F.xxhash64(spread), "_tiles"))
-    visiting = lookup(right, tiles, [key]).withColumn("_tile", F.explode(F.expr("sequence(0, _tiles - 1)")))
-    return dealt.drop("_tiles").join(visiting.drop("_tiles"), [key, "_tile"]).drop("_tile")
+    tiles = F.ceil(F.col(left_rows) / TILE_ROWS)
+    dealt = left.withColumn("_tile", F.pmod(F.xxhash64(spread), tiles))
+    visiting = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return dealt.drop(left_rows).join(visiting.drop(left_rows), [key, "_tile"]).drop("_tile")
 
 
 def numbered_copies(rows: DataFrame, count: Column, number: str) -> DataFrame:

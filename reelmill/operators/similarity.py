@@ -34,9 +34,10 @@ def similar_pairs(
     """All pairs of owners `a` < `b` whose sets have a Jaccard `similarity` of at least `threshold`.
 
     `members` has rows of `owner` and `item`; owners of fewer than `min_size` distinct items are left out.
-    `shared` is the number of items in both sets. Owners of the same set are compared as one.
+    `shared` is the number of items in both sets. Items are compared by their 64-bit hashes, and owners of the
+    same set as one.
     """
-    members = materialize(members.distinct(), "members")
+    members = materialize(members.withColumn("item", F.xxhash64("item")).distinct(), "members")
     owners = materialize(_owners_by_set(members, min_size), "owners")
     # Buckets can't be keyed by more items than every similar pair is sure to share.
     max_depth = min(MAX_BUCKET_ITEMS, math.ceil(_share_of_smaller(threshold) * min_size))
@@ -61,7 +62,7 @@ def _most_shared() -> Column:
 
 
 def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
-    """Each `owner` with `size`, `bitmap` and `set_id`, the smallest owner with the same 128-bit fingerprint."""
+    """Each `owner` with `size` and `bitmap`. `set_id` is the smallest of the `twins` with its fingerprint."""
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
     words = (f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(BITMAP_WORDS))
     sized = (
@@ -70,7 +71,7 @@ def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
         .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"), F.array(*map(F.expr, words)).alias("bitmap"))
         .where(F.col("size") >= min_size)
     )
-    sets = sized.groupBy("size", "fingerprint").agg(F.min("owner").alias("set_id"))
+    sets = sized.groupBy("size", "fingerprint").agg(F.min("owner").alias("set_id"), F.count("*").alias("twins"))
     return lookup(sized, sets, ["size", "fingerprint"]).drop("fingerprint")
 
 
@@ -78,13 +79,13 @@ def _fronts(members: DataFrame, owners: DataFrame, threshold: Fraction, max_dept
     """The `place` in its set of each item that can be one of the first `max_depth` which a pair shares."""
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     items = lookup(lookup(members, owners.where("owner = set_id"), ["owner"]), frequencies, ["item"])
-    rarity = F.expr("frequency * 64 + pmod(xxhash64(item), 64)")
+    rarity = F.expr("frequency * 64 + pmod(item, 64)")
     chunk = F.when(F.col("size") > LARGE_SET, rarity).otherwise(0)
     return (
         running_total(items, ["set_id"], chunk, [rarity, "item"], F.lit(1))
         .withColumns({"place": F.col("before") + 1, "depth": F.lit(max_depth)})
         .where((F.col("frequency") > 1) & _reaches(_most_shared(), threshold, F.col("size")))
-        .select("set_id", "size", "place", F.xxhash64("item").alias("item"))
+        .select("set_id", "size", "place", "item")
     )
 
 
@@ -99,12 +100,16 @@ def _buckets(fronts: DataFrame, threshold: Fraction, max_depth: int, split_facto
             .where(_reaches(F.col("most_shared"), threshold, F.col("size")))
             .withColumn("as_smaller", _reaches(F.col("most_shared"), _share_of_smaller(threshold), F.col("size")))
         )
-        pairs = F.count_if("as_smaller").cast("double") * (F.count("*") - 1)
+        smaller_sets = F.count_if("as_smaller")
+        pairs = smaller_sets.cast("double") * (F.count("*") - 1)
         new_entries = F.sum(F.col("most_shared") - F.col("size") * float(threshold) + 1)
-        crowded = (pairs > split_factor * new_entries) & F.lit(depth < max_depth)
-        costs = entries.groupBy("bucket").agg(pairs.alias("pairs"), crowded.alias("crowded")).where("pairs > 0")
+        costs = entries.groupBy("bucket").agg(
+            smaller_sets.alias("smaller_sets"),
+            (pairs > 0).alias("has_pairs"),
+            ((pairs > split_factor * new_entries) & F.lit(depth < max_depth)).alias("crowded"),
+        )
         entries, state = materialize_measured(
-            lookup(entries, costs, ["bucket"]), "buckets", crowded=F.count_if("crowded")
+            lookup(entries, costs.where("has_pairs"), ["bucket"]), "buckets", crowded=F.count_if("crowded")
         )
         yield entries.where("NOT crowded")
         if not state["crowded"]:
@@ -118,10 +123,11 @@ def _buckets(fronts: DataFrame, threshold: Fraction, max_depth: int, split_facto
 
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of sets in one bucket that have enough items left to be similar, the smaller set as `a`."""
-    smaller = entries.where("as_smaller").selectExpr("bucket", "set_id a", "size size_a", "most_shared most_a")
-    larger = entries.selectExpr("bucket", "set_id b", "size size_b", "most_shared most_b")
+    bucket = ["bucket", "smaller_sets"]
+    smaller = entries.where("as_smaller").selectExpr(*bucket, "set_id a", "size size_a", "most_shared most_a")
+    larger = entries.selectExpr(*bucket, "set_id b", "size size_b", "most_shared most_b")
     return (
-        tiled_join(smaller, larger, "bucket", spread="a")
+        tiled_join(smaller, larger, "bucket", left_rows="smaller_sets", spread="a")
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(_reaches(F.least("most_a", "most_b"), threshold / (1 + threshold), F.expr("size_a + size_b")))
         .select("a", "b", "size_a", "size_b")
@@ -156,8 +162,9 @@ def _owner_pairs(similar_sets: DataFrame, owners: DataFrame) -> DataFrame:
     same_sets = owners.where("owner != set_id").selectExpr("set_id a", "set_id b", "size shared", "1D similarity")
     sets = similar_sets.unionByName(same_sets.distinct())
     half = lookup(sets, owners.selectExpr("set_id a", "owner owner_a"), ["a"])
+    half = lookup(half, owners.selectExpr("owner b", "twins"), ["b"])
     return (
-        tiled_join(half, owners.selectExpr("set_id b", "owner owner_b"), "b", spread="owner_a")
+        tiled_join(owners.selectExpr("set_id b", "owner owner_b", "twins"), half, "b", "twins", spread="owner_b")
         .where("a != b OR owner_a < owner_b")
         .selectExpr("least(owner_a, owner_b) a", "greatest(owner_a, owner_b) b", "shared", "similarity")
     )

@@ -76,10 +76,10 @@ def test_the_last_row_wins_even_with_null_values(table):
 
 def test_a_tiled_join_gives_each_pair_once(table, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
-    left = table("key string, a int", *(("hot", a) for a in range(30)), ("alone", 0))
-    right = table("key string, b int", *(("hot", b) for b in range(20)), ("other", 0))
+    left = table("key string, a int, size int", *(("hot", a, 30) for a in range(30)), ("alone", 0, 1))
+    right = table("key string, b int, size int", *(("hot", b, 30) for b in range(20)), ("other", 0, 0))
     expected = [("hot", a, b) for a in range(30) for b in range(20)]
-    assert_rows(joins.tiled_join(left, right, "key", spread="a"), expected)
+    assert_rows(joins.tiled_join(left, right, "key", left_rows="size", spread="a"), expected)
 
 
 def test_copies_are_numbered_across_blocks(table, monkeypatch):
