@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import bare_handle
+from reelmill.functions.times import month_label, month_number
 from reelmill.functions.totals import total
 from reelmill.operators.graphs import connected_components
-from reelmill.operators.joins import lookup
-from reelmill.sources.tables import Inputs, load_all
+from reelmill.operators.joins import lookup, union_all
+from reelmill.operators.months import Span
+from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.sources.video_site import channel_answers, listed_videos
 from reelmill.storage.scratch import materialize
 
@@ -29,6 +31,44 @@ def duplicate_user_ids(posts: DataFrame, users: DataFrame) -> DataFrame:
     return with_posts.withColumn("extra_rows", F.expr("posts * (listings - 1)"))
 
 
+def repeated_posts(posts: DataFrame) -> DataFrame:
+    """The authors who have posts on several rows, with the rows and views that the repeats add.
+
+    The export has no post id, so rows with the same author, title and publication time are taken for one
+    post, and the row with the most views for the true one.
+    """
+    identity = ["yt_user", "title", "published_at"]
+    return (
+        posts.dropna(subset=identity)
+        .groupBy(*identity)
+        .agg((F.count("*") - 1).alias("extra_rows"), (F.sum("views") - F.max("views")).alias("extra_views"))
+        .where("extra_rows > 0")
+        .groupBy("yt_user")
+        .agg(F.count("*").alias("posts"), *(total(name).alias(name) for name in ("extra_rows", "extra_views")))
+    )
+
+
+def reconciliation(exported: DataFrame, creators: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored creators' months in which the export and the post table have different numbers of posts.
+
+    Only months within the spans of both tables are compared.
+    """
+
+    def monthly(posts: DataFrame, creator: str, other: DataFrame, name: str) -> DataFrame:
+        span, month = Span.of(other), month_number("published_at")
+        covered = posts.where(month.between(span.first_month, span.last_month))
+        return covered.groupBy(creator, month_label(month).alias("year_month")).agg(F.count("*").alias(name))
+
+    in_export = monthly(exported.withColumnRenamed("yt_user", "handle"), "handle", stored, "exported_posts")
+    in_table = monthly(stored, "channel_id", exported, "stored_posts")
+    return (
+        union_all([in_export.join(creators, "handle"), in_table.join(creators, "channel_id")])
+        .groupBy("handle", "year_month")
+        .agg(*(total(name).alias(name) for name in ("exported_posts", "stored_posts")))
+        .where("exported_posts != stored_posts")
+    )
+
+
 def author_match_suggestions(posts: DataFrame, users: DataFrame) -> DataFrame:
     """The unresolved authors that equal a user id but for case, outer spaces or closing dots.
 
@@ -36,7 +76,7 @@ def author_match_suggestions(posts: DataFrame, users: DataFrame) -> DataFrame:
     """
 
     def spelling(name: str) -> Column:
-        return F.lower(F.rtrim(F.trim(name), F.lit("."))).alias("spelling")
+        return F.lower(F.regexp_replace(F.trim(name), r"\.+\z", "")).alias("spelling")
 
     ids = users.select("user_id").distinct()
     matches = ids.groupBy(spelling("user_id")).agg(F.min("user_id").alias("user_id"), F.count("*").alias("candidates"))
@@ -131,6 +171,16 @@ def run_duplicate_user_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return duplicate_user_ids(*load_all(spark, inputs, "posts_creator", "users_yt"))
 
 
+def run_repeated_export_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The authors whose posts were exported more than once, and by how much that inflates their figures."""
+    return repeated_posts(load(spark, inputs, "posts_creator"))
+
+
+def run_export_refresh_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Where the file export and the daily refresh disagree on how many posts a creator made in a month."""
+    return reconciliation(*load_all(spark, inputs, "posts_creator", "raw_creators", "raw_posts"))
+
+
 def run_author_match_suggestions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The user id that each misspelt author most likely means, and how many posts fixing it would win back."""
     return author_match_suggestions(*load_all(spark, inputs, "posts_creator", "users_yt"))

@@ -64,3 +64,26 @@ connected AS (
 SELECT connected.handle, min(other) AS group_handle, count(DISTINCT other) AS handles,
        count(DISTINCT channel_id) AS channels
 FROM connected JOIN links ON links.handle = other GROUP BY ALL"""
+
+REPEATED_EXPORT_POSTS_SQL = """
+SELECT yt_user, count(*) FILTER (nth = 2) AS posts, count(*) AS extra_rows,
+       coalesce(sum(views), 0)::BIGINT AS extra_views
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY yt_user, title, published_at ORDER BY views DESC NULLS LAST) AS nth
+    FROM posts_creator WHERE yt_user IS NOT NULL AND title IS NOT NULL AND published_at IS NOT NULL)
+WHERE nth > 1 GROUP BY yt_user"""
+
+EXPORT_REFRESH_RECONCILIATION_SQL = """
+SELECT handle, strftime(published_at, '%Y/%m') AS year_month, count(*) FILTER (exported) AS exported_posts,
+       count(*) FILTER (NOT exported) AS stored_posts
+FROM (
+    SELECT handle, published_at, true AS exported FROM posts_creator JOIN raw_creators ON yt_user = handle
+    UNION ALL
+    SELECT handle, published_at, false FROM raw_posts JOIN raw_creators USING (channel_id))
+WHERE date_trunc('month', published_at)
+        BETWEEN (SELECT date_trunc('month', min(published_at)) FROM raw_posts)
+            AND (SELECT max(published_at) FROM raw_posts)
+  AND date_trunc('month', published_at)
+        BETWEEN (SELECT date_trunc('month', min(published_at)) FROM posts_creator)
+            AND (SELECT max(published_at) FROM posts_creator)
+GROUP BY ALL HAVING exported_posts <> stored_posts"""

@@ -37,6 +37,44 @@ def daily_growth(readings: DataFrame) -> DataFrame:
     )
 
 
+def counter_drops(readings: DataFrame) -> DataFrame:
+    """The days on which a video closed with fewer views than before, and what the next day read says of it.
+
+    The `verdict` is "glitch" if the views came back, "correction" if they didn't, and "open" until then.
+    """
+    video = Window.partitionBy("video_id").orderBy("read_day")
+    verdict = F.when(F.isnull("views_after"), "open").when(F.expr("views_after >= views_before"), "glitch")
+    return (
+        last_per_day(usable_readings(readings).where("views IS NOT NULL"), "views")
+        .withColumns({"views_before": F.lag("views").over(video), "views_after": F.lead("views").over(video)})
+        .where("views < views_before")
+        .withColumn("verdict", verdict.otherwise("correction"))
+    )
+
+
+def channel_daily_views(readings: DataFrame) -> DataFrame:
+    """The `views_gained` by each channel on each `day`, and how many of its `videos` were being tracked.
+
+    A video gains only what exceeds its best count so far, so a counter that drops for a day does no harm. A
+    gain over skipped days is dealt evenly among them, in whole views. A video stays with its first channel.
+    """
+    days = last_per_day(usable_readings(readings).where("views IS NOT NULL"), "channel_id", "views")
+    video = Window.partitionBy("video_id").orderBy("read_day")
+    best_before = F.max("views").over(video.rowsBetween(Window.unboundedPreceding, -1))
+    steps = days.select(
+        F.first("channel_id").over(video).alias("channel_id"),
+        "read_day",
+        F.datediff("read_day", F.lag("read_day").over(video)).alias("days"),
+        F.greatest(F.col("views") - best_before, F.lit(0)).alias("gain"),
+    )
+    share = F.expr("gain div days + if(back < gain % days, 1, 0)")
+    return (
+        steps.withColumn("back", F.explode(F.expr("sequence(0, days - 1)")))
+        .groupBy("channel_id", F.date_sub("read_day", "back").alias("day"))
+        .agg(F.count("*").alias("videos"), F.sum(share).alias("views_gained"))
+    )
+
+
 def views_at_age(readings: DataFrame, hours: int = WEEK_HOURS) -> DataFrame:
     """The views last known `hours` after publication, and their `rank` in the channel.
 
@@ -68,6 +106,16 @@ def run_video_daily_growth(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return daily_growth(load(spark, inputs, "post_readings"))
 
 
+def run_view_counter_drops(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every fall of a video's views from one day to the next, told apart into glitches and real corrections."""
+    return counter_drops(load(spark, inputs, "post_readings"))
+
+
+def run_channel_daily_views(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every channel's new views per day, as a curve without the spikes that skipped days and glitches cause."""
+    return channel_daily_views(load(spark, inputs, "post_readings"))
+
+
 def run_first_week_views(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every channel's videos ranked by their views at one week old, which is fair to the newer ones."""
     return views_at_age(load(spark, inputs, "post_readings"))

@@ -2,6 +2,10 @@
 
 from reelmill.sources.sources_sql import READINGS
 
+_CLOSING_READINGS = f"""(
+SELECT *, read_at::DATE AS read_day FROM {READINGS} WHERE views IS NOT NULL
+QUALIFY nth = max(nth) OVER (PARTITION BY video_id, read_day))"""
+
 POST_EDIT_HISTORY_SQL = f"""
 WITH marked AS (
     SELECT *, nth = 1 OR title IS DISTINCT FROM lag(title) OVER video
@@ -16,10 +20,7 @@ FROM numbered GROUP BY video_id, version, title, tags"""
 VIDEO_DAILY_GROWTH_SQL = f"""
 SELECT video_id, read_day, views, likes, (read_day - lag(read_day) OVER video)::INTEGER AS days_since,
        views - lag(views) OVER video AS views_gained, likes - lag(likes) OVER video AS likes_gained
-FROM (
-    SELECT *, read_at::DATE AS read_day FROM {READINGS} WHERE views IS NOT NULL
-    QUALIFY nth = max(nth) OVER (PARTITION BY video_id, read_day))
-WINDOW video AS (PARTITION BY video_id ORDER BY read_day)"""
+FROM {_CLOSING_READINGS} WINDOW video AS (PARTITION BY video_id ORDER BY read_day)"""
 
 FIRST_WEEK_VIEWS_SQL = f"""
 WITH readings AS MATERIALIZED {READINGS},
@@ -31,3 +32,21 @@ known AS (
       AND EXISTS (FROM readings later WHERE later.video_id = m.video_id AND later.read_at > mark)
     QUALIFY r.nth = max(r.nth) OVER (PARTITION BY video_id))
 SELECT *, rank() OVER (PARTITION BY channel_id ORDER BY views DESC)::INTEGER AS rank FROM known"""
+
+VIEW_COUNTER_DROPS_SQL = f"""
+SELECT video_id, read_day, views, lag(views) OVER video AS views_before, lead(views) OVER video AS views_after,
+       CASE WHEN views_after >= views_before THEN 'glitch' WHEN views_after < views_before THEN 'correction'
+            ELSE 'open' END AS verdict
+FROM {_CLOSING_READINGS} WINDOW video AS (PARTITION BY video_id ORDER BY read_day) QUALIFY views < views_before"""
+
+CHANNEL_DAILY_VIEWS_SQL = f"""
+WITH best AS (
+    SELECT video_id, read_day, first(channel_id) OVER video AS channel_id, max(views) OVER video AS views
+    FROM {_CLOSING_READINGS} WINDOW video AS (PARTITION BY video_id ORDER BY read_day)),
+steps AS (
+    SELECT channel_id, lag(read_day) OVER video AS since, read_day - since AS days,
+           views - lag(views) OVER video AS gain
+    FROM best WINDOW video AS (PARTITION BY video_id ORDER BY read_day))
+SELECT channel_id, since + 1 + nth::INTEGER AS day, count(*) AS videos,
+       sum((gain + nth) // days)::BIGINT AS views_gained
+FROM (SELECT *, unnest(range(days)) AS nth FROM steps) GROUP BY ALL"""
