@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
