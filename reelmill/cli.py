@@ -1,4 +1,7 @@
-"""The command line: one command per job, for a scheduler to call. A failed check gives exit status 1."""
+"""The command line: one command per job, for a scheduler to call.
+
+The exit status is 2 for wrong arguments or a missing table, and 3 for a failed check, which a retry won't cure.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +22,7 @@ from reelmill.plans import analysis, backlog, daily, export, extraction, models,
 from reelmill.reports import all_reports, lake_inputs
 from reelmill.session import build_session
 from reelmill.sources.files import parse_proposal_lines, read_csv_lines
-from reelmill.sources.tables import SCHEMAS, load, read_table
+from reelmill.sources.tables import SCHEMAS, MissingTableError, load, read_table
 from reelmill.sources.video_site import PUBLISHED_SINCE
 from reelmill.storage.lake import LAYERS, Lake
 from reelmill.streaming import posts, readings, responses
@@ -26,6 +30,8 @@ from reelmill.streaming.landing import read_landed
 
 Arguments = argparse.Namespace
 
+EXIT_STATUS = {MissingTableError: 2, QualityError: 3}
+
 # Each stream's kind of input rows, and its job.
 STREAMS = {
     "append-posts": ("post_lines", posts.append_posts),
@@ -42,6 +48,14 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.lake, {layer: args.namespace_prefix + layer for layer in LAYERS})
 
 
+def _initialised_lake(spark: SparkSession, args: Arguments) -> Lake:
+    """The lake, if it has a raw layer; a mistyped path must not pass for a day without data."""
+    lake = _lake(spark, args)
+    if not all(lake.holds(spec.layer, spec.name) for spec in raw_layer.RAW_TABLES.values()):
+        raise MissingTableError(f"the lake {lake.root} has no raw layer; run init first")
+    return lake
+
+
 def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
     landed = read_table(spark, args.responses, "api_responses")
     return landed.where(F.col("run_date") == args.run_date) if args.run_date else landed
@@ -96,7 +110,7 @@ def _preview(spark: SparkSession, args: Arguments) -> None:
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Load landed responses, rebuild the models and check them."""
-    lake = _lake(spark, args)
+    lake = _initialised_lake(spark, args)
     watchlist = lake.table(raw_layer.WATCHLIST).read()
     checks = daily.daily_refresh(lake, watchlist, _responses(spark, args), args.since)
     _show("refused creators", lake.read("audit", "creator_candidates").where("refused"), args, ["handle"])
@@ -104,15 +118,16 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
-    """Load the posts of every run that isn't loaded yet, one run at a time."""
-    lake = _lake(spark, args)
-    figures = refresh.load_runs(lake, lake.table(raw_layer.WATCHLIST).read(), _responses(spark, args), args.since)
-    _show("loaded runs", figures, args, ["run_date"])
+    """Bring the creators up to date, and load the posts of every missing run, one run at a time."""
+    lake = _initialised_lake(spark, args)
+    watchlist, landed = lake.table(raw_layer.WATCHLIST).read(), _responses(spark, args)
+    refresh.refresh_creators(lake, watchlist, landed)
+    _show("loaded runs", refresh.load_runs(lake, watchlist, landed, args.since), args, ["run_date"])
 
 
 def _readings(spark: SparkSession, args: Arguments) -> None:
     """Quarantine the readings that can't be stored, and merge the others into the post table."""
-    lake = _lake(spark, args)
+    lake = _initialised_lake(spark, args)
     accepted, quarantined = backlog.screen_readings(lake, read_table(spark, args.readings, "post_readings"))
     backlog.upsert_readings(lake, accepted)
     _show("quarantined", quarantined, args)
@@ -120,7 +135,7 @@ def _readings(spark: SparkSession, args: Arguments) -> None:
 
 def _models(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the models from the raw layer and check them."""
-    lake = _lake(spark, args)
+    lake = _initialised_lake(spark, args)
     _show_models(lake, daily.rebuild_models(lake), args)
 
 
@@ -139,7 +154,7 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one report on a folder of input tables, a lake's tables, or both; neither is changed."""
     if not args.lake and not args.data:
-        raise SystemExit("reelmill report: give --data, --lake or both")
+        raise MissingTableError("a report needs --data, --lake or both")
     rows = all_reports()[args.name](spark, lake_inputs(_lake(spark, args), args.data) if args.lake else args.data)
     if args.output:
         rows.write.parquet(args.output)
@@ -208,9 +223,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
-    try:
-        args.job(spark or build_session(), args)
-    except QualityError as error:
-        print(error, file=sys.stderr)
-        return 1
+    with nullcontext(spark) if spark else build_session() as session:
+        try:
+            args.job(session, args)
+        except (MissingTableError, QualityError) as error:
+            print(error, file=sys.stderr)
+            return EXIT_STATUS[type(error)]
     return 0

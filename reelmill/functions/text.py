@@ -24,7 +24,7 @@ def has_text(line: Column | str) -> Column:
 
 def bare_handle(handle: Column | str) -> Column:
     """A handle as the video site takes it: without leading @ signs."""
-    return F.ltrim(handle, F.lit("@"))
+    return F.regexp_replace(handle, "^@+", "")
 
 
 def normal_tag(tag: Column | str) -> Column:

@@ -43,7 +43,9 @@ def scorecard(creators: DataFrame, posts: DataFrame) -> DataFrame:
         .fillna(0, ["posts", "views", "likes"])
         .selectExpr("handle", "posts", "views", "likes", "like_rate", "median AS median_views", "last_published_at")
     )
-    return full_rank(materialize(cards, "scorecards"), [], "views").withColumnRenamed("rank", "views_rank")
+    # All creators are one group. Without a key for it, Spark would warn about the window over its few bands.
+    cards = materialize(cards.withColumn("group", F.lit("all")), "scorecards")
+    return full_rank(cards, ["group"], "views").drop("group").withColumnRenamed("rank", "views_rank")
 
 
 def monthly_trend(posts: DataFrame) -> DataFrame:

@@ -38,6 +38,10 @@ SCHEMAS = {
 }
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that it wasn't given, or that no earlier job has written."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies."""
     return f"{data_dir}/{name}.parquet"
@@ -53,7 +57,7 @@ def load(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     if not isinstance(inputs, Mapping):
         return read_table(spark, table_path(inputs, name), name)
     if name not in inputs:
-        raise LookupError(f"the input table {name} is missing")
+        raise MissingTableError(f"the input table {name} is missing")
     return inputs[name].select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 

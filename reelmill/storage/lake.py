@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.session import side_by_side
-from reelmill.sources.tables import SCHEMAS, Inputs, load, table_path
+from reelmill.sources.tables import SCHEMAS, Inputs, MissingTableError, load, table_path
 from reelmill.storage import folders
 from reelmill.storage.catalog import create_namespace, point_table, point_view
 from reelmill.storage.scratch import shared_folder, unique_name
@@ -53,6 +54,7 @@ class Lake:
         self._custom = {layer: layer for layer in LAYERS} if namespaces is None else dict(namespaces)
         self._default = default_namespace
         self._created: set[str] = set()
+        self._creating = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Lake:
@@ -63,9 +65,10 @@ class Lake:
     def name(self, layer: str, table: str) -> str:
         """The catalog name of a table or view; the layer's namespace is created if absent."""
         namespace = namespace_name(self._custom.get(layer), self._default)
-        if namespace not in self._created:
-            create_namespace(self.spark, namespace, f"{self.root}/{layer}")
-            self._created.add(namespace)
+        with self._creating:
+            if namespace not in self._created:
+                create_namespace(self.spark, namespace, f"{self.root}/{layer}")
+                self._created.add(namespace)
         return f"{namespace}.{table}"
 
     def holds(self, layer: str, table: str) -> bool:
@@ -78,7 +81,10 @@ class Lake:
         A session without a metastore starts with an empty catalog; overwritten tables are entered in it again.
         """
         name, folder = self.name(layer, table), self._folder(layer, table)
-        if not self.spark.catalog.tableExists(name) and (writes := published_writes(self.spark, folder)):
+        if not self.spark.catalog.tableExists(name):
+            writes = published_writes(self.spark, folder)
+            if not writes:
+                raise MissingTableError(f"the lake {self.root} has no table {name}")
             if not writes[-1].is_snapshot:
                 raise LookupError(f"{name} is not in the catalog; a keyed table is opened with Lake.table")
             snapshot = f"{folder}/{writes[-1].folder}"

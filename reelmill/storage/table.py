@@ -154,9 +154,9 @@ class Table:
 
     def _show_in_catalog(self, snapshot: Write, *changes: Write) -> None:
         if changes:
-            pattern = self.folder + "/{" + ",".join(write.folder for write in changes) + "}"
-            select = self._current_rows(f"parquet.`{self._path(snapshot)}`", f"parquet.`{pattern}`")
-            catalog.point_view(self.spark, self.name, select)
+            base, *added = (f"parquet.`{self._path(write)}`" for write in (snapshot, *changes))
+            all_added = " UNION ALL ".join(f"SELECT * FROM {files}" for files in added)
+            catalog.point_view(self.spark, self.name, self._current_rows(base, f"({all_added})"))
         else:
             catalog.point_table(self.spark, self.name, self._path(snapshot), self.schema)
 

@@ -51,7 +51,7 @@ def test_from_a_new_lake_to_marts_and_a_failed_check(run, data, in_lake):
     assert "4321" in run("report", "creator_scorecard", *in_lake)
     assert "not_reached" in run("report", "refresh_run_report", *in_lake, "--data", data)
     assert "No id" in run("readings", *in_lake, "--readings", table_path(data, "post_readings"))
-    assert "not_null(stg_posts.views): 1" in run("models", *in_lake, status=1)
+    assert "not_null(stg_posts.views): 1" in run("models", *in_lake, status=3)
     assert "mart/mart_top_tags/0000000001_snapshot" in run("superseded", *in_lake)
 
 
@@ -63,6 +63,12 @@ def test_from_export_files_to_the_analysis(run, data, in_lake, tmp_path):
     assert "1970/01" in run("analyze", *in_lake)
 
 
+def test_a_mistyped_lake_or_a_missing_table_is_refused(run, data, in_lake):
+    assert "run init first" in run("daily", *in_lake, "--responses", table_path(data, "api_responses"), status=2)
+    assert "posts_creator" in run("analyze", *in_lake, status=2)
+    assert "raw_posts is missing" in run("report", "vanished_videos", *in_lake, status=2)
+
+
 def test_a_stream_catches_up_and_stops(spark, run, data, in_lake):
     spark.read.parquet(table_path(data, "api_responses")).write.parquet(f"{data}/inbox")
     run("stream", "fetch-health", *in_lake, "--inbox", f"{data}/inbox")
