@@ -52,7 +52,7 @@ def _authors_by_topic(uses: DataFrame, topics: int) -> DataFrame:
 def _topic_labels(tags: DataFrame) -> DataFrame:
     """Each topic's best tags: used by many authors of its community, and by few others."""
     counts = tags.select("tag", "authors", F.posexplode("by_topic").alias("topic", "inside")).where("inside > 0")
-    best = first_rows(counts, ["topic"], [F.expr("inside / authors * inside").desc(), "tag"], LABEL_TAGS, "place")
+    best = first_rows(counts, ["topic"], [F.expr("inside / authors * inside").desc(), "tag"], LABEL_TAGS)
     return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"].alias("topic_tags"))
 
 

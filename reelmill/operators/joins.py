@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has more than one in this many rows, so there are at most this many hot keys.
+MOST_HOT_KEYS = 100
+SALTS = 1_024
 TILE_ROWS = 256
 COPIES_PER_BLOCK = 1_000
 
@@ -28,6 +31,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup` for rows that may be copies of each other, at the price of one more scan of their keys.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them. Here the hot
+    keys are found by a sketch, and their rows stay spread as they were over the tasks that read them.
+    """
+    key = F.xxhash64(*keys)
+    sketch = rows.select(key.alias("key")).selectExpr(f"approx_top_k(key, {MOST_HOT_KEYS}, 1000)", "count(*)")
+    commonest, size = sketch.first()
+    hot_keys = [hashed for hashed, count in commonest if count * MOST_HOT_KEYS > size]
+    if not hot_keys:
+        return lookup(rows, table, keys, how)
+    salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    visiting = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, visiting, [*keys, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, left_rows: str, spread: Column | str) -> DataFrame:
     """An inner join for keys with many rows on both sides, whose output dwarfs its input.
 

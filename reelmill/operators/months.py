@@ -43,13 +43,12 @@ class Span:
 def fold_months(sparse: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """One row per group, with its `first_month` and its amounts in `series`, a map by month.
 
-    `sparse` has at most one row per group and `month`, so the map is no larger than the calendar. A row with
-    a null month only makes its group appear.
+    `sparse` has at most one row per group and `month`, so the map is no larger than the calendar. The rows
+    are shuffled as they are, since gathering them in the map tasks would not make them any smaller.
     """
-    entry = F.when(F.isnotnull("month"), F.struct("month", F.struct(*amounts)))
-    return sparse.groupBy(*keys).agg(
-        F.min("month").alias("first_month"), F.map_from_entries(F.collect_list(entry)).alias("series")
-    )
+    series = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*amounts))))
+    groups = sparse.where("month IS NOT NULL").repartition(*keys).groupBy(*keys)
+    return groups.agg(F.min("month").alias("first_month"), series.alias("series"))
 
 
 def unfold_months(folded: DataFrame, calendar: Column) -> DataFrame:

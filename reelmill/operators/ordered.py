@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, salted_lookup
 
 BANDS_PER_DOUBLING = 128
 CHUNK_ROWS = 4_096
@@ -69,7 +69,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     banded = rows.where(F.isnotnull(value)).select(*keys, value, value_band(F.col(value)).alias("_chunk"))
     middle_bands = _chunk_totals(banded.withColumn("_amount", F.lit(1)), keys).where(is_middle)
     return (
-        lookup(banded, middle_bands, chunk_keys)
+        salted_lookup(banded, middle_bands, chunk_keys)
         .groupBy(*chunk_keys, "_offset", "overall", value)
         .agg(F.count("*").alias("_subtotal"))
         .withColumn("_offset", F.col("_offset") + _earlier("_subtotal", chunk_keys, [value]))

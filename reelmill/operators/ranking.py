@@ -40,7 +40,7 @@ def top_ranked(
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, place: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, place: str = "place"
 ) -> DataFrame:
     """Each group's first `k` rows by `order`, numbered from 1 in `place`; map tasks cut the rest."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.text import normal_tag
 from reelmill.functions.times import first_recent_day, month_label, month_label_of, month_number, time_literal
 from reelmill.functions.totals import total
-from reelmill.operators.joins import lookup, numbered_copies, union_all
+from reelmill.operators.joins import lookup, numbered_copies, salted_lookup, union_all
 from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.operators.ranking import leading_values, top_ranked
 from reelmill.sources.tables import Inputs, load_all
@@ -77,7 +77,7 @@ class CreatorAnalysis:
             .withColumn("rank", (F.col("rank") - 1) * F.col("listings") + 1)
             .where(F.col("rank") <= self._top)
         )
-        best = _once_per_listing(lookup(recent, winners, ["user_id", measure]))
+        best = _once_per_listing(salted_lookup(recent, winners, ["user_id", measure]))
         return best.select("user_id", "title", measure, F.col("rank").cast("int"))
 
     def unresolved_authors(self) -> DataFrame:
@@ -87,13 +87,13 @@ class CreatorAnalysis:
 
     def posts_per_month(self) -> DataFrame:
         """Each creator's posts in the months that have any; undated posts count under a null month."""
-        return self._monthly_counts("inner").select("user_id", _mes(), "publicacoes")
+        return _monthly_posts(self._counts.join(self._listings, "user_id"))
 
     def posts_per_month_dense(self) -> DataFrame:
         """Each listed creator's posts in every month of the span, with zeros."""
-        series = fold_months(self._monthly_counts("left"), ["user_id", "listings"], ["publicacoes"])
+        series = self._listings.join(fold_months(self._counts, ["user_id"], ["count"]), "user_id", "left")
         calendar = F.sequence(self.span.first_month, self.span.last_month)
-        return unfold_months(_once_per_listing(series), calendar).select("user_id", _mes(), "publicacoes")
+        return _monthly_posts(unfold_months(_once_per_listing(series), calendar))
 
     def posts_per_month_pivot(self, months: list[str] | None = None) -> DataFrame:
         """The dense counts summed into one row per creator and one column per month.
@@ -103,14 +103,10 @@ class CreatorAnalysis:
         months = [month_label_of(month) for month in self.span.months] if months is None else months
         if not months:
             return self._listings.select("user_id").where(F.lit(False))
-        return (
-            self._monthly_counts("left")
-            .withColumn("mes", _mes())
-            .groupBy("user_id")
-            .pivot("mes", months)
-            .agg(F.sum(F.col("publicacoes") * F.col("listings")))
-            .fillna(0)
-        )
+        by_author = self._counts.repartition("user_id").withColumn("mes", _mes()).groupBy("user_id")
+        wide = self._listings.join(by_author.pivot("mes", months).sum("count"), "user_id", "left").fillna(0)
+        # An id listed k times has k dense rows per month, each with k times its posts.
+        return wide.selectExpr("user_id", *(f"`{month}` * listings * listings AS `{month}`" for month in months))
 
     def top_tags(self) -> DataFrame:
         """Each creator's most used tags over all time, ties included."""
@@ -136,8 +132,9 @@ class CreatorAnalysis:
         start = self.span.latest and first_recent_day(self.span.latest, self._recent_months)
         return self._posts.where(F.col("published_at") >= time_literal(start))
 
-    def _monthly_counts(self, how: str) -> DataFrame:
-        return self._listings.join(self._counts, "user_id", how).withColumn("publicacoes", F.expr("count * listings"))
+
+def _monthly_posts(counts: DataFrame) -> DataFrame:
+    return counts.select("user_id", _mes(), F.expr("count * listings AS publicacoes"))
 
 
 def _once_per_listing(rows: DataFrame) -> DataFrame:

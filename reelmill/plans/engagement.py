@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import month_label, month_number
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import salted_lookup
 from reelmill.operators.months import Span, fold_months, unfold_months
 from reelmill.operators.ordered import exact_median, full_rank
-from reelmill.operators.ranking import leading_values
+from reelmill.operators.ranking import first_rows, leading_values
 from reelmill.plans.analysis import RECENT_MONTHS, TOP
 from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.storage.scratch import materialize
@@ -114,14 +114,16 @@ def cohort_retention(posts: DataFrame) -> DataFrame:
 def rolling_top_posts(posts: DataFrame, months: int = RECENT_MONTHS, top: int = TOP) -> DataFrame:
     """For every `report_month`, each author's best-liked posts of the `months` whole months ending with it.
 
-    Only author and likes are repeated for each window that a post falls in; its title travels once.
+    The best likes of a window are among the best of its months. Only those are repeated for each window, and
+    the calendar bounds how many an author has; a post's title travels once.
     """
     dated = authored_by_month(posts)
     last_report = F.least(F.col("month") + months - 1, Span.of(posts).last_month)
-    windows = dated.select("yt_user", "likes", F.explode(F.sequence("month", last_report)).alias("report"))
+    monthly_best = first_rows(dated.select("yt_user", "month", "likes"), ["yt_user", "month"], [F.desc("likes")], top)
+    windows = monthly_best.repartition("yt_user").withColumn("report", F.explode(F.sequence("month", last_report)))
     winners = leading_values(windows, ["yt_user", "report"], "likes", top)
     return (
-        lookup(dated, winners, ["yt_user", "likes"])
+        salted_lookup(dated, winners, ["yt_user", "likes"])
         .where(F.col("report").between(F.col("month"), last_report))
         .select("yt_user", month_label(F.col("report")).alias("report_month"), "title", "published_at", "likes", "rank")
     )
@@ -132,7 +134,7 @@ def breakout_posts(posts: DataFrame, factor: int = BREAKOUT_FACTOR, min_posts: i
     counted = posts.where("yt_user IS NOT NULL AND views IS NOT NULL")
     usual = exact_median(counted, ["yt_user"], "views").where(F.col("observations") >= min_posts)
     return (
-        lookup(counted, usual.where("median > 0"), ["yt_user"])
+        salted_lookup(counted, usual.where("median > 0"), ["yt_user"])
         .where(F.col("views") >= factor * F.col("median"))
         .selectExpr("yt_user", "title", "published_at", "views", "median AS median_views", "views / median AS ratio")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.json_text import json_field_types
 from reelmill.functions.text import VIDEO_SITE, channel_user_id
-from reelmill.operators.joins import lookup, union_all
+from reelmill.operators.joins import salted_lookup, union_all
 from reelmill.plans.analysis import CreatorAnalysis
 from reelmill.session import side_by_side
 from reelmill.sources.encyclopedia import latest_pages
@@ -29,7 +29,7 @@ def ingest_posts(lake: Lake, path: str) -> DataFrame:
 def user_ids(pages: DataFrame, responses: DataFrame, site: str = VIDEO_SITE) -> DataFrame:
     """Every row of `pages` with the `user_id` that its latest response names, or null."""
     found = latest_pages(responses, user_id=lambda html: channel_user_id(html, site))
-    return lookup(pages, found, ["wiki_page"], "left").select("user_id", "wiki_page")
+    return salted_lookup(pages, found, ["wiki_page"], "left").select("user_id", "wiki_page")
 
 
 def resolve_user_ids(lake: Lake, pages: DataFrame, responses: DataFrame, site: str = VIDEO_SITE) -> DataFrame:

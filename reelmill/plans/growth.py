@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import salted_lookup
 from reelmill.operators.ordered import full_rank
 from reelmill.operators.ranking import last_row
 from reelmill.operators.versions import versions
@@ -89,7 +89,7 @@ def views_at_age(readings: DataFrame, hours: int = WEEK_HOURS) -> DataFrame:
         .where("end > mark")
     )
     counted = usable.where("views IS NOT NULL").select("video_id", "read_at", "views", "seen")
-    in_time = lookup(counted, videos, ["video_id"]).where("read_at <= mark")
+    in_time = salted_lookup(counted, videos, ["video_id"]).where("read_at <= mark")
     known = last_row(in_time, ["video_id"], "seen").select("video_id", "channel_id", "published_at", "read_at", "views")
     ranked = full_rank(materialize(known, "views_at_age"), ["channel_id"], "views")
     return ranked.withColumn("rank", F.col("rank").cast("int"))

@@ -45,9 +45,9 @@ def creator_candidates(watchlist: DataFrame, responses: DataFrame, stored: DataF
 
     A channel has one handle, its `holder`: the one it is stored under, else the smallest that claims it.
     """
-    followed = lookup(channel_answers(responses), active_handles(watchlist), ["handle"], "left_semi")
-    finds = last_row(followed.drop("description"), ["run_date", "handle"], "seen").where("channel_id IS NOT NULL")
-    candidates = last_row(finds, ["handle"], "seen").select(
+    answered = last_row(channel_answers(responses).drop("description"), ["run_date", "handle"], "seen")
+    finds = last_row(answered.where("channel_id IS NOT NULL"), ["handle"], "seen")
+    candidates = finds.join(active_handles(watchlist), "handle").select(
         "handle", "channel_id", "title", F.col("seen.time").alias("loaded_at")
     )
     claims = union_all(
@@ -75,8 +75,8 @@ def _publish_if_sound(table: Table, staged: Write, constraints: Checks) -> None:
 
 def followed_playlists(watchlist: DataFrame, answers: Answers) -> DataFrame:
     """The playlists that each run reaches from the followed handles."""
-    channels = lookup(answers.channels, active_handles(watchlist), ["handle"], "left_semi")
-    return channel_directory(channels, answers.uploads).select(*PLAYLIST).dropna().distinct()
+    directory = channel_directory(answers.channels, answers.uploads)
+    return directory.join(active_handles(watchlist), "handle").select(*PLAYLIST).dropna().distinct()
 
 
 def loaded_posts(playlists: DataFrame, answers: Answers) -> DataFrame:

@@ -74,6 +74,16 @@ def test_the_last_row_wins_even_with_null_values(table):
     assert_rows(last_row(rows, ["key"], "seen"), [("a", 2, None), ("b", 1, "y")])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_match(table, how):
+    keys = ["hot"] * 100 + [None] * 50 + ["unknown"] * 50 + [f"key{number}" for number in range(100)]
+    names = {"hot": ["a", "b"], None: ["c"], "key1": ["d"], "unused": ["e"]}
+    rows = table("key string", *((key,) for key in keys)).repartition(7)
+    named = table("key string, name string", *((key, name) for key in names for name in names[key]))
+    expected = [(key, name) for key in keys for name in names.get(key, [None] if how == "left" else [])]
+    assert_rows(joins.salted_lookup(rows, named, ["key"], how), expected)
+
+
 def test_a_tiled_join_gives_each_pair_once(table, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     left = table("key string, a int, size int", *(("hot", a, 30) for a in range(30)), ("alone", 0, 1))

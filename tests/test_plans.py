@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, numbered_copies, salted_lookup
 from reelmill.operators.ranking import top_ranked
 from reelmill.plans import analysis, audits, engagement, extraction, growth, models
 from reelmill.sources.tables import load_all
@@ -60,6 +60,20 @@ def test_a_lookup_is_split_even_before_a_grouping_by_its_key(skewed, plan):
     assert "skew=true" in plan(regrouped)
 
 
+def test_a_salted_lookup_spreads_copies_that_adaptive_execution_overlooks(skewed):
+    copies = skewed.drop("payload")
+    means = copies.groupBy("key").agg(F.avg("value"))
+    unsalted = largest_task(lookup(copies, means, ["key"]))
+    assert unsalted >= 40_000
+    # The hot key falls into 16 pieces, of which a few meet in one of the 32 partitions by chance.
+    assert largest_task(salted_lookup(copies, means, ["key"])) < unsalted / 3
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(skewed):
+    counts = skewed.groupBy("key").count()
+    assert largest_task(numbered_copies(counts, F.col("count"), "number")) < 8_000
+
+
 def test_a_group_that_is_one_big_tie_is_ranked_by_many_tasks(skewed, plan):
     best = top_ranked(skewed, ["key"], "value", 3)
     assert "row_number(), 3, Partial" in plan(best)
