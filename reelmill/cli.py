@@ -94,10 +94,11 @@ def _init(spark: SparkSession, args: Arguments) -> None:
         absent = {name: spec for name, spec in raw_layer.RAW_TABLES.items() if not lake.holds(spec.layer, spec.name)}
         raw_layer.import_tables(lake, {spec: load(spark, args.start_from, name) for name, spec in absent.items()})
     raw_layer.create_raw_layer(lake)
-    if args.csv:
-        raw_layer.add_to_watchlist(lake, parse_proposal_lines(read_csv_lines(spark, args.csv)), utc_now())
-    if args.creator:
-        raw_layer.add_to_watchlist(lake, raw_layer.proposals_of(spark, args.creator), utc_now())
+    sources = [parse_proposal_lines(read_csv_lines(spark, args.csv))] if args.csv else []
+    sources += [raw_layer.proposals_of(spark, args.creator)] if args.creator else []
+    for proposals in sources:
+        raw_layer.add_to_watchlist(lake, proposals, utc_now())
+        _show("rejected", proposals.where(~raw_layer.fits_watchlist()).drop("line_id"), args)
     _show("watchlist", lake.table(raw_layer.WATCHLIST).read(), args, ["handle"])
 
 

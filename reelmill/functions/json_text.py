@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
+OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default, a page of more than 20 million characters would pass for broken.
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "trouble",
+}
 STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
@@ -21,11 +27,12 @@ def json_document(text: Column, data_type: str) -> Column:
     """
     # The parser reaches "whole" only by getting through all of the text before it.
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, whole boolean, trouble string", STRICT)
+    parsed = F.from_json(envelope, f"values array<{data_type}>, whole boolean, trouble string", OPTIONS)
+    # Trouble is a wrong type, or a syntax error that the parser got over. Only then is the text read again.
+    is_well_formed = F.from_json(envelope, "whole boolean", OPTIONS)["whole"]
+    recount = F.when(is_well_formed, F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))))
 
     def is_one_value(it: Column) -> Column:
-        # Trouble is a wrong type or a syntax error that the parser skipped; only then is the text read again.
-        recount = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
         return it["whole"] & (F.when(it["trouble"].isNull(), F.size(it["values"])).otherwise(recount) == 1)
 
     values = F.flatten(F.filter(F.array(parsed), is_one_value)["values"])

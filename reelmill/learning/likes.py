@@ -65,5 +65,5 @@ def estimate_likes(posts: DataFrame) -> DataFrame:
 
 
 def run_estimate_hidden_likes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The likely likes of stored videos that show none, next to estimates for known ones to judge them by."""
+    """The likely likes of stored videos that show none, next to estimates for known ones as a yardstick."""
     return estimate_likes(load(spark, inputs, "raw_posts"))

@@ -9,6 +9,9 @@ from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup
 from reelmill.storage.scratch import LoopState
 
+# Fewer nodes than this are not worth a task of their own in every iteration.
+MIN_NODES_PER_TASK = 2_000
+
 
 def nearest_roots(links: DataFrame) -> DataFrame:
     """The `root` that each `node` reaches in the fewest `steps`; nodes that reach none get no row.
@@ -101,7 +104,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     count = max(nodes.count(), 1)
     degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
     outgoing = edges.join(degrees, "source").withColumnRenamed("source", "node")
-    outgoing = outgoing.repartition("node").sortWithinPartitions("node").persist()
+    tasks = min(count // MIN_NODES_PER_TASK + 1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    outgoing = outgoing.repartition(tasks, "node").sortWithinPartitions("node").persist()
     received = nodes.select("node", F.lit(0.0).alias("received"))
     score = F.lit(1.0 / count)
     loop = LoopState("ranks")

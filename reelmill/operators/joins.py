@@ -38,8 +38,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     keys are found by a sketch, and their rows stay spread as they were over the tasks that read them.
     """
     key = F.xxhash64(*keys)
-    sketch = rows.select(key.alias("key")).selectExpr(f"approx_top_k(key, {MOST_HOT_KEYS}, 1000)", "count(*)")
-    commonest, size = sketch.first()
+    sketch = f"approx_top_k(key, {MOST_HOT_KEYS}, {2 * MOST_HOT_KEYS})"
+    commonest, size = rows.select(key.alias("key")).selectExpr(sketch, "count(*)").first()
     hot_keys = [hashed for hashed, count in commonest if count * MOST_HOT_KEYS > size]
     if not hot_keys:
         return lookup(rows, table, keys, how)

@@ -11,7 +11,7 @@ from reelmill.operators.ranking import last_row
 from reelmill.plans.models import creators_posts, top_tags
 from reelmill.plans.raw_layer import CREATORS, POST_MERGE, POSTS, stored_posts, working_copy
 from reelmill.sources.readings import REQUIRED, usable_readings
-from reelmill.sources.tables import Inputs, load, load_all
+from reelmill.sources.tables import SCHEMAS, Inputs, load, load_all
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.storage.scratch import ScratchFolder
 from reelmill.storage.table import Table, Write
@@ -19,6 +19,7 @@ from reelmill.storage.table import Table, Write
 # The post table accepts nulls in these columns, but the staged posts must have them.
 EXPECTED = ["published_at", "views", "likes"]
 
+QUARANTINE = TableSpec("audit", "quarantined_readings", SCHEMAS["post_readings"], key=("reading_id",))
 TOP_TAGS = TableSpec("mart", "mart_top_tags", "handle string, tag string, total bigint, rank int", key=("handle",))
 
 
@@ -53,12 +54,16 @@ def change_feed(posts: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def screen_readings(lake: Lake, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the distinct readings that the post table can store, and those it can't; return both tables."""
+    """Write and return the distinct readings that the post table can store, and those that it can't.
+
+    The accepted ones replace those of the last backlog. The quarantine keeps what earlier ones put there.
+    """
     distinct = readings.distinct()
     blocked = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED))
-    tables = {"accepted_readings": distinct.where(~blocked), "quarantined_readings": distinct.where(blocked)}
-    accepted, quarantined = lake.overwrite_all("raw", tables).values()
-    return accepted, quarantined
+    quarantine = lake.table(QUARANTINE)
+    staged = quarantine.stage_changes(distinct.where(blocked))
+    quarantine.publish(staged)
+    return lake.overwrite("raw", "accepted_readings", distinct.where(~blocked)), quarantine.rows_of(staged)
 
 
 def violations(readings: DataFrame) -> DataFrame:

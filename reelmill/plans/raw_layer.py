@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import bare_handle
@@ -80,12 +80,16 @@ def proposals_of(spark: SparkSession, creators: Sequence[tuple[str, str | None]]
     return spark.createDataFrame(rows, f"line_id bigint, {PROPOSAL_RECORD}")
 
 
+def fits_watchlist() -> Column:
+    """Whether a proposal has a handle, and neither that nor its name is too long."""
+    handle, name = (F.zeroifnull(F.length(column)) for column in ("handle", "name"))
+    return handle.between(1, MAX_HANDLE_LENGTH) & (name <= MAX_NAME_LENGTH)
+
+
 def add_to_watchlist(lake: Lake, proposals: DataFrame, added_at: datetime) -> DataFrame:
     """Insert the proposed handles that are valid and absent, as active, and return the watchlist."""
     watchlist = lake.table(WATCHLIST)
-    valid = proposals.where(
-        (F.length("handle") <= MAX_HANDLE_LENGTH) & (F.zeroifnull(F.length("name")) <= MAX_NAME_LENGTH)
-    )
+    valid = proposals.where(fits_watchlist())
     listed = watchlist.read()
     defaults = {"active": F.lit(True), "added_at": time_literal(added_at)}
     added = absent_rows(listed, valid, key="handle", order="line_id").withColumns(defaults)

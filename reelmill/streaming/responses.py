@@ -43,7 +43,7 @@ def refresh_as_landed(
     log. After each batch, the videos that it concerns are merged anew from the log of the batch's own runs.
     Now and then a later answer unties a playlist again, which no merge can undo. Then those videos are worked
     out from the log of all runs and from the rows that the table had when the stream began. The stream must
-    therefore be the table's only writer. Without `watchlist`, the lake's is read.
+    therefore be the table's only writer. Without `watchlist`, the lake's is read, as it is at the start.
     """
     watchlist = lake.table(WATCHLIST).read() if watchlist is None else watchlist
     posts, baseline = lake.table(POSTS), lake.table(POSTS_BEFORE_STREAM)

@@ -22,7 +22,7 @@ def data(tmp_path):
         "post_readings": [reading(1, "v2", 2, views=None, likes=1), reading(2, None, 2, title="No id")],
         "watchlist": [("@stored", None, False, None)],
     }
-    (tmp_path / "new.csv").write_text("handle,name\n@ana,Ana\n")
+    (tmp_path / "new.csv").write_text("handle,name\n@ana,Ana\n,No handle\n")
     return write_tables(tmp_path, tables)
 
 
@@ -45,7 +45,9 @@ def test_from_a_new_lake_to_marts_and_a_failed_check(run, data, in_lake):
     assert "4321" in run("preview", "--csv", f"{data}/new.csv", *landed)
     listed = run("init", *in_lake, "--start-from", data, "--csv", f"{data}/new.csv", "--creator", "@bo", "Bo")
     assert all(handle in listed for handle in ("@stored", "@ana", "@bo"))
-    assert run("init", *in_lake, "--start-from", data) == listed
+    rejected, watchlist = listed.split("watchlist")
+    assert "No handle" in rejected and "No handle" not in watchlist
+    assert run("init", *in_lake, "--start-from", data) == "watchlist" + watchlist
     assert "2026-09-01" in run("catch-up", *in_lake, *landed)
     assert "cats" in run("daily", *in_lake, *landed, "--run-date", "2026-09-01")
     assert "4321" in run("report", "creator_scorecard", *in_lake)

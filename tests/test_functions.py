@@ -94,10 +94,17 @@ def test_a_field_of_the_wrong_type_leaves_the_others(table):
         ('{"list": ["x", null], "name": null}', (["x", None], None)),
         ("{}", (None, None)),
         ('[{"name": "a"}]', None),
+        ('{"name": "raw tab\t", "list": []}', None),
     ]
     check(table, lambda value: json_text.json_object(value, "struct<list:array<string>, name:string>"), cases)
 
 
+def test_a_very_long_string_is_read_whole(spark):
+    document = F.concat(F.lit('{"text": "'), F.repeat(F.col("id").cast("string"), 21_000_000), F.lit('"}'))
+    parsed = json_text.json_object(document, "struct<text:string>")
+    assert spark.range(1).select(F.length(parsed["text"])).first() == (21_000_000,)
+
+
 def test_json_types_go_by_how_a_value_is_written(table):
     written = {
         "integer": ["7", "-0", "9" * 45],

@@ -87,9 +87,9 @@ def test_the_six_month_bound_and_the_columns_reach_the_scan(spark, sample_dir, p
     assert not re.search(r"ReadSchema: .*(tags|views|wiki_page)", text)
 
 
-def test_a_body_is_parsed_once_and_only_for_its_endpoint(spark, sample_dir, plan):
+def test_a_sound_body_is_parsed_once_and_only_for_its_endpoint(spark, sample_dir, plan):
     text = plan(extraction.run_parse_playlist_pages(spark, sample_dir))
-    assert text.count("from_json(") == 1
+    assert re.findall(r"(ELSE CASE WHEN )?from_json\(", text) == ["", "ELSE CASE WHEN "]
     assert "EqualTo(endpoint,playlist)" in text and "EqualTo(status,200)" in text
 
 

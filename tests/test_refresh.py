@@ -156,6 +156,9 @@ def test_every_reading_is_either_accepted_or_quarantined_whole(lake, table):
     accepted, quarantined = backlog.screen_readings(lake, readings)
     assert rows_of(accepted, "reading_id") == [(1,), (3,)]
     assert_rows(quarantined, readings.where("reading_id = 2").collect())
+    for _ in range(2):
+        backlog.screen_readings(lake, table("post_readings", reading(4, "v1", 2, channel_id=None)))
+        assert rows_of(lake.table(backlog.QUARANTINE).read(), "reading_id") == [(2,), (4,)]
 
 
 def test_the_tag_mart_redoes_only_touched_creators_also_after_a_stop(lake, table, monkeypatch):
