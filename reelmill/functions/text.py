@@ -34,7 +34,7 @@ def normal_tag(tag: Column | str) -> Column:
 
 def tag_set(tags: Column | str) -> Column:
     """A post's normal tags, each once, without null and empty ones."""
-    return F.array_distinct(F.filter(F.transform(tags, lambda tag: normal_tag(tag)), lambda tag: tag != ""))
+    return F.array_except(F.transform(tags, normal_tag), F.lit(["", None]))
 
 
 def channel_user_id(html: Column | str, site: str = VIDEO_SITE) -> Column:

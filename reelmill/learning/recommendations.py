@@ -37,10 +37,11 @@ def recommend(uses: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     reach = materialize(reach, "reach")
 
     needed = F.col("tags") + count
-    on_offer = reach.groupBy("community").agg(F.count("*").alias("on_offer"))
+    # One row for each of a fixed number of communities.
+    on_offer = F.broadcast(reach.groupBy("community").agg(F.count("*").alias("on_offer")))
     source = F.when(needed <= F.col("on_offer"), F.col("community")).otherwise(EVERYONE)
     authors, found = materialize_measured(
-        lookup(authors, on_offer, ["community"]).withColumn("community", source),
+        authors.join(on_offer, "community").withColumn("community", source),
         "authors",
         outgrown=F.count_if(F.col("community") == EVERYONE),
     )

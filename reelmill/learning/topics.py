@@ -33,7 +33,8 @@ def tag_topics(posts: DataFrame, topics: int = COMMUNITIES) -> DataFrame:
         .select("yt_user", "all_evidence", F.posexplode("evidence").alias("topic", "evidence"))
         .withColumn("weight", F.coalesce(F.col("evidence") / F.col("all_evidence"), F.lit(1 / topics)))
     )
-    return lookup(weights, _topic_labels(tags), ["topic"], "left").select(
+    # The labels are at most `topics` rows of `LABEL_TAGS` tags.
+    return weights.join(F.broadcast(_topic_labels(tags)), "topic", "left").select(
         "yt_user", "topic", "weight", F.coalesce("topic_tags", F.array()).alias("topic_tags")
     )
 

@@ -135,7 +135,7 @@ def vanished_videos(posts: DataFrame, responses: DataFrame) -> DataFrame:
     last_runs = listed.groupBy("channel_id").agg(F.max("last_run").alias("last_run"))
     expected = lookup(posts, last_runs, ["channel_id"]).select("video_id", "channel_id", "title", "last_run")
     shown = listed.select("last_run", "video_id").distinct()
-    return lookup(expected, shown, ["last_run", "video_id"], "left_anti")
+    return lookup(expected, shown, ["video_id", "last_run"], "left_anti")
 
 
 def watchlist_candidates(posts: DataFrame, users: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -46,14 +46,14 @@ def channel_directory(channels: DataFrame, uploads: DataFrame) -> DataFrame:
 
     Either id is null where the answer names none.
     """
-    playlists = last_row(uploads, ["run_date", "channel_id"], "seen").drop("seen")
-    return lookup(last_row(channels, ["run_date", "handle"], "seen"), playlists, ["run_date", "channel_id"], "left")
+    playlists = last_row(uploads, ["channel_id", "run_date"], "seen").drop("seen")
+    return lookup(last_row(channels, ["handle", "run_date"], "seen"), playlists, ["channel_id", "run_date"], "left")
 
 
 def last_stats(stats: DataFrame) -> DataFrame:
     """Each run's last views, likes and tags per video."""
     counters = stats.where("video_id IS NOT NULL").select("run_date", "video_id", "views", "likes", "tags", "seen")
-    return last_row(counters, ["run_date", "video_id"], "seen").drop("seen")
+    return last_row(counters, ["video_id", "run_date"], "seen").drop("seen")
 
 
 def _directory(responses: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def outcomes(watchlist: DataFrame, responses: DataFrame, since: str = PUBLISHED_
         .when(F.zeroifnull("videos") == 0, "no_videos")
         .otherwise("loaded")
     )
-    return lookup(expected, counted, ["run_date", "handle"], "left").select(
+    return lookup(expected, counted, ["handle", "run_date"], "left").select(
         "run_date",
         F.col("listed_as").alias("handle"),
         "channel_id",
@@ -120,7 +120,7 @@ def preview(proposals: DataFrame, responses: DataFrame, since: str = PUBLISHED_S
     reached = lookup(proposed.withColumn("handle", bare_handle("proposed_as")), playlists, ["handle"])
     samples = lookup(reached, _first_videos(responses, since), PLAYLIST)
     stats = last_stats(video_stats(responses).withColumn("tags", F.slice("tags", 1, PREVIEW_TAGS)))
-    return lookup(samples, stats, ["run_date", "video_id"], "left").select(
+    return lookup(samples, stats, ["video_id", "run_date"], "left").select(
         "run_date",
         F.col("proposed_as").alias("handle"),
         "sample_no",

@@ -45,7 +45,7 @@ def creator_candidates(watchlist: DataFrame, responses: DataFrame, stored: DataF
 
     A channel has one handle, its `holder`: the one it is stored under, else the smallest that claims it.
     """
-    answered = last_row(channel_answers(responses).drop("description"), ["run_date", "handle"], "seen")
+    answered = last_row(channel_answers(responses).drop("description"), ["handle", "run_date"], "seen")
     finds = last_row(answered.where("channel_id IS NOT NULL"), ["handle"], "seen")
     candidates = finds.join(active_handles(watchlist), "handle").select(
         "handle", "channel_id", "title", F.col("seen.time").alias("loaded_at")
@@ -83,7 +83,7 @@ def loaded_posts(playlists: DataFrame, answers: Answers) -> DataFrame:
     """One condensed row per video on `playlists`, with the statistics of the last run that listed it."""
     listed = lookup(answers.listings, playlists, PLAYLIST, "left_semi").withColumn("loaded_at", F.col("seen.time"))
     videos = POST_MERGE.following("run_date", "loaded_at").condense(listed, F.col("seen"))
-    return videos.join(last_stats(answers.stats), ["run_date", "video_id"], "left").withColumns(
+    return videos.join(last_stats(answers.stats), ["video_id", "run_date"], "left").withColumns(
         {"views": F.zeroifnull("views"), "likes": F.zeroifnull("likes"), "tags": F.coalesce("tags", F.array())}
     )
 

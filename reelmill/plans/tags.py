@@ -11,7 +11,7 @@ from reelmill.functions.text import normal_tag, tag_set
 from reelmill.functions.times import month_label
 from reelmill.operators.itemsets import frequent_sets
 from reelmill.operators.joins import lookup
-from reelmill.operators.ranking import top_ranked
+from reelmill.operators.ranking import leading_values
 from reelmill.operators.similarity import similar_pairs
 from reelmill.plans.engagement import authored_by_month
 from reelmill.sources.tables import Inputs, load
@@ -63,7 +63,9 @@ def trending_tags(posts: DataFrame, top: int = TRENDING_TOP) -> DataFrame:
     reach = uses.groupBy("tag", "month").agg(F.count("*").alias("authors"))
     month_before = Window.partitionBy("tag").orderBy("month").rangeBetween(-1, -1)
     gains = reach.withColumn("gain", F.col("authors") - F.zeroifnull(F.max("authors").over(month_before)))
-    return top_ranked(gains.where("gain > 0"), ["month"], "gain", top).select(
+    # There are at most `top` winning gains for each calendar month, however many tags tie on them.
+    winners = F.broadcast(leading_values(gains.where("gain > 0"), ["month"], "gain", top))
+    return gains.join(winners, ["month", "gain"]).select(
         month_label(F.col("month")).alias("year_month"), "tag", "authors", "gain", "rank"
     )
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +14,7 @@ from reelmill.functions.totals import total
 from reelmill.operators.joins import lookup, union_all
 from reelmill.plans.extraction import PLAYLIST
 from reelmill.plans.raw_layer import POST_MERGE, POSTS, WATCHLIST, stored_posts, working_copy
-from reelmill.plans.refresh import days_with_runs, followed_playlists, loaded_posts
+from reelmill.plans.refresh import followed_playlists, loaded_posts
 from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.sources.video_site import Answers
 from reelmill.storage.lake import Lake, TableSpec
@@ -34,6 +35,32 @@ FETCH_COUNTS = TableSpec(
 )
 
 
+class AnswerLog:
+    """The answers of a stream as one stream of `entries`, and a folder that keeps them by run and kind."""
+
+    def __init__(self, lake: Lake, answers: Answers):
+        self._spark = lake.spark
+        self._folder = f"{lake.stream_folder(REFRESH_STREAM)}/answers"
+        self._kinds = answers._asdict()
+        self.entries = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in self._kinds.items())
+
+    def append(self, batch: DataFrame, number: int) -> list[date]:
+        """Keep a batch of entries, and return the runs that they belong to.
+
+        A repeated batch is appended again, which is harmless: only first and last answers are ever used.
+        """
+        found = Observation()
+        numbered = batch.withColumn("batch", F.lit(number)).observe(found, F.collect_set("run_date").alias("runs"))
+        numbered.write.partitionBy("run_date", "kind").mode("append").parquet(self._folder)
+        return list(found.get["runs"])
+
+    def read(self) -> Answers:
+        """All answers so far, each with the number of its `batch`."""
+        log = self._spark.read.schema(f"{self.entries.schema.toDDL()}, batch int").parquet(self._folder)
+        kinds = self._kinds.items()
+        return Answers(*(log.where(F.col("kind") == kind).select(*rows.columns, "batch") for kind, rows in kinds))
+
+
 def refresh_as_landed(
     lake: Lake, responses: DataFrame, watchlist: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
@@ -49,10 +76,12 @@ def refresh_as_landed(
     posts, baseline = lake.table(POSTS), lake.table(POSTS_BEFORE_STREAM)
     if not baseline.history():
         baseline.overwrite(posts.read())
+    answers = AnswerLog(lake, Answers.parse(responses))
 
     def refresh(batch: DataFrame, number: int) -> None:
-        log = _log_answers(lake, Answers.parse(batch), number)
-        runs = log.where(F.col("run_date").isin(days_with_runs(batch)))
+        run_dates = answers.append(batch, number)
+        log = answers.read()
+        runs = log.where(F.col("run_date").isin(run_dates))
         with ScratchFolder(lake.spark, "playlists") as for_playlists, ScratchFolder(lake.spark, "videos") as for_videos:
             then_and_now = _playlists_then_and_now(watchlist, runs, number)
             playlists, found = for_playlists.write(then_and_now, untied=F.count_if(F.isnull("now")))
@@ -63,20 +92,7 @@ def refresh_as_landed(
                 rows = _reloaded(videos, posts.read(), playlists.where("now").select(*PLAYLIST), runs)
             posts.upsert(rows, replacing=videos)
 
-    return for_each_batch(lake, REFRESH_STREAM, responses, refresh, every)
-
-
-def _log_answers(lake: Lake, answers: Answers, number: int) -> Answers:
-    """Append a batch's answers to the log and return the whole log, with each row's `batch`.
-
-    A repeated batch is appended again, which is harmless: only first and last answers are ever used.
-    """
-    folder = f"{lake.stream_folder(REFRESH_STREAM)}/answers"
-    kinds = answers._asdict()
-    entries = union_all(rows.withColumns({"kind": F.lit(kind), "batch": F.lit(number)}) for kind, rows in kinds.items())
-    entries.write.partitionBy("run_date", "kind").mode("append").parquet(folder)
-    log = lake.spark.read.schema(entries.schema).parquet(folder)
-    return Answers(*(log.where(F.col("kind") == kind).select(*rows.columns, "batch") for kind, rows in kinds.items()))
+    return for_each_batch(lake, REFRESH_STREAM, answers.entries, refresh, every)
 
 
 def _playlists_then_and_now(watchlist: DataFrame, log: Answers, number: int) -> DataFrame:
