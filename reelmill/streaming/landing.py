@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,14 +15,26 @@ from reelmill.storage.scratch import ScratchFolder
 
 MAX_BATCH_BYTES = 64 * 1024**3
 DELIVERIES = 3
+# The columns that a fetcher may put into folder names, as in run_date=2026-09-01, and leave out of the files.
+PARTITION_COLUMNS = ("run_date", "endpoint")
 
 StreamJob = Callable[[Lake, DataFrame], StreamingQuery]
 
 
 def read_landed(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land anywhere under `inbox`, in batches of bounded size."""
+    """The Parquet files that land anywhere under `inbox`, in batches of bounded size.
+
+    Spark would fix the partition columns when the stream starts, even on an empty folder, so they are taken
+    from each file's path.
+    """
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    rows = reader.parquet(inbox, recursiveFileLookup=True)
+
+    def filled(name: str, data_type: str) -> Column:
+        in_path = F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1)
+        return F.coalesce(name, in_path.try_cast(data_type))
+
+    return rows.withColumns({name: filled(name, kind) for name, kind in rows.dtypes if name in PARTITION_COLUMNS})
 
 
 def replay(lake: Lake, archive: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:

@@ -51,6 +51,7 @@ def test_from_a_new_lake_to_marts_and_a_failed_check(run, data, in_lake):
     assert "2026-09-01" in run("catch-up", *in_lake, *landed)
     assert "cats" in run("daily", *in_lake, *landed, "--run-date", "2026-09-01")
     assert "4321" in run("report", "creator_scorecard", *in_lake)
+    assert "First video" in run("report", "stg_posts", *in_lake)
     assert "not_reached" in run("report", "refresh_run_report", *in_lake, "--data", data)
     assert "No id" in run("readings", *in_lake, "--readings", table_path(data, "post_readings"))
     assert "not_null(stg_posts.views): 1" in run("models", *in_lake, status=3)

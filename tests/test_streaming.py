@@ -81,6 +81,17 @@ def test_a_restart_appends_only_new_files(lake, table, deliver):
         assert_rows(posts.file_accounts(posts.appended_posts(lake)), [("posts.json", line_id, 0, 5 * line_id, None)])
 
 
+def test_a_running_stream_picks_up_responses_that_land_in_partitions(spark, lake, table, tmp_path):
+    landed = table("api_responses", response(1, "channel", "ana"), response(2, "stats", "p1", status=503))
+    query = responses.count_fetches(lake, landing.read_landed(spark, str(tmp_path), landed.schema), every="1 second")
+    try:
+        landed.write.partitionBy("run_date", "endpoint").mode("append").parquet(str(tmp_path))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(responses.fetch_health(lake), "endpoint", "failed") == [("channel", 0), ("stats", 1)]
+
+
 def test_a_video_whose_views_fall_gives_way(lake, table, deliver):
     ranking = lake.table(readings.TOP_VIDEOS)
     deliver(readings.rank_videos, table("post_readings", *(reading(n, f"v{n}", 2, views=n * 10) for n in range(1, 5))))
