@@ -31,19 +31,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for into how many parts a key is split: `SALTS` if a sketch finds it hot in `rows`, else 1.
+
+    A join whose two sides use the same expression is right whichever keys it names.
+    """
+    key = f"xxhash64({', '.join(keys)})"
+    commonest, size = rows.selectExpr(f"approx_top_k({key}, {MOST_HOT_KEYS}, {2 * MOST_HOT_KEYS})", "count(*)").first()
+    hot_keys = ", ".join(str(hashed) for hashed, count in commonest if count * MOST_HOT_KEYS > size)
+    return f"if({key} IN ({hot_keys}), {SALTS}, 1)" if hot_keys else "1"
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`lookup` for rows that may be copies of each other, at the price of one more scan of their keys.
 
-    Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them. Here the hot
-    keys are found by a sketch, and their rows stay spread as they were over the tasks that read them.
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them. Here the
+    rows of a hot key stay spread as they were over the tasks that read them.
     """
-    key = F.xxhash64(*keys)
-    sketch = f"approx_top_k(key, {MOST_HOT_KEYS}, {2 * MOST_HOT_KEYS})"
-    commonest, size = rows.select(key.alias("key")).selectExpr(sketch, "count(*)").first()
-    hot_keys = [hashed for hashed, count in commonest if count * MOST_HOT_KEYS > size]
-    if not hot_keys:
-        return lookup(rows, table, keys, how)
-    salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
+    salts = F.expr(salts_per_key(rows, keys))
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     visiting = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, visiting, [*keys, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import time_literal, utc_now
-from reelmill.operators.joins import union_all
+from reelmill.operators.joins import salts_per_key, union_all
 from reelmill.operators.months import fold_months, unfold_months
 from reelmill.operators.quality import Checks
 from reelmill.operators.ranking import top_ranked
@@ -31,17 +31,14 @@ SELECT video_id, channel_id, title, published_at, views, likes, tags,
 FROM {posts} WHERE published_at IS NOT NULL
 """
 
+# The posts of a large channel are dealt into `salts` parts, and its creator is repeated for each of them.
 INT_CREATORS_POSTS = """
 SELECT handle, channel_title, video_id, title, published_at, year_month, views, likes, tags
-FROM {stg_posts} JOIN {stg_creators} USING (channel_id)
+FROM (SELECT *, pmod(hash(video_id), {salts}) AS salt FROM {stg_posts})
+JOIN (SELECT *, explode(sequence(0, {salts} - 1)) AS salt FROM {stg_creators}) USING (channel_id, salt)
 """
 
-# Each view's layer and text, in the order in which they depend on each other.
-VIEWS = {
-    "stg_creators": ("staging", STG_CREATORS),
-    "stg_posts": ("staging", STG_POSTS),
-    "int_creators_posts": ("intermediate", INT_CREATORS_POSTS),
-}
+VIEW_LAYERS = {"stg_creators": "staging", "stg_posts": "staging", "int_creators_posts": "intermediate"}
 
 
 def top_posts(posts: DataFrame, measure: str) -> DataFrame:
@@ -94,26 +91,29 @@ CHECK_RUNS = TableSpec(
 
 def layer_of(model: str) -> str:
     """The layer in which a model is published."""
-    return VIEWS[model][0] if model in VIEWS else "mart"
+    return VIEW_LAYERS.get(model, "mart")
 
 
 def creators_posts(creators: DataFrame, posts: DataFrame) -> DataFrame:
-    """The intermediate model over any raw creators and posts, without publishing anything."""
-    relations = {"creators": creators, "posts": posts}
-    for view, (_, select) in VIEWS.items():
-        used = {name: rows for name, rows in relations.items() if f"{{{name}}}" in select}
-        relations[view] = posts.sparkSession.sql(select, **used)
-    return relations["int_creators_posts"]
+    """The intermediate model over any raw creators and posts, unsalted and without publishing anything."""
+    sql = posts.sparkSession.sql
+    staged = {"stg_creators": sql(STG_CREATORS, creators=creators), "stg_posts": sql(STG_POSTS, posts=posts)}
+    return sql(INT_CREATORS_POSTS, salts=1, **staged)
+
+
+def publish_staging(lake: Lake) -> dict[str, DataFrame]:
+    """Publish the staging views over the raw layer's catalog tables."""
+    sources = {source: lake.name("raw", source) for source in ("creators", "posts")}
+    selects = {"stg_creators": STG_CREATORS, "stg_posts": STG_POSTS}
+    return {view: lake.publish_view("staging", view, select.format(**sources)) for view, select in selects.items()}
 
 
 def publish_views(lake: Lake) -> dict[str, DataFrame]:
-    """Publish the staging and intermediate views over the raw layer's catalog tables."""
-    names = {source: lake.name("raw", source) for source in ("creators", "posts")}
-    published = {}
-    for view, (layer, select) in VIEWS.items():
-        published[view] = lake.publish_view(layer, view, select.format(**names))
-        names[view] = lake.name(layer, view)
-    return published
+    """Publish the staging views, and the intermediate view with salts for the channels that are large today."""
+    staged = publish_staging(lake)
+    salts = salts_per_key(staged["stg_posts"], ["channel_id"])
+    select = INT_CREATORS_POSTS.format(salts=salts, **{view: lake.name("staging", view) for view in staged})
+    return staged | {"int_creators_posts": lake.publish_view("intermediate", "int_creators_posts", select)}
 
 
 def build_models(lake: Lake, marts: Iterable[str] = tuple(MARTS)) -> dict[str, DataFrame]:
@@ -128,7 +128,7 @@ def model_inventory(models: dict[str, DataFrame]) -> DataFrame:
         rows.agg(
             F.lit(model).alias("model"),
             F.lit(layer_of(model)).alias("layer"),
-            F.lit("view" if model in VIEWS else "table").alias("kind"),
+            F.lit("view" if model in VIEW_LAYERS else "table").alias("kind"),
             F.count("*").alias("row_count"),
         )
         for model, rows in models.items()
@@ -173,12 +173,12 @@ def _built(spark: SparkSession, inputs: Inputs, model: str) -> DataFrame:
 
 def run_stg_creators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the staging view of creators, where a channel's title is called `channel_title`."""
-    return _built(spark, inputs, "stg_creators")
+    return publish_staging(_lake_over(spark, inputs))["stg_creators"]
 
 
 def run_stg_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the staging view of posts: the dated ones, with their month."""
-    return _built(spark, inputs, "stg_posts")
+    return publish_staging(_lake_over(spark, inputs))["stg_posts"]
 
 
 def run_int_creators_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.joins import lookup, numbered_copies, salted_lookup
 from reelmill.operators.ranking import top_ranked
 from reelmill.plans import analysis, audits, engagement, extraction, growth, models
+from reelmill.plans.raw_layer import CREATORS, POSTS, import_tables
 from reelmill.sources.tables import load_all
 
 
@@ -81,6 +82,18 @@ def test_a_group_that_is_one_big_tie_is_ranked_by_many_tasks(skewed, plan):
     assert largest_task(best) < 8_000
 
 
+def test_the_intermediate_view_splits_a_large_channel_by_itself(spark, lake, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    creators = spark.range(3_000).selectExpr("string(id) AS handle", "string(id) AS channel_id")
+    posts = spark.range(96_000).selectExpr(
+        "string(id) AS video_id", "string(if(id % 3 = 0, 0, id % 3000)) AS channel_id", "localtimestamp() published_at"
+    )
+    import_tables(lake, {CREATORS: creators, POSTS: posts})
+    joined = models.publish_views(lake)["int_creators_posts"]
+    assert joined.count() == 96_000
+    assert largest_task(joined.select("handle")) < 2 * 96_000 / 32
+
+
 def test_the_six_month_bound_and_the_columns_reach_the_scan(spark, sample_dir, plan):
     text = plan(analysis.run_top_posts_by_likes_6m(spark, sample_dir))
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(published_at,2026-02-15", text)) == 2
