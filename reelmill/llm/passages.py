@@ -72,7 +72,8 @@ def similar_paragraphs(
 
     distinct = representatives(sketches)
     roots = link_similar(distinct.select("item", F.explode("keys").alias("key")), texts_of, similarity)
-    grouped = distinct.join(roots, "item", "left").where("copies > 1 OR root IS NOT NULL")
+    linked = roots.union(roots.select("root", "root").distinct())
+    grouped = distinct.join(linked, "item", "left").where("copies > 1 OR root IS NOT NULL")
     repeated = lookup(sketches, grouped.selectExpr("digest", "coalesce(root, item) AS key"), ["digest"])
     return _later_spans(store(repeated.select("doc_id", "first", "after", "key"), "repeated_paragraphs"))
 
