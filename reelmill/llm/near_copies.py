@@ -2,7 +2,7 @@
 
 Plain banding needs fresh MinHash values for each of its hash tables. Here a document gets only m *halves* of a few
 values each, and every pair of halves is the key of one table: m(m-1)/2 tables for about the square root of the
-hashing. At 85 percent, 42 values stand in for 546. Every candidate is then verified on its full shingle set.
+hashing. At 85 percent, 48 values stand in for 720. Every candidate is then verified on its full shingle set.
 """
 
 from __future__ import annotations
