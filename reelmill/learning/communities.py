@@ -1,72 +1,107 @@
 """Communities of authors who use the same tags.
 
-An author is the TF-IDF vector of their distinct tags. Asked for just the wanted number of clusters, k-means
-often splits one community and lumps two others together. So it is asked for several times as many, and the
-clusters that are most alike are then merged. No author is ever compared with another.
+An author is the TF-IDF vector of their distinct tags, and authors are clustered by spherical k-means. Vectors and
+centres are tables with one row per tag, so the vocabulary has no bound. Asked for just the wanted number of
+clusters, k-means often splits one community and lumps two others together. So it is asked for several times as
+many, and the clusters that are most alike are then merged. No author is ever compared with another.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.storage.scratch import materialize, materialize_measured
+from reelmill.operators.joins import lookup
+from reelmill.storage.scratch import LoopState, materialize
 
 COMMUNITIES = 12
 CLUSTERS_PER_COMMUNITY = 3
 ITERATIONS = 10
-# Tags are hashed into this many slots, which bounds both the model and an author's row.
-SLOTS = 2**14
-# A tag says something about its authors only if this many use it.
-MIN_AUTHORS = 3
+# The clusters have settled when an iteration makes them more compact by less than this share.
+SETTLED = 0.005
 # Every tag weighs at least this much, as a vector of zeros has no cosine.
 LEAST_WEIGHT = 0.01
+# Cosines are compared in this many digits, so that the order of summation breaks no tie.
+COSINE_DIGITS = 9
 
 
 def author_communities(uses: DataFrame, count: int = COMMUNITIES) -> DataFrame:
-    """Each author's `community`, from 0 to `count` - 1, and number of `tags`, for distinct (yt_user, tag)."""
-    authors, found = materialize_measured(_tag_vectors(uses), "authors", authors=F.count("*"))
-    if not found["authors"]:
-        return authors.select("yt_user", F.lit(0).alias("community"), "tags")
+    """Each author's `community`, from 0 to `count` - 1, and number of `tags`, for distinct (yt_user, tag).
+
+    The community is null for an author who has no tag in common with any of them.
+    """
+    vectors = materialize(_unit_vectors(uses), "vectors")
+    authors = vectors.groupBy("yt_user").agg(F.count("*").alias("tags"), F.bool_or("shared").alias("shares"))
+    clusters = count * CLUSTERS_PER_COMMUNITY
+    drawn = authors.where("shares").orderBy(F.xxhash64("yt_user"), "yt_user").take(clusters)
+    if not drawn:
+        return authors.select("yt_user", F.lit(None).cast("int").alias("community"), "tags")
+
+    seeds = F.lit([author.yt_user for author in drawn])
+    placed = vectors.withColumn("cluster", F.array_position(seeds, F.col("yt_user")).cast("int") - 1)
+    squares = (F.sum(F.when(F.col("cluster") == cluster, F.col("total") ** 2)) for cluster in range(clusters))
+    lengths = F.array(*(F.sqrt(F.zeroifnull(square)) for square in squares))
+    loop, compactness = LoopState("centres"), 0.0
+    for _ in range(ITERATIONS):
+        sums = placed.where("cluster >= 0").groupBy("tag", "cluster").agg(F.sum("weight").alias("total"))
+        centres, found = loop.advance(sums, lengths=lengths)
+        nearest = _nearest_centres(vectors, centres, found["lengths"])
+        before, compactness = compactness, sum(found["lengths"])
+        if compactness < before * (1 + SETTLED):
+            break
+        placed = lookup(vectors, nearest, ["yt_user"])
+
+    community = F.get(F.lit(merge_clusters(_dot_products(centres, clusters), count)), "cluster")
+    labelled = authors.join(nearest, "yt_user", "left").select("yt_user", community.alias("community"), "tags")
+    return materialize(labelled, "communities")
+
+
+def _unit_vectors(uses: DataFrame) -> DataFrame:
+    """The `weight` of each author's tags, and whether each is `shared` with others.
+
+    A tag weighs by its rarity, shrunk where so few authors use it that it hardly ties any together.
+    """
+    tags = uses.groupBy("tag").agg(F.count("*").alias("authors"))
+    rarity = F.log(uses.select("yt_user").distinct().count() / F.col("authors"))
+    weight = rarity * (F.col("authors") - 1) / (F.col("authors") + 1) + LEAST_WEIGHT
+    weighted = lookup(uses, tags, ["tag"]).withColumn("weight", weight)
+    lengths = weighted.groupBy("yt_user").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return lookup(weighted, lengths, ["yt_user"]).selectExpr(
+        "yt_user", "tag", "weight / length AS weight", "authors > 1 AS shared"
+    )
 
-    rarity = IDF(minDocFreq=MIN_AUTHORS, inputCol="used").fit(authors).idf.toArray()
-    weigh = ElementwiseProduct(scalingVec=rarity + LEAST_WEIGHT, inputCol="used", outputCol="features")
-    points = weigh.transform(authors)
-    # Authors with the same tags can leave fewer than k starting centres, which only the row solver copes with.
-    k_means = KMeans(distanceMeasure="cosine", initMode="random", solver="row", maxIter=ITERATIONS, seed=0)
-    model = k_means.setK(count * CLUSTERS_PER_COMMUNITY).fit(points)
 
-    centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    community = F.get(F.lit(merge_clusters(centres * sizes[:, None], count)), "prediction")
-    return materialize(model.transform(points).select("yt_user", community.alias("community"), "tags"), "communities")
+def _nearest_centres(vectors: DataFrame, centres: DataFrame, lengths: list[float]) -> DataFrame:
+    """Each author's `cluster` by cosine. A tag meets one row for each cluster that uses it."""
+    cosine = F.sum(F.col("weight") * F.col("total")) / F.get(F.lit(list(lengths)), "cluster")
+    cosines = lookup(vectors, centres, ["tag"]).groupBy("yt_user", "cluster").agg(cosine.alias("cosine"))
+    order = F.round(F.col("cosine") * 10**COSINE_DIGITS) * len(lengths) - F.col("cluster")
+    return cosines.groupBy("yt_user").agg(F.max_by("cluster", order).alias("cluster"))
 
 
-def _tag_vectors(uses: DataFrame) -> DataFrame:
-    """The slots that each author has `used`, in an order that gives k-means the same start for the same tags."""
-    slots = F.collect_set(F.pmod(F.hash("tag"), SLOTS))
-    authors = uses.groupBy("yt_user").agg(F.count("*").alias("tags"), slots.alias("slots"))
-    spread = authors.repartition(uses.sparkSession.sparkContext.defaultParallelism, "yt_user")
-    vectorize = HashingTF(numFeatures=SLOTS, binary=True, inputCol="slots", outputCol="used")
-    return vectorize.transform(spread.sortWithinPartitions("yt_user")).drop("slots")
+def _dot_products(centres: DataFrame, clusters: int) -> np.ndarray:
+    """The dot product of every two clusters' sums, as a matrix of `clusters` rows and columns."""
+    by_tag = centres.groupBy("tag").agg(F.collect_list(F.struct("cluster", "total")).alias("totals"))
+    pairs = by_tag.selectExpr("explode(totals) AS a", "totals").selectExpr("a", "explode(totals) AS b")
+    products = np.zeros((clusters, clusters))
+    for a, b, product in pairs.groupBy("a.cluster", "b.cluster").agg(F.expr("sum(a.total * b.total)")).collect():
+        products[a, b] = product
+    return products
 
 
-def merge_clusters(sums: np.ndarray, count: int) -> list[int]:
-    """Which of at most `count` groups each cluster joins, given the sum of each cluster's unit vectors.
+def merge_clusters(products: np.ndarray, count: int) -> list[int]:
+    """Which of at most `count` groups each cluster joins, given the dot products of their sums of unit vectors.
 
     A group's sum is the longer, the more its members agree, so each step merges the two that lose least length.
     """
-    products = sums @ sums.T
-    groups = np.eye(len(sums))
+    groups = np.eye(len(products))
     while len(groups) > count:
         overlap = groups @ products @ groups.T
         squares = np.diag(overlap)
         loss = np.add.outer(np.sqrt(squares), np.sqrt(squares)) - np.sqrt(np.add.outer(squares, squares) + 2 * overlap)
         np.fill_diagonal(loss, np.inf)
-        kept, absorbed = np.unravel_index(loss.argmin(), loss.shape)
+        kept, absorbed = np.unravel_index(loss.round(COSINE_DIGITS).argmin(), loss.shape)
         groups[kept] += groups[absorbed]
         groups = np.delete(groups, absorbed, axis=0)
     return groups.argmax(axis=0).tolist()

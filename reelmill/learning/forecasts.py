@@ -13,13 +13,14 @@ from reelmill.sources.readings import last_per_day, usable_readings
 from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize, materialize_measured
 
-# The output model learns from this many months, and looks back over each of these spans of months.
-TRAINING_MONTHS = 6
+# The output model looks back over each of these spans of months.
 LOOKBACK_MONTHS = (1, 2, 3, 6, 12)
+# A month this long before the target counts half as much in training as the latest.
+HALF_WEIGHT_MONTHS = 12
 
 MIN_DAYS_READ = 5
-# An age band needs this many examples to get its own decay. Without any, growth falls as 1 / age.
-MIN_BAND_EXAMPLES = 30
+# A decay is trusted half when it rests on this many examples. Without any, growth falls as 1 / age.
+PRIOR_EXAMPLES = 10
 DEFAULT_DECAY = 1.0
 SECONDS_PER_DAY = 86_400
 
@@ -28,12 +29,12 @@ def forecast_monthly_posts(posts: DataFrame) -> DataFrame:
     """Each earlier author's `forecast_posts` and `actual_posts` in the last complete month.
 
     ln(1 + posts) is regressed on the author's mean output over the `LOOKBACK_MONTHS` and on how long they
-    have been silent. Months in which nobody posted are gaps in the export and are not learned from.
+    have been silent. All months before the target are learned from, the recent ones with more weight. Only
+    those in which nobody posted are not: they are gaps in the export.
     """
     target = Span.of(posts).last_month - 1
     counts = authored_by_month(posts).groupBy("yt_user", "month").agg(F.count("*").alias("posts"))
     authors = fold_months(counts, ["yt_user"], ["posts"]).where(F.col("first_month") < target)
-    start = F.greatest("first_month", target - TRAINING_MONTHS - max(LOOKBACK_MONTHS))
 
     author = Window.partitionBy("yt_user").orderBy("month")
     last_active = F.max(F.when(F.col("posts") > 0, F.col("month"))).over(author.rowsBetween(-max(LOOKBACK_MONTHS), -1))
@@ -41,15 +42,16 @@ def forecast_monthly_posts(posts: DataFrame) -> DataFrame:
         f"mean_{months}": F.log1p(F.avg("posts").over(author.rowsBetween(-months, -1))) for months in LOOKBACK_MONTHS
     }
     features["recency"] = F.zeroifnull(1 / (F.col("month") - last_active))
-    months = unfold_months(authors, F.sequence(start, target)).withColumns(features)
+    months = unfold_months(authors, F.sequence("first_month", target)).withColumns(features)
     months, found = materialize_measured(
-        months.where((F.col("month") > F.col("first_month")) & (F.col("month") >= target - TRAINING_MONTHS)),
+        months.where("month > first_month"),
         "months",
         covered=F.collect_set(F.when(F.col("posts") > 0, F.col("month"))),
     )
 
     examples = months.where((F.col("month") < target) & F.col("month").isin(*found["covered"]))
-    log_posts = fit_linear(examples, F.log1p("posts"), [F.col(name) for name in features], F.col("mean_3"))
+    weight = HALF_WEIGHT_MONTHS / (HALF_WEIGHT_MONTHS + target - F.col("month"))
+    log_posts = fit_linear(examples, F.log1p("posts"), [F.col(name) for name in features], F.col("mean_3"), weight)
     return months.where(F.col("month") == target).select(
         "yt_user",
         month_label(F.col("month")).alias("year_month"),
@@ -106,13 +108,19 @@ def _growth_steps(readings: DataFrame) -> DataFrame:
 def _learn_decay(examples: DataFrame) -> Column:
     """The median exponent of each `age_band`; medians, as corrected counters make wild outliers.
 
-    Bands double in width every second step, so there are fewer than fifty of them.
+    Each band is shrunk towards the median of all by its number of examples, and that towards the default. Bands
+    double in width every second step, so there are fewer than fifty of them.
     """
     exponent = F.log(F.col("gain_before") / F.col("gain")) / F.log("ageing")
     bands = examples.rollup("age_band").agg(F.percentile_approx(exponent, 0.5, 1_000), F.count("*"))
-    medians = {band: max(median, 0.0) for band, median, size in bands.collect() if size >= MIN_BAND_EXAMPLES}
-    overall = F.lit(medians.pop(None, DEFAULT_DECAY))
-    return F.coalesce(*(F.when(F.col("age_band") == band, median) for band, median in medians.items()), overall)
+    medians = {band: (max(median, 0.0), size) for band, median, size in bands.collect()}
+
+    def shrunk(median: float, size: int, towards: float) -> float:
+        return (median * size + towards * PRIOR_EXAMPLES) / (size + PRIOR_EXAMPLES)
+
+    overall = shrunk(*medians.pop(None, (0.0, 0)), DEFAULT_DECAY)
+    of_bands = (F.when(F.col("age_band") == band, shrunk(*found, overall)) for band, found in medians.items())
+    return F.coalesce(*of_bands, F.lit(overall))
 
 
 def run_forecast_monthly_posts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -56,7 +56,7 @@ def estimate_likes(posts: DataFrame) -> DataFrame:
         used.where(is_training),
         F.col("log_rate"),
         [usual_rate, usual_views, trust, F.col("log_views"), trust * F.col("log_views")],
-        fallback=usual_rate + (1 - trust) * F.lit(rates["mean"]),
+        prior=usual_rate + (1 - trust) * F.lit(rates["mean"]),
     )
     within_experience = F.least(F.greatest(log_rate, F.lit(rates["least"])), F.lit(rates["most"]))
     return used.where(~is_training & F.lit(rates["mean"] is not None)).select(

@@ -22,7 +22,7 @@ from reelmill.storage.scratch import materialize, materialize_measured
 RECOMMENDATIONS = 5
 HELD_OUT_MONTHS = 6
 
-# The community of all authors, for those whose own has too few tags that are new to them.
+# The community of all authors, for those who have none or whose own has too few tags that are new to them.
 EVERYONE = -1
 # Most tags have one author. Tags with equally many are ranked in this many parts, by their hash.
 TIE_PARTS = 256
@@ -41,7 +41,7 @@ def recommend(uses: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     on_offer = F.broadcast(reach.groupBy("community").agg(F.count("*").alias("on_offer")))
     source = F.when(needed <= F.col("on_offer"), F.col("community")).otherwise(EVERYONE)
     authors, found = materialize_measured(
-        authors.join(on_offer, "community").withColumn("community", source),
+        authors.join(on_offer, "community", "left").withColumn("community", source),
         "authors",
         outgrown=F.count_if(F.col("community") == EVERYONE),
     )
@@ -57,7 +57,7 @@ def recommend(uses: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 def _rankings(reach: DataFrame) -> DataFrame:
     """The `place`, from 0, of every tag in every community by its number of authors there."""
     chunk = F.pmod(F.xxhash64("tag"), TIE_PARTS) - F.col("authors") * TIE_PARTS
-    placed = running_total(reach, ["community"], chunk, ["tag"], F.lit(1))
+    placed = running_total(reach.dropna(), ["community"], chunk, ["tag"], F.lit(1))
     return placed.select("community", "tag", F.col("before").alias("place"))
 
 

@@ -1,27 +1,33 @@
-"""Linear models that are fitted by MLlib and applied as plain column expressions."""
+"""Linear models that are fitted in one aggregation and applied as plain column expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.storage.scratch import materialize_measured
+# The penalty doesn't grow with the examples, so it counts as much as about this many of them.
+RIDGE = 1.0
 
-RIDGE = 0.001
-MIN_ROWS_PER_FEATURE = 10
 
+def fit_linear(
+    examples: DataFrame, label: Column, features: Sequence[Column], prior: Column, weight: Column | float = 1.0
+) -> Column:
+    """`prior` plus the ridge regression on `features` of what it leaves of `label`.
 
-def fit_linear(examples: DataFrame, label: Column, features: Sequence[Column], fallback: Column) -> Column:
-    """The ridge regression of `label` on `features`, or `fallback` if there are too few examples to fit it."""
-    rows = examples.select(label.alias("label"), F.array(*features).cast("array<double>").alias("features"))
-    rows, size = materialize_measured(rows, "examples", examples=F.count("*"))
-    if size["examples"] < MIN_ROWS_PER_FEATURE * len(features):
-        return fallback
-    vectors = rows.withColumn("features", array_to_vector(F.col("features")))
-    model = LinearRegression(regParam=RIDGE, solver="normal").fit(vectors)
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    It is the same model at every size: few examples barely move it from `prior`, and none leave it there.
+    """
+    terms = [F.lit(1.0), *features]
+    columns = [column.cast("double").alias(f"x{number}") for number, column in enumerate([*terms, label - prior])]
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    sums = examples.select(F.lit(weight).alias("weight"), *columns).selectExpr(
+        *(f"zeroifnull(sum(weight * x{a} * x{b}))" for a, b in pairs)
+    )
+    moments = np.zeros((len(columns), len(columns)))
+    for (a, b), moment in zip(pairs, sums.first(), strict=True):
+        moments[a, b] = moments[b, a] = moment
+    slopes = np.linalg.solve(moments[:-1, :-1] + RIDGE * np.eye(len(terms)), moments[:-1, -1])
+    return sum((float(slope) * term for slope, term in zip(slopes, terms, strict=True)), prior)

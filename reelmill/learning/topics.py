@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.learning.communities import COMMUNITIES, MIN_AUTHORS, author_communities
+from reelmill.learning.communities import COMMUNITIES, author_communities
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_rows
 from reelmill.plans.tags import tag_uses
@@ -13,25 +13,28 @@ from reelmill.sources.tables import Inputs, load
 from reelmill.storage.scratch import materialize
 
 LABEL_TAGS = 8
+# A tag's shares are smoothed as if this many more authors, spread evenly over the topics, used it.
+PRIOR_AUTHORS = 2
 
 
 def tag_topics(posts: DataFrame, topics: int = COMMUNITIES) -> DataFrame:
     """The `weight` of every `topic` for every tagging author, and the `topic_tags` that characterise it.
 
     A topic is what one community of authors posts about. A tag speaks for a topic by the squared share of its
-    authors who are in that community, so tags that everyone uses say little. An author's weights are what
-    their tags say, scaled to sum to 1; they are equal if hardly anyone shares those tags.
+    authors who are in that community, so tags that everyone uses say little, and so do those of one author. An
+    author's weights are what all their tags say, scaled to sum to 1; they are equal if nobody shares a tag.
     """
     uses = materialize(tag_uses(posts.where("yt_user IS NOT NULL"), "yt_user").distinct(), "uses")
     tags = materialize(_authors_by_topic(uses, topics), "tags")
 
-    evidence = [F.sum((F.col("by_topic")[topic] / F.col("authors")) ** 2) for topic in range(topics)]
+    smoothed = (F.col("by_topic")[topic] + PRIOR_AUTHORS / topics for topic in range(topics))
+    evidence = [F.sum((inside / (F.col("authors") + PRIOR_AUTHORS)) ** 2) for inside in smoothed]
     weights = (
-        lookup(uses, tags, ["tag"], "left")
+        lookup(uses, tags, ["tag"])
         .groupBy("yt_user")
         .agg(F.array(*evidence).alias("evidence"), sum(evidence).alias("all_evidence"))
         .select("yt_user", "all_evidence", F.posexplode("evidence").alias("topic", "evidence"))
-        .withColumn("weight", F.coalesce(F.col("evidence") / F.col("all_evidence"), F.lit(1 / topics)))
+        .withColumn("weight", F.col("evidence") / F.col("all_evidence"))
     )
     # The labels are at most `topics` rows of `LABEL_TAGS` tags.
     return weights.join(F.broadcast(_topic_labels(tags)), "topic", "left").select(
@@ -40,13 +43,12 @@ def tag_topics(posts: DataFrame, topics: int = COMMUNITIES) -> DataFrame:
 
 
 def _authors_by_topic(uses: DataFrame, topics: int) -> DataFrame:
-    """Each shared tag's number of `authors`, in all and `by_topic`."""
+    """Each tag's number of `authors`, in all and `by_topic`."""
     by_topic = F.array(*(F.count_if(F.col("community") == topic) for topic in range(topics)))
     return (
         lookup(uses, author_communities(uses, topics), ["yt_user"])
         .groupBy("tag")
         .agg(F.count("*").alias("authors"), by_topic.alias("by_topic"))
-        .where(F.col("authors") >= MIN_AUTHORS)
     )
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.learning import communities, forecasts, likes, recommendations, segments, topics
+from reelmill.learning import communities, forecasts, likes, recommendations, regression, segments, topics
 from reelmill.sources.sources_sql import TAGGED_POSTS
 from reelmill.sources.tables import load
 from tests.support import assert_rows, at, duckdb_result, reading, rows_of
@@ -154,9 +154,9 @@ def test_many_authors_with_few_different_sets_of_tags_form_as_many_communities(t
 
 def test_clusters_that_point_the_same_way_are_merged():
     sums = np.array([[9.0, 1, 0], [0, 7, 0], [5, 0, 1], [0, 0, 6], [1, 8, 0], [0, 0, 0]])
-    groups = communities.merge_clusters(sums, 3)
+    groups = communities.merge_clusters(sums @ sums.T, 3)
     assert groups[0] == groups[2] and groups[1] == groups[4] and {groups[0], groups[1], groups[3]} == {0, 1, 2}
-    assert communities.merge_clusters(sums[:2], 3) == [0, 1]
+    assert communities.merge_clusters(sums[:2] @ sums[:2].T, 3) == [0, 1]
 
 
 def test_topics_recover_the_communities_that_tags_were_drawn_from(table):
@@ -178,3 +178,36 @@ def test_topics_recover_the_communities_that_tags_were_drawn_from(table):
         main = max(mix, key=lambda row: row.weight)
         assert sum(row.weight for row in mix) == pytest.approx(1)
         assert sum(tag.startswith(author.split()[0]) for tag in main.topic_tags) >= topics.LABEL_TAGS - 1
+
+
+def test_topics_are_recovered_from_a_hundred_thousand_tags_and_from_rare_tags_alone(table):
+    rng = random.Random(0)
+
+    def tags_of(theme):
+        return [f"{theme} {int(10 ** rng.uniform(1, 7))}" for _ in range(60)]
+
+    posts = [{"yt_user": f"{theme} {fan}", "tags": tags_of(theme)} for theme in "abcd" for fan in range(800)]
+    reach = Counter(tag for post in posts for tag in set(post["tags"]))
+    assert len(reach) > 100_000
+    posts.append({"yt_user": "d rare", "tags": [tag for tag in posts[-1]["tags"] if reach[tag] == 1]})
+    mixes = topics.tag_topics(table("posts_creator", *posts), topics=4)
+    main = mixes.groupBy("yt_user").agg(F.max_by("topic", "weight").alias("topic"), F.max("weight").alias("weight"))
+    found = set(rows_of(main.select(F.left("yt_user", F.lit(1)), "topic")))
+    assert len(found) == len({topic for _, topic in found}) == 4
+    assert main.where("weight < 0.5").isEmpty()
+
+
+def test_a_regression_moves_steadily_from_its_prior_to_the_examples(spark):
+    def fitted(examples):
+        rows = spark.range(examples).selectExpr("id % 2 * 2 - 1 AS x")
+        model = regression.fit_linear(rows, 3 * F.col("x"), [F.col("x")], prior=F.col("x"))
+        return spark.range(1).selectExpr("1 AS x").select(model).first()[0]
+
+    assert [fitted(size) for size in (0, 2, 8, 10, 998)] == pytest.approx([3 - 2 / (n + 1) for n in (0, 2, 8, 10, 998)])
+
+
+def test_the_output_forecast_learns_from_the_earliest_months_too(spark, sample_dir):
+    posts = load(spark, sample_dir, "posts_creator")
+    doubled = posts.union(posts.where("published_at < '2024-01-01'"))
+    totals = [forecasts.forecast_monthly_posts(rows).agg(F.sum("forecast_posts")).first()[0] for rows in (posts, doubled)]
+    assert totals[0] != pytest.approx(totals[1], rel=1e-4)
