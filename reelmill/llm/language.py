@@ -19,13 +19,15 @@ from reelmill.llm.tasks import Columns, as_bytes, map_texts, text_function
 UNDETERMINED = "und"
 # Matches as short as zstandard can find, since single words and syllables are the evidence.
 COMPRESSION = {
-    "strategy": zstandard.STRATEGY_GREEDY,
+    "strategy": zstandard.STRATEGY_LAZY,
     "min_match": 4,
     "search_log": 3,
     "hash_log": 16,
     "chain_log": 15,
     "window_log": 20,
 }
+# A long text would soon be its own dictionary, and only its start would count. So each segment starts afresh.
+SEGMENT_BYTES = 2_048
 TO_SPACES = bytes.maketrans(BLANKS.encode(), b" " * len(BLANKS))
 NO_EVIDENCE = (string.punctuation + string.digits).encode()
 
@@ -47,7 +49,7 @@ def _distinct_words(chunk: pa.RecordBatch) -> Columns:
     return chunk["stratum"], [list(set(text.split())) for text in _plain(chunk["text"])]
 
 
-def fit_languages(labelled: DataFrame, sample_size: int = 1_000, dictionary_bytes: int = 64 << 10) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_size: int = 1_000, dictionary_bytes: int = 128 << 10) -> LanguageModel:
     """Learn from `text` and `lang` of up to `sample_size` documents per language.
 
     A dictionary holds as many of the words found in the most documents as fit in `dictionary_bytes`, the
@@ -78,10 +80,14 @@ def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompress
     return [zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters) for dictionary in prepared]
 
 
+def _size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    return sum(len(compressor.compress(text[at : at + SEGMENT_BYTES])) for at in range(0, len(text), SEGMENT_BYTES))
+
+
 def _compare(originals: pa.Array, dictionaries: tuple[bytes, ...]) -> Columns:
     """For each text: the number of the best dictionary, its share of a softmax over sizes, and its margin."""
     plain = _plain(originals)
-    sizes = np.array([[len(compressor.compress(text)) for text in plain] for compressor in _compressors(dictionaries)])
+    sizes = np.array([[_size(text, compressor) for text in plain] for compressor in _compressors(dictionaries)])
     ranked = np.sort(sizes, axis=0)
     margins = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else np.ones(len(plain))
     return sizes.argmin(axis=0), 1 / np.exp(ranked[0] - ranked).sum(axis=0), margins
