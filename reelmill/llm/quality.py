@@ -99,8 +99,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 4_000, sa
     """Learn from the `quality` (1 good, 0 bad) that `labels` gives some of the documents.
 
     The sample is bounded: up to `sample_size` documents, and of each a run of up to `sample_lines` lines, whose
-    features the executors compute. Lines take their document's label. So that the field also sees a label change
-    within a text, the sampled documents are joined in pairs.
+    features the executors compute. Lines take their document's label; the ridge penalty keeps a change of label
+    within a text possible.
 
     Null labels and labels of unknown documents teach nothing. Without any label, every score is 0.5.
     """
@@ -118,10 +118,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 4_000, sa
     examples = examples.toArrow().sort_by("turn")
     rows = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, FEATURES)
     lines = Ragged.of(rows, pc.list_value_length(examples["features"]).to_numpy() // FEATURES)
-    paired = Ragged(rows, np.union1d(lines.bounds[::2], lines.bounds[-1:]))
     measured = rows if len(rows) else np.zeros((1, FEATURES))
     means, deviations = measured.mean(axis=0), np.maximum(measured.std(axis=0), LEAST_DEVIATION)
-    field = fit_field(_in_context(paired, means, deviations), lines.spread(examples["quality"].to_numpy()))
+    field = fit_field(_in_context(lines, means, deviations), lines.spread(examples["quality"].to_numpy()))
     return QualityModel(means, deviations, field)
 
 
