@@ -101,9 +101,9 @@ def representatives(sketches: DataFrame) -> DataFrame:
     return store(sketches.groupBy("digest").agg(*summary), "representatives")
 
 
-def colliding(keys: DataFrame) -> DataFrame:
-    """The rows (`item`, `key`) whose key other items have too, with the smallest of them as `head`."""
-    buckets = keys.groupBy("key").agg(F.min("item").alias("head"), F.max("item").alias("last"))
+def colliding(keys: DataFrame, owner: str = "item") -> DataFrame:
+    """The rows whose `key` another `owner` has too, with the smallest of its owners as `head`."""
+    buckets = keys.groupBy("key").agg(F.min(owner).alias("head"), F.max(owner).alias("last"))
     return lookup(keys, buckets.where("head < last").drop("last").hint("shuffle_hash"), ["key"])
 
 
@@ -211,8 +211,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
     involved = texts.join(members.select("item", "root").distinct().hint("shuffle_hash"), "item")
     sets = map_texts(involved, shingle, "item bigint, root bigint, weight int, size bigint, hashes array<bigint>")
     sets = store(sets, "shingle_sets")
-    holdings = sets.select(F.col("item").alias("holder"), F.col("root").alias("item"), F.explode("hashes").alias("key"))
-    counts = colliding(holdings).groupBy(F.col("holder").alias("item")).agg(F.count("*").alias("common"))
+    holdings = sets.select("item", "root", F.explode("hashes").alias("key"))
+    counts = colliding(holdings, "root").groupBy("item").agg(F.count("*").alias("common"))
     hopeful = sets.select("item", "weight", "size").join(counts, "item")
     hopeful = hopeful.where(f"100 * common >= {similarity.percent} * size")
     members = store(lookup(members, hopeful, ["item"]), "hopeful")

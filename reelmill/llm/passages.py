@@ -74,8 +74,9 @@ def similar_paragraphs(
     roots = link_similar(distinct.select("item", F.explode("keys").alias("key")), texts_of, similarity)
     linked = roots.union(roots.select("root", "root").distinct())
     grouped = distinct.join(linked, "item", "left").where("copies > 1 OR root IS NOT NULL")
-    repeated = lookup(sketches, grouped.selectExpr("digest", "coalesce(root, item) AS key"), ["digest"])
-    return _later_spans(store(repeated.select("doc_id", "first", "after", "key"), "repeated_paragraphs"))
+    repeated = lookup(sketches, grouped.selectExpr("digest", "coalesce(root, item) AS root"), ["digest"])
+    repeated = store(repeated.select("doc_id", "first", "after", "root"), "repeated_paragraphs")
+    return _later(_with_earliest(repeated, ["root"]))
 
 
 def _wanted_lines(chunk: pa.RecordBatch) -> Columns:
@@ -86,14 +87,18 @@ def _wanted_lines(chunk: pa.RecordBatch) -> Columns:
     return list(found), list(found.values())
 
 
-def _later_spans(spans: DataFrame) -> DataFrame:
-    """The spans whose `key` a document of smaller id has too."""
-    repeated = colliding(spans.withColumnRenamed("doc_id", "item"))
-    return repeated.where("item > head").selectExpr("item AS doc_id", "first", "after")
+def _with_earliest(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the `earliest` document that has a span with the same `keys`."""
+    holders = spans.groupBy(*keys).agg(F.min("doc_id").alias("earliest"))
+    return lookup(spans, holders.hint("shuffle_hash"), keys)
 
 
-def _anchored_runs(texts: pa.Array, run_words: int) -> tuple[Ragged, Ragged]:
-    """The word hashes of the texts that are long enough for a run, and the anchor of each of their runs.
+def _later(spans: DataFrame) -> DataFrame:
+    return spans.where("doc_id > earliest").select("doc_id", "first", "after")
+
+
+def _runs(texts: pa.Array, run_words: int) -> tuple[Ragged, Ragged]:
+    """The anchor and the hash of every `run_words` consecutive words of each text.
 
     An anchor is the smallest hash of any two fifths of a run. Equal runs have equal anchors, and overlapping
     ones mostly do, so a text has few.
@@ -103,34 +108,41 @@ def _anchored_runs(texts: pa.Array, run_words: int) -> tuple[Ragged, Ragged]:
     anchor_words = max(2 * run_words // 5, 1)
     grams = gram_hashes(words, anchor_words)
     places = window_minima(grams, run_words - anchor_words + 1)
-    return words, places.holding(grams.values[places.spread(grams.starts) + places.values])
+    return places.holding(grams.values[places.spread(grams.starts) + places.values]), gram_hashes(words, run_words)
 
 
 def verbatim_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The span of every `min_words` consecutive words that a document of smaller id has too.
+    """Spans that cover every run of `min_words` words that a document of smaller id has too.
 
-    Runs are compared by 126 bits of hashes, and only those whose anchor several documents have are shuffled.
+    Runs are compared by 126 bits of hashes, but seldom one by one. Consecutive runs with one anchor form a
+    *stretch*. It is dropped from the search if no other document has its anchor, and is a span as a whole if an
+    earlier one has the same stretch. Only differing stretches of one anchor are taken apart.
     """
     docs = identified_texts(docs)
+    columns = "doc_id bigint, first int, after int, key bigint, hash bigint"
 
-    def list_anchors(chunk: pa.RecordBatch) -> Columns:
-        anchors = _anchored_runs(chunk["text"], min_words)[1].without_runs()
-        return anchors.spread(chunk["doc_id"].to_numpy()), anchors.values
+    def list_stretches(chunk: pa.RecordBatch) -> Columns:
+        anchors, hashes = _runs(chunk["text"], min_words)
+        opens = anchors.opens_run()
+        first = Ragged.counting(anchors.lengths).where(opens)
+        runs = Ragged(hashes.values, np.flatnonzero(np.append(opens, True)))
+        after = first.values + runs.lengths - 1 + min_words
+        return first.spread(chunk["doc_id"].to_numpy()), first.values, after, anchors.values[opens], runs.sums(np.int64)
 
     def list_runs(chunk: pa.RecordBatch) -> Columns:
-        words, anchors = _anchored_runs(chunk["text"], min_words)
-        wanted = np.asarray(pc.is_in(anchors.values, chunk["anchors"].flatten()), bool)
-        first = Ragged.counting(anchors.lengths).values
-        runs = anchors.spread(chunk["doc_id"].to_numpy()), first, anchors.values, gram_hashes(words, min_words).values
-        return [column[wanted] for column in runs]
-
-    anchors = store(map_texts(docs, list_anchors, "item bigint, key bigint"), "anchors")
-    shared = colliding(anchors).groupBy(F.col("item").alias("doc_id")).agg(F.collect_set("key").alias("anchors"))
-    runs = map_texts(attach(docs, shared), list_runs, "doc_id bigint, first int, anchor bigint, hash bigint")
-    runs = store(runs, "runs")
-    holders = runs.groupBy("anchor", "hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    repeated = lookup(runs, holders.where("earliest < latest").hint("shuffle_hash"), ["anchor", "hash"])
-    return repeated.where("doc_id > earliest").selectExpr("doc_id", "first", f"first + {min_words} AS after")
+        anchors, hashes = _runs(chunk["text"], min_words)
+        asked = zip(anchors, chunk["anchors"].to_pylist(), strict=True)
+        wanted = np.concatenate([np.isin(own, of_document) for own, of_document in asked])
+        first = Ragged.counting(anchors.lengths).where(wanted)
+        spans = first.spread(chunk["doc_id"].to_numpy()), first.values, first.values + min_words
+        return *spans, anchors.values[wanted], hashes.values[wanted]
+
+    stretches = store(map_texts(docs, list_stretches, columns), "stretches")
+    shared = store(colliding(stretches, "doc_id").drop("head"), "shared_stretches")
+    shared = store(_with_earliest(shared, ["key", "hash"]), "dated_stretches")
+    differing = colliding(shared.where("doc_id = earliest"), "doc_id").groupBy("doc_id")
+    runs = map_texts(attach(docs, differing.agg(F.collect_set("key").alias("anchors"))), list_runs, columns)
+    return _later(shared).unionByName(_later(_with_earliest(store(runs, "runs"), ["key", "hash"])))
 
 
 def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:

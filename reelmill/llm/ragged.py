@@ -72,6 +72,10 @@ class Ragged:
         first[self.bounds] = True
         return first[:-1]
 
+    def opens_run(self) -> np.ndarray:
+        """Whether each value is the first of its row or differs from the one before it."""
+        return self.opens_row() | (self.values != np.roll(self.values, 1))
+
     def where(self, wanted: np.ndarray) -> Ragged:
         """The same rows with only the wanted values."""
         places = np.flatnonzero(wanted)
@@ -79,7 +83,7 @@ class Ragged:
 
     def without_runs(self) -> Ragged:
         """Leave out each value that equals the one before it in its row."""
-        return self.where(self.opens_row() | (self.values != np.roll(self.values, 1)))
+        return self.where(self.opens_run())
 
     def distinct(self) -> Ragged:
         """Each row as a sorted set."""
