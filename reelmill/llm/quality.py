@@ -35,7 +35,7 @@ BYTE_KINDS = (
 KIND_OF_BYTE = np.array(
     [next((kind for kind, members in enumerate(BYTE_KINDS, 1) if byte in members), 0) for byte in range(256)], np.uint8
 )
-FEATURES = len(BYTE_KINDS) + 8
+FEATURES = len(BYTE_KINDS) + 9
 # A feature this many deviations from the mean says no more by lying further out.
 FAR_OUT = 6.0
 LEAST_DEVIATION = 0.1
@@ -62,6 +62,7 @@ def line_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     split = pc.split_pattern(texts, "\n")
     lines = Ragged.utf8(split.values)
     sizes = np.maximum(lines.lengths, 1)
+    by_text = Ragged(sizes, split.offsets.to_numpy())
     kinds = KIND_OF_BYTE.take(lines.values)
     marked = lines.holding(kinds).where(kinds > 0)
     shares = [marked.holding(marked.values == kind).sums() / sizes for kind in range(1, len(BYTE_KINDS) + 1)]
@@ -75,6 +76,7 @@ def line_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     features = [
         *np.sqrt(shares),
         np.log(sizes),
+        sizes / by_text.spread(by_text.sums()),
         np.log1p(hashes.holding(word_sizes).sums() / counts),
         hashes.holding(word_sizes <= 3).sums() / counts,
         hashes.holding(closes_sentence).sums() / counts,
@@ -83,7 +85,7 @@ def line_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         (hashes.lengths - hashes.distinct().lengths) / counts,
         (triples.lengths - triples.distinct().lengths) / counts,
     ]
-    return Ragged(np.stack(features, axis=1), split.offsets.to_numpy()), pc.utf8_length(split.values).to_numpy()
+    return by_text.holding(np.stack(features, axis=1)), pc.utf8_length(split.values).to_numpy()
 
 
 def _in_context(features: Ragged, means: np.ndarray, deviations: np.ndarray) -> Ragged:
@@ -99,8 +101,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 4_000, sa
     """Learn from the `quality` (1 good, 0 bad) that `labels` gives some of the documents.
 
     The sample is bounded: up to `sample_size` documents, and of each a run of up to `sample_lines` lines, whose
-    features the executors compute. Lines take their document's label; the ridge penalty keeps a change of label
-    within a text possible.
+    features the executors compute. Lines take their document's label. So that the field also sees a label change
+    within a text, the sampled documents are joined in pairs.
 
     Null labels and labels of unknown documents teach nothing. Without any label, every score is 0.5.
     """
@@ -118,9 +120,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 4_000, sa
     examples = examples.toArrow().sort_by("turn")
     rows = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, FEATURES)
     lines = Ragged.of(rows, pc.list_value_length(examples["features"]).to_numpy() // FEATURES)
+    paired = Ragged(rows, np.union1d(lines.bounds[::2], lines.bounds[-1:]))
     measured = rows if len(rows) else np.zeros((1, FEATURES))
     means, deviations = measured.mean(axis=0), np.maximum(measured.std(axis=0), LEAST_DEVIATION)
-    field = fit_field(_in_context(lines, means, deviations), lines.spread(examples["quality"].to_numpy()))
+    field = fit_field(_in_context(paired, means, deviations), lines.spread(examples["quality"].to_numpy()))
     return QualityModel(means, deviations, field)
 
 
