@@ -6,6 +6,9 @@ Here, text is valid only if all of it is one JSON value, and a field of the wron
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,26 +20,58 @@ OPTIONS = {
     "columnNameOfCorruptRecord": "trouble",
 }
 STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# The field name that texts are wrapped in. It is drawn after they were written, so none of them can forge it.
+SEAL = f"seal_{secrets.token_hex(8)}"
 
 
-def json_document(text: Column, data_type: str) -> Column:
+def json_document(text: Column, data_type: str, reread: Callable[[Column], Column] | None = None) -> Column:
     """An array with the parsed text as its one element, or with none if the text isn't valid JSON.
 
-    The element is null if the document is not of `data_type`. Exploding the array drops invalid text with a
-    single parse, where a filter would make Spark parse once to test and once more to select.
+    The element is null if the document is not of `data_type`, a struct or a map. A text with a part of the wrong
+    type is given to `reread`, which may save more of it. Exploding the array drops invalid text with a single
+    parse, where a filter would make Spark parse once to test and once more to select.
     """
-    # The parser reaches "whole" only by getting through all of the text before it.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, whole boolean, trouble string", OPTIONS)
-    # Trouble is a wrong type, or a syntax error that the parser got over. Only then is the text read again.
-    is_well_formed = F.from_json(envelope, "whole boolean", OPTIONS)["whole"]
-    recount = F.when(is_well_formed, F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))))
+    is_struct = data_type.startswith("struct<")
+    sealed_type = data_type.replace("struct<", f"struct<{SEAL}:string, ", 1) if is_struct else data_type
+    # The seal is the second value of the list only if the text is exactly one value, and didn't close the list.
+    envelope = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":"end"}}]}}'))
+    parsed = F.from_json(envelope, f"{SEAL} array<{sealed_type}>, trouble string", OPTIONS)
+
+    def is_valid(it: Column) -> Column:
+        is_sealed = (F.size(it[SEAL]) == 2) & F.get(it[SEAL], 1)[SEAL].isNotNull()
+        # Trouble is a wrong type, or a syntax error that the parser got over. Only then is the text read again.
+        return F.when(it["trouble"].isNull(), is_sealed).otherwise(_is_one_value(text))
+
+    def document(it: Column) -> Column:
+        value = F.get(it[SEAL], 0).dropFields(SEAL) if is_struct else F.get(it[SEAL], 0)
+        return F.when(it["trouble"].isNull(), value).otherwise(reread(text)) if reread else value
+
+    return F.transform(F.filter(F.array(parsed), is_valid), document)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text fits both into an object and, as one element, into a list; it can't break out of both."""
+    in_object = F.from_json(F.concat(F.lit('{"":'), text, F.lit(f',"{SEAL}":true}}')), f"{SEAL} boolean", OPTIONS)
+    return in_object[SEAL] & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+
+
+def json_string(text: Column, field: str) -> Column:
+    """The `field` of a valid JSON object as text, whatever its other fields hold."""
+    return F.from_json(text, f"{field} string", OPTIONS)[field]
+
+
+def json_objects(text: Column, field: str, element_type: str) -> Column:
+    """The list `field` of a valid JSON object, each element read on its own; one that is no object is null."""
+    elements = F.from_json(text, f"{field} array<string>", OPTIONS)[field]
+    marked = F.from_json(_with_marked_strings(text), f"s{field} array<string>", OPTIONS)[f"s{field}"]
+    return F.zip_with(
+        elements, marked, lambda element, mark: F.when(mark.startswith("{"), F.from_json(element, element_type, OPTIONS))
+    )
 
-    def is_one_value(it: Column) -> Column:
-        return it["whole"] & (F.when(it["trouble"].isNull(), F.size(it["values"])).otherwise(recount) == 1)
 
-    values = F.flatten(F.filter(F.array(parsed), is_one_value)["values"])
-    return F.coalesce(values, F.array(F.lit(None)))
+def _with_marked_strings(text: Column) -> Column:
+    """Read as strings, 7 and "7" look alike. Here every string, and so every key, has a leading "s"."""
+    return F.regexp_replace(text, STRING_LITERAL, '"s$1"')
 
 
 def json_object(text: Column, data_type: str) -> Column:
@@ -51,8 +86,7 @@ def is_json(text: Column) -> Column:
 
 def json_field_types(text: Column) -> Column:
     """The distinct (field, json_type) of an object's top-level fields; null for any other text."""
-    # A map of strings shows 7 and "7" alike, so every string is first given a leading "s".
-    marked = F.regexp_replace(text, STRING_LITERAL, '"s$1"')
+    marked = _with_marked_strings(text)
 
     def describe(entry: Column) -> Column:
         value = entry["value"]

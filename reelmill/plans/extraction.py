@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.json_text import is_json
 from reelmill.functions.text import bare_handle
 from reelmill.operators.graphs import nearest_roots
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, union_all
 from reelmill.operators.ordered import running_total, with_chunks
 from reelmill.operators.ranking import first_rows, last_row
 from reelmill.sources.files import parse_proposal_lines
@@ -178,23 +178,46 @@ def page_chains(responses: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_requests(responses: DataFrame) -> DataFrame:
-    """The requests of each run that no attempt got a good answer to, with how the last attempt ended."""
+def unanswered_requests(responses: DataFrame, since: str = PUBLISHED_SINCE) -> DataFrame:
+    """The requests of each run that no attempt got a good answer to, with how the last attempt ended.
+
+    A playlist's statistics requests share one key, so their attempts can't be told apart. Where one of them
+    failed or is missing, a batch is unanswered if fewer than half of its videos came back; a few never have
+    statistics. Such a batch is listed with the `video_ids` to ask for and the attempts of its whole playlist.
+    """
     request = ["run_date", "endpoint", "request_key", "page_token"]
     is_good = F.col("status").eqNullSafe(200) & is_json(F.col("body"))
     attempts = responses.select(*request, "response_id", "fetched_at", "status", is_good.alias("good"))
-    return (
-        attempts.distinct()
-        .groupBy(*request)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max("fetched_at").alias("last_attempt_at"),
-            F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"),
-            F.bool_or("good").alias("answered"),
-        )
-        .where("NOT answered")
-        .drop("answered")
+    requests = attempts.distinct().groupBy(*request).agg(
+        F.count("*").alias("attempts"),
+        F.max("fetched_at").alias("last_attempt_at"),
+        F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"),
+        F.count_if("good").alias("answers"),
+    )
+    requests = materialize(requests, "requests")
+    batches = _batch_outcomes(responses, since).withColumns(
+        {"endpoint": F.lit("stats"), "request_key": F.col("playlist_id"), "page_token": F.lit(None).cast("string")}
     )
+    planned = batches.groupBy(*request).agg(F.count("*").alias("batches"))
+    lost_batches = (
+        lookup(lookup(batches.where("2 * answered < id_count"), planned, request), requests, request, "left")
+        .fillna(0, ["attempts", "answers"])
+        .where("answers < greatest(attempts, batches)")
+    )
+    lost_others = lookup(requests.where("answers = 0"), lost_batches.select(*request), request, "left_anti")
+    return union_all([lost_batches, lost_others]).select(
+        *request, "video_ids", "attempts", "last_attempt_at", "last_status"
+    )
+
+
+def _batch_outcomes(responses: DataFrame, since: str) -> DataFrame:
+    """The planned statistics requests, with how many of their ids the run has `answered`."""
+    batch = [*PLAYLIST, "batch_no"]
+    batches = request_batches(responses, since=since)
+    ids = batches.select(*batch, F.explode(F.split("video_ids", ",")).alias("video_id"))
+    reported = video_stats(responses).select("run_date", "video_id", F.lit(True).alias("reported")).distinct()
+    counted = lookup(ids, reported, ["run_date", "video_id"], "left").groupBy(*batch)
+    return materialize(batches.join(counted.agg(F.count("reported").alias("answered")), batch), "batches")
 
 
 def run_resolve_channels(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -204,14 +227,12 @@ def run_resolve_channels(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def run_parse_playlist_pages(spark: SparkSession, inputs: Inputs, since: str = PUBLISHED_SINCE) -> DataFrame:
     """One row per video on a landed playlist page, from the start of the loaded period on."""
-    return listed_videos(delivered_once(load(spark, inputs, "api_responses")), since).select(
-        "response_id", "item_no", "run_date", "video_id", "channel_id", "title", "published_at"
-    )
+    return delivered_once(listed_videos(load(spark, inputs, "api_responses"), since).drop("playlist_id", "seen"))
 
 
 def run_parse_video_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One typed row of views, likes and tags per video in a landed statistics response."""
-    return video_stats(delivered_once(load(spark, inputs, "api_responses"))).drop("seen")
+    return delivered_once(video_stats(load(spark, inputs, "api_responses")).drop("seen"))
 
 
 def run_stats_request_batches(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -236,5 +257,5 @@ def run_playlist_page_chains(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def run_unanswered_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """What the fetcher should ask again: the requests that only ever timed out, failed or were cut off."""
+    """What the fetcher should ask again: requests that only ever failed, and statistics batches that are lost."""
     return unanswered_requests(load(spark, inputs, "api_responses"))

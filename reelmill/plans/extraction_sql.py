@@ -67,7 +67,23 @@ SELECT response_id, run_date, playlist_id, page_no,
        next_token IS NOT NULL AND response_id NOT IN (SELECT earlier FROM follows) AS next_missing
 FROM pages LEFT JOIN (SELECT response_id, min(page_no) AS page_no FROM reached GROUP BY ALL) USING (response_id)"""
 
-UNANSWERED_REQUESTS_SQL = """
-SELECT run_date, endpoint, request_key, page_token, count(DISTINCT response_id) AS attempts,
-       max(fetched_at) AS last_attempt_at, last(status ORDER BY fetched_at, response_id) AS last_status
-FROM api_responses GROUP BY ALL HAVING count(*) FILTER (status = 200 AND json_valid(body)) = 0"""
+UNANSWERED_REQUESTS_SQL = f"""
+WITH requests AS MATERIALIZED (
+    SELECT run_date, endpoint, request_key, page_token, count(DISTINCT response_id) AS attempts,
+           max(fetched_at) AS last_attempt_at, last(status ORDER BY fetched_at, response_id) AS last_status,
+           count(DISTINCT response_id) FILTER (status = 200 AND json_valid(body)) AS answers
+    FROM api_responses GROUP BY ALL),
+batches AS (
+    SELECT run_date, 'stats' AS endpoint, playlist_id AS request_key, video_ids, id_count,
+           count(*) OVER (PARTITION BY run_date, playlist_id) AS batches,
+           len([id FOR id IN string_split(video_ids, ',') IF list_contains(reported, id)]) AS answered
+    FROM ({STATS_REQUEST_BATCHES_SQL})
+    LEFT JOIN (SELECT run_date, list(DISTINCT video_id) AS reported FROM {STATS_ITEMS} GROUP BY ALL) USING (run_date)),
+lost AS MATERIALIZED (
+    SELECT run_date, endpoint, request_key, page_token, video_ids, coalesce(attempts, 0) AS attempts,
+           last_attempt_at, last_status
+    FROM batches LEFT JOIN (FROM requests WHERE page_token IS NULL) USING (run_date, endpoint, request_key)
+    WHERE answered < id_count / 2 AND (answers < attempts OR coalesce(answers, 0) < batches))
+SELECT * FROM lost
+UNION ALL BY NAME
+SELECT * EXCLUDE (answers) FROM requests ANTI JOIN lost USING (run_date, endpoint, request_key) WHERE answers = 0"""

@@ -2,7 +2,7 @@
 
 Only good responses are read: those with status 200 and a valid JSON body. Every parsed row has `seen`, its
 place in the order of run, fetch time, response and item. Parsing needs no shuffle and keeps repeated
-deliveries, which change no first or last value; jobs that count rows take `delivered_once` first.
+deliveries, which change no first or last value; jobs that count items take `delivered_once`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import json_document
+from reelmill.functions.json_text import json_document, json_objects, json_string
 from reelmill.functions.times import from_iso_time
 
 # Videos published before this time are not loaded. It is compared with publishedAt as text.
@@ -39,14 +39,23 @@ def seen(day: Column, time: Column, row_id: Column, item: Column) -> Column:
     return F.struct(day.alias("day"), time.alias("time"), row_id.alias("id"), item.alias("item")).alias("seen")
 
 
-def delivered_once(responses: DataFrame) -> DataFrame:
-    """The responses without their copies. Filters on the result still reach the scan."""
-    return responses.distinct()
+def delivered_once(items: DataFrame) -> DataFrame:
+    """Parsed items without those of repeated deliveries. No body is shuffled, only what was read from it."""
+    return items.dropDuplicates(["response_id", "item_no"])
 
 
 def answers(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The good responses of one endpoint, with `items` and `nextPageToken` in place of the body."""
-    body = json_document(F.col("body"), f"struct<nextPageToken:string, items:array<struct<{ITEMS[endpoint]}>>>")
+    """The good responses of one endpoint, with `items` and `nextPageToken` in place of the body.
+
+    An item that is no object is null, and leaves the others in their places.
+    """
+    item = f"struct<{ITEMS[endpoint]}>"
+
+    def item_by_item(text: Column) -> Column:
+        token = json_string(text, "nextPageToken")
+        return F.struct(token.alias("nextPageToken"), json_objects(text, "items", item).alias("items"))
+
+    body = json_document(F.col("body"), f"struct<nextPageToken:string, items:array<{item}>>", item_by_item)
     good = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200))
     return good.select("response_id", "run_date", "request_key", "page_token", "fetched_at", F.inline(body))
 

@@ -85,6 +85,9 @@ def test_json_is_valid_only_as_a_whole(table):
     valid = ['{"a": 1}', ' {"a": 1, "a": 2}\r', "[]", "null", "7", '"text"', '{"unused": [{}]}']
     invalid = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "", None]
     invalid += ['{"a": "tab\there"}', '{"a": "\\q"}', '{"a": 1,}', "['a']", '{"skipped": {\'a\': 1}}']
+    # Made up for the test: texts that try to close whatever they are wrapped in.
+    invalid += ['{"yt_user":"a","views":5}],"x":[1', '{"yt_user":"a","views":5}],"whole":true} junk', '{},{}],"x":[1']
+    invalid += ['{},"x":1', '7,"x":1', '7],"x":[1', "{},null]}", "7}", "7]"]
     check(table, json_text.is_json, [(value, value in valid) for value in valid + invalid])
 
 
