@@ -35,12 +35,13 @@ def repeated_posts(posts: DataFrame) -> DataFrame:
     """The authors who have posts on several rows, with the rows and views that the repeats add.
 
     The export has no post id, so rows with the same author, title and publication time are taken for one
-    post, and the row with the most views for the true one.
+    post, and the row with the most views for the true one. Rows that lack a title or a time must be equal in
+    all columns.
     """
-    identity = ["yt_user", "title", "published_at"]
+    the_rest = F.when(F.isnull("title") | F.isnull("published_at"), F.struct("likes", "views", "tags"))
     return (
-        posts.dropna(subset=identity)
-        .groupBy(*identity)
+        posts.where("yt_user IS NOT NULL")
+        .groupBy("yt_user", "title", "published_at", the_rest)
         .agg((F.count("*") - 1).alias("extra_rows"), (F.sum("views") - F.max("views")).alias("extra_views"))
         .where("extra_rows > 0")
         .groupBy("yt_user")

@@ -69,8 +69,10 @@ REPEATED_EXPORT_POSTS_SQL = """
 SELECT yt_user, count(*) FILTER (nth = 2) AS posts, count(*) AS extra_rows,
        coalesce(sum(views), 0)::BIGINT AS extra_views
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY yt_user, title, published_at ORDER BY views DESC NULLS LAST) AS nth
-    FROM posts_creator WHERE yt_user IS NOT NULL AND title IS NOT NULL AND published_at IS NOT NULL)
+    SELECT *, if(title IS NULL OR published_at IS NULL,
+                 row_number() OVER (PARTITION BY yt_user, title, published_at, likes, views, tags),
+                 row_number() OVER (PARTITION BY yt_user, title, published_at ORDER BY views DESC NULLS LAST)) AS nth
+    FROM posts_creator WHERE yt_user IS NOT NULL)
 WHERE nth > 1 GROUP BY yt_user"""
 
 EXPORT_REFRESH_RECONCILIATION_SQL = """

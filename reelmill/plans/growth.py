@@ -38,15 +38,18 @@ def daily_growth(readings: DataFrame) -> DataFrame:
 
 
 def counter_drops(readings: DataFrame) -> DataFrame:
-    """The days on which a video closed with fewer views than before, and what the next day read says of it.
+    """The days on which a video closed with fewer views than before, and what later days say of it.
 
-    The `verdict` is "glitch" if the views came back, "correction" if they didn't, and "open" until then.
+    `views_after` is the next count above 0, as a counter may be out for several days. The `verdict` is "glitch" if
+    the views came back with it, "correction" if they didn't, and "open" until there is one.
     """
     video = Window.partitionBy("video_id").orderBy("read_day")
+    later_days = Window.partitionBy("video_id").orderBy(F.desc("read_day")).rowsBetween(Window.unboundedPreceding, -1)
+    next_count = F.last(F.when(F.col("views") > 0, F.col("views")), ignorenulls=True).over(later_days)
     verdict = F.when(F.isnull("views_after"), "open").when(F.expr("views_after >= views_before"), "glitch")
     return (
         last_per_day(usable_readings(readings).where("views IS NOT NULL"), "views")
-        .withColumns({"views_before": F.lag("views").over(video), "views_after": F.lead("views").over(video)})
+        .withColumns({"views_before": F.lag("views").over(video), "views_after": next_count})
         .where("views < views_before")
         .withColumn("verdict", verdict.otherwise("correction"))
     )
@@ -55,10 +58,11 @@ def counter_drops(readings: DataFrame) -> DataFrame:
 def channel_daily_views(readings: DataFrame) -> DataFrame:
     """The `views_gained` by each channel on each `day`, and how many of its `videos` were being tracked.
 
-    A video gains only what exceeds its best count so far, so a counter that drops for a day does no harm. A
-    gain over skipped days is dealt evenly among them, in whole views. A video stays with its first channel.
+    A video is tracked from its first count above 0 and gains only what exceeds its best so far, so a counter that
+    is out or drops does no harm. A gain over days without such a count is dealt evenly among them, in whole
+    views. A video stays with its first channel.
     """
-    days = last_per_day(usable_readings(readings).where("views IS NOT NULL"), "channel_id", "views")
+    days = last_per_day(usable_readings(readings).where("views > 0"), "channel_id", "views")
     video = Window.partitionBy("video_id").orderBy("read_day")
     best_before = F.max("views").over(video.rowsBetween(Window.unboundedPreceding, -1))
     steps = days.select(

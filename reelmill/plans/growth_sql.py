@@ -2,9 +2,12 @@
 
 from reelmill.sources.sources_sql import READINGS
 
-_CLOSING_READINGS = f"""(
-SELECT *, read_at::DATE AS read_day FROM {READINGS} WHERE views IS NOT NULL
+_CLOSING_READINGS, _CLOSING_COUNTS = (
+    f"""(
+SELECT *, read_at::DATE AS read_day FROM {READINGS} WHERE {usable}
 QUALIFY nth = max(nth) OVER (PARTITION BY video_id, read_day))"""
+    for usable in ("views IS NOT NULL", "views > 0")
+)
 
 POST_EDIT_HISTORY_SQL = f"""
 WITH marked AS (
@@ -34,7 +37,8 @@ known AS (
 SELECT *, rank() OVER (PARTITION BY channel_id ORDER BY views DESC)::INTEGER AS rank FROM known"""
 
 VIEW_COUNTER_DROPS_SQL = f"""
-SELECT video_id, read_day, views, lag(views) OVER video AS views_before, lead(views) OVER video AS views_after,
+SELECT video_id, read_day, views, lag(views) OVER video AS views_before,
+       lead(CASE WHEN views > 0 THEN views END IGNORE NULLS) OVER video AS views_after,
        CASE WHEN views_after >= views_before THEN 'glitch' WHEN views_after < views_before THEN 'correction'
             ELSE 'open' END AS verdict
 FROM {_CLOSING_READINGS} WINDOW video AS (PARTITION BY video_id ORDER BY read_day) QUALIFY views < views_before"""
@@ -42,7 +46,7 @@ FROM {_CLOSING_READINGS} WINDOW video AS (PARTITION BY video_id ORDER BY read_da
 CHANNEL_DAILY_VIEWS_SQL = f"""
 WITH best AS (
     SELECT video_id, read_day, first(channel_id) OVER video AS channel_id, max(views) OVER video AS views
-    FROM {_CLOSING_READINGS} WINDOW video AS (PARTITION BY video_id ORDER BY read_day)),
+    FROM {_CLOSING_COUNTS} WINDOW video AS (PARTITION BY video_id ORDER BY read_day)),
 steps AS (
     SELECT channel_id, lag(read_day) OVER video AS since, read_day - since AS days,
            views - lag(views) OVER video AS gain
