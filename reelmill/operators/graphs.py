@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.totals import total
-from reelmill.operators.joins import lookup
-from reelmill.storage.scratch import LoopState
+from reelmill.operators.joins import lookup, union_all
+from reelmill.operators.ranking import first_rows
+from reelmill.storage.scratch import LoopState, materialize_measured
 
 # Fewer nodes than this are not worth a task of their own in every iteration.
 MIN_NODES_PER_TASK = 2_000
+# Finished nodes are set aside when there are this many for each link underway.
+FINISHED_PER_UNDERWAY = 8
+ITERATIONS_PER_LEAP = 6
+LEAP_WAYS = 8
 
 
 def nearest_roots(links: DataFrame) -> DataFrame:
@@ -18,20 +25,49 @@ def nearest_roots(links: DataFrame) -> DataFrame:
 
     `links` has one row per step from `node` to `target`, and `arrived` says whether that target is a root.
     A link skips over any target with only one way on, so a chain of n links takes about log2(n) iterations.
-    Where a target has several ways on, its best known distance is handed back until none improves.
+    Where a target has several ways on, its best known distance is handed back until none improves. That alone
+    would crawl along a chain that branches everywhere, so now and then all nodes leap along their best ways.
     """
     links = links.select("node", "target", "arrived", F.lit(1).cast("bigint").alias("steps"))
-    loop, known = LoopState("links"), None
-    while True:
-        links, state = loop.advance(
-            _shorten(links),
-            underway=F.count_if(~F.col("arrived")),
-            nodes=F.count_if("arrived"),
-            steps=total(F.when(F.col("arrived"), F.col("steps"))),
-        )
-        if not state["underway"] or known == (state["nodes"], state["steps"]):
-            return links.where("arrived").select("node", F.col("target").alias("root"), "steps")
-        known = (state["nodes"], state["steps"])
+    loop, known, finished = LoopState("links"), None, []
+    arrivals = {"nodes": F.count_if("arrived"), "steps": total(F.when(F.col("arrived"), F.col("steps")))}
+    for iteration in count(1):
+        links, state = loop.advance(_shorten(links), underway=F.count_if(~F.col("arrived")), **arrivals)
+        if not state["underway"] or known == [state[name] for name in arrivals]:
+            return union_all([*finished, links.where("arrived")]).selectExpr("node", "target AS root", "steps")
+        known = [state[name] for name in arrivals]
+        if state["nodes"] > FINISHED_PER_UNDERWAY * state["underway"]:
+            in_use = links.where("NOT arrived").select(F.explode(F.array("node", "target")).alias("node")).distinct()
+            done, aside = materialize_measured(lookup(links, in_use, ["node"], "left_anti"), "arrivals", **arrivals)
+            finished.append(done)
+            links, known = lookup(links, in_use, ["node"], "left_semi"), [state[n] - aside[n] for n in arrivals]
+        if iteration % ITERATIONS_PER_LEAP == 0 and not links.groupBy("node").count().where("count > 1").isEmpty():
+            links = links.unionByName(_leap(links, doublings=state["underway"].bit_length()))
+
+
+def _leap(links: DataFrame, doublings: int) -> DataFrame:
+    """The arrivals that doubling finds if every node follows just the `LEAP_WAYS` ways that look shortest so far.
+
+    They are real ways, but not always the shortest. The iterations that follow put that right.
+    """
+    distances = links.where("arrived").selectExpr("node AS target", "steps AS beyond")
+    promise = F.asc_nulls_last(F.expr("steps + if(arrived, 0, beyond)"))
+
+    def promising(ways: DataFrame) -> DataFrame:
+        best = first_rows(lookup(ways, distances, ["target"], "left"), ["node", "arrived"], [promise, "target"], LEAP_WAYS)
+        return best.where("NOT arrived OR place = 1").select(*links.columns)
+
+    ways, loop = promising(links), LoopState("leap")
+    for _ in range(doublings):
+        doubled = lookup(
+            ways.where("NOT arrived").selectExpr("node AS start", "target AS node", "steps AS before"), ways, ["node"]
+        ).selectExpr("start AS node", "target", "arrived", "try_add(before, steps) AS steps")
+        longer = doubled.where("steps IS NOT NULL").unionByName(ways.where("arrived"))
+        shortest = longer.groupBy("node", "target", "arrived").agg(F.min("steps").alias("steps"))
+        ways, state = loop.advance(promising(shortest), underway=F.count_if(~F.col("arrived")))
+        if not state["underway"]:
+            break
+    return ways.where("arrived")
 
 
 def _shorten(links: DataFrame) -> DataFrame:
@@ -101,13 +137,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     every node, so they travel as one number, and an iteration writes only what nodes receive over edges.
     The edges are partitioned by source once; popular targets are summed in the map tasks.
     """
-    count = max(nodes.count(), 1)
+    size = max(nodes.count(), 1)
     degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
     outgoing = edges.join(degrees, "source").withColumnRenamed("source", "node")
-    tasks = min(count // MIN_NODES_PER_TASK + 1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(size // MIN_NODES_PER_TASK + 1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     outgoing = outgoing.repartition(tasks, "node").sortWithinPartitions("node").persist()
     received = nodes.select("node", F.lit(0.0).alias("received"))
-    score = F.lit(1.0 / count)
+    score = F.lit(1.0 / size)
     loop = LoopState("ranks")
     try:
         for _ in range(iterations):
@@ -115,7 +151,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             received, sums = loop.advance(
                 sent.agg(F.sum(score / F.col("degree")).alias("received")), linked=total("received")
             )
-            score = (1.0 - damping * sums["linked"]) / count + damping * F.zeroifnull("received")
+            score = (1.0 - damping * sums["linked"]) / size + damping * F.zeroifnull("received")
     finally:
         outgoing.unpersist()
     return nodes.join(received, "node", "left").select("node", score.alias("score"))

@@ -46,6 +46,28 @@ def test_a_chain_of_thousands_takes_a_dozen_iterations(table, iterations):
     assert len(iterations) <= 12
 
 
+@pytest.mark.parametrize("ways", ["skipping", "side by side"])
+def test_a_chain_of_a_thousand_that_branches_everywhere_takes_a_few_dozen_iterations(table, iterations, ways):
+    names = [0, *random.Random(0).sample(range(1, 1001), 1000)]
+
+    def targets(node):
+        nearest = node - 1 if ways == "skipping" else (node - 1) // 2 * 2
+        return {names[nearest], names[max(nearest - 1, 0)]}
+
+    links = ((names[node], target, target == 0) for node in range(1, 1001) for target in targets(node))
+    assert_rows(graphs.nearest_roots(table(LINKS, *links)), [(names[n], 0, (n + 1) // 2) for n in range(1, 1001)])
+    assert len(iterations) <= 60
+
+
+def test_finished_chains_are_not_rewritten_for_a_long_one(table, monkeypatch):
+    shorten, sizes = graphs._shorten, []
+    monkeypatch.setattr(graphs, "_shorten", lambda links: sizes.append(links.count()) or shorten(links))
+    short = [(node, 0, True) for node in range(1000, 3000)]
+    result = graphs.nearest_roots(table(LINKS, *short, *((node, node - 1, node == 1) for node in range(1, 33))))
+    assert_rows(result, [(node, 0, node if node < 33 else 1) for node in (*range(1, 33), *range(1000, 3000))])
+    assert max(sizes[1:]) <= 32
+
+
 def test_components_equal_merging_sets(table, iterations):
     rng = random.Random(0)
     chain = rng.sample(range(1000, 1300), 300)
