@@ -48,9 +48,9 @@ class MergePolicy:
     def changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The whole new rows for the keys that the condensed rows `incoming` add to or change in `stored`.
 
-        The stored rows are narrowed to those keys first, so a small batch never shuffles the whole table.
+        Narrow the stored rows to those keys first, so that a small batch never shuffles the whole table.
         """
-        resolved = self._resolve(stored.join(incoming, self.key, "left_semi"), incoming, "left")
+        resolved = self._resolve(stored, incoming, "left")
         changed = resolved.where("NOT (_first <=> _old_first AND _last <=> _old_last)")
         return changed.select(self.key, "_first.*", "_last.*")
 
@@ -58,6 +58,28 @@ class MergePolicy:
         """All rows of `stored` after the condensed rows `incoming` are merged into it."""
         return self._resolve(stored, incoming, "full").select(self.key, "_first.*", "_last.*")
 
+    def without(self, states: DataFrame, retracted: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The rows as if the observations `retracted` (key, `seen`) had never been merged, and `incoming` had.
+
+        `states` has the current and all earlier rows of the keys. A key that only retracted observations had gets
+        no row. One that keeps any observation stays whole, if need be with the other columns as they were.
+        """
+        for order in ("first_seen", "last_seen"):
+            marks = retracted.select(self.key, F.col("seen").alias(order), F.lit(True).alias(f"{order}_retracted"))
+            states = states.join(marks.distinct(), [self.key, order], "left")
+        first_holds, last_holds = F.isnull("first_seen_retracted"), F.isnull("last_seen_retracted")
+        return (
+            states.unionByName(incoming, allowMissingColumns=True)
+            .groupBy(self.key)
+            .agg(
+                F.min_by(self._first, F.struct(~first_holds, "first_seen")).alias("_first"),
+                F.max_by(self._last, F.struct(last_holds, "last_seen")).alias("_last"),
+                F.bool_or(first_holds | last_holds).alias("_observed"),
+            )
+            .where("_observed")
+            .select(self.key, "_first.*", "_last.*")
+        )
+
     def _resolve(self, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
         old = stored.select(self.key, self._first.alias("_old_first"), self._last.alias("_old_last"))
         is_earlier = F.expr("_old_first IS NULL OR first_seen < _old_first.first_seen")

@@ -11,7 +11,8 @@ from reelmill.operators.ranking import last_row
 from reelmill.plans.models import creators_posts, top_tags
 from reelmill.plans.raw_layer import CREATORS, POST_MERGE, POSTS, stored_posts, working_copy
 from reelmill.sources.readings import REQUIRED, usable_readings
-from reelmill.sources.tables import SCHEMAS, Inputs, load, load_all
+from reelmill.sources.tables import SCHEMAS, Inputs, load
+from reelmill.sources.video_site import SEEN
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.storage.scratch import ScratchFolder
 from reelmill.storage.table import Table, Write
@@ -25,7 +26,8 @@ TOP_TAGS = TableSpec("mart", "mart_top_tags", "handle string, tag string, total
 
 def _stage_readings(posts: Table, readings: DataFrame) -> Write:
     observations = usable_readings(readings).withColumn("loaded_at", F.col("read_at"))
-    return posts.stage_changes(POST_MERGE.changes(posts.read(), POST_MERGE.condense(observations, F.col("seen"))))
+    stored = posts.matching(observations.select("video_id").distinct())
+    return posts.stage_changes(POST_MERGE.changes(stored, POST_MERGE.condense(observations, F.col("seen"))))
 
 
 def upsert_readings(lake: Lake, readings: DataFrame) -> None:
@@ -35,12 +37,17 @@ def upsert_readings(lake: Lake, readings: DataFrame) -> None:
 
 
 def change_feed(posts: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each video that was read: whether merging inserts, updates or leaves it, and the counters."""
+    """For each video that was read: whether merging inserts, updates or leaves it, and the counters.
+
+    If `posts` has `last_seen`, as a lake's table does, a reading older than that leaves the row, as in the merge.
+    """
+    last_seen = "last_seen" if "last_seen" in posts.columns else f"CAST(NULL AS {SEEN}) AS last_seen"
     counters = usable_readings(readings).selectExpr("video_id", "struct(views, likes, tags) AS new", "seen")
-    stored = posts.selectExpr("video_id", "struct(views, likes, tags) AS old")
+    stored = posts.selectExpr("video_id", "struct(views, likes, tags) AS old", last_seen)
     return (
         last_row(counters, ["video_id"], "seen")
         .join(stored, "video_id", "left")
+        .withColumn("new", F.expr("if(seen < last_seen, old, new)"))
         .selectExpr(
             "video_id",
             "CASE WHEN old IS NULL THEN 'insert' WHEN old <=> new THEN 'unchanged' ELSE 'update' END AS change",
@@ -90,7 +97,7 @@ def upsert_readings_and_top_tags(lake: Lake, readings: DataFrame) -> None:
     channels = posts.touched_by(staged, "channel_id")
     with ScratchFolder(lake.spark, "touched") as scratch:
         touched, _ = scratch.write(lookup(lake.table(CREATORS).read(), channels, ["channel_id"], "left_semi"))
-        redone = top_tags(creators_posts(touched, posts.read(including=staged)))
+        redone = top_tags(creators_posts(touched, posts.matching(touched.select("channel_id"), including=staged)))
         lake.table(TOP_TAGS).upsert(redone, replacing=touched)
     posts.publish(staged)
 
@@ -104,7 +111,7 @@ def run_upsert_post_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def run_refresh_change_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The inserts and updates that merging the readings causes, with the counters before and after."""
-    return change_feed(*load_all(spark, inputs, "raw_posts", "post_readings"))
+    return change_feed(load(spark, inputs, "raw_posts", "last_seen"), load(spark, inputs, "post_readings"))
 
 
 def run_reading_constraint_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -20,9 +20,13 @@ from reelmill.sources.video_site import SEEN
 from reelmill.storage.lake import Lake, TableSpec
 
 WATCHLIST = TableSpec("raw", "watchlist", SCHEMAS["watchlist"], key=("handle",))
-CREATORS = TableSpec("raw", "creators", SCHEMAS["raw_creators"], key=("handle",))
+CREATORS = TableSpec("raw", "creators", f"{SCHEMAS['raw_creators']}, last_seen {SEEN}", key=("handle",))
 POSTS = TableSpec(
-    "raw", "posts", f"{SCHEMAS['raw_posts']}, first_seen {SEEN}, last_seen {SEEN}", key=("video_id",)
+    "raw",
+    "posts",
+    f"{SCHEMAS['raw_posts']}, first_seen {SEEN}, last_seen {SEEN}",
+    key=("video_id",),
+    lookups=("video_id", "channel_id"),
 )
 # The raw table that each input table is a state of.
 RAW_TABLES = {"watchlist": WATCHLIST, "raw_creators": CREATORS, "raw_posts": POSTS}

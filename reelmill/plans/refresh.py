@@ -5,6 +5,7 @@ A run reads every followed creator and video anew, so it changes most rows, and
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -32,6 +33,8 @@ from reelmill.sources.video_site import PUBLISHED_SINCE, Answers, channel_answer
 from reelmill.storage.lake import Lake, TableSpec
 from reelmill.storage.table import Table, Write
 
+log = logging.getLogger(__name__)
+
 LOADED_RUNS = TableSpec(
     "audit",
     "loaded_runs",
@@ -43,12 +46,16 @@ LOADED_RUNS = TableSpec(
 def creator_candidates(watchlist: DataFrame, responses: DataFrame, stored: DataFrame) -> DataFrame:
     """The channel last found for each followed handle, and whether the creator table has `refused` it.
 
-    A channel has one handle, its `holder`: the one it is stored under, else the smallest that claims it.
+    A channel has one handle, its `holder`: the one it is stored under, else the smallest that claims it. A find
+    that is older than the one which the table has for its handle is no candidate.
     """
     answered = last_row(channel_answers(responses).drop("description"), ["handle", "run_date"], "seen")
     finds = last_row(answered.where("channel_id IS NOT NULL"), ["handle"], "seen")
-    candidates = finds.join(active_handles(watchlist), "handle").select(
-        "handle", "channel_id", "title", F.col("seen.time").alias("loaded_at")
+    candidates = (
+        finds.join(active_handles(watchlist), "handle")
+        .join(stored.select("handle", "last_seen"), "handle", "left")
+        .where("seen >= coalesce(last_seen, seen)")
+        .selectExpr("handle", "channel_id", "title", "seen.time AS loaded_at", "seen AS last_seen")
     )
     claims = union_all(
         rows.select("channel_id", F.struct(F.lit(priority).alias("priority"), "handle").alias("claim"))
@@ -65,7 +72,7 @@ def refresh_creators(lake: Lake, watchlist: DataFrame, responses: DataFrame) ->
     candidates = lake.overwrite("audit", "creator_candidates", creator_candidates(watchlist, responses, stored))
     staged = creators.stage_snapshot(with_replaced(stored, candidates.where("NOT refused"), "handle"))
     _publish_if_sound(creators, staged, CREATOR_CONSTRAINTS)
-    return creators.read()
+    return creators.read().drop("last_seen")
 
 
 def _publish_if_sound(table: Table, staged: Write, constraints: Checks) -> None:
@@ -116,6 +123,18 @@ def days_with_runs(responses: DataFrame) -> list[date]:
     return sorted(row.run_date for row in responses.select("run_date").distinct().collect())
 
 
+def _run_labels(responses: DataFrame) -> dict[date, str]:
+    """Each run's day with the number and a checksum of its distinct responses, which change when more land."""
+    ids = responses.select("run_date", "response_id").distinct().groupBy("run_date")
+    runs = ids.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("response_id")))).collect()
+    return {run_date: f"{run_date}_{size}_{checksum}" for run_date, size, checksum in sorted(runs)}
+
+
+def _responses_loaded(labels: set[str], run_date: date) -> int:
+    """The most responses that a load of this run had, by the labels of the loads; 0 if there was none."""
+    return max((int(label.split("_")[1]) for label in labels if label.startswith(f"{run_date}_")), default=0)
+
+
 def load_runs(
     lake: Lake,
     watchlist: DataFrame,
@@ -128,14 +147,20 @@ def load_runs(
     A run's rows and the label that marks it as done are published in one step, so after a stop at any point
     the next start carries on with the right run. `should_stop` is asked before each run is published, for a
     deadline or a shutdown signal.
+
+    A run is loaded again when responses of it have landed late; its figures then describe the table as that load
+    left it. A run that has lost responses since, as to a retention rule, is left as it was loaded.
     """
     posts, figures = lake.table(POSTS), lake.table(LOADED_RUNS)
     answers = Answers.parse(responses, since)
     done = {write.label for write in posts.history()}
-    for run_date in days_with_runs(responses):
-        label, is_this_run = run_date.isoformat(), F.col("run_date") == run_date
+    for run_date, label in _run_labels(responses).items():
+        is_this_run = F.col("run_date") == run_date
         if label in done:
             continue
+        if _responses_loaded({label}, run_date) < _responses_loaded(done, run_date):
+            log.warning("The run of %s has fewer responses than when it was loaded, and is left as it is", run_date)
+            continue
         staged = _stage_load(posts, watchlist, answers.where(is_this_run), label)
         if should_stop(run_date):
             break
@@ -143,7 +168,7 @@ def load_runs(
         figures.overwrite(other_runs.unionByName(_run_figures(posts.rows_of(staged), run_date)))
         _publish_if_sound(posts, staged, POST_CONSTRAINTS)
         done.add(label)
-    return figures.read().where(F.col("run_date").cast("string").isin(*done))
+    return figures.read().where(F.col("run_date").cast("string").isin(*{label.split("_")[0] for label in done}))
 
 
 def _run_figures(posts_after: DataFrame, run_date: date) -> DataFrame:

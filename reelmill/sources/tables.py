@@ -52,13 +52,14 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def load(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
-    """Scan one input table."""
+def load(spark: SparkSession, inputs: Inputs, name: str, *if_present: str) -> DataFrame:
+    """Scan one input table. A lake's table may have further columns, of which those in `if_present` are kept."""
     if not isinstance(inputs, Mapping):
         return read_table(spark, table_path(inputs, name), name)
     if name not in inputs:
         raise MissingTableError(f"the input table {name} is missing")
-    return inputs[name].select(*StructType.fromDDL(SCHEMAS[name]).names)
+    further = (column for column in if_present if column in inputs[name].columns)
+    return inputs[name].select(*StructType.fromDDL(SCHEMAS[name]).names, *further)
 
 
 def load_all(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:

@@ -1,10 +1,13 @@
-"""Catalog entries for files that are already written. They are all external, so none of this touches a file."""
+"""Catalog entries: external ones for files that are already written, and managed copies for other tools."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The table property that marks a managed table as one of ours.
+OWN_COPY = "reelmill.copy"
+
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
     """Create the namespace `name` unless it exists."""
@@ -23,7 +26,8 @@ def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -
     if kind:
         spark.sql(f"DROP {kind} {name}")
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(path)}")
+    source = f"parquet OPTIONS (recursiveFileLookup true) LOCATION {_quoted(path)}"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {source}")
 
 
 def point_view(spark: SparkSession, name: str, select: str) -> None:
@@ -33,6 +37,20 @@ def point_view(spark: SparkSession, name: str, select: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
 
 
+def save_managed(rows: DataFrame, name: str, file_format: str) -> None:
+    """Overwrite the managed table `name` as a whole. A table that this function didn't make is refused."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and (OWN_COPY, "true") not in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        raise ValueError(f"{name} exists and is not one of this library's copies")
+    rows.write.saveAsTable(name, format=file_format, mode="overwrite")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{OWN_COPY}' = 'true')")
+
+
+def format_of(spark: SparkSession, name: str) -> str:
+    """The file format that the catalog has for a table, in lower case."""
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}["Provider"].lower()
+
+
 def _existing_kind(spark: SparkSession, name: str) -> str | None:
     """TABLE, VIEW or None. A managed table is refused: it isn't ours, and dropping it would delete its files."""
     if not spark.catalog.tableExists(name):

@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under `folder`."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, so that the catalog and the readers mean the same place."""
     file_system, location = locate(spark, path)

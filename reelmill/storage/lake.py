@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -14,20 +16,23 @@ from reelmill.session import side_by_side
 from reelmill.sources.tables import SCHEMAS, Inputs, MissingTableError, load, table_path
 from reelmill.storage import folders
 from reelmill.storage.catalog import create_namespace, point_table, point_view
-from reelmill.storage.scratch import shared_folder, unique_name
+from reelmill.storage.scratch import ScratchFolder
 from reelmill.storage.table import Table, published_writes, superseded_paths
 
-LAYERS = ("export", "analysis", "raw", "staging", "intermediate", "mart", "audit")
+LAYERS = ("export", "analysis", "raw", "staging", "intermediate", "mart", "audit", "archive", "published")
+
+_scratch_lakes: ContextVar[list[tuple[Lake, ScratchFolder]]] = ContextVar("scratch_lakes")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a keyed table lives, its columns in DDL, and the columns that an upsert matches on."""
+    """Where a keyed table lives, its columns in DDL, those that an upsert matches on, and those that find rows."""
 
     layer: str
     name: str
     columns: str
     key: tuple[str, ...]
+    lookups: tuple[str, ...] = ()
 
 
 def namespace_name(custom: str | None, default: str) -> str:
@@ -59,8 +64,14 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Lake:
         """A new, empty lake in the cluster's shared folder, with namespaces that no other run uses."""
-        name = unique_name(purpose)
-        return cls(spark, f"{shared_folder(spark)}/{name}", {layer: f"{name}_{layer}" for layer in LAYERS})
+        folder = ScratchFolder(spark, purpose)
+        lake = cls(spark, folder.path, {layer: f"{folder.name}_{layer}" for layer in LAYERS})
+        _scratch_lakes.get([]).append((lake, folder))
+        return lake
+
+    def namespaces_in_use(self) -> list[str]:
+        """The namespaces in which this object has named a table."""
+        return sorted(self._created)
 
     def name(self, layer: str, table: str) -> str:
         """The catalog name of a table or view; the layer's namespace is created if absent."""
@@ -93,11 +104,12 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a keyed table; it is empty until something is written to it."""
-        return self._open(spec.layer, spec.name, StructType.fromDDL(spec.columns), spec.key)
+        name, folder = self.name(spec.layer, spec.name), self._folder(spec.layer, spec.name)
+        return Table(self.spark, name, folder, StructType.fromDDL(spec.columns), spec.key, spec.lookups)
 
     def overwrite(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table by `rows` and return it as read back."""
-        self._open(layer, table, rows.schema).overwrite(rows)
+        Table(self.spark, self.name(layer, table), self._folder(layer, table), rows.schema).overwrite(rows)
         return self.read(layer, table)
 
     def overwrite_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -131,5 +143,17 @@ class Lake:
     def _folder(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _open(self, layer: str, table: str, schema: StructType, key: tuple[str, ...] = ()) -> Table:
-        return Table(self.spark, self.name(layer, table), self._folder(layer, table), schema, key)
+
+@contextmanager
+def scratch_lakes_removed() -> Iterator[None]:
+    """Remove the scratch lakes that are made within the block, with their namespaces, when it ends."""
+    made: list[tuple[Lake, ScratchFolder]] = []
+    outer = _scratch_lakes.set(made)
+    try:
+        yield
+    finally:
+        _scratch_lakes.reset(outer)
+        for lake, folder in made:
+            for namespace in lake.namespaces_in_use():
+                lake.spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+            folder.discard()

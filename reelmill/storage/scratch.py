@@ -41,7 +41,8 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self.path = f"{shared_folder(spark)}/{unique_name(purpose)}"
+        self.name = unique_name(purpose)
+        self.path = f"{shared_folder(spark)}/{self.name}"
         self._file_system, self._location = folders.locate(spark, self.path)
 
     def __enter__(self) -> ScratchFolder:

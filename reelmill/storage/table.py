@@ -2,19 +2,24 @@
 
 A write goes to a new folder, and counts only once an empty marker file names it. So a job that stops at any
 point leaves the table as it was, and a write may read the table that it replaces. A job that changes most
-rows writes a new snapshot. One that changes few writes only those, and a view lays them over the snapshot
-until `MAX_PENDING_CHANGES` have gathered. No file is ever deleted here. A table has one writer at a time.
+rows writes a new snapshot. One that changes few writes only those, and a view lays them over the snapshot.
+When `MAX_PENDING_CHANGES` have gathered they are folded together, and into the snapshot only once they are
+large against it. A large write is partitioned by hashes of the columns that batches look rows up by.
+
+No file is ever deleted here. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill.operators.joins import lookup, union_all
 from reelmill.sources.tables import empty_table
 from reelmill.storage import catalog, folders
 from reelmill.storage.scratch import unique_name
@@ -22,17 +27,19 @@ from reelmill.storage.scratch import unique_name
 log = logging.getLogger(__name__)
 
 MAX_PENDING_CHANGES = 16
+# A write is rewritten only when it is at most this many times as large as all later ones.
+FOLD_RATIO = 4
+PARTITION_BYTES = 512 << 20
 
 # A row is current unless a later write names its key.
 CURRENT_ROWS = """
-WITH changes AS (SELECT * FROM {changes})
 SELECT {columns}
 FROM (
     SELECT {columns}, 0 AS _write FROM {snapshot}
     UNION ALL
-    SELECT {columns}, _write FROM changes WHERE NOT _removed
+    SELECT {columns}, _write FROM {changes} WHERE NOT _removed
 ) AS written
-LEFT ANTI JOIN (SELECT {key}, max(_write) AS _write FROM changes GROUP BY {key}) AS latest
+LEFT ANTI JOIN (SELECT {key}, max(_write) AS _write FROM {all_changes} GROUP BY {key}) AS latest
     ON {same_key} AND written._write < latest._write
 """
 
@@ -45,10 +52,10 @@ class Write:
     label: str = ""
 
     @classmethod
-    def after(cls, history: list[Write], kind: str, label: str = "") -> Write:
+    def after(cls, history: list[Write], kind: str, label: str = "", parts: int = 1, folds: int = 0) -> Write:
         """The next write of a table. Its folder has a name of its own, and sorts after those of `history`."""
         number = history[-1].number + 1 if history else 1
-        return cls(unique_name(f"{number:010d}_{kind}"), label)
+        return cls(unique_name(f"{number:010d}_{kind}_parts-{parts}_folds-{folds}"), label)
 
     @property
     def number(self) -> int:
@@ -58,20 +65,42 @@ class Write:
     def is_snapshot(self) -> bool:
         return self.folder.split("_")[1] == "snapshot"
 
+    @property
+    def parts(self) -> int:
+        """Into how many partitions each look-up column is hashed."""
+        return self._stated("parts", 1)
+
+    @property
+    def folds(self) -> int:
+        """How many of the changes just before it this write replaces."""
+        return self._stated("folds", 0)
+
     @property
     def marker(self) -> str:
         return f"published/{self.folder}~{self.label}"
 
+    def _stated(self, name: str, default: int) -> int:
+        return int(self.folder.partition(f"_{name}-")[2].partition("_")[0] or default)
 
-class Table:
-    """A table under `folder`, whose current rows the catalog shows as `name`."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType, key: tuple[str, ...] = ()):
+class Table:
+    """A table under `folder`, whose current rows the catalog shows as `name`. Batches find rows by `lookups`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        schema: StructType,
+        key: tuple[str, ...] = (),
+        lookups: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.name = name
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self.lookups = lookups
 
     def history(self) -> list[Write]:
         """The published writes, oldest first."""
@@ -79,30 +108,40 @@ class Table:
 
     def read(self, including: Write | None = None) -> DataFrame:
         """The current rows, or the rows as they would be after publishing the staged write `including`."""
-        writes = since_snapshot(self.history() + ([including] if including else []))
-        if not writes:
-            return empty_table(self.spark, self.schema)
-        snapshot, *changes = writes
-        if not changes:
-            return self.rows_of(snapshot)
-        select = self._current_rows("{snapshot}", "{changes}")
-        return self.spark.sql(select, snapshot=self.rows_of(snapshot), changes=self._scan_changes(changes))
+        scans = [self._scan(write) for write in self._current(including)]
+        return self._overlaid(scans, scans)
+
+    def matching(self, values: DataFrame, including: Write | None = None) -> DataFrame:
+        """`read`, narrowed to the values in the one column of `values`. Only their partitions are opened."""
+        (column,) = values.columns
+        writes = self._current(including)
+        scans = whole = [self._scan(write) for write in writes]
+        if column in self.lookups and (parts := max((write.parts for write in writes), default=1)) > 1:
+            # Numbers of partitions are powers of two, so the finest ones tell all the others.
+            wanted = [part for (part,) in values.select(_part(column, parts)).distinct().collect()]
+            scans = [
+                scan.where(F.col(f"{column}_part").isin(*{part % write.parts for part in wanted}))
+                if write.parts > 1
+                else scan
+                for scan, write in zip(whole, writes, strict=True)
+            ]
+        rows = self._overlaid(scans, scans if column in self.key else whole)
+        return lookup(rows, values, [column], "left_semi")
 
     def rows_of(self, write: Write) -> DataFrame:
         """The rows that one write adds."""
-        if write.is_snapshot:
-            return self.spark.read.schema(self.schema).parquet(self._path(write))
-        return self._scan_changes([write]).where("NOT _removed").select(*self.schema.names)
+        rows = self._scan(write)
+        return (rows if write.is_snapshot else rows.where("NOT _removed")).select(*self.schema.names)
 
     def touched_by(self, staged: Write, column: str) -> DataFrame:
         """The distinct values of `column` in the rows that staged changes add and in those they replace."""
         added = self.rows_of(staged)
-        return added.unionByName(self.read().join(added, self.key, "left_semi")).select(column).distinct()
+        return added.unionByName(self.matching(added.select(*self.key))).select(column).distinct()
 
     def create(self) -> None:
         """Make sure that the table exists, also in the catalog; rows that it has are kept."""
         if history := self.history():
-            self._show_in_catalog(*since_snapshot(history))
+            self._show_in_catalog(*current_writes(history))
         else:
             self.overwrite(self.read())
 
@@ -116,15 +155,16 @@ class Table:
 
     def compact(self) -> None:
         """Fold pending changes into a snapshot, which is cheaper to read many times."""
-        if len(since_snapshot(self.history())) > 1:
+        if len(current_writes(self.history())) > 1:
             self.overwrite(self.read())
         else:
             self.create()
 
     def stage_snapshot(self, rows: DataFrame, label: str = "") -> Write:
         """The writing half of `overwrite`. `label` is published with the rows, to record what they came from."""
-        write = Write.after(self.history(), "snapshot", label)
-        rows.select(*self.schema.names).write.parquet(self._path(write))
+        history = self.history()
+        write = Write.after(history, "snapshot", label, self._parts_for(current_writes(history)))
+        self._write(write, rows.select(*self.schema.names))
         return write
 
     def stage_changes(self, rows: DataFrame, replacing: DataFrame | None = None) -> Write:
@@ -137,7 +177,7 @@ class Table:
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes.withColumn("_write", F.lit(write.number)).write.parquet(self._path(write))
+        self._write(write, changes.withColumn("_write", F.lit(write.number)))
         return write
 
     def publish(self, write: Write) -> None:
@@ -147,51 +187,109 @@ class Table:
             raise RuntimeError(f"{self.name} was changed by another job after this write was staged")
         folders.make_marker(self.spark, f"{self.folder}/{write.marker}")
         log.info("Published %s to %s", write.folder, self.name)
-        snapshot, *changes = since_snapshot([*history, write])
-        self._show_in_catalog(snapshot, *changes)
-        if len(changes) >= MAX_PENDING_CHANGES:
-            self.compact()
+        writes = current_writes([*history, write])
+        self._show_in_catalog(*writes)
+        if len(writes) > MAX_PENDING_CHANGES:
+            sizes = [self._size(write) for write in writes]
+            small_enough = (n for n, size in enumerate(sizes) if size <= FOLD_RATIO * sum(sizes[n + 1 :]))
+            self._fold(writes[next(small_enough, -2) :])
+        elif not write.is_snapshot and writes[0].parts == 1 and self._parts_for(writes[:1]) > 1:
+            # A first snapshot is written before its size is known; batches will follow this one.
+            self._fold(writes)
+
+    def _fold(self, writes: list[Write]) -> None:
+        """Replace the last `writes` by one with the same effect."""
+        if writes[0].is_snapshot:
+            self.overwrite(self.read())
+            return
+        changes = union_all(map(self._scan, writes))
+        latest = changes.groupBy(*self.key).agg(F.max("_write").alias("_write"))
+        rows = lookup(changes, latest, [*self.key, "_write"], "left_semi")
+        write = Write.after(writes, "changes", parts=self._parts_for(writes), folds=len(writes))
+        self._write(write, rows.select(*self.schema.names, "_removed", "_write"))
+        self.publish(write)
+
+    def _current(self, including: Write | None) -> list[Write]:
+        return current_writes(self.history() + ([including] if including else []))
+
+    def _size(self, write: Write) -> int:
+        return folders.size(self.spark, self._path(write))
+
+    def _parts_for(self, replaced: list[Write]) -> int:
+        """The partitions per look-up column for about as many rows as `replaced` has."""
+        size = sum(map(self._size, replaced)) if self.lookups else 0
+        return next(2**bits for bits in count() if PARTITION_BYTES << (bits * len(self.lookups)) >= size)
+
+    def _write(self, write: Write, rows: DataFrame) -> None:
+        parts = {f"{column}_part": _part(column, write.parts) for column in self.lookups if write.parts > 1}
+        if parts:
+            rows = rows.withColumns(parts).hint("rebalance", *parts).sortWithinPartitions(*parts, *self.key)
+        rows.write.parquet(self._path(write), partitionBy=list(parts))
+        if parts and not self._size(write):
+            # Without rows there is no file, and the catalog's view would find no columns.
+            first = "/".join(f"{name}=0" for name in parts)
+            empty_table(self.spark, rows.drop(*parts).schema).write.parquet(f"{self._path(write)}/{first}")
+
+    def _scan(self, write: Write) -> DataFrame:
+        schema = StructType(list(self.schema))
+        if not write.is_snapshot:
+            schema.add("_removed", "boolean").add("_write", "integer")
+        for column in self.lookups if write.parts > 1 else ():
+            schema.add(f"{column}_part", "integer")
+        return self.spark.read.schema(schema).parquet(self._path(write))
+
+    def _overlaid(self, scans: list[DataFrame], naming_keys: list[DataFrame]) -> DataFrame:
+        """The rows in the `scans` of the current writes, unless a later one of `naming_keys` has their key."""
+        if len(scans) < 2:
+            return scans[0].select(*self.schema.names) if scans else empty_table(self.spark, self.schema)
+        select = self._current_rows("{snapshot}", "{changes}", "{all_changes}")
+        changes, all_changes = union_all(scans[1:]), union_all(naming_keys[1:])
+        return self.spark.sql(select, snapshot=scans[0], changes=changes, all_changes=all_changes)
 
     def _show_in_catalog(self, snapshot: Write, *changes: Write) -> None:
         if changes:
             base, *added = (f"parquet.`{self._path(write)}`" for write in (snapshot, *changes))
-            all_added = " UNION ALL ".join(f"SELECT * FROM {files}" for files in added)
-            catalog.point_view(self.spark, self.name, self._current_rows(base, f"({all_added})"))
+            columns = ", ".join([*self.schema.names, "_removed", "_write"])
+            all_added = "(" + " UNION ALL ".join(f"SELECT {columns} FROM {files}" for files in added) + ")"
+            catalog.point_view(self.spark, self.name, self._current_rows(base, all_added, all_added))
         else:
             catalog.point_table(self.spark, self.name, self._path(snapshot), self.schema)
 
-    def _current_rows(self, snapshot: str, changes: str) -> str:
+    def _current_rows(self, snapshot: str, changes: str, all_changes: str) -> str:
         return CURRENT_ROWS.format(
             columns=", ".join(self.schema.names),
             key=", ".join(self.key),
             same_key=" AND ".join(f"written.{column} <=> latest.{column}" for column in self.key),
             snapshot=snapshot,
             changes=changes,
+            all_changes=all_changes,
         )
 
-    def _scan_changes(self, writes: list[Write]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_write", "integer")
-        return self.spark.read.schema(schema).parquet(*map(self._path, writes))
-
     def _path(self, write: Write) -> str:
         return f"{self.folder}/{write.folder}"
 
 
+def _part(column: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(column), parts).cast("int")
+
+
 def published_writes(spark: SparkSession, folder: str) -> list[Write]:
     """The published writes of the table under `folder`, oldest first."""
     return [Write(*marker.split("~", 1)) for marker in folders.list_names(spark, f"{folder}/published")]
 
 
 def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
-    """What the table under `folder` wrote before its last snapshot, published or not, except for labels."""
+    """The rows that the table under `folder` will never read again, and the markers that say nothing any more."""
     writes = published_writes(spark, folder)
-    current = since_snapshot(writes)[0].folder if writes else ""
-    rows = [name for name in folders.list_names(spark, folder) if name[0].isdigit() and name < current]
-    markers = [write.marker for write in writes if write.folder < current and not write.label]
-    return [f"{folder}/{name}" for name in markers + rows]
-
-
-def since_snapshot(writes: list[Write]) -> list[Write]:
-    """The writes that make up the current rows: the last snapshot and the changes after it."""
-    start = max((index for index, write in enumerate(writes) if write.is_snapshot), default=0)
-    return writes[start:]
+    current = [write.folder for write in current_writes(writes)] or [""]
+    earlier = (name for name in folders.list_names(spark, folder) if name[0].isdigit() and name < current[-1])
+    markers = [write.marker for write in writes if write.folder < current[0] and not write.label]
+    return [f"{folder}/{name}" for name in (*markers, *earlier) if name not in current]
+
+
+def current_writes(writes: list[Write]) -> list[Write]:
+    """The writes that make up the current rows: the last snapshot and the changes after it that weren't folded."""
+    current: list[Write] = []
+    for write in writes:
+        current = [write] if write.is_snapshot else [*current[: len(current) - write.folds], write]
+    return current

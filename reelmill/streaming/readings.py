@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import top_ranked
 from reelmill.plans.analysis import TOP
 from reelmill.plans.backlog import upsert_readings
@@ -25,6 +24,7 @@ VIDEO_VIEWS = TableSpec(
     "live_video_views",
     "video_id string, channel_id string, title string, views bigint",
     key=("video_id",),
+    lookups=("video_id", "channel_id"),
 )
 TOP_VIDEOS = TableSpec("mart", "live_top_posts_views", f"{VIDEO_VIEWS.columns}, rank int", key=("channel_id",))
 VIEW_MILESTONES = TableSpec(
@@ -60,7 +60,7 @@ def rank_videos(lake: Lake, readings: DataFrame, every: str | None = None) -> St
         staged = videos.stage_changes(changed)
         with ScratchFolder(lake.spark, "touched") as scratch:
             channels, _ = scratch.write(videos.touched_by(staged, "channel_id"))
-            contenders = lookup(videos.read(including=staged), channels, ["channel_id"], "left_semi")
+            contenders = videos.matching(channels, including=staged)
             best = top_ranked(contenders.where("views IS NOT NULL"), ["channel_id"], "views", TOP)
             # The ranking goes first, so that a repeated batch still sees which channel a video has left.
             ranking.upsert(best, replacing=channels)

@@ -18,12 +18,11 @@ from reelmill.plans.refresh import followed_playlists, loaded_posts
 from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.sources.video_site import Answers
 from reelmill.storage.lake import Lake, TableSpec
-from reelmill.storage.scratch import ScratchFolder
+from reelmill.storage.scratch import ScratchFolder, unique_name
 from reelmill.streaming.landing import replay
 from reelmill.streaming.sinks import for_each_batch, upsert_stream
 
 REFRESH_STREAM = "refresh_posts"
-POSTS_BEFORE_STREAM = TableSpec("raw", "posts_before_stream", POSTS.columns, POSTS.key)
 
 HEALTH_WINDOW = "5 minutes"
 IDS_PER_BLOCK = 1024
@@ -68,14 +67,12 @@ def refresh_as_landed(
 
     A page may land before the answer that ties it to a followed handle, so every answer is kept, parsed, in a
     log. After each batch, the videos that it concerns are merged anew from the log of the batch's own runs.
-    Now and then a later answer unties a playlist again, which no merge can undo. Then those videos are worked
-    out from the log of all runs and from the rows that the table had when the stream began. The stream must
-    therefore be the table's only writer. Without `watchlist`, the lake's is read, as it is at the start.
+    Now and then a later answer unties a playlist again, which no merge can undo. So the rows that the stream
+    replaces are kept too. Those videos are then worked out anew, from the log of all runs and from what other jobs
+    had put into these rows. Without `watchlist`, the lake's is read, as it is at the start.
     """
     watchlist = lake.table(WATCHLIST).read() if watchlist is None else watchlist
-    posts, baseline = lake.table(POSTS), lake.table(POSTS_BEFORE_STREAM)
-    if not baseline.history():
-        baseline.overwrite(posts.read())
+    posts, replaced = lake.table(POSTS), f"{lake.stream_folder(REFRESH_STREAM)}/replaced"
     answers = AnswerLog(lake, Answers.parse(responses))
 
     def refresh(batch: DataFrame, number: int) -> None:
@@ -86,10 +83,18 @@ def refresh_as_landed(
             then_and_now = _playlists_then_and_now(watchlist, runs, number)
             playlists, found = for_playlists.write(then_and_now, untied=F.count_if(F.isnull("now")))
             videos, _ = for_videos.write(_concerned_videos(playlists, runs, number))
+            # Each attempt keeps its own copy: after a crash, the table may already have the batch.
+            before = f"{replaced}/{unique_name(f'batch_{number}')}"
+            posts.matching(videos).write.parquet(before)
+            reader = lake.spark.read.schema(posts.schema).option("recursiveFileLookup", True)
             if found["untied"]:
-                rows = _reloaded(videos, baseline.read(), followed_playlists(watchlist, log), log)
+                concerned = _about(videos, log)
+                states = lookup(reader.parquet(replaced), videos, ["video_id"], "left_semi")
+                reloaded = loaded_posts(followed_playlists(watchlist, log), concerned)
+                rows = POST_MERGE.without(states, concerned.listings, reloaded)
             else:
-                rows = _reloaded(videos, posts.read(), playlists.where("now").select(*PLAYLIST), runs)
+                loaded = loaded_posts(playlists.where("now").select(*PLAYLIST), _about(videos, runs))
+                rows = POST_MERGE.merged(reader.parquet(before), loaded)
             posts.upsert(rows, replacing=videos)
 
     return for_each_batch(lake, REFRESH_STREAM, answers.entries, refresh, every)
@@ -101,14 +106,10 @@ def _playlists_then_and_now(watchlist: DataFrame, log: Answers, number: int) ->
     return followed_playlists(watchlist, log).withColumn("now", F.lit(True)).join(then, PLAYLIST, "full")
 
 
-def _reloaded(videos: DataFrame, stored: DataFrame, playlists: DataFrame, log: Answers) -> DataFrame:
-    """The rows of `videos` after what the log has on `playlists` is merged into `stored`."""
-
-    def of_videos(rows: DataFrame) -> DataFrame:
-        return lookup(rows, videos, ["video_id"], "left_semi")
-
-    concerned = log._replace(listings=of_videos(log.listings), stats=of_videos(log.stats))
-    return POST_MERGE.merged(of_videos(stored), loaded_posts(playlists, concerned))
+def _about(videos: DataFrame, log: Answers) -> Answers:
+    """The log with only the listings and statistics of `videos`."""
+    listings, stats = (lookup(rows, videos, ["video_id"], "left_semi") for rows in (log.listings, log.stats))
+    return log._replace(listings=listings, stats=stats)
 
 
 def _concerned_videos(playlists: DataFrame, log: Answers, number: int) -> DataFrame:

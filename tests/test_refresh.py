@@ -17,6 +17,7 @@ from reelmill.plans.raw_layer import (
     proposals_of,
     stored_posts,
 )
+from reelmill.reports import lake_inputs
 from reelmill.storage.table import Table
 from tests.support import (
     assert_rows,
@@ -175,3 +176,31 @@ def test_the_tag_mart_redoes_only_touched_creators_also_after_a_stop(lake, table
         backlog.upsert_readings_and_top_tags(lake, moves_the_video)
     backlog.upsert_readings_and_top_tags(lake, moves_the_video)
     assert_rows(mart.read(), [("h2", "x", 1, 1), ("h3", "z", 1, 1)])
+
+
+def test_catching_up_redoes_a_run_whose_responses_landed_late_but_not_one_that_lost_some(lake, inputs):
+    watchlist, responses = inputs
+    refresh.load_runs(lake, watchlist, responses.where("response_id NOT IN (13, 24)"))
+    assert rows_of(stored_posts(lake), "video_id", "title", "views")[1:] == [("v1", "Stored", 0), ("v2", "Day 2", 0)]
+    for landed in (responses, responses.where("response_id NOT IN (21, 24)"), responses):
+        assert refresh.load_runs(lake, watchlist, landed).count() == 2
+        assert_rows(stored_posts(lake), AFTER_BOTH_RUNS)
+        assert len(lake.table(POSTS).history()) == 5
+
+
+def test_loading_an_old_day_again_does_not_roll_creators_back(lake, table):
+    import_tables(lake, {CREATORS: table("raw_creators", ("ana", "c0", "Imported", at("2030-01-01")))})
+    watchlist = table("watchlist", ("@ana", None, True, None))
+    for day, expected in [(1, "c1"), (2, "c2"), (1, "c2")]:
+        landed = table("api_responses", response(day, "channel", "ana", channel_item(f"c{day}"), day=day))
+        assert rows_of(refresh.refresh_creators(lake, watchlist, landed), "channel_id") == [(expected,)]
+
+
+def test_the_change_feed_of_a_lake_announces_what_the_merge_then_does(spark, lake, table, inputs):
+    refresh.refresh_posts(lake, *inputs)
+    readings = table("post_readings", *(reading(n, video, 5, views=7) for n, video in enumerate(["v1", "kept", "new"])))
+    feed = backlog.run_refresh_change_feed(spark, lake_inputs(lake) | {"post_readings": readings})
+    announced = rows_of(feed, "video_id", "change", "new_views")
+    assert announced == [("kept", "update", 7), ("new", "insert", 7), ("v1", "unchanged", 20)]
+    backlog.upsert_readings(lake, readings)
+    assert set(rows_of(stored_posts(lake), "video_id", "views")) >= {(video, views) for video, _, views in announced}

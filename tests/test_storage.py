@@ -62,6 +62,53 @@ def test_the_catalog_shows_every_upsert_and_changes_are_folded_in_time(spark, la
     assert not any(Path(folder).name in path for folder in superseded for path in pairs.read().inputFiles())
 
 
+@pytest.fixture
+def videos(spark, lake, monkeypatch):
+    """A table of 40,000 videos in 500 channels that is large enough to be partitioned."""
+    monkeypatch.setattr(table_module, "PARTITION_BYTES", 60_000)
+    columns = "video bigint, channel bigint, title string"
+    videos = lake.table(TableSpec("raw", "videos", columns, key=("video",), lookups=("video", "channel")))
+    rows = spark.range(40_000).selectExpr("id AS video", "id % 500 AS channel", "sha2(string(id), 256) AS title")
+    videos.overwrite(rows)
+    videos.upsert(rows.limit(1))
+    return videos
+
+
+def files_read(rows):
+    """Run `rows`, and add up the files that its scans opened."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(number).metrics() for number in range(scans.size()))
+    return sum(found.apply("numFiles").value() for found in metrics if found.contains("numFiles"))
+
+
+def test_a_small_batch_opens_a_small_part_of_the_files(spark, videos, table, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert files_read(videos.read()) == 64 and spark.table(videos.name).count() == 40_000
+    videos.upsert(table("video bigint, channel bigint, title string", (7, 8, "Moved")))
+    for column, value, found in [("video", 7, 1), ("channel", 7, 79), ("channel", 8, 81)]:
+        rows = videos.matching(table(f"{column} bigint", (value,)))
+        assert rows.count() == found and files_read(rows) <= 12
+    assert videos.matching(table("video bigint")).isEmpty()
+    assert spark.table(videos.name).agg(F.count("*"), F.count_distinct("video")).first() == (40_000, 40_000)
+
+
+def test_small_changes_are_folded_together_and_leave_a_large_snapshot_alone(spark, lake, videos, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PENDING_CHANGES", 3)
+    snapshot = videos.history()[-1]
+    for batch in range(6):
+        rows = table("video bigint, channel bigint, title string", (0, 0, f"Edit {batch}"), (-1 - batch, 0, "New"))
+        videos.upsert(rows, replacing=table("video bigint", (batch + 1,)))
+    for path in lake.superseded():
+        file_system, location = folders.locate(spark, path)
+        assert file_system.delete(location, True)
+    first, *changes = table_module.current_writes(videos.history())
+    assert first == snapshot and len(changes) < 3
+    expected = [(0, 0, "Edit 5"), *((video, 0, "New") for video in range(-6, 0))]
+    assert_rows(videos.read().where("video <= 6"), expected)
+    assert_rows(spark.table(videos.name).where("video <= 6"), expected)
+
+
 def test_a_table_carries_on_with_its_labels_after_its_old_versions_are_expired(spark, lake, table):
     pairs = lake.table(SPEC)
     pairs.publish(pairs.stage_snapshot(table(COLUMNS, ("a", 1)), label="first"))

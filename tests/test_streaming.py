@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmill.plans.backlog import upsert_readings
 from reelmill.plans.raw_layer import POSTS, import_tables, stored_posts
 from reelmill.reports import all_reports
 from reelmill.storage.table import Table
@@ -144,3 +145,16 @@ def test_a_late_run_changes_only_what_it_saw_first_and_an_undone_run_leaves_the_
     ]:
         deliver(job, table("api_responses", *landed))
         assert rows_of(stored_posts(lake), "title", "views") == [expected]
+
+
+def test_undoing_a_playlist_keeps_what_other_jobs_merged_before_and_after(lake, table, deliver):
+    job = partial(responses.refresh_as_landed, watchlist=table("watchlist", ("@ana", None, True, None)))
+    ties = response(1, "channel", "ana", channel_item("c1")), response(2, "uploads", "c1", uploads_item("p1"))
+    deliver(job, table("api_responses", *ties))
+    upsert_readings(lake, table("post_readings", reading(1, "before", 5, views=3)))
+    page = response(3, "playlist", "p1", *map(playlist_item, ["before", "after", "only streamed"]))
+    deliver(job, table("api_responses", page))
+    upsert_readings(lake, table("post_readings", reading(2, "after", 5, views=9, read_at=at("2026-09-02"))))
+    assert rows_of(stored_posts(lake), "video_id", "views") == [("after", 9), ("before", 0), ("only streamed", 0)]
+    deliver(job, table("api_responses", response(5, "uploads", "c1")))
+    assert rows_of(stored_posts(lake), "video_id", "channel_id", "views") == [("after", "c1", 9), ("before", "c1", 3)]
