@@ -5,7 +5,7 @@ Staging views tidy the raw tables, one intermediate view joins them, and four ma
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,8 +19,10 @@ from reelmill.operators.quality import Checks
 from reelmill.operators.ranking import top_ranked
 from reelmill.plans.analysis import TOP, count_tags
 from reelmill.plans.raw_layer import RAW_TABLES
+from reelmill.session import side_by_side
 from reelmill.sources.tables import Inputs
 from reelmill.storage.lake import Lake, TableSpec
+from reelmill.storage.scratch import ScratchFolder, materialize_measured
 
 # The views are SQL, as the catalog stores a view by its text.
 STG_CREATORS = "SELECT channel_id, handle, title AS channel_title, loaded_at FROM {creators}"
@@ -50,7 +52,8 @@ def top_posts(posts: DataFrame, measure: str) -> DataFrame:
 def posts_per_month(posts: DataFrame) -> DataFrame:
     """Each handle's posts in every month in which anyone posted, with zeros."""
     counts = posts.groupBy("handle", F.col("year_month").alias("month")).agg(F.count("*").alias("publicacoes"))
-    observed_months = counts.agg(F.collect_set("month")).scalar()
+    counts, found = materialize_measured(counts, "monthly_posts", months=F.collect_set("month"))
+    observed_months = F.lit(sorted(found["months"])).cast("array<string>")
     dense = unfold_months(fold_months(counts, ["handle"], ["publicacoes"]), observed_months)
     return dense.select("handle", F.col("month").alias("year_month"), "publicacoes")
 
@@ -67,6 +70,14 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "mart_top_tags": top_tags,
 }
 
+# The columns of the intermediate model that each mart needs, and how often it reads them.
+MART_READS = {
+    "mart_top_posts_likes": ({"handle", "title", "published_at", "likes"}, 2),
+    "mart_top_posts_views": ({"handle", "title", "published_at", "views"}, 2),
+    "mart_posts_per_month": ({"handle", "year_month"}, 1),
+    "mart_top_tags": ({"handle", "tags"}, 1),
+}
+
 DISPLAY_ORDER = {
     "mart_top_posts_likes": ("handle", "rank"),
     "mart_top_posts_views": ("handle", "rank"),
@@ -116,10 +127,21 @@ def publish_views(lake: Lake) -> dict[str, DataFrame]:
     return staged | {"int_creators_posts": lake.publish_view("intermediate", "int_creators_posts", select)}
 
 
-def build_models(lake: Lake, marts: Iterable[str] = tuple(MARTS)) -> dict[str, DataFrame]:
-    """Publish the views, overwrite the chosen marts, and return all these models as read back."""
+def build_models(lake: Lake, marts: Collection[str] = tuple(MARTS)) -> dict[str, DataFrame]:
+    """Publish the views, overwrite the chosen marts, and return all these models as read back.
+
+    Posts and creators are joined once: if the marts read the intermediate model more often, its rows are written.
+    """
     views = publish_views(lake)
-    return views | lake.overwrite_all("mart", {mart: MARTS[mart](views["int_creators_posts"]) for mart in marts})
+    posts = views["int_creators_posts"]
+
+    def write(mart: str) -> DataFrame:
+        return lake.overwrite("mart", mart, MARTS[mart](posts))
+
+    with ScratchFolder(lake.spark, "creators_posts") as scratch:
+        if sum(MART_READS[mart][1] for mart in marts) > 1:
+            posts, _ = scratch.write(posts.select(*sorted(set().union(*(MART_READS[mart][0] for mart in marts)))))
+        return views | side_by_side(lake.spark, {mart: partial(write, mart) for mart in marts})
 
 
 def model_inventory(models: dict[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup, numbered_copies, salted_lookup
@@ -94,6 +95,19 @@ def test_the_intermediate_view_splits_a_large_channel_by_itself(spark, lake, set
     assert largest_task(joined.select("handle")) < 2 * 96_000 / 32
 
 
+def test_a_build_of_all_marts_scans_and_joins_the_raw_posts_once(spark, lake, sample_dir, plan, monkeypatch):
+    import_tables(lake, dict(zip([CREATORS, POSTS], load_all(spark, sample_dir, "raw_creators", "raw_posts"), strict=True)))
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        written.append(writer._df)
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    models.build_models(lake)
+    assert len(re.findall(r"\(\d+\) Scan parquet \S+raw\.posts", "".join(map(plan, written)))) == 1
+
+
 def test_the_six_month_bound_and_the_columns_reach_the_scan(spark, sample_dir, plan):
     text = plan(analysis.run_top_posts_by_likes_6m(spark, sample_dir))
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(published_at,2026-02-15", text)) == 2
@@ -102,10 +116,17 @@ def test_the_six_month_bound_and_the_columns_reach_the_scan(spark, sample_dir, p
 
 def test_a_sound_body_is_parsed_once_and_only_for_its_endpoint(spark, sample_dir, plan):
     text = plan(extraction.run_parse_playlist_pages(spark, sample_dir))
-    assert re.findall(r"(ELSE CASE WHEN )?from_json\(", text) == ["", "ELSE CASE WHEN "]
+    for_sound_bodies = re.sub(r"\.trouble\) THEN .*? ELSE .*? END, lambda \w+#\d+, false\)\)", "", text)
+    assert for_sound_bodies.count("from_json(") == 1
     assert "EqualTo(endpoint,playlist)" in text and "EqualTo(status,200)" in text
 
 
+@pytest.mark.parametrize("report", [extraction.run_parse_playlist_pages, extraction.run_parse_video_stats])
+def test_no_body_crosses_a_shuffle(spark, sample_dir, plan, report):
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", plan(report(spark, sample_dir)))
+    assert "body" not in shuffled
+
+
 @pytest.mark.parametrize(
     "report",
     [
