@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from reelmill.functions.text import VIDEO_SITE
 from reelmill.functions.times import utc_now
 from reelmill.operators.quality import QualityError, raise_on_failure
-from reelmill.plans import analysis, backlog, daily, export, extraction, models, raw_layer, refresh
+from reelmill.plans import analysis, backlog, daily, export, extraction, models, raw_layer, refresh, upkeep
 from reelmill.reports import all_reports, lake_inputs
 from reelmill.session import build_session
 from reelmill.sources.files import parse_proposal_lines, read_csv_lines
 from reelmill.sources.tables import SCHEMAS, MissingTableError, load, read_table
 from reelmill.sources.video_site import PUBLISHED_SINCE
-from reelmill.storage.lake import LAYERS, Lake
+from reelmill.storage.lake import LAYERS, Lake, scratch_lakes_removed
 from reelmill.streaming import posts, readings, responses
 from reelmill.streaming.landing import read_landed
 
@@ -114,7 +114,9 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
     lake = _initialised_lake(spark, args)
     watchlist = lake.table(raw_layer.WATCHLIST).read()
     checks = daily.daily_refresh(lake, watchlist, _responses(spark, args), args.since)
-    _show("refused creators", lake.read("audit", "creator_candidates").where("refused"), args, ["handle"])
+    refused = lake.read("audit", "creator_candidates").where("refused").drop("last_seen")
+    _show("refused creators", refused, args, ["handle"])
+    _show("text lengths", upkeep.check_lengths(lake, lake_inputs(lake)), args)
     _show_models(lake, checks, args)
 
 
@@ -127,13 +129,37 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
 
 
 def _readings(spark: SparkSession, args: Arguments) -> None:
-    """Quarantine the readings that can't be stored, and merge the others into the post table."""
+    """Quarantine the readings that can't be stored, merge the others, and keep the top-tags mart current."""
     lake = _initialised_lake(spark, args)
     accepted, quarantined = backlog.screen_readings(lake, read_table(spark, args.readings, "post_readings"))
-    backlog.upsert_readings(lake, accepted)
+    if lake.holds(backlog.TOP_TAGS.layer, backlog.TOP_TAGS.name):
+        backlog.upsert_readings_and_top_tags(lake, accepted)
+    else:
+        backlog.upsert_readings(lake, accepted)
     _show("quarantined", quarantined, args)
 
 
+def _switch(spark: SparkSession, args: Arguments) -> None:
+    """Switch creators off or on by hand, and off if the video site no longer knows them."""
+    landed = read_table(spark, args.responses, "api_responses") if args.responses else None
+    watchlist = upkeep.switch_creators(_initialised_lake(spark, args), landed, args.off, args.on)
+    _show("switched off", watchlist.where("NOT active"), args, ["handle"])
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Move the creators who aren't followed, with their posts, to the archive, and rebuild the marts."""
+    lake = _initialised_lake(spark, args)
+    _show("archived", upkeep.archive_unfollowed(lake, lake.table(raw_layer.WATCHLIST).read()), args, ["handle"])
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Copy the lake's export and raw tables to managed catalog tables in a file format of your choice."""
+    lake = _lake(spark, args)
+    if not (tables := lake_inputs(lake)):
+        raise MissingTableError(f"the lake {lake.root} has no export or raw table")
+    _show("published", upkeep.publish_copies(lake, tables, args.format), args, ["table_name", "column_name"])
+
+
 def _models(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the models from the raw layer and check them."""
     lake = _initialised_lake(spark, args)
@@ -156,11 +182,12 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one report on a folder of input tables, a lake's tables, or both; neither is changed."""
     if not args.lake and not args.data:
         raise MissingTableError("a report needs --data, --lake or both")
-    rows = all_reports()[args.name](spark, lake_inputs(_lake(spark, args), args.data) if args.lake else args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(args.name, rows, args)
+    with nullcontext() if args.keep_scratch else scratch_lakes_removed():
+        rows = all_reports()[args.name](spark, lake_inputs(_lake(spark, args), args.data) if args.lake else args.data)
+        if args.output:
+            rows.write.parquet(args.output)
+        else:
+            _show(args.name, rows, args)
 
 
 def _lake_options(required: bool) -> argparse.ArgumentParser:
@@ -206,6 +233,13 @@ def _parser() -> argparse.ArgumentParser:
     command("readings", _readings, lake).add_argument("--readings", required=True, help="readings, as Parquet")
     command("models", _models, lake)
     command("superseded", _superseded, lake)
+    command("archive", _archive, lake)
+    command("publish", _publish, lake).add_argument("--format", default="parquet", help="such as parquet or orc")
+
+    options = command("switch", _switch, lake)
+    options.add_argument("--off", nargs="+", default=[], metavar="HANDLE")
+    options.add_argument("--on", nargs="+", default=[], metavar="HANDLE")
+    options.add_argument("--responses", help="the video site's responses, as Parquet")
 
     options = command("stream", _stream, lake)
     options.add_argument("name", choices=STREAMS)
@@ -216,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=sorted(all_reports()), metavar="name", help="one of: %(choices)s")
     options.add_argument("--data", help="folder of input tables; with --lake, of those that the lake lacks")
     options.add_argument("--output", help="new folder to write the result to, in place of printing it")
+    options.add_argument("--keep-scratch", action="store_true", help="leave the table copies that the report made")
     return parser
 
 

@@ -1,12 +1,26 @@
 """The commands, as a scheduler would call them one after the other."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from reelmill.cli import main
 from reelmill.sources.tables import table_path
+from reelmill.storage.lake import LAYERS, Lake
 from reelmill.storage.scratch import unique_name
-from tests.support import at, channel_item, playlist_item, reading, response, stats_item, uploads_item, write_tables
+from tests.support import (
+    at,
+    channel_item,
+    playlist_item,
+    reading,
+    response,
+    rows_of,
+    stats_item,
+    uploads_item,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -82,3 +96,49 @@ def test_a_report_is_printed_or_written(run, data):
     assert "First video" in run("report", "parse_playlist_pages", "--data", data)
     run("report", "parse_video_stats", "--data", data, "--output", f"{data}/stats")
     assert pq.read_table(f"{data}/stats")["views"].to_pylist() == [4321]
+
+
+@pytest.fixture
+def loaded_lake(run, data, in_lake):
+    run("init", *in_lake, "--csv", f"{data}/new.csv")
+    assert "max_length" in run("daily", *in_lake, "--responses", table_path(data, "api_responses"))
+    return in_lake
+
+
+def test_readings_reach_the_tag_mart_and_a_switched_off_creator_can_be_archived(spark, run, table, data, loaded_lake):
+    prefix = loaded_lake[-1]
+    table("post_readings", reading(1, "v2", 2, tags=["Dogs"])).write.parquet(f"{data}/readings")
+    run("readings", *loaded_lake, "--readings", f"{data}/readings")
+    assert rows_of(spark.table(f"{prefix}mart.mart_top_tags"), "tag") == [("cats",), ("dogs",)]
+    assert "orc" in run("publish", *loaded_lake, "--format", "orc")
+    assert spark.table(f"{prefix}published.raw_posts").count() == 2
+
+    assert "@ana" in run("switch", *loaded_lake, "--off", "ana")
+    assert "@ana" not in run("switch", *loaded_lake, "--on", "@ana", "--responses", table_path(data, "api_responses"))
+    run("switch", *loaded_lake, "--off", "@ana")
+    assert "c1" in run("archive", *loaded_lake)
+    assert [spark.table(f"{prefix}{layer}.posts").count() for layer in ("raw", "archive")] == [0, 2]
+
+
+def test_a_report_removes_its_table_copies_unless_asked_to_keep_them(spark, run, data):
+    def copies():
+        folders = {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("raw_*")}
+        return folders, {row[0] for row in spark.sql("SHOW DATABASES").collect()}
+
+    before = copies()
+    assert "@stored" in run("report", "init_raw_layer", "--data", data)
+    assert copies() == before
+    run("report", "init_raw_layer", "--data", data, "--keep-scratch")
+    assert [len(now - then) for now, then in zip(copies(), before, strict=True)] == [1, 1]
+    run("report", "stg_posts", "--data", data)
+    assert Path(table_path(data, "raw_posts")).exists()
+
+
+def test_results_are_shown_by_creator_and_then_by_rank_or_month(spark, run, table, in_lake):
+    lake = Lake(spark, in_lake[1], {layer: in_lake[-1] + layer for layer in LAYERS})
+    posts = [(user, f"{user}{4 - n}", at(f"2026-0{n}-01"), n, n, []) for n in (2, 3, 1) for user in ("bo", "ana")]
+    lake.overwrite("export", "posts_creator", table("posts_creator", *posts))
+    lake.overwrite("export", "users_yt", table("users_yt", ("bo", None), ("ana", None)))
+    shown = run("analyze", *in_lake).replace(" ", "")
+    assert re.findall(r"\|((?:ana|bo)\d)\|", shown) == ["ana1", "ana2", "ana3", "bo1", "bo2", "bo3"] * 2
+    assert re.findall(r"\|(ana|bo)\|2026/0(\d)", shown) == [(user, n) for user in ("ana", "bo") for n in "123"] * 2
