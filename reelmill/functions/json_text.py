@@ -64,9 +64,8 @@ def json_objects(text: Column, field: str, element_type: str) -> Column:
     """The list `field` of a valid JSON object, each element read on its own; one that is no object is null."""
     elements = F.from_json(text, f"{field} array<string>", OPTIONS)[field]
     marked = F.from_json(_with_marked_strings(text), f"s{field} array<string>", OPTIONS)[f"s{field}"]
-    return F.zip_with(
-        elements, marked, lambda element, mark: F.when(mark.startswith("{"), F.from_json(element, element_type, OPTIONS))
-    )
+    objects = F.zip_with(elements, marked, lambda element, mark: F.when(mark.startswith("{"), element))
+    return F.transform(objects, lambda element: F.from_json(element, element_type, OPTIONS))
 
 
 def _with_marked_strings(text: Column) -> Column:

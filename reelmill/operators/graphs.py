@@ -54,7 +54,8 @@ def _leap(links: DataFrame, doublings: int) -> DataFrame:
     promise = F.asc_nulls_last(F.expr("steps + if(arrived, 0, beyond)"))
 
     def promising(ways: DataFrame) -> DataFrame:
-        best = first_rows(lookup(ways, distances, ["target"], "left"), ["node", "arrived"], [promise, "target"], LEAP_WAYS)
+        rated = lookup(ways, distances, ["target"], "left")
+        best = first_rows(rated, ["node", "arrived"], [promise, "target"], LEAP_WAYS)
         return best.where("NOT arrived OR place = 1").select(*links.columns)
 
     ways, loop = promising(links), LoopState("leap")

@@ -40,7 +40,8 @@ STORED_TABLES = ("posts_creator", "users_yt", "watchlist", "raw_creators", "raw_
 def vanished_handles(responses: DataFrame) -> DataFrame:
     """Each `handle` whose latest `EMPTY_ANSWERS` answers name no channel. Runs without an answer don't count."""
     answers = channel_answers(responses).select("handle", "run_date", "channel_id", "seen")
-    latest = first_rows(last_row(answers, ["handle", "run_date"], "seen"), ["handle"], [F.desc("run_date")], EMPTY_ANSWERS)
+    of_runs = last_row(answers, ["handle", "run_date"], "seen")
+    latest = first_rows(of_runs, ["handle"], [F.desc("run_date")], EMPTY_ANSWERS)
     empty = latest.where("channel_id IS NULL").groupBy("handle").count()
     return empty.where(F.col("count") == EMPTY_ANSWERS).select("handle")
 
@@ -110,7 +111,7 @@ def check_lengths(lake: Lake, tables: Mapping[str, DataFrame]) -> DataFrame:
     summaries, offenders = [], []
     for name, (key, limits) in TEXT_LIMITS.items():
         named = F.lit(name).alias("table_name")
-        values = (f"struct('{column}' column_name, {column} value, {limit} max_length)" for column, limit in limits.items())
+        values = (f"struct('{column}' column_name, {column} value, {limits[column]} max_length)" for column in limits)
         measured = tables[name].select(named, F.col(key).alias("row_key"), F.inline(F.array(*map(F.expr, values))))
         offenders.append(measured.withColumn("length", F.length("value")).where("length > max_length"))
         figures = (
@@ -164,7 +165,8 @@ def publish_copies(lake: Lake, tables: Mapping[str, DataFrame], file_format: str
         )
         for name, copy in side_by_side(lake.spark, steps).items()
     )
-    return union_all(profiles).select("table_name", "column_name", "format", "row_count", "null_count", "distinct_count")
+    counts = "row_count", "null_count", "distinct_count"
+    return union_all(profiles).select("table_name", "column_name", "format", *counts)
 
 
 def run_switch_off_creators(

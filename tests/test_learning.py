@@ -209,5 +209,6 @@ def test_a_regression_moves_steadily_from_its_prior_to_the_examples(spark):
 def test_the_output_forecast_learns_from_the_earliest_months_too(spark, sample_dir):
     posts = load(spark, sample_dir, "posts_creator")
     doubled = posts.union(posts.where("published_at < '2024-01-01'"))
-    totals = [forecasts.forecast_monthly_posts(rows).agg(F.sum("forecast_posts")).first()[0] for rows in (posts, doubled)]
+    results = map(forecasts.forecast_monthly_posts, (posts, doubled))
+    totals = [result.agg(F.sum("forecast_posts")).first()[0] for result in results]
     assert totals[0] != pytest.approx(totals[1], rel=1e-4)

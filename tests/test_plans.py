@@ -96,7 +96,8 @@ def test_the_intermediate_view_splits_a_large_channel_by_itself(spark, lake, set
 
 
 def test_a_build_of_all_marts_scans_and_joins_the_raw_posts_once(spark, lake, sample_dir, plan, monkeypatch):
-    import_tables(lake, dict(zip([CREATORS, POSTS], load_all(spark, sample_dir, "raw_creators", "raw_posts"), strict=True)))
+    creators, posts = load_all(spark, sample_dir, "raw_creators", "raw_posts")
+    import_tables(lake, {CREATORS: creators, POSTS: posts})
     written, parquet = [], DataFrameWriter.parquet
 
     def recording(writer, *args, **options):

@@ -14,7 +14,8 @@ MARCH = at("2026-03-01")
 def test_only_two_latest_empty_answers_switch_a_creator_off(lake, table):
     days = {"gone": "c--", "gap": "-!-", "back": "--c", "once": "!!-", "undecided": "---", "wanted": "---"}
     flags = {"undecided": None}
-    import_tables(lake, {WATCHLIST: table("watchlist", *((f"@{name}", name, flags.get(name, True), MARCH) for name in days))})
+    watchlist = table("watchlist", *((f"@{name}", name, flags.get(name, True), MARCH) for name in days))
+    import_tables(lake, {WATCHLIST: watchlist})
     answers = [(name, day, kind) for name, kinds in days.items() for day, kind in enumerate(kinds, 1)]
     responses = (
         response(n, "channel", name, *[channel_item("c1")] * (kind == "c"), day=day, status=503 if kind == "!" else 200)
