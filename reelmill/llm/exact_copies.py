@@ -116,9 +116,8 @@ def _name_values(rows: DataFrame) -> tuple[DataFrame, bool]:
 
 def _adjacent_pairs(named: DataFrame) -> DataFrame:
     """Each two names of a document as one `value`; the last of an odd number stands alone."""
-    halved = named.selectExpr(
-        "doc_id", "n_chars", "shiftright(width + 1, 1) AS width", "shiftright(place, 1) AS place", "place % 2 AS side", "name"
-    )
+    halves = "shiftright(width + 1, 1) AS width", "shiftright(place, 1) AS place", "place % 2 AS side"
+    halved = named.selectExpr("doc_id", "n_chars", *halves, "name")
     sides = (F.max(F.when(F.col("side") == side, F.col("name"))).cast("string") for side in (0, 1))
     return halved.groupBy(*PLACE_COLUMNS).agg(F.concat_ws(",", *sides).cast("binary").alias("value"))
 

@@ -217,8 +217,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
     hopeful = hopeful.where(f"100 * common >= {similarity.percent} * size")
     members = store(lookup(members, hopeful, ["item"]), "hopeful")
     smallest = members.groupBy("head").agg(F.min("size").alias("smallest"))
-    able = lookup(members, smallest, ["head"]).where(f"100 * common >= {similarity.percent} * (size + smallest - common)")
-    return able.select("head", "item", "root", "weight")
+    is_able = f"100 * common >= {similarity.percent} * (size + smallest - common)"
+    return lookup(members, smallest, ["head"]).where(is_able).select("head", "item", "root", "weight")
 
 
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:

@@ -65,7 +65,9 @@ def table_keys(sketches: DataFrame) -> DataFrame:
     return pairs.select("item", F.xxhash64("half", "other").alias("key"))
 
 
-def near_copy_components(docs: DataFrame, similarity: Similarity = Similarity(), miss_rate: float = MISS_RATE) -> DataFrame:
+def near_copy_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), miss_rate: float = MISS_RATE
+) -> DataFrame:
     """For every row: `doc_id`, its `n_shingles`, its `component_id`, and whether it is `kept`.
 
     A component is all that chains of similar documents connect. Its id is their smallest, and that document is

@@ -148,7 +148,8 @@ def pack_sequences(
             numbers = numbers or count(chunk["partition"][0].as_py() * SEQUENCES_PER_PARTITION)
             encoded = byte_pair_encoder(definition.value).encode(chunk["text"], end_id)
             documents = zip(chunk["doc_id"].to_pylist(), encoded, strict=True)
-            yield _sequences([full for document in documents for full in bins.add(*document)], numbers, capacity, pad_id)
+            closed = [pieces for doc_id, ids in documents for pieces in bins.add(doc_id, ids)]
+            yield _sequences(closed, numbers, capacity, pad_id)
         if numbers:
             yield _sequences(bins.close(), numbers, capacity, pad_id)
 

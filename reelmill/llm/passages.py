@@ -27,6 +27,7 @@ from reelmill.operators.joins import lookup
 MIN_WORDS = 50
 HASHES_PER_BAND = 4
 MISS_RATE = 1e-4
+SPAN = "doc_id bigint, first int, after int"
 CUT_TEXT = "text string, cuts array<struct<start: int, length: int>>"
 
 
@@ -47,10 +48,10 @@ def _paragraph_sketches(docs: DataFrame, similarity: Similarity, min_words: int,
         long = words.lengths >= min_words
         paragraphs = split.values.filter(long)
         keys = minhash_groups(similarity.shingle_hashes(paragraphs), bands, HASHES_PER_BAND)
-        places = lines.spread(chunk["doc_id"].to_numpy()), lines.values, first, first + words.lengths
+        places = lines.spread(chunk["doc_id"].to_numpy()), first, first + words.lengths, lines.values
         return *(column[long] for column in places), digests(paragraphs), keys.to_arrow()
 
-    sketches = map_texts(docs, sketch, "doc_id bigint, line int, first int, after int, digest binary, keys array<bigint>")
+    sketches = map_texts(docs, sketch, f"{SPAN}, line int, digest binary, keys array<bigint>")
     return store(sketches.withColumn("item", F.monotonically_increasing_id()), "paragraph_sketches")
 
 
@@ -119,7 +120,7 @@ def verbatim_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     earlier one has the same stretch. Only differing stretches of one anchor are taken apart.
     """
     docs = identified_texts(docs)
-    columns = "doc_id bigint, first int, after int, key bigint, hash bigint"
+    columns = f"{SPAN}, key bigint, hash bigint"
 
     def list_stretches(chunk: pa.RecordBatch) -> Columns:
         anchors, hashes = _runs(chunk["text"], min_words)
@@ -171,7 +172,7 @@ def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> Columns:
     for row in np.flatnonzero(spans.is_valid()):
         words = Words.of(Ragged.utf8(texts[row : row + 1]))
         size = len(words.ends)
-        opened, closed = (np.bincount(spans[row].values.field(edge), minlength=size)[:size] for edge in ("first", "after"))
+        opened, closed = (np.bincount(edges, minlength=size)[:size] for edges in spans[row].values.flatten())
         contents[row], cuts[row] = _cut(contents[row], words.starts.values, words.ends, np.cumsum(opened - closed) > 0)
     return contents, cuts
 
@@ -198,7 +199,7 @@ def remove_repeated_passages(
     rows = attach(kept.select("doc_id", others, whole_text().alias("text")), spans, "left")
     result = f"{rows.select('others').schema.toNullable().toDDL()}, {CUT_TEXT}"
     cut = map_texts(rows, lambda chunk: (chunk["others"], *_cut_spans(chunk["text"], chunk["spans"])), result)
-    return cut.select(*(cut["text"] if name == "text" else cut["others"][name].alias(name) for name in kept.columns), "cuts")
+    return cut.select("others.*", "text", "cuts").select(*(f"`{name}`" for name in kept.columns), "cuts")
 
 
 def run_repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,8 @@ def _page(entries: DataFrame, least_depth: int, bits: int, max_bytes: int) -> Da
         "*", f"shiftright(slot, {bits} - depth) AS prefix"
     )
     settled = around.groupBy("depth", "prefix").agg(*sizes).where(f"n_bytes <= {max_bytes} OR lowest = highest")
-    shards = settled.selectExpr(
-        "depth", "prefix", "struct(shiftleft(1L, depth) + prefix AS shard_id, depth, prefix, n_bytes AS shard_bytes) shard"
-    )
+    shard = "struct(shiftleft(1L, depth) + prefix AS shard_id, depth, prefix, n_bytes AS shard_bytes) AS shard"
+    shards = settled.selectExpr("depth", "prefix", shard)
     choices = lookup(around.select("slot", "depth", "prefix"), shards, ["depth", "prefix"], "left")
     return choices.groupBy("slot").agg(F.min("shard").alias("shard"))
 

@@ -40,7 +40,8 @@ class Writer(random.Random):
 
     def prose(self, lines, language="north"):
         def line():
-            return " ".join(f"{self.text(self.randint(4, 14), language).capitalize()}." for _ in range(self.randint(1, 5)))
+            sentences = (self.text(self.randint(4, 14), language) for _ in range(self.randint(1, 5)))
+            return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
         return "\n".join(line() for _ in range(lines))
 

@@ -17,12 +17,15 @@ def grouped_in_python(rows):
     for doc_id, text in rows:
         if doc_id is not None:
             groups[re.sub("[ \t-\r]", "", text or "")].add((-len(text or ""), doc_id))
-    return [(doc_id, min(group)[1], len(group), doc_id == min(group)[1]) for group in groups.values() for _, doc_id in group]
+    for group in groups.values():
+        _, keep_id = min(group)
+        yield from ((doc_id, keep_id, len(group), doc_id == keep_id) for _, doc_id in group)
 
 
 @pytest.mark.parametrize("colliding", [False, True])
 def test_just_the_equal_texts_share_an_identity_even_if_hashes_collide(documents, settings, monkeypatch, colliding):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     if colliding:
         monkeypatch.setattr(exact_copies, "sort_key", lambda value: F.pmod(F.xxhash64(value), 2))
     texts = ["".join(letters) for length in range(1, 6) for letters in product(["a", "aaa", "é", " "], repeat=length)]
@@ -32,7 +35,8 @@ def test_just_the_equal_texts_share_an_identity_even_if_hashes_collide(documents
 
 def test_long_texts_that_differ_in_one_place_stay_and_the_longest_copy_is_kept_once(documents):
     long = Writer(0).text(20_000)
-    rows = list(enumerate([*ODD_TEXTS, long, long.replace(" ", " \n"), long + "!", long[:60_000] + "!" + long[60_001:]]))
+    variants = long.replace(" ", " \n"), long + "!", long[:60_000] + "!" + long[60_001:]
+    rows = list(enumerate([*ODD_TEXTS, long, *variants]))
     docs = documents([*rows, *rows[-3:], (None, "No id")])
     result = exact_copies.drop_exact_copies(docs)
     assert result.columns == docs.columns

@@ -5,8 +5,19 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelmill.llm import corpus, exact_copies, language, lines, near_copies, packing, passages, pieces, quality, sharding
-from reelmill.llm.winnowing import fingerprint_documents
+from reelmill.llm import (
+    corpus,
+    exact_copies,
+    language,
+    lines,
+    near_copies,
+    packing,
+    passages,
+    pieces,
+    quality,
+    sharding,
+    winnowing,
+)
 from reelmill.sources.tables import table_path
 from reelmill.storage.scratch import ScratchFolder, materialize
 from tests.llm.support import Writer, over_documents
@@ -22,7 +33,7 @@ STATEMENTS = {
 
 
 def run_fingerprints(spark, data_dir):
-    return fingerprint_documents(corpus.read_documents(spark, data_dir))
+    return winnowing.fingerprint_documents(corpus.read_documents(spark, data_dir))
 
 
 JOBS = [
@@ -45,7 +56,7 @@ def no_documents(tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_a_job_gives_the_rows_of_its_sql_though_tasks_die_and_storage_is_lost(spark, sample_dir, monkeypatch, tmp_path, job):
+def test_a_job_equals_its_sql_though_tasks_and_storage_are_lost(spark, sample_dir, monkeypatch, tmp_path, job):
     witness, write = tmp_path / "a task died", ScratchFolder.write
 
     def write_with_losses(self, rows, **totals):
@@ -83,7 +94,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, samp
     docs = table(corpus.DOCUMENTS, *((doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)))
 
     left = dict(enumerate(texts))
-    for (_, stage), change in zip(corpus_pipeline.STAGES[:-1], [{3: None}, {4: None}, {5: None}, {6: host}], strict=True):
+    changes = [{3: None}, {4: None}, {5: None}, {6: host}]
+    for (_, stage), change in zip(corpus_pipeline.STAGES[:-1], changes, strict=True):
         docs = materialize(stage(spark, docs, sample_dir), "stage")
         left = {doc_id: text for doc_id, text in (left | change).items() if text}
         assert docs.dtypes == corpus.read_documents(spark, sample_dir).dtypes

@@ -14,19 +14,21 @@ LABELLED = "doc_id bigint, text string, lang string"
 def model(table):
     writer = Writer(0)
     rows = [(number, writer.prose(3, name), name) for number, name in enumerate([*SYLLABLES] * 30 + ["east"])]
-    return language.fit_languages(table(LABELLED, *rows, rows[0], (None, "a", "no id"), (98, None, "east"), (99, "b", None)))
+    rows += [rows[0], (None, "a", "no id"), (98, None, "east"), (99, "b", None)]
+    return language.fit_languages(table(LABELLED, *rows))
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    result = language.run_compression_language_id(spark, sample_dir).join(corpus.read_documents(spark, sample_dir), "doc_id")
-    tested = result.where("held_out").toPandas()
+    result = language.run_compression_language_id(spark, sample_dir)
+    tested = result.where("held_out").join(corpus.read_documents(spark, sample_dir), "doc_id").toPandas()
     assert len(tested) > 200 and (tested.lang_pred == tested.lang).mean() >= 0.98
     assert tested.score.between(0, 1).all() and tested.rejected.mean() < 0.03
 
 
 def test_the_languages_of_held_out_documents_change_no_prediction(spark, sample_dir, tmp_path):
     wrong = F.when(corpus.held_out(), "wrong").otherwise(F.col("lang"))
-    corpus.read_documents(spark, sample_dir).withColumn("lang", wrong).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    mislabelled = corpus.read_documents(spark, sample_dir).withColumn("lang", wrong)
+    mislabelled.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     expected = language.run_compression_language_id(spark, sample_dir).collect()
     assert_rows(language.run_compression_language_id(spark, str(tmp_path)), expected)
 
@@ -59,7 +61,9 @@ def test_texts_without_letters_and_models_without_languages_are_undetermined(mod
 
 
 def test_the_sample_and_the_dictionaries_are_bounded(spark):
-    docs = spark.range(9_000).selectExpr("id AS doc_id", "string(id) || 'w' || hex(id * 7919) AS text", "if(id < 5, 'rare', 'hot') lang")
+    docs = spark.range(9_000).selectExpr(
+        "id AS doc_id", "string(id) || 'w' || hex(id * 7919) AS text", "if(id < 5, 'rare', 'hot') AS lang"
+    )
     sample, counts = corpus.sample_texts(docs, docs.selectExpr("doc_id", "lang AS stratum"), 40)
     assert counts == {"hot": 8_995, "rare": 5}
     assert_rows(sample.groupBy("stratum").count(), [("hot", 40), ("rare", 5)])

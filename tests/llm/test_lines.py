@@ -45,12 +45,14 @@ def test_shared_lines_stay_in_one_document(documents, monkeypatch, settings, kee
 @pytest.mark.parametrize(("lines_per_word", "most_suspects"), [(lines.LINES_PER_WORD, 130), (10**6, 5_100)])
 def test_every_repeat_is_suspected_and_with_room_few_others(documents, lines_per_word, most_suspects):
     rows = [(doc_id, f"{FOOTER} {doc_id % 5_050}") for doc_id in range(5_100)]
-    suspects = {row.doc_id for row in lines.suspected_lines(identified_texts(documents(rows)), 40, lines_per_word).collect()}
+    docs = identified_texts(documents(rows))
+    suspects = {row.doc_id for row in lines.suspected_lines(docs, 40, lines_per_word).collect()}
     assert suspects >= {*range(50), *range(5_050, 5_100)} and len(suspects) <= most_suspects
 
 
 def test_filters_merge_across_batches():
-    rows = [(1, 0b0011, 0), (1, 0b0110, 0), (2, 0b0001, 0), (2, 0b0010, 0), (2, 0b1100, 0b1000), (2, 0b0001, 0), (3, 1, 0)]
+    rows = [(1, 0b0011, 0), (1, 0b0110, 0), (2, 0b0001, 0), (2, 0b0010, 0)]
+    rows += [(2, 0b1100, 0b1000), (2, 0b0001, 0), (3, 1, 0)]
     whole = pa.record_batch(list(map(list, zip(*rows, strict=True))), names=["word", "once", "twice"])
     merged = np.hstack(list(lines.merge_filters(iter([whole[:3], whole[3:4], whole[4:]]))))
     assert merged.T.tolist() == [[1, 0b0111, 0b0010], [2, 0b1111, 0b1001], [3, 1, 0]]

@@ -7,6 +7,13 @@ from reelmill.llm.linking import Similarity
 from tests.llm.support import ODD_TEXTS, Writer, components_of, shingles_of
 from tests.support import assert_rows
 
+ITEMS = "item bigint, text string"
+
+
+def linked_in_one_bucket(items, block_bytes):
+    keys = items.selectExpr("item", "7L AS key")
+    return linking.link_similar(keys, lambda wanted: items.join(wanted, "item"), Similarity(), block_bytes)
+
 
 def families(writer):
     """Copies at all distances, a chain whose ends differ, and texts that only share boilerplate."""
@@ -23,7 +30,8 @@ def families(writer):
 def test_components_equal_comparing_all_pairs(documents, similarity):
     writer = Writer(0)
     long = writer.text(20_000)
-    texts = dict(enumerate([*ODD_TEXTS, *families(writer), *["One text many times over"] * 30, long, writer.edited(long, 50)]))
+    copies = ["One text many times over"] * 30
+    texts = dict(enumerate([*ODD_TEXTS, *families(writer), *copies, long, writer.edited(long, 50)]))
     rows = [*texts.items(), (20, texts[20])]
     roots = components_of(texts, similarity)
     expected = [(key, len(shingles_of(text, similarity.words)), roots[key], roots[key] == key) for key, text in rows]
@@ -31,7 +39,8 @@ def test_components_equal_comparing_all_pairs(documents, similarity):
 
 
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(documents):
-    rows = [(size, " ".join(f"{family}{n}" for n in range(size + 4))) for family, size in zip("aabb", (100, 80, 99, 79), strict=True)]
+    shingles = {100: "a", 80: "a", 99: "b", 79: "b"}
+    rows = [(size, " ".join(f"{family}{n}" for n in range(size + 4))) for size, family in shingles.items()]
     docs = documents([*rows, rows[1]])
     result = near_copies.drop_near_copies(docs)
     assert result.columns == docs.columns
@@ -41,9 +50,7 @@ def test_the_threshold_itself_links_and_one_row_of_each_group_stays(documents):
 @pytest.mark.parametrize("seed", range(2))
 def test_no_link_is_lost_in_a_bucket_that_is_dealt_into_blocks(table, seed):
     texts = dict(enumerate(families(Writer(seed))))
-    items = table("item bigint, text string", *texts.items())
-    one_bucket = items.selectExpr("item", "7L AS key")
-    result = linking.link_similar(one_bucket, lambda wanted: items.join(wanted, "item"), Similarity(), block_bytes=16 << 10)
+    result = linked_in_one_bucket(table(ITEMS, *texts.items()), block_bytes=16 << 10)
     assert_rows(result, [(item, root) for item, root in components_of(texts, Similarity()).items() if item != root])
 
 
@@ -57,9 +64,7 @@ def test_a_large_group_and_its_far_relatives_need_no_tiles(table, monkeypatch):
         return compare(seated, *others, **named)
 
     monkeypatch.setattr(linking, "_compare_blocks", counting)
-    items = table("item bigint, text string", *enumerate(texts))
-    one_bucket = items.selectExpr("item", "7L AS key")
-    result = linking.link_similar(one_bucket, lambda wanted: items.join(wanted, "item"), Similarity(), block_bytes=64 << 10)
+    result = linked_in_one_bucket(table(ITEMS, *enumerate(texts)), block_bytes=64 << 10)
     assert_rows(result, [(item, 0) for item in range(1, 1_500) if item % 3])
     assert sum(seats) < 1_600
 

@@ -29,7 +29,8 @@ def test_what_is_left_equals_brute_force_and_the_cuts_say_what_went(documents):
 
     def part():
         borrowed = writer.choice(stock)
-        return writer.choice([writer.text(writer.randrange(1, 80)), borrowed, writer.edited(borrowed, writer.randrange(4))])
+        own = writer.text(writer.randrange(1, 80))
+        return writer.choice([own, borrowed, writer.edited(borrowed, writer.randrange(4))])
 
     written = ["".join(part() + writer.choice([" ", "\n", "\n\n"]) for _ in range(4)) for _ in range(90)]
     texts = dict(enumerate([*ODD_TEXTS, *written, written[0].upper(), f"{writer.text(50_000)} {stock[4]} end"]))

@@ -53,7 +53,8 @@ def test_odd_rows_are_encoded_and_decoded_like_the_library_does(documents, libra
 
 def test_null_ids_and_lists_spell_nothing(spark, library):
     rows = [(1, None), (2, []), (3, [None, *library.encode("a b")])]
-    assert_rows(pieces.decode(spark.createDataFrame(rows, "doc_id bigint, ids array<int>"), MODEL), [(1, ""), (2, ""), (3, "a b")])
+    encoded = spark.createDataFrame(rows, "doc_id bigint, ids array<int>")
+    assert_rows(pieces.decode(encoded, MODEL), [(1, ""), (2, ""), (3, "a b")])
 
 
 def test_the_digests_of_the_sample_are_those_of_the_library(spark, sample_dir, library):

@@ -20,8 +20,8 @@ def model(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def good_lines(spark, sample_dir):
-    good = corpus.read_documents(spark, sample_dir).join(corpus.read_labels(spark, sample_dir).where("quality = 1"), "doc_id")
-    texts = rows_of(good.where(corpus.held_out()), "text")
+    good = corpus.read_labels(spark, sample_dir).where("quality = 1").where(corpus.held_out())
+    texts = rows_of(corpus.read_documents(spark, sample_dir).join(good, "doc_id"), "text")
     return [line for (text,) in texts for line in text.split("\n") if 300 < len(line) < 500]
 
 
@@ -59,7 +59,8 @@ def test_held_out_documents_get_their_label(spark, sample_dir):
 def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     flipped = F.when(corpus.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     corpus.read_labels(spark, sample_dir).withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    corpus.read_documents(spark, sample_dir).select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = corpus.read_documents(spark, sample_dir).select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(quality.run_line_quality(spark, str(tmp_path)), quality.run_line_quality(spark, sample_dir).collect())
 
 
@@ -73,7 +74,8 @@ def test_a_mixed_text_scores_the_share_of_its_good_lines_by_length(model, good_l
 
 
 def test_odd_rows_all_get_a_score_and_kept_rows_keep_their_columns(model, good_lines, documents):
-    rows = [*enumerate([*ODD_TEXTS, "\n".join(good_lines * 30), "\n" * 100_000]), (5, "Two words"), (None, good_lines[0])]
+    rows = [*enumerate([*ODD_TEXTS, "\n".join(good_lines * 30), "\n" * 100_000])]
+    rows += [(5, "Two words"), (None, good_lines[0])]
     docs = documents(rows)
     scored = quality.score_documents(docs, model).collect()
     scores = {row.doc_id: row.score for row in scored}

@@ -19,8 +19,8 @@ def split_recursively(rows, prefix=""):
 
     sizes = [len((text or "").encode()) for _, text in rows]
     if sum(sizes) > LIMIT and len({bits(*row) for row in rows}) > 1:
-        halves = (prefix + bit for bit in "01")
-        return [out for half in halves for out in split_recursively([r for r in rows if bits(*r).startswith(half)], half)]
+        halves = {prefix + bit: [row for row in rows if bits(*row).startswith(prefix + bit)] for bit in "01"}
+        return [placed for longer, half in halves.items() for placed in split_recursively(half, longer)]
     shard = int(f"1{prefix}", 2), len(prefix), int(f"0{prefix}", 2), sum(sizes), sum(sizes) > LIMIT
     return [(doc_id, size, *shard) for (doc_id, _), size in zip(rows, sizes, strict=True)]
 
@@ -31,14 +31,16 @@ def corpus(count):
 
 
 def test_only_oversized_buckets_split_even_with_outsized_and_repeated_rows(documents):
-    rows = [*enumerate(ODD_TEXTS), *corpus(500), (-1, "x" * 500_000), *[(-2, "again")] * 900, (None, "No id"), (None, None)]
+    rows = [*enumerate(ODD_TEXTS), *corpus(500), (-1, "x" * 500_000), *[(-2, "again")] * 900]
+    rows += [(None, "No id"), (None, None)]
     result = sharding.assign_shards(documents(rows), LIMIT)
     assert_rows(result, split_recursively(rows))
     assert set(rows_of(result.where("oversized"), "doc_id")) == {(-1,), (-2,)}
 
 
 def test_a_growing_corpus_moves_documents_only_to_shards_split_from_theirs(documents):
-    before, after = (dict(rows_of(sharding.assign_shards(documents(corpus(n)), LIMIT), "doc_id", "shard_id")) for n in (200, 260))
+    results = (sharding.assign_shards(documents(corpus(size)), LIMIT) for size in (200, 260))
+    before, after = (dict(rows_of(result, "doc_id", "shard_id")) for result in results)
     assert all(f"{after[doc_id]:b}".startswith(f"{shard:b}") for doc_id, shard in before.items())
     assert 0 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < len(before)
 

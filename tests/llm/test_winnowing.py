@@ -30,7 +30,7 @@ def test_a_shared_stretch_of_the_guaranteed_length_is_always_found_at_its_place(
     rows = []
     for shift in range(60):
         shared = writer.text(30, "south")[:length]
-        rows.append((shift, "<" * 70 + shared + "(" + writer.text(40), ">" * shift + shared + ")" + writer.text(9, "east")))
+        rows.append((shift, f"{'<' * 70}{shared}({writer.text(40)}", f"{'>' * shift}{shared}){writer.text(9, 'east')}"))
     prints = winnowing.fingerprint_columns(table("shift int, a string, b string", *rows), ["a", "b"])
     for shift, found in prints.select("shift", winnowing.matches(F.col("a"), F.col("b"))).collect():
         assert found and all(position - 70 == other_position - shift for position, other_position in found)
