@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import string
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,43 +15,73 @@ from tokenizers import Tokenizer, pre_tokenizers
 from reelmill.llm.ragged import Ragged
 from reelmill.llm.word_cache import WordCache
 
-# Whether a character that starts with this byte is surely no white space, in ASCII or beyond.
-OPENS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+# A character that starts with one of these bytes is no white space, in ASCII or beyond.
+OPENS_VISIBLE = _byte_set({*range(0x21, 0x100)} - {0xC2, 0xE1, 0xE2, 0xE3})
+LETTERS = _byte_set(string.ascii_letters.encode())
+MARKS = " .,\n"
+WORDS_PER_RUN = 64
 
 
 class BytePairEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, and asks it only about new words.
 
-    The byte-level split pattern always starts a token at a space that a visible character follows, so a text
-    can be cut there. As in the library, the string of a special token in a text becomes that token.
+    Texts are cut only where the byte-level split pattern always starts a token. As in the library, the string of a
+    special token in a text becomes that token.
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
         if (
             self._tokenizer.normalizer is not None
             or not (isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex)
             or splitter.add_prefix_space
-            or any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            or any(token.lstrip or token.rstrip or set(MARKS) & set(token.content) for token in added.values())
+            or not vocabulary.keys() >= set(splitter.alphabet())
         ):
             raise ValueError("only plain byte-level tokenizers, whose tokens never span words, are supported")
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by `end_id`."""
         text = Ragged.utf8(texts)
-        opens_word = text.values == 0x20
-        spaces = np.flatnonzero(opens_word)
-        followed = ~np.roll(text.opens_row(), -1)[spaces]
-        opens_word[spaces] = followed & OPENS_VISIBLE[np.roll(text.values, -1)[spaces]]
-        return self._cache.encode(text, opens_word, end_id)
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return self._cache.encode(text, _opens_word(text), end_id)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode runs of words as one text, which halves the library's time, and cut the ids by their bytes."""
+        text = Ragged.utf8(words)
+        second = text.values[np.minimum(text.starts + 1, text.ends - 1)]
+        joins = (text.values[text.starts] == ord(" ")) & OPENS_VISIBLE[second]
+        joins[::WORDS_PER_RUN] = False
+        runs = [run.tobytes().decode() for run in Ragged(text.values, text.bounds[np.append(~joins, True)])]
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), text.bounds, side="right")).to_arrow()
+
+
+def _opens_word(text: Ragged) -> np.ndarray:
+    """Mark a space before a visible character, any of `MARKS` after a letter, and a word on the line after a dot."""
+    marks = np.flatnonzero(np.logical_or.reduce([text.values == mark for mark in MARKS.encode()]))
+    first = text.opens_row()
+    mark, before, following = text.values[marks], text.values[marks - 1], (marks + 1) % max(len(first), 1)
+    visible_next = OPENS_VISIBLE[text.values[following]] & ~first[following]
+    opens = first.copy()
+    opens[marks] |= LETTERS[before] | ((mark == ord(" ")) & visible_next)
+    opens[following[(before == ord(".")) & (mark == ord("\n")) & visible_next]] = True
+    return opens
 
 
 @lru_cache(maxsize=1)

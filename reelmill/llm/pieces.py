@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from reelmill.llm.corpus import read_documents, texts, tokenizer_file
 from reelmill.llm.ragged import Ragged
 from reelmill.llm.tasks import CHUNK_BYTES, Columns, as_bytes, chunks, map_partitions, map_texts
-from reelmill.llm.word_cache import LOOKUP_BYTES, WordCache
+from reelmill.llm.word_cache import ID_LISTS, LOOKUP_BYTES, WordCache
 
 SPACE_MARK = "▁"
 MOST_CACHED_PAIRS = 600_000
@@ -77,7 +77,7 @@ class PieceCodec:
         for piece, token in tokens.items():
             self._automaton.add_word(piece, (token, len(piece)))
         self._automaton.make_automaton()
-        self._cache = WordCache(lambda words: [self.encode_word(word) for word in words])
+        self._cache = WordCache(lambda words: pa.array(map(self.encode_word, words.to_pylist()), ID_LISTS))
         probe = "".join(list(tokens)[::64])
         if self.encode_word(known.normalize(probe)) != known.encode(probe):
             raise ValueError("the model doesn't encode by merges")

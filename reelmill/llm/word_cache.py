@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ ID_LISTS = pa.list_(pa.int32())
 class WordCache:
     """The ids of the words met first, which hold the common ones, in about `most_bytes` of Arrow memory."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], most_bytes: int = CACHE_BYTES):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], most_bytes: int = CACHE_BYTES):
         self._encode_words = encode_words
         self._most_bytes = most_bytes
         self._words = pa.array([], pa.string())
@@ -38,7 +38,7 @@ class WordCache:
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         distinct = coded.dictionary
         calls = (distinct.slice(start, WORDS_PER_CALL) for start in range(known, len(distinct), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode_words(new.to_pylist()), ID_LISTS) for new in calls)])
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         fitting = len(distinct) * self._most_bytes // max(distinct.nbytes + ids.nbytes, self._most_bytes)
         self._words, self._ids = distinct[:fitting], ids[:fitting]
         return ids.take(coded.indices[known:])
