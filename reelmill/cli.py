@@ -24,7 +24,8 @@ from reelmill.session import build_session
 from reelmill.sources.files import parse_proposal_lines, read_csv_lines
 from reelmill.sources.tables import SCHEMAS, MissingTableError, load, read_table
 from reelmill.sources.video_site import PUBLISHED_SINCE
-from reelmill.storage.lake import LAYERS, Lake, scratch_lakes_removed
+from reelmill.storage.lake import LAYERS, Lake
+from reelmill.storage.scratch import scratch_scope
 from reelmill.streaming import posts, readings, responses
 from reelmill.streaming.landing import read_landed
 
@@ -182,7 +183,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one report on a folder of input tables, a lake's tables, or both; neither is changed."""
     if not args.lake and not args.data:
         raise MissingTableError("a report needs --data, --lake or both")
-    with nullcontext() if args.keep_scratch else scratch_lakes_removed():
+    with nullcontext() if args.keep_scratch else scratch_scope():
         rows = all_reports()[args.name](spark, lake_inputs(_lake(spark, args), args.data) if args.lake else args.data)
         if args.output:
             rows.write.parquet(args.output)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -16,13 +14,11 @@ from reelmill.session import side_by_side
 from reelmill.sources.tables import SCHEMAS, Inputs, MissingTableError, load, table_path
 from reelmill.storage import folders
 from reelmill.storage.catalog import create_namespace, point_table, point_view
-from reelmill.storage.scratch import ScratchFolder
+from reelmill.storage.scratch import ScratchFolder, at_end_of_scope
 from reelmill.storage.table import Table, published_writes, superseded_paths
 
 LAYERS = ("export", "analysis", "raw", "staging", "intermediate", "mart", "audit", "archive", "published")
 
-_scratch_lakes: ContextVar[list[tuple[Lake, ScratchFolder]]] = ContextVar("scratch_lakes")
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -66,12 +62,13 @@ class Lake:
         """A new, empty lake in the cluster's shared folder, with namespaces that no other run uses."""
         folder = ScratchFolder(spark, purpose)
         lake = cls(spark, folder.path, {layer: f"{folder.name}_{layer}" for layer in LAYERS})
-        _scratch_lakes.get([]).append((lake, folder))
-        return lake
 
-    def namespaces_in_use(self) -> list[str]:
-        """The namespaces in which this object has named a table."""
-        return sorted(self._created)
+        def drop_namespaces() -> None:
+            for namespace in lake._created:
+                spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+
+        at_end_of_scope(drop_namespaces)
+        return lake
 
     def name(self, layer: str, table: str) -> str:
         """The catalog name of a table or view; the layer's namespace is created if absent."""
@@ -142,18 +139,3 @@ class Lake:
 
     def _folder(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
-
-
-@contextmanager
-def scratch_lakes_removed() -> Iterator[None]:
-    """Remove the scratch lakes that are made within the block, with their namespaces, when it ends."""
-    made: list[tuple[Lake, ScratchFolder]] = []
-    outer = _scratch_lakes.set(made)
-    try:
-        yield
-    finally:
-        _scratch_lakes.reset(outer)
-        for lake, folder in made:
-            for namespace in lake.namespaces_in_use():
-                lake.spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
-            folder.discard()

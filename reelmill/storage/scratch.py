@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from reelmill.storage import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -33,10 +38,25 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the scratch folders and scratch lakes that this thread made within it."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def at_end_of_scope(remove: Callable[[], None]) -> None:
+    """Call `remove` when the innermost `scratch_scope` ends, if there is one; later calls come first."""
+    if removals := _scope.get():
+        removals.callback(remove)
+
+
 class ScratchFolder:
     """A folder of this run's own making inside the shared folder.
 
-    It is removed when its `with` block ends or, since results are lazy, at the latest when the application does.
+    It is removed when its `with` block or its `scratch_scope` ends or, since results are lazy, at the latest when
+    the application does.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -44,6 +64,7 @@ class ScratchFolder:
         self.name = unique_name(purpose)
         self.path = f"{shared_folder(spark)}/{self.name}"
         self._file_system, self._location = folders.locate(spark, self.path)
+        at_end_of_scope(self.discard)
 
     def __enter__(self) -> ScratchFolder:
         return self
