@@ -61,7 +61,7 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFram
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `doc_id` in `chosen`."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     return attach(rows.withColumn("copy", copy).where("copy = 1"), chosen.select("doc_id"), "semi").select("row.*")
 
 
