@@ -146,7 +146,8 @@ def remove_shared_lines(
     docs = identified_texts(docs)
     suspects = attach(docs, store(suspected_lines(docs, min_chars), "suspected_lines"))
     keys = map_texts(suspects, _suspect_keys, "doc_id bigint, key binary, lines array<int>", LINE_CHUNK_BYTES)
-    holders = keys.distinct()
+    # Spark would infer this filter for only one of the two uses, and then compute the keys for each.
+    holders = keys.where("doc_id IS NOT NULL").distinct()
     shared = holders.groupBy("key").agg(F.count("lines").alias("documents"), keeper)
     losers = lookup(holders, shared.where(F.col("documents") >= min_documents), ["key"]).where("doc_id != keeper")
     dropped = losers.groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("lines"))
