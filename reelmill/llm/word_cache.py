@@ -10,8 +10,8 @@ import pyarrow as pa
 from reelmill.llm.ragged import Ragged
 
 # Every look-up hashes the known words anew, which pays off only over this much text.
-LOOKUP_BYTES = 6 << 20
-CACHE_BYTES = 32 << 20
+LOOKUP_BYTES = 4 << 20
+CACHE_BYTES = 24 << 20
 WORDS_PER_CALL = 4_096
 
 ID_LISTS = pa.list_(pa.int32())
@@ -30,6 +30,8 @@ class WordCache:
         """The ids of each row of UTF-8 bytes, cut before every byte that `opens_word`, and then `end_id`."""
         cuts = np.flatnonzero(np.append(opens_word | text.opens_row(), True)).astype(np.int32)
         ids = self._look_up(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(text.values)))
+        # The look-up's hash table is far larger than the cache, and Arrow would hold on to its memory.
+        pa.default_memory_pool().release_unused()
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text.bounds)]
         return Ragged(np.insert(ids.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
