@@ -1,50 +1,49 @@
-"""An exact Jaccard self-join that compares only sets which share their rarest items.
+"""A Jaccard self-join by banded MinHash, with exact verification.
 
-With all items ordered from rare to common, two similar sets must have their first shared items near the
-front (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So sets are put into
-buckets by the items at their front. A bucket that would give too many pairs is split by the next shared
-item, which loses no similar pair. No set is ever held in one row.
+Sets that draw on one vocabulary overlap by chance, and the number of such pairs grows with the square of the sets.
+So a band has one more MinHash value for every fivefold of sets, which keeps the chance candidates per set about
+level, and there are as many bands as the wanted recall then takes. Bands pick their values from small pools
+(Christiani, "Fast Locality-Sensitive Hashing Frameworks for Approximate Near Neighbor Search", 2019), so more bands
+cost no more hashing of items. No set is ever held in one row, and no bucket is capped.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup, tiled_join, union_all
-from reelmill.operators.ordered import running_total
+from reelmill.operators.joins import lookup, tiled_join
 from reelmill.storage.scratch import materialize, materialize_measured
 
-# A bucket is split if its pairs outnumber the entries that splitting makes by this factor.
-SPLIT_FACTOR = 4
-MAX_BUCKET_ITEMS = 4
-# A set with more items than this is ordered in chunks.
-LARGE_SET = 10_000
+MISS_RATE = 0.005
+# About the most that unrelated sets are alike, and how many that were all so alike could share a bucket.
+CHANCE_SIMILARITY = 0.2
+CHANCE_NEIGHBOURS = 25
+POOL_HASHES = 64
 # The 64-bit words of the bitmap that summarises a set.
 BITMAP_WORDS = 8
 
 
-def similar_pairs(
-    members: DataFrame, threshold: Fraction, min_size: int, split_factor: float = SPLIT_FACTOR
-) -> DataFrame:
-    """All pairs of owners `a` < `b` whose sets have a Jaccard `similarity` of at least `threshold`.
+def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int, miss_rate: float = MISS_RATE) -> DataFrame:
+    """The pairs of owners `a` < `b` whose sets have a Jaccard `similarity` of at least `threshold`.
 
     `members` has rows of `owner` and `item`; owners of fewer than `min_size` distinct items are left out.
     `shared` is the number of items in both sets. Items are compared by their 64-bit hashes, and owners of the
     same set as one.
+
+    No pair is false. Independent bands would overlook one right at the threshold with `miss_rate`; as they share
+    their pools, it is a few times that. More similar pairs are overlooked far less often.
     """
     members = materialize(members.withColumn("item", F.xxhash64("item")).distinct(), "members")
-    owners = materialize(_owners_by_set(members, min_size), "owners")
-    # Buckets can't be keyed by more items than every similar pair is sure to share.
-    max_depth = min(MAX_BUCKET_ITEMS, math.ceil(_share_of_smaller(threshold) * min_size))
-    fronts = materialize(_fronts(members, owners, threshold, max_depth), "fronts")
-    candidates = _candidates(union_all(_buckets(fronts, threshold, max_depth, split_factor)), threshold)
-    similar_sets = _verified(_with_close_bitmaps(candidates, owners, threshold), members, threshold)
-    return _owner_pairs(materialize(similar_sets, "similar"), owners)
+    owners, found = materialize_measured(_owners_by_set(members, min_size), "owners", owners=F.count("*"))
+    band_size = math.ceil(math.log(found["owners"] / CHANCE_NEIGHBOURS + 2, 1 / CHANCE_SIMILARITY))
+    bands = math.ceil(-math.log(miss_rate) / threshold**band_size)
+    entries = _band_entries(lookup(members, owners.where("owner = set_id"), ["owner"]), band_size, bands)
+    candidates = _with_close_bitmaps(_candidates(entries, threshold), owners, threshold)
+    return _owner_pairs(materialize(_verified(candidates, members, threshold), "similar"), owners)
 
 
 def _share_of_smaller(threshold: Fraction) -> Fraction:
@@ -56,11 +55,6 @@ def _reaches(amount: Column, share: Fraction, whole: Column) -> Column:
     return amount * share.denominator >= whole * share.numerator
 
 
-def _most_shared() -> Column:
-    """How many items a set can share with a partner, if its `depth`-th shared item stands at `place`."""
-    return F.expr("size - place + depth")
-
-
 def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
     """Each `owner` with `size` and `bitmap`. `set_id` is the smallest of the `twins` with its fingerprint."""
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
@@ -75,61 +69,36 @@ def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
     return lookup(sized, sets, ["size", "fingerprint"]).drop("fingerprint")
 
 
-def _fronts(members: DataFrame, owners: DataFrame, threshold: Fraction, max_depth: int) -> DataFrame:
-    """The `place` in its set of each item that can be one of the first `max_depth` which a pair shares."""
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    items = lookup(lookup(members, owners.where("owner = set_id"), ["owner"]), frequencies, ["item"])
-    rarity = F.expr("frequency * 64 + pmod(item, 64)")
-    chunk = F.when(F.col("size") > LARGE_SET, rarity).otherwise(0)
+def _band_entries(items: DataFrame, band_size: int, bands: int) -> DataFrame:
+    """Each set's `bucket` in every band: a hash of one MinHash value from each of `band_size` pools."""
+    minima = ", ".join(f"min(hash({number}, pool, item))" for number in range(POOL_HASHES))
+    signatures = (
+        items.withColumn("pool", F.explode(F.lit(list(range(band_size)))))
+        .groupBy("set_id", "size", "pool")
+        .agg(F.expr(f"array({minima}) AS minima"))
+        .groupBy("set_id", "size")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(pool, minima))).minima) AS pools"))
+    )
+    picks = (f"pools[{pool * POOL_HASHES} + pmod(hash(band, {pool}), {POOL_HASHES})]" for pool in range(band_size))
+    # A signature makes hundreds of entries, so signatures are spread over more tasks than their bytes suggest.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        running_total(items, ["set_id"], chunk, [rarity, "item"], F.lit(1))
-        .withColumns({"place": F.col("before") + 1, "depth": F.lit(max_depth)})
-        .where((F.col("frequency") > 1) & _reaches(_most_shared(), threshold, F.col("size")))
-        .select("set_id", "size", "place", "item")
+        materialize(signatures, "signatures")
+        .repartition(tasks, "set_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .selectExpr("set_id", "size", f"xxhash64(band, {', '.join(picks)}) AS bucket")
     )
 
 
-def _buckets(fronts: DataFrame, threshold: Fraction, max_depth: int, split_factor: float) -> Iterator[DataFrame]:
-    """Depth by depth, the entries of the buckets that are not worth splitting further."""
-    following = fronts.selectExpr("set_id", "place AS next_place", "item AS next_item")
-    entries = fronts.withColumnRenamed("item", "bucket")
-    for depth in range(1, max_depth + 1):
-        entries = (
-            entries.withColumn("depth", F.lit(depth))
-            .withColumn("most_shared", _most_shared())
-            .where(_reaches(F.col("most_shared"), threshold, F.col("size")))
-            .withColumn("as_smaller", _reaches(F.col("most_shared"), _share_of_smaller(threshold), F.col("size")))
-        )
-        smaller_sets = F.count_if("as_smaller")
-        pairs = smaller_sets.cast("double") * (F.count("*") - 1)
-        new_entries = F.sum(F.col("most_shared") - F.col("size") * float(threshold) + 1)
-        costs = entries.groupBy("bucket").agg(
-            smaller_sets.alias("smaller_sets"),
-            (pairs > 0).alias("has_pairs"),
-            ((pairs > split_factor * new_entries) & F.lit(depth < max_depth)).alias("crowded"),
-        )
-        entries, state = materialize_measured(
-            lookup(entries, costs.where("has_pairs"), ["bucket"]), "buckets", crowded=F.count_if("crowded")
-        )
-        yield entries.where("NOT crowded")
-        if not state["crowded"]:
-            return
-        entries = (
-            lookup(entries.where("crowded"), following, ["set_id"])
-            .where("next_place > place")
-            .selectExpr("set_id", "size", "next_place AS place", "xxhash64(bucket, next_item) AS bucket")
-        )
-
-
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets in one bucket that have enough items left to be similar, the smaller set as `a`."""
-    bucket = ["bucket", "smaller_sets"]
-    smaller = entries.where("as_smaller").selectExpr(*bucket, "set_id a", "size size_a", "most_shared most_a")
-    larger = entries.selectExpr(*bucket, "set_id b", "size size_b", "most_shared most_b")
+    """The pairs of sets in one bucket whose sizes are close enough to be similar, the smaller set as `a`."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = materialize(lookup(entries, buckets.hint("shuffle_hash"), ["bucket"]), "buckets")
+    smaller, larger = (shared.selectExpr("bucket", "sets", f"set_id {side}", f"size size_{side}") for side in "ab")
     return (
-        tiled_join(smaller, larger, "bucket", left_rows="smaller_sets", spread="a")
+        tiled_join(smaller, larger, "bucket", left_rows="sets", spread="a")
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(_reaches(F.least("most_a", "most_b"), threshold / (1 + threshold), F.expr("size_a + size_b")))
+        .where(_reaches(F.col("size_a"), threshold, F.col("size_b")))
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )

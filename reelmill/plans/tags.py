@@ -78,7 +78,7 @@ def frequent_tag_sets(posts: DataFrame) -> DataFrame:
 
 
 def similar_creators(posts: DataFrame) -> DataFrame:
-    """Every pair of authors whose sets of tags are similar; none is missed."""
+    """The pairs of authors whose sets of tags are similar; one in fifty of the barely similar may be missed."""
     pairs = similar_pairs(tag_uses(posts, "yt_user").dropna().toDF("owner", "item"), SIMILAR_FROM, SIMILAR_MIN_TAGS)
     return pairs.withColumnsRenamed({"a": "user_a", "b": "user_b", "shared": "shared_tags"})
 

@@ -171,11 +171,9 @@ def test_frequent_sets_equal_counting_every_subset(table):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "min_size", "split_factor"),
-    [(Fraction(1, 2), 6, 0), (Fraction(1, 2), 6, 1), (Fraction(1, 2), 1, 0), (Fraction(7, 10), 3, 1000)],
+    ("threshold", "min_size"), [(Fraction(1, 2), 6), (Fraction(1, 2), 1), (Fraction(7, 10), 3)]
 )
-def test_similar_pairs_equal_comparing_everyone(table, monkeypatch, threshold, min_size, split_factor):
-    monkeypatch.setattr(similarity, "LARGE_SET", 12)
+def test_similar_pairs_equal_comparing_everyone(table, threshold, min_size):
     rng = random.Random(0)
     sets = {}
     for number in range(90):
@@ -189,4 +187,13 @@ def test_similar_pairs_equal_comparing_everyone(table, monkeypatch, threshold, m
     members = [(owner, str(item)) for owner, items in sets.items() for item in items]
     rows = table("owner string, item string", *members, *members[:50])
     assert len(expected) > 20
-    assert_rows(similarity.similar_pairs(rows, threshold, min_size, split_factor), expected)
+    assert_rows(similarity.similar_pairs(rows, threshold, min_size, miss_rate=1e-9), expected)
+
+
+def test_few_pairs_are_missed_even_right_at_the_threshold(spark):
+    members = spark.range(2_000).selectExpr(
+        "id AS owner", "explode(sequence(id div 2 * 100 + id % 2 * 5, id div 2 * 100 + id % 2 * 5 + 14)) AS item"
+    )
+    pairs = similarity.similar_pairs(members, Fraction(1, 2), 10).collect()
+    assert all((pair.b - pair.a, pair.similarity) == (1, 0.5) for pair in pairs)
+    assert len(pairs) >= 970
