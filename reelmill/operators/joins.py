@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A key is hot if it has more than one in this many rows, so there are at most this many hot keys.
 MOST_HOT_KEYS = 100
+# The tasks' sketches are merged in this many groups, so that no reducer gets them all.
+MERGE_GROUPS = 64
 SALTS = 1_024
 TILE_ROWS = 256
 COPIES_PER_BLOCK = 1_000
@@ -37,8 +40,13 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
     A join whose two sides use the same expression is right whichever keys it names.
     """
     key = f"xxhash64({', '.join(keys)})"
-    commonest, size = rows.selectExpr(f"approx_top_k({key}, {MOST_HOT_KEYS}, {2 * MOST_HOT_KEYS})", "count(*)").first()
-    hot_keys = ", ".join(str(hashed) for hashed, count in commonest if count * MOST_HOT_KEYS > size)
+    sketch = F.expr(f"approx_top_k({key}, {MOST_HOT_KEYS}, {2 * MOST_HOT_KEYS})")
+    groups = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    counts, size = Counter(), 0
+    for _, commonest, group_size in groups.agg(sketch, F.count("*")).collect():
+        counts.update(dict(commonest))
+        size += group_size
+    hot_keys = ", ".join(str(hashed) for hashed, count in counts.items() if count * MOST_HOT_KEYS > size)
     return f"if({key} IN ({hot_keys}), {SALTS}, 1)" if hot_keys else "1"
 
 
