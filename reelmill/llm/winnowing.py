@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,22 +18,33 @@ from pyspark.sql import functions as F
 from reelmill.llm.corpus import whole_text
 from reelmill.llm.hashing import gram_hashes, window_minima
 from reelmill.llm.ragged import Ragged
-from reelmill.llm.tasks import Columns, chunks, map_partitions
+from reelmill.llm.tasks import CHUNK_BYTES, Columns, chunks, map_partitions
 
 GRAM = 16
 WINDOW = 25
 FINGERPRINT = "struct<hashes: array<bigint>, positions: array<int>>"
-# Each code point becomes several 64-bit numbers, so less text than usual fits the processor's cache.
-WINNOW_BYTES = 48 << 10
+# A code point becomes a dozen 64-bit numbers, so only about this many are worked on at once, even of one text.
+SEGMENT = 48 << 10
 
 
 def winnow(texts: pa.Array, gram: int, window: int) -> pa.StructArray:
-    """The `FINGERPRINT` of each text."""
-    hashes = gram_hashes(Ragged.code_points(texts), gram)
-    positions = window_minima(hashes, window).without_runs()
-    chosen = positions.holding(hashes.values[positions.spread(hashes.starts) + positions.values])
-    fields = [chosen.to_arrow(), positions.to_arrow().cast(pa.list_(pa.int32()))]
-    return pa.StructArray.from_arrays(fields, ["hashes", "positions"])
+    """The `FINGERPRINT` of each text. A long one is taken in segments that overlap so that each window is in one."""
+    points, overlap = Ragged.code_points(texts), gram + window - 2
+    segments = Ragged.counting(np.maximum(points.lengths - overlap - 1, 0) // SEGMENT + 1)
+    offsets = segments.values * SEGMENT
+    starts = segments.spread(points.starts) + offsets
+    sizes = np.minimum(segments.spread(points.ends) - starts, SEGMENT + overlap)
+    chosen, places, counts = [], [], []
+    for part in chunks(sizes, SEGMENT):
+        contents = [points.values[start : start + size] for start, size in zip(starts[part], sizes[part], strict=True)]
+        hashes = gram_hashes(Ragged.of(np.concatenate(contents), sizes[part]), gram)
+        minima = window_minima(hashes, window).without_runs()
+        chosen.append(hashes.values[minima.spread(hashes.starts) + minima.values])
+        places.append(minima.spread(offsets[part]) + minima.values)
+        counts.append(minima.lengths)
+    positions = Ragged.of(np.concatenate(places, dtype=np.int32), segments.holding(np.concatenate(counts)).sums(int))
+    fields = (rows.where(positions.opens_run()) for rows in (positions.holding(np.concatenate(chosen)), positions))
+    return pa.StructArray.from_arrays([rows.to_arrow() for rows in fields], ["hashes", "positions"])
 
 
 def fingerprint_columns(rows: DataFrame, names: Sequence[str], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -47,7 +59,7 @@ def fingerprint_columns(rows: DataFrame, names: Sequence[str], gram: int = GRAM,
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             sizes = sum(pc.binary_length(batch[name]).to_numpy() // len(names) for name in names)
-            for chunk in (batch[part] for part in chunks(sizes, WINNOW_BYTES)):
+            for chunk in (batch[part] for part in chunks(sizes, CHUNK_BYTES)):
                 columns = zip(chunk.column_names, chunk.columns, strict=True)
                 yield [winnow(column, gram, window) if name in names else column for name, column in columns]
 

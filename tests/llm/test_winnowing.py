@@ -25,6 +25,13 @@ def test_odd_rows_get_the_fingerprints_of_the_definition(documents):
     assert_rows(result, [(doc_id, *window_by_window(text or "", 4, 6)) for doc_id, text in rows])
 
 
+def test_segments_change_no_fingerprint(monkeypatch):
+    monkeypatch.setattr(winnowing, "SEGMENT", 5)
+    texts = [Writer(0).text(20)[:length] for length in range(40)]
+    found = winnowing.winnow(pa.array(texts), gram=3, window=4).to_pylist()
+    assert [tuple(fields.values()) for fields in found] == [window_by_window(text, 3, 4) for text in texts]
+
+
 def test_a_shared_stretch_of_the_guaranteed_length_is_always_found_at_its_place(table):
     writer, length = Writer(0), winnowing.GRAM + winnowing.WINDOW - 1
     rows = []
