@@ -21,7 +21,7 @@ from reelmill.llm.corpus import attach, identified_texts, read_documents, whole_
 from reelmill.llm.hashing import Words, gram_hashes, minhash_groups, window_minima
 from reelmill.llm.linking import Similarity, colliding, digests, link_similar, representatives
 from reelmill.llm.ragged import Ragged
-from reelmill.llm.tasks import Columns, as_bytes, map_texts, store
+from reelmill.llm.tasks import Columns, as_bytes, map_texts, store, store_outcome
 from reelmill.operators.joins import lookup
 
 MIN_WORDS = 50
@@ -192,8 +192,10 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    spans = similar_paragraphs(docs, similarity, min_words).unionByName(verbatim_runs(docs, min_words))
-    spans = store(spans.groupBy("doc_id").agg(F.collect_set(F.struct("first", "after")).alias("spans")), "spans")
+    similar = store_outcome(docs.sparkSession, lambda: similar_paragraphs(docs, similarity, min_words), "paragraphs")
+    verbatim = store_outcome(docs.sparkSession, lambda: verbatim_runs(docs, min_words), "verbatim")
+    spans = similar.unionByName(verbatim).groupBy("doc_id")
+    spans = spans.agg(F.collect_set(F.struct("first", "after")).alias("spans"))
     kept = docs.drop("cuts")
     others = F.struct(*(F.col(f"`{name}`") for name in kept.columns if name != "text")).alias("others")
     rows = attach(kept.select("doc_id", others, whole_text().alias("text")), spans, "left")

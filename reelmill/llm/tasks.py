@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.storage import folders
-from reelmill.storage.scratch import materialize_measured, shared_folder, unique_name
+from reelmill.storage.scratch import ScratchFolder, materialize_measured, scratch_scope, shared_folder, unique_name
 
 # The columns of some result rows, in order: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[Any]
@@ -107,21 +108,33 @@ def text_function(work: Callable[[pa.Array], Columns], result: str) -> Callable[
     return F.arrow_udf(run, fields)
 
 
-def store_measured(rows: DataFrame, purpose: str, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write `rows` to the shared folder, take the aggregates `totals`, and free the shuffle files that made them.
-
-    Shuffles of text are as large as the corpus, and would otherwise pile up until the next garbage collection.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Shuffles of text are as large as the corpus, and would otherwise pile up until the next garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize_measured(rows, purpose, **totals)
+        yield
     finally:
         if before != "true":
-            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def store_measured(rows: DataFrame, purpose: str, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write `rows` to the shared folder, take the aggregates `totals`, and free the shuffle files that made them."""
+    with _freeing_shuffle_files(rows.sparkSession):
+        return materialize_measured(rows, purpose, **totals)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """`store_measured` without totals."""
     return store_measured(rows, purpose)[0]
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what `steps` returns, and then remove all that it has stored on the way."""
+    outcome = ScratchFolder(spark, purpose)
+    with scratch_scope():
+        rows = steps()
+        with _freeing_shuffle_files(spark):
+            return outcome.write(rows)[0]
