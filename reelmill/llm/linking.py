@@ -33,7 +33,7 @@ from reelmill.operators.joins import lookup
 
 # A block has about this much text. A short text counts as `LEAST_WEIGHT` bytes, which bounds their number too.
 BLOCK_BYTES = 1 << 20
-LEAST_WEIGHT = 2 << 10
+LEAST_WEIGHT = 6 << 10
 SHINGLES_PER_PRODUCT = 4_096
 LINKS_PER_BATCH = 50_000
 
