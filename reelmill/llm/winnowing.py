@@ -21,7 +21,7 @@ from reelmill.llm.ragged import Ragged
 from reelmill.llm.tasks import CHUNK_BYTES, Columns, chunks, map_partitions
 
 GRAM = 16
-WINDOW = 25
+WINDOW = 49
 FINGERPRINT = "struct<hashes: array<bigint>, positions: array<int>>"
 # A code point becomes a dozen 64-bit numbers, so only about this many are worked on at once, even of one text.
 SEGMENT = 48 << 10
@@ -72,6 +72,16 @@ def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDO
     return fingerprint_columns(docs.select("doc_id", F.col("text").alias("fingerprint")), ["fingerprint"], gram, window)
 
 
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint for reports: the leading 32 bits of each hash in hex, a colon and its position."""
+    entries = F.zip_with(
+        fingerprint["hashes"],
+        fingerprint["positions"],
+        lambda value, position: F.concat_ws(":", F.hex(F.shiftright(value, 31)), position.cast("string")),
+    )
+    return F.array_join(entries, " ")
+
+
 def likeness(one: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints' hashes; 1 if both are empty."""
     shared = F.size(F.array_intersect(one["hashes"], other["hashes"]))

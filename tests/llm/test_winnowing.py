@@ -43,6 +43,12 @@ def test_a_shared_stretch_of_the_guaranteed_length_is_always_found_at_its_place(
         assert found and all(position - 70 == other_position - shift for position, other_position in found)
 
 
+def test_a_fingerprint_is_written_as_hashes_with_their_positions(documents):
+    prints = winnowing.fingerprint_documents(documents([(1, "a rose is a rose"), (2, None)]), gram=3, window=4)
+    written = (f"{value >> 31:X}:{at}" for value, at in zip(*window_by_window("a rose is a rose", 3, 4), strict=True))
+    assert_rows(prints.select(winnowing.as_text(F.col("fingerprint"))), [(" ".join(written),), ("",)])
+
+
 def test_likeness_runs_from_unrelated_to_equal(table):
     writer = Writer(0)
     text, other = writer.text(2_000), writer.text(2_000, "east")
