@@ -6,6 +6,8 @@ columns of the documents. `sf_dir` is the data folder, where the quality filter
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from reelmill.llm.near_copies import drop_near_copies
 from reelmill.llm.packing import packed_pieces
 from reelmill.llm.passages import remove_repeated_passages
 from reelmill.llm.quality import fit_on_training_labels, keep_good
-from reelmill.llm.tasks import store
+from reelmill.llm.tasks import store_outcome
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each hands its result on as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
