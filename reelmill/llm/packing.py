@@ -157,23 +157,20 @@ def pack_sequences(
     return map_partitions(ordered, pack, SEQUENCES)
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """One row per piece of `pack_sequences`, with the CRC-32 of the ids that really lie at its place."""
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of `pack_sequences`, with the `ids` that lie at its place and their CRC-32."""
     width = ID_TYPE.itemsize
-    checksum = f"crc32(substring(ids, {width} * piece.offset + 1, {width} * piece.length))"
-    pieces = sequences.selectExpr(
-        "sequence_id", f"inline(transform(pieces, piece -> struct(piece, {checksum} AS ids_crc32)))"
-    )
-    return pieces.select(
-        "piece.doc_id", "piece.start", "piece.length", "ids_crc32", "piece.doc_tokens", "sequence_id", "piece.offset"
-    )
+    ids = f"substring(ids, {width} * piece.offset + 1, {width} * piece.length)"
+    pieces = sequences.selectExpr("sequence_id", f"inline(transform(pieces, piece -> struct(piece, {ids} AS ids)))")
+    flat = pieces.select("piece.*", "sequence_id", "ids", F.crc32("ids").alias("ids_crc32"))
+    return flat.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of `docs` in sequences of 2,048 ids of the 50k byte-level vocabulary, with 1 as the end id."""
-    return piece_checksums(pack_sequences(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1))
+    return sequence_pieces(pack_sequences(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1))
 
 
 def run_harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(read_documents(spark, data_dir))
+    return packed_pieces(read_documents(spark, data_dir)).drop("ids")

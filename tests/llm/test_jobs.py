@@ -100,4 +100,6 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, samp
         left = {doc_id: text for doc_id, text in (left | change).items() if text}
         assert docs.dtypes == corpus.read_documents(spark, sample_dir).dtypes
         assert_rows(docs, [(doc_id, text, "en", "web", len(text)) for doc_id, text in left.items()])
-    assert set(rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir), "doc_id")) == {(0,), (1,), (2,), (6,)}
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).collect()
+    assert {piece.doc_id for piece in packed} == {0, 1, 2, 6}
+    assert all(len(piece.ids) == 4 * piece.length for piece in packed)
