@@ -44,7 +44,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens; one row per piece."""
+    """Pack the documents into sequences of 2,048 tokens; one row per piece, with its place and its ids."""
     return packed_pieces(docs)
 
 
