@@ -60,13 +60,13 @@ def test_a_large_group_and_its_far_relatives_need_no_tiles(table, monkeypatch):
     texts = [original, *(writer.edited(original, 20 if item % 3 == 0 else 2) for item in range(1, 1_500))]
 
     def counting(seated, *others, **named):
-        seats.append(seated.count())
+        seats.append(seated.where("item != head").count())
         return compare(seated, *others, **named)
 
     monkeypatch.setattr(linking, "_compare_blocks", counting)
     result = linked_in_one_bucket(table(ITEMS, *enumerate(texts)), block_bytes=64 << 10)
     assert_rows(result, [(item, 0) for item in range(1, 1_500) if item % 3])
-    assert sum(seats) < 1_600
+    assert seats == [1_499, 0]
 
 
 def test_far_fewer_hashes_than_tables_reach_the_wanted_recall():
