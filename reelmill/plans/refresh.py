@@ -50,11 +50,11 @@ def creator_candidates(watchlist: DataFrame, responses: DataFrame, stored: DataF
     that is older than the one which the table has for its handle is no candidate.
     """
     answered = last_row(channel_answers(responses).drop("description"), ["handle", "run_date"], "seen")
-    finds = last_row(answered.where("channel_id IS NOT NULL"), ["handle"], "seen")
+    sightings = union_all([answered.where("channel_id IS NOT NULL"), stored.selectExpr("handle", "last_seen AS seen")])
     candidates = (
-        finds.join(active_handles(watchlist), "handle")
-        .join(stored.select("handle", "last_seen"), "handle", "left")
-        .where("seen >= coalesce(last_seen, seen)")
+        last_row(sightings, ["handle"], F.struct("seen", F.isnotnull("channel_id")))
+        .where("channel_id IS NOT NULL")
+        .join(active_handles(watchlist), "handle")
         .selectExpr("handle", "channel_id", "title", "seen.time AS loaded_at", "seen AS last_seen")
     )
     claims = union_all(

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders whose completeness is known without a _SUCCESS file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as its methods take it."""

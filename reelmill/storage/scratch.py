@@ -77,7 +77,7 @@ class ScratchFolder:
         observation = Observation()
         if totals:
             rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-        rows.write.parquet(self.path)
+        rows.write.options(**folders.UNMARKED).parquet(self.path)
         self._file_system.deleteOnExit(self._location)
         return self._spark.read.schema(rows.schema).parquet(self.path), observation.get if totals else {}
 

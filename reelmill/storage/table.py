@@ -224,7 +224,7 @@ class Table:
         parts = {f"{column}_part": _part(column, write.parts) for column in self.lookups if write.parts > 1}
         if parts:
             rows = rows.withColumns(parts).hint("rebalance", *parts).sortWithinPartitions(*parts, *self.key)
-        rows.write.parquet(self._path(write), partitionBy=list(parts))
+        rows.write.options(**folders.UNMARKED).parquet(self._path(write), partitionBy=list(parts))
         if parts and not self._size(write):
             # Without rows there is no file, and the catalog's view would find no columns.
             first = "/".join(f"{name}=0" for name in parts)
