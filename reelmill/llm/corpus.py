@@ -53,9 +53,13 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).where("doc_id IS NOT NULL")
 
 
-def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join narrow `findings`, one row per document at most, to the documents without sorting their texts."""
-    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+def attach(docs: DataFrame, findings: DataFrame, how: str = "inner", *, few: bool = False) -> DataFrame:
+    """Join narrow `findings`, one row per document at most, to the documents without sorting their texts.
+
+    The texts stay where they are if the findings were measured to be `few`, or at any size if `docs` is a table
+    bucketed by `doc_id`. Otherwise they are shuffled by id.
+    """
+    return docs.join(findings.hint("broadcast" if few else "shuffle_hash"), "doc_id", how)
 
 
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ once-seen filter, and those that were set already in the twice-seen filter. Only
 second can be a repeat. These suspects are counted by their full text, so a false suspicion costs time, not a line.
 
 All bits of a hash lie in one 64-bit word, and a filter is a table of its words. It grows with the corpus, so it
-never fills up, and it is broadcast only while it is small.
+never fills up, and it is broadcast only while it is small. So are the numbers of the suspected lines. Where they are
+too many, they meet their documents in a join by id, which moves no text if the corpus is bucketed by `doc_id`.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions.totals import total
 from reelmill.llm.corpus import attach, identified_texts, read_documents
-from reelmill.llm.tasks import Columns, as_bytes, map_partitions, map_texts, store, store_measured
+from reelmill.llm.tasks import Columns, as_bytes, map_partitions, map_texts, store_measured
 from reelmill.operators.joins import lookup
 
 # With these, about one unique line in a thousand is suspected.
 LINES_PER_WORD = 2
 BITS_PER_HASH = 4
 MOST_BROADCAST_WORDS = 500_000
+# About 60 MB if each of these lines is in a document of its own.
+MOST_BROADCAST_LINES = 1_000_000
 FILTER_WORDS = "word bigint, once bigint, twice bigint"
 LINE_CHUNK_BYTES = 4 << 20
 
@@ -144,7 +148,10 @@ def remove_shared_lines(
         raise ValueError("a shared line needs at least two documents")
     keeper = {"first": F.min, "last": F.max}[keep]("doc_id").alias("keeper")
     docs = identified_texts(docs)
-    suspects = attach(docs, store(suspected_lines(docs, min_chars), "suspected_lines"))
+    suspected, found = store_measured(suspected_lines(docs, min_chars), "suspected_lines", lines=total(F.size("lines")))
+    # Only suspects are dropped, so this bounds the dropped lines too.
+    few = found["lines"] <= MOST_BROADCAST_LINES
+    suspects = attach(docs, suspected, few=few)
     keys = map_texts(suspects, _suspect_keys, "doc_id bigint, key binary, lines array<int>", LINE_CHUNK_BYTES)
     # Spark would infer this filter for only one of the two uses, and then compute the keys for each.
     holders = keys.where("doc_id IS NOT NULL").distinct()
@@ -152,7 +159,7 @@ def remove_shared_lines(
     losers = lookup(holders, shared.where(F.col("documents") >= min_documents), ["key"]).where("doc_id != keeper")
     dropped = losers.groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("lines"))
     result = "doc_id bigint, text string, n_lines bigint, n_dropped bigint"
-    return map_texts(attach(docs, dropped, "left"), _without_lines, result, LINE_CHUNK_BYTES)
+    return map_texts(attach(docs, dropped, "left", few=few), _without_lines, result, LINE_CHUNK_BYTES)
 
 
 def run_shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,10 @@ def counted_in_python(rows, choose):
         yield doc_id, "\n".join(kept), len(own), len(own) - len(kept)
 
 
-@pytest.mark.parametrize(("keep", "choose", "broadcast_words"), [("first", min, 0), ("last", max, 10**6)])
-def test_shared_lines_stay_in_one_document(documents, monkeypatch, settings, keep, choose, broadcast_words):
-    monkeypatch.setattr(lines, "MOST_BROADCAST_WORDS", broadcast_words)
+@pytest.mark.parametrize(("keep", "choose", "most_broadcast"), [("first", min, 0), ("last", max, 10**6)])
+def test_shared_lines_stay_in_one_document(documents, monkeypatch, settings, keep, choose, most_broadcast):
+    monkeypatch.setattr(lines, "MOST_BROADCAST_WORDS", most_broadcast)
+    monkeypatch.setattr(lines, "MOST_BROADCAST_LINES", most_broadcast)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     writer = Writer(0)
     shared = [FOOTER, f"\t {FOOTER.upper()}\r", f" {FOOTER}", "é" * 39, "é" * 40, "É" * 40, " " * 50, ""]
