@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns of the documents. `sf_dir` is the data folder, where the quality filter finds its labels.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. Decisions rest on `doc_id`
+and `text` alone: further columns pass through whatever their names, and so do the nulls in them.
 """
 
 from __future__ import annotations
@@ -18,33 +21,51 @@ from reelmill.llm.packing import packed_pieces
 from reelmill.llm.passages import remove_repeated_passages
 from reelmill.llm.quality import fit_on_training_labels, keep_good
 from reelmill.llm.tasks import store_outcome
+from reelmill.storage.scratch import unique_name
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Each row is judged alone, also a repeated one and one without an id. A null text is judged as an empty one.
+    """
     return keep_good(docs, fit_on_training_labels(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ in blanks at most."""
+    """Keep one of the documents whose texts differ in blanks at most: the longest, and of those the first by id.
+
+    Null, empty and blank texts are copies of each other. A repeated row stays once. Rows without an id go.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80 percent of their five-word shingles."""
+    """Keep the first by id of each group of documents linked by 80 percent of their five-word shingles.
+
+    Null, empty and blank texts are linked with nothing and stay. A repeated row stays once. Rows without an id go.
+    """
     return drop_near_copies(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, and drop the documents of which nothing is left."""
-    cleaned = remove_repeated_passages(docs)
-    untouched = F.size("cuts") == 0
+    """Cut out the passages that an earlier document has, and drop the documents of which nothing is left.
+
+    `n_chars` is counted anew where a text was cut. A null text stays as an empty one, and texts that were empty or
+    blank before stay too. Repeated rows all get the same cuts. Rows without an id stay as they are.
+    """
+    cuts = unique_name("cuts")
+    cleaned = remove_repeated_passages(docs, cuts=cuts)
+    untouched = F.size(cuts) == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop("cuts")
+    return cleaned.where(untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop(cuts)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens; one row per piece, with its place and its ids."""
+    """Pack the documents into sequences of 2,048 tokens; one row per piece, with its place and its ids.
+
+    A null or empty text is the end id alone. Every row is packed, also a repeated one and one without an id.
+    """
     return packed_pieces(docs)
 
 

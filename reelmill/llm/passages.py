@@ -14,7 +14,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import attach, identified_texts, read_documents, whole_text
@@ -177,14 +177,19 @@ def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> Columns:
     return contents, cuts
 
 
+def _column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def remove_repeated_passages(
-    docs: DataFrame, similarity: Similarity = Similarity(), min_words: int = MIN_WORDS
+    docs: DataFrame, similarity: Similarity = Similarity(), min_words: int = MIN_WORDS, cuts: str = "cuts"
 ) -> DataFrame:
     """All rows and columns of `docs`, with `similar_paragraphs` and `verbatim_runs` cut out of `text`.
 
     A passage stays in the document with the smallest id that has it, as often as it occurs there. Words are
-    compared with A to Z in lower case and whatever blanks lie between them. The column `cuts`, which replaces any
-    of that name, has the `start` and `length` of each cut in code points of the original text.
+    compared with A to Z in lower case and whatever blanks lie between them. The column that `cuts` names, which
+    replaces any of that name, has the `start` and `length` of each cut in code points of the original text.
 
     A null text comes out empty, and so does a text that is repeated in full. Texts with fewer than `min_words`
     words never change. Repeated rows are one document, and each gets the same result. Rows without an id stay as
@@ -196,12 +201,12 @@ def remove_repeated_passages(
     verbatim = store_outcome(docs.sparkSession, lambda: verbatim_runs(docs, min_words), "verbatim")
     spans = similar.unionByName(verbatim).groupBy("doc_id")
     spans = spans.agg(F.collect_set(F.struct("first", "after")).alias("spans"))
-    kept = docs.drop("cuts")
-    others = F.struct(*(F.col(f"`{name}`") for name in kept.columns if name != "text")).alias("others")
+    kept = docs.drop(cuts)
+    others = F.struct(*(_column(name) for name in kept.columns if name != "text")).alias("others")
     rows = attach(kept.select("doc_id", others, whole_text().alias("text")), spans, "left")
     result = f"{rows.select('others').schema.toNullable().toDDL()}, {CUT_TEXT}"
     cut = map_texts(rows, lambda chunk: (chunk["others"], *_cut_spans(chunk["text"], chunk["spans"])), result)
-    return cut.select("others.*", "text", "cuts").select(*(f"`{name}`" for name in kept.columns), "cuts")
+    return cut.select("others.*", "text", F.col("cuts").alias(cuts)).select(*map(_column, [*kept.columns, cuts]))
 
 
 def run_repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
