@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.totals import total
-from reelmill.operators.joins import lookup, union_all
+from reelmill.operators.joins import lookup, salts_per_key, union_all
 from reelmill.operators.ranking import first_rows
 from reelmill.storage.scratch import LoopState, materialize_measured
 
@@ -131,24 +131,37 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def outgoing_edges(edges: DataFrame, tasks: int) -> tuple[DataFrame, Column]:
+    """The edges as (`node`, `target`, `degree`, `salt`), partitioned by node and salt; and each node's salts.
+
+    Most nodes have one salt. A hub has many, so that its edges spread over all tasks.
+    """
+    edges = edges.withColumnRenamed("source", "node")
+    salts = F.expr(salts_per_key(edges, ["node"]))
+    every_salt = F.sequence(F.lit(0), salts - 1)
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree")).withColumn("salt", F.explode(every_salt))
+    outgoing = edges.withColumn("salt", F.pmod(F.hash("target"), salts)).join(degrees, ["node", "salt"])
+    return outgoing.repartition(tasks, "node", "salt").sortWithinPartitions("node", "salt"), every_salt
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node` with its PageRank `score`, for distinct edges (source, target) between the nodes.
 
     A node without edges spreads its score over all nodes. That share and the random jump are the same for
     every node, so they travel as one number, and an iteration writes only what nodes receive over edges.
-    The edges are partitioned by source once; popular targets are summed in the map tasks.
+    The edges are partitioned once, with hubs split; popular targets are summed in the map tasks.
     """
     size = max(nodes.count(), 1)
-    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
-    outgoing = edges.join(degrees, "source").withColumnRenamed("source", "node")
     tasks = min(size // MIN_NODES_PER_TASK + 1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    outgoing = outgoing.repartition(tasks, "node").sortWithinPartitions("node").persist()
+    outgoing, every_salt = outgoing_edges(edges, tasks)
+    outgoing.persist()
     received = nodes.select("node", F.lit(0.0).alias("received"))
     score = F.lit(1.0 / size)
     loop = LoopState("ranks")
     try:
         for _ in range(iterations):
-            sent = outgoing.join(received, "node", "left").groupBy(F.col("target").alias("node"))
+            senders = received.withColumn("salt", F.explode(every_salt))
+            sent = outgoing.join(senders, ["node", "salt"], "left").groupBy(F.col("target").alias("node"))
             received, sums = loop.advance(
                 sent.agg(F.sum(score / F.col("degree")).alias("received")), linked=total("received")
             )

@@ -95,3 +95,11 @@ def test_page_rank_equals_the_power_method(table):
     nodes = table("node int", *((node,) for node in range(40)))
     result = graphs.page_rank(nodes, table("source int, target int", *edges), iterations=7, damping=0.85)
     assert_rows(result, enumerate(scores.tolist()))
+
+
+def test_the_edges_of_a_hub_spread_over_all_tasks_and_keep_its_whole_degree(spark):
+    edges = spark.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS source", "id AS target")
+    outgoing, _ = graphs.outgoing_edges(edges, tasks=10)
+    placed = outgoing.selectExpr("node", "degree", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 30_000 and placed.task.value_counts().max() < 4_000
+    assert set(placed.degree[placed.node == -1]) == {10_000} and set(placed.degree[placed.node != -1]) == {1}
