@@ -81,6 +81,19 @@ class ScratchFolder:
         self._file_system.deleteOnExit(self._location)
         return self._spark.read.schema(rows.schema).parquet(self.path), observation.get if totals else {}
 
+    def write_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Fill the folder with a file per bucket of `key`; the rows as read back are joined by it without a shuffle.
+
+        Spark learns of buckets only from the catalog. The entry is dropped again at once, as the scan keeps its layout.
+        """
+        writer = rows.repartition(buckets, key).write.options(**folders.UNMARKED).bucketBy(buckets, key)
+        writer.saveAsTable(self.name, format="parquet", path=folders.full_path(self._spark, self.path))
+        self._file_system.deleteOnExit(self._location)
+        try:
+            return self._spark.table(self.name)
+        finally:
+            self._spark.sql(f"DROP TABLE {self.name}")
+
     def discard(self) -> None:
         """Remove the folder, once nothing reads it any more."""
         self._file_system.delete(self._location, True)

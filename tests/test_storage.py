@@ -179,3 +179,12 @@ def test_steps_side_by_side_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, {"bad": lambda: 1 / 0, "good": lambda: finished.append(spark.range(3).count())})
     assert finished == [3]
+
+
+def test_a_bucketed_scratch_folder_has_a_file_per_bucket_and_leaves_nothing_behind(spark):
+    tables = spark.catalog.listTables()
+    with scratch.ScratchFolder(spark, "bucketed") as folder:
+        rows = folder.write_bucketed(spark.range(100, numPartitions=5), "id", buckets=3)
+        assert len(rows.inputFiles()) == 3 and spark.catalog.listTables() == tables
+        assert_rows(rows.groupBy("id").count(), [(number, 1) for number in range(100)])
+    assert folders.list_names(spark, folder.path) == []
