@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import read_documents
+from reelmill.llm.corpus import bucket_count, read_documents
 from reelmill.llm.exact_copies import drop_exact_copies
 from reelmill.llm.near_copies import drop_near_copies
 from reelmill.llm.packing import packed_pieces
@@ -76,11 +76,17 @@ STAGES = [
     ("substring_dedup", substring_dedup),
     ("packing", packing),
 ]
+# The stages whose successors join their findings to the documents by id.
+BEFORE_JOINS = {"quality_filter", "exact_dedup", "near_dedup"}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Each hands its result on as Parquet in the shared folder."""
+    """Apply all stages to the documents of a data folder. Each hands its result on as Parquet in the shared folder.
+
+    That Parquet is bucketed by `doc_id` where joins follow, so the texts are shuffled by id once instead of six times.
+    """
     docs = read_documents(spark, sf_dir)
+    buckets = bucket_count(docs)
     for name, stage in STAGES:
-        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir), name)
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir), name, buckets if name in BEFORE_JOINS else 0)
     return docs

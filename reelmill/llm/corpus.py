@@ -62,11 +62,23 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "inner", *, few: boo
     return docs.join(findings.hint("broadcast" if few else "shuffle_hash"), "doc_id", how)
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """As many buckets as tasks read the table `docs`, but no fewer than a shuffle has partitions.
+
+    Of two sides that are both partitioned by its key, a join shuffles the one with fewer partitions.
+    """
+    setting = docs.sparkSession.conf.get
+    least, most = int(setting("spark.sql.shuffle.partitions")), int(setting("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(docs.rdd.getNumPartitions(), least), most)
+
+
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `doc_id` in `chosen`."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return attach(rows.withColumn("copy", copy).where("copy = 1"), chosen.select("doc_id"), "semi").select("row.*")
+    kept = attach(rows.withColumn("copy", copy).where("copy = 1"), chosen.select("doc_id"), "semi")
+    # The id outside the struct is the one that Spark knows the rows to be partitioned by.
+    return kept.select(*(name if name == "doc_id" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def sample_texts(docs: DataFrame, labelled: DataFrame, size: int) -> tuple[DataFrame, dict[str, int]]:

@@ -131,10 +131,10 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return store_measured(rows, purpose)[0]
 
 
-def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """Store what `steps` returns, and then remove all that it has stored on the way."""
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str, buckets: int = 0) -> DataFrame:
+    """Store what `steps` returns, in `buckets` by `doc_id` if any, and then remove all that it stored on the way."""
     outcome = ScratchFolder(spark, purpose)
     with scratch_scope():
         rows = steps()
         with _freeing_shuffle_files(spark):
-            return outcome.write(rows)[0]
+            return outcome.write_bucketed(rows, "doc_id", buckets) if buckets else outcome.write(rows)[0]

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from reelmill.llm import corpus
-from reelmill.storage.scratch import unique_name
+from reelmill.llm.tasks import store_outcome
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -16,7 +17,7 @@ def shuffles_text(capsys, settings):
     def inspect(rows):
         rows.explain("formatted")
         shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
-        return any(re.search(r"\b(text|row)#", columns) for columns in shuffled)
+        return any(re.search(r"(text|row)#", columns) for columns in shuffled)
 
     return inspect
 
@@ -28,7 +29,7 @@ def docs(spark):
 
 @pytest.fixture
 def findings(spark):
-    return spark.range(10).selectExpr("xxhash64(id) AS doc_id", "id AS finding")
+    return spark.range(10).selectExpr("xxhash64(id) AS doc_id").groupBy("doc_id").count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -38,9 +39,9 @@ def test_few_findings_travel_to_the_texts(docs, findings, shuffles_text, how):
 
 
 def test_a_bucketed_corpus_meets_any_number_of_findings_in_place(spark, docs, findings, shuffles_text):
-    name = unique_name("documents")
-    docs.write.bucketBy(8, "doc_id").saveAsTable(name)
-    bucketed = spark.table(name)
+    buckets = corpus.bucket_count(docs)
+    bucketed = store_outcome(spark, lambda: docs, "documents", buckets)
+    assert_rows(corpus.keep_once(bucketed, findings), corpus.keep_once(docs, findings).collect())
     assert shuffles_text(corpus.keep_once(docs, findings))
-    assert not shuffles_text(corpus.keep_once(bucketed, findings))
+    assert not shuffles_text(corpus.keep_once(bucketed, findings).repartition(buckets, "doc_id"))
     assert not shuffles_text(corpus.attach(corpus.identified_texts(bucketed), findings, "left"))
