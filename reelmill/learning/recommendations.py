@@ -49,7 +49,9 @@ def recommend(uses: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
         overall = reach.groupBy("tag").agg(F.lit(EVERYONE).alias("community"), F.sum("authors").alias("authors"))
         reach = reach.unionByName(overall)
 
-    offers = lookup(numbered_copies(authors, needed, "place"), _rankings(reach), ["community", "place"])
+    # Spark takes these rows for one per author and would broadcast them, though there are more than `uses` has.
+    places = numbered_copies(authors, needed, "place").hint("merge")
+    offers = lookup(places, _rankings(reach), ["community", "place"])
     unused = offers.join(uses, USE, "left_anti")
     return first_rows(unused, ["yt_user"], ["place"], count, "rank").select("yt_user", "rank", "tag")
 

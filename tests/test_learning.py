@@ -145,6 +145,13 @@ def test_recommendations_ignore_the_held_out_months(spark, sample_dir):
     assert_rows(recommendations.tested_recommendations(retagged).drop("hit"), expected)
 
 
+def test_the_places_that_authors_look_up_do_not_pass_through_a_broadcast(spark, capsys):
+    uses = spark.range(2_000).selectExpr("string(id % 20) AS yt_user", "string(id % 500) AS tag").distinct()
+    recommendations.recommend(uses).explain("formatted")
+    moved = re.findall(r"(\w*)Exchange\nInput .*yt_user.*place", capsys.readouterr().out)
+    assert moved and "Broadcast" not in moved
+
+
 def test_many_authors_with_few_different_sets_of_tags_form_as_many_communities(table):
     uses = [(f"author{n}", f"set{n % 5} tag{tag}") for n in range(3_000) for tag in range(n % 5 + 1)]
     found = communities.author_communities(table("yt_user string, tag string", *uses))
