@@ -4,16 +4,22 @@ An author is the TF-IDF vector of their distinct tags, and authors are clustered
 centres are tables with one row per tag, so the vocabulary has no bound. Asked for just the wanted number of
 clusters, k-means often splits one community and lumps two others together. So it is asked for several times as
 many, and the clusters that are most alike are then merged. No author is ever compared with another.
+
+The vectors are written once, in blocks of whole authors, and stay there. An iteration sends each block the centres'
+totals for the tags that it uses, once however many of its authors use them, and gets the block's sums back.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
-from reelmill.storage.scratch import LoopState, materialize
+from reelmill.session import joins_within_buckets
+from reelmill.storage.scratch import LoopState, ScratchFolder, materialize
 
 COMMUNITIES = 12
 CLUSTERS_PER_COMMUNITY = 3
@@ -24,6 +30,10 @@ SETTLED = 0.005
 LEAST_WEIGHT = 0.01
 # Cosines are compared in this many digits, so that the order of summation breaks no tie.
 COSINE_DIGITS = 9
+# One task takes about this many (author, tag) pairs, or fewer if cores would be left idle.
+BLOCK_USES = 1_000_000
+
+AUTHOR = ["yt_user", "block"]
 
 
 def author_communities(uses: DataFrame, count: int = COMMUNITIES) -> DataFrame:
@@ -31,13 +41,22 @@ def author_communities(uses: DataFrame, count: int = COMMUNITIES) -> DataFrame:
 
     The community is null for an author who has no tag in common with any of them.
     """
-    vectors = materialize(_unit_vectors(uses), "vectors")
-    authors = vectors.groupBy("yt_user").agg(F.count("*").alias("tags"), F.bool_or("shared").alias("shares"))
+    spark = uses.sparkSession
+    authors, size = uses.agg(F.count_distinct("yt_user"), F.count("*")).first()
+    blocks = max(math.ceil(size / BLOCK_USES), spark.sparkContext.defaultParallelism)
+    vectors = ScratchFolder(spark, "vectors").write_bucketed(_unit_vectors(uses, authors, blocks), "block", blocks)
+    with joins_within_buckets(spark):
+        return _communities(vectors, count)
+
+
+def _communities(vectors: DataFrame, count: int) -> DataFrame:
+    authors = vectors.groupBy(*AUTHOR).agg(F.count("*").alias("tags"), F.bool_or("shared").alias("shares"))
     clusters = count * CLUSTERS_PER_COMMUNITY
     drawn = authors.where("shares").orderBy(F.xxhash64("yt_user"), "yt_user").take(clusters)
     if not drawn:
         return authors.select("yt_user", F.lit(None).cast("int").alias("community"), "tags")
 
+    vocabularies = materialize(vectors.select("tag", "block").distinct(), "vocabularies")
     seeds = F.lit([author.yt_user for author in drawn])
     placed = vectors.withColumn("cluster", F.array_position(seeds, F.col("yt_user")).cast("int") - 1)
     squares = (F.sum(F.when(F.col("cluster") == cluster, F.col("total") ** 2)) for cluster in range(clusters))
@@ -46,44 +65,59 @@ def author_communities(uses: DataFrame, count: int = COMMUNITIES) -> DataFrame:
     for _ in range(ITERATIONS):
         sums = placed.where("cluster >= 0").groupBy("tag", "cluster").agg(F.sum("weight").alias("total"))
         centres, found = loop.advance(sums, lengths=lengths)
-        nearest = _nearest_centres(vectors, centres, found["lengths"])
+        nearest = _nearest_centres(vectors, vocabularies, centres, found["lengths"])
         before, compactness = compactness, sum(found["lengths"])
         if compactness < before * (1 + SETTLED):
             break
-        placed = lookup(vectors, nearest, ["yt_user"])
+        placed = vectors.join(nearest.hint("shuffle_hash"), AUTHOR)
 
     community = F.get(F.lit(merge_clusters(_dot_products(centres, clusters), count)), "cluster")
-    labelled = authors.join(nearest, "yt_user", "left").select("yt_user", community.alias("community"), "tags")
-    return materialize(labelled, "communities")
+    labelled = authors.join(nearest.hint("shuffle_hash"), AUTHOR, "left")
+    return materialize(labelled.select("yt_user", community.alias("community"), "tags"), "communities")
 
 
-def _unit_vectors(uses: DataFrame) -> DataFrame:
-    """The `weight` of each author's tags, and whether each is `shared` with others.
+def _block(spark: SparkSession, blocks: int) -> Column:
+    """An author's block. Consecutive numbers would crowd some buckets, so one number is picked for each bucket."""
+    numbers = spark.range(32 * blocks).groupBy(F.pmod(F.hash("id"), blocks)).agg(F.min("id").alias("id"))
+    picked = sorted(row.id for row in numbers.collect())
+    return F.get(F.lit(picked), F.pmod(F.hash("yt_user"), len(picked))).cast("bigint")
+
+
+def _unit_vectors(uses: DataFrame, authors: int, blocks: int) -> DataFrame:
+    """Each author's `block`, the `weight` of their tags, and whether each is `shared` with others.
 
     A tag weighs by its rarity, shrunk where so few authors use it that it hardly ties any together.
     """
     tags = uses.groupBy("tag").agg(F.count("*").alias("authors"))
-    rarity = F.log(uses.select("yt_user").distinct().count() / F.col("authors"))
+    rarity = F.log(authors / F.col("authors"))
     weight = rarity * (F.col("authors") - 1) / (F.col("authors") + 1) + LEAST_WEIGHT
-    weighted = lookup(uses, tags, ["tag"]).withColumn("weight", weight)
-    lengths = weighted.groupBy("yt_user").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return lookup(weighted, lengths, ["yt_user"]).selectExpr(
-        "yt_user", "tag", "weight / length AS weight", "authors > 1 AS shared"
+    weighted = lookup(uses, tags, ["tag"]).withColumn("block", _block(uses.sparkSession, blocks))
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy(*AUTHOR)))
+    return weighted.repartition(blocks, "block").select(
+        *AUTHOR, "tag", (weight / length).alias("weight"), (F.col("authors") > 1).alias("shared")
     )
 
 
-def _nearest_centres(vectors: DataFrame, centres: DataFrame, lengths: list[float]) -> DataFrame:
-    """Each author's `cluster` by cosine. A tag meets one row for each cluster that uses it."""
-    cosine = F.sum(F.col("weight") * F.col("total")) / F.get(F.lit(list(lengths)), "cluster")
-    cosines = lookup(vectors, centres, ["tag"]).groupBy("yt_user", "cluster").agg(cosine.alias("cosine"))
+def _by_tag(centres: DataFrame) -> DataFrame:
+    return centres.groupBy("tag").agg(F.collect_list(F.struct("cluster", "total")).alias("totals"))
+
+
+def _nearest_centres(
+    vectors: DataFrame, vocabularies: DataFrame, centres: DataFrame, lengths: list[float]
+) -> DataFrame:
+    """Each author's `cluster` by cosine. The products of weights and totals are summed in the task that makes them."""
+    packed = _by_tag(centres).selectExpr("tag", "totals.cluster AS clusters", "totals.total AS totals")
+    sent = lookup(vocabularies, packed.hint("merge"), ["tag"])
+    met = vectors.join(sent.hint("merge"), ["tag", "block"]).select("*", F.posexplode("clusters").alias("n", "cluster"))
+    cosine = F.sum(F.col("weight") * F.get("totals", "n")) / F.get(F.lit(list(lengths)), "cluster")
+    cosines = met.groupBy(*AUTHOR, "cluster").agg(cosine.alias("cosine"))
     order = F.round(F.col("cosine") * 10**COSINE_DIGITS) * len(lengths) - F.col("cluster")
-    return cosines.groupBy("yt_user").agg(F.max_by("cluster", order).alias("cluster"))
+    return cosines.groupBy(*AUTHOR).agg(F.max_by("cluster", order).alias("cluster"))
 
 
 def _dot_products(centres: DataFrame, clusters: int) -> np.ndarray:
     """The dot product of every two clusters' sums, as a matrix of `clusters` rows and columns."""
-    by_tag = centres.groupBy("tag").agg(F.collect_list(F.struct("cluster", "total")).alias("totals"))
-    pairs = by_tag.selectExpr("explode(totals) AS a", "totals").selectExpr("a", "explode(totals) AS b")
+    pairs = _by_tag(centres).selectExpr("explode(totals) AS a", "totals").selectExpr("a", "explode(totals) AS b")
     products = np.zeros((clusters, clusters))
     for a, b, product in pairs.groupBy("a.cluster", "b.cluster").agg(F.expr("sum(a.total * b.total)")).collect():
         products[a, b] = product

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,9 @@ T = TypeVar("T")
 
 CONCURRENT_STEPS = 4
 
+# Threads take turns at changing a setting, so that each restores the session's own value.
+_changing = RLock()
+
 # Results depend on none of these; they keep large runs fast and within memory.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,6 +45,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def joins_within_buckets(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, rows that are bucketed by just one of a join's keys are joined where they lie."""
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    with _changing:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent steps at once, so that the tail of one doesn't leave executors idle.
 

@@ -1,6 +1,7 @@
 """Learned results beat simple baselines on held-out data, and held-out data never reaches a model."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.learning import communities, forecasts, likes, recommendations, regression, segments, topics
 from reelmill.sources.sources_sql import TAGGED_POSTS
 from reelmill.sources.tables import load
+from reelmill.storage.scratch import LoopState
 from tests.support import assert_rows, at, duckdb_result, reading, rows_of
 
 # How many calendar months a post is older than the latest.
@@ -159,6 +161,21 @@ def test_many_authors_with_few_different_sets_of_tags_form_as_many_communities(t
     assert_rows(sizes.drop("community"), [([tags], 600) for tags in range(1, 6)])
 
 
+def test_no_author_is_shuffled_or_broadcast_while_the_clusters_settle(spark, monkeypatch, capsys):
+    advance = LoopState.advance
+
+    def explaining(loop, rows, **totals):
+        rows.explain("formatted")
+        return advance(loop, rows, **totals)
+
+    monkeypatch.setattr(LoopState, "advance", explaining)
+    uses = spark.range(2_000).selectExpr("string(id % 200) AS yt_user", "string(hash(id) % 50) AS tag").distinct()
+    assert communities.author_communities(uses).dropna().count() == 200
+    moved = re.findall(r"Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len(moved) > 1 and not any("yt_user" in columns for columns in moved)
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_clusters_that_point_the_same_way_are_merged():
     sums = np.array([[9.0, 1, 0], [0, 7, 0], [5, 0, 1], [0, 0, 6], [1, 8, 0], [0, 0, 0]])
     groups = communities.merge_clusters(sums @ sums.T, 3)
