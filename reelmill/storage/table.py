@@ -133,6 +133,11 @@ class Table:
         rows = self._scan(write)
         return (rows if write.is_snapshot else rows.where("NOT _removed")).select(*self.schema.names)
 
+    def written_rows(self) -> int:
+        """How many rows a full read goes through, replaced ones included. Counting them needs no shuffle."""
+        scans = [self._scan(write) for write in self._current(None)]
+        return union_all(scans).count() if scans else 0
+
     def touched_by(self, staged: Write, column: str) -> DataFrame:
         """The distinct values of `column` in the rows that staged changes add and in those they replace."""
         added = self.rows_of(staged)

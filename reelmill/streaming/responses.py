@@ -18,11 +18,14 @@ from reelmill.plans.refresh import followed_playlists, loaded_posts
 from reelmill.sources.tables import Inputs, load, load_all
 from reelmill.sources.video_site import Answers
 from reelmill.storage.lake import Lake, TableSpec
-from reelmill.storage.scratch import ScratchFolder, unique_name
+from reelmill.storage.scratch import materialize, materialize_measured, scratch_scope, unique_name
 from reelmill.streaming.landing import replay
 from reelmill.streaming.sinks import for_each_batch, upsert_stream
 
 REFRESH_STREAM = "refresh_posts"
+# A batch is large if it concerns more videos than are cheap to broadcast, and this share of the table's rows.
+FEW_VIDEOS = 50_000
+LARGE_SHARE = 0.25
 
 HEALTH_WINDOW = "5 minutes"
 IDS_PER_BLOCK = 1024
@@ -70,32 +73,49 @@ def refresh_as_landed(
     Now and then a later answer unties a playlist again, which no merge can undo. So the rows that the stream
     replaces are kept too. Those videos are then worked out anew, from the log of all runs and from what other jobs
     had put into these rows. Without `watchlist`, the lake's is read, as it is at the start.
+
+    A small batch looks its videos up and writes only them. For a large one, each look-up would be one more shuffle
+    of the table or the log, so it is merged in one pass into a new snapshot, like a daily load.
     """
     watchlist = lake.table(WATCHLIST).read() if watchlist is None else watchlist
     posts, replaced = lake.table(POSTS), f"{lake.stream_folder(REFRESH_STREAM)}/replaced"
     answers = AnswerLog(lake, Answers.parse(responses))
 
+    def kept(folder: str) -> DataFrame:
+        return lake.spark.read.schema(posts.schema).parquet(folder, recursiveFileLookup=True)
+
+    def redone(videos: DataFrame, log: Answers) -> DataFrame:
+        concerned = _about(videos, log)
+        states = lookup(kept(replaced), videos, ["video_id"], "left_semi")
+        reloaded = loaded_posts(followed_playlists(watchlist, log), concerned)
+        return POST_MERGE.without(states, concerned.listings, reloaded)
+
+    @scratch_scope()
     def refresh(batch: DataFrame, number: int) -> None:
         run_dates = answers.append(batch, number)
         log = answers.read()
         runs = log.where(F.col("run_date").isin(run_dates))
-        with ScratchFolder(lake.spark, "playlists") as for_playlists, ScratchFolder(lake.spark, "videos") as for_videos:
-            then_and_now = _playlists_then_and_now(watchlist, runs, number)
-            playlists, found = for_playlists.write(then_and_now, untied=F.count_if(F.isnull("now")))
-            videos, _ = for_videos.write(_concerned_videos(playlists, runs, number))
-            # Each attempt keeps its own copy: after a crash, the table may already have the batch.
-            before = f"{replaced}/{unique_name(f'batch_{number}')}"
-            posts.matching(videos).write.parquet(before)
-            reader = lake.spark.read.schema(posts.schema).option("recursiveFileLookup", True)
-            if found["untied"]:
-                concerned = _about(videos, log)
-                states = lookup(reader.parquet(replaced), videos, ["video_id"], "left_semi")
-                reloaded = loaded_posts(followed_playlists(watchlist, log), concerned)
-                rows = POST_MERGE.without(states, concerned.listings, reloaded)
-            else:
-                loaded = loaded_posts(playlists.where("now").select(*PLAYLIST), _about(videos, runs))
-                rows = POST_MERGE.merged(reader.parquet(before), loaded)
-            posts.upsert(rows, replacing=videos)
+        then_and_now = _playlists_then_and_now(watchlist, runs, number)
+        playlists, found = materialize_measured(then_and_now, "playlists", untied=F.count_if(F.isnull("now")))
+        videos, counted = materialize_measured(_concerned_videos(playlists, runs, number), "videos", size=F.count("*"))
+        is_large = counted["size"] > FEW_VIDEOS and counted["size"] >= LARGE_SHARE * posts.written_rows()
+
+        followed = playlists.where("now").select(*PLAYLIST)
+        if is_large:
+            stored, loaded = posts.read(), loaded_posts(followed, runs).join(videos, "video_id", "left_semi")
+        else:
+            stored, loaded = posts.matching(videos), loaded_posts(followed, _about(videos, runs))
+        # Each attempt keeps its own copy: after a crash, the table may already have the batch.
+        before = f"{replaced}/{unique_name(f'batch_{number}')}"
+        stored.write.parquet(before)
+        rows, untied = POST_MERGE.merged(kept(before), loaded), None
+        if found["untied"]:
+            untied = materialize(_videos_on(playlists.where("now IS NULL"), runs).distinct(), "untied")
+            rows = rows.join(untied, "video_id", "left_anti").unionByName(redone(untied, log))
+        if is_large:
+            posts.overwrite(rows)
+        else:
+            posts.upsert(rows, replacing=untied)
 
     return for_each_batch(lake, REFRESH_STREAM, answers.entries, refresh, every)
 
@@ -112,12 +132,15 @@ def _about(videos: DataFrame, log: Answers) -> Answers:
     return log._replace(listings=listings, stats=stats)
 
 
+def _videos_on(playlists: DataFrame, log: Answers) -> DataFrame:
+    return lookup(log.listings, playlists, PLAYLIST, "left_semi").select("video_id")
+
+
 def _concerned_videos(playlists: DataFrame, log: Answers, number: int) -> DataFrame:
     """The videos that the batch names, and those on playlists which it made followed or unfollowed."""
     switched = playlists.where(F.isnull("then") | F.isnull("now"))
     named = (rows.where(F.col("batch") == number) for rows in (log.listings, log.stats))
-    on_switched = lookup(log.listings, switched, PLAYLIST, "left_semi")
-    return union_all([*named, on_switched]).select("video_id").dropna().distinct()
+    return union_all([*named, _videos_on(switched, log)]).select("video_id").dropna().distinct()
 
 
 def count_fetches(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Streams after a crash between writing a batch and recording it, and with chosen orders of arrival."""
 
+from contextlib import suppress
 from functools import partial
 
 import pytest
@@ -158,3 +159,40 @@ def test_undoing_a_playlist_keeps_what_other_jobs_merged_before_and_after(lake,
     assert rows_of(stored_posts(lake), "video_id", "views") == [("after", 9), ("before", 0), ("only streamed", 0)]
     deliver(job, table("api_responses", response(5, "uploads", "c1")))
     assert rows_of(stored_posts(lake), "video_id", "channel_id", "views") == [("after", "c1", 9), ("before", "c1", 3)]
+
+
+def test_only_the_videos_of_an_untied_playlist_are_removed_and_redone(spark, lake, table, deliver):
+    job = partial(responses.refresh_as_landed, watchlist=table("watchlist", ("@ana", None, True, None)))
+    ties = response(1, "channel", "ana", channel_item("c1")), response(2, "uploads", "c1", uploads_item("p1"))
+    deliver(job, table("api_responses", *ties, response(3, "playlist", "p1", *map(playlist_item, ["gone", "both"]))))
+    page = response(5, "playlist", "p2", *map(playlist_item, ["both", "new"]))
+    deliver(job, table("api_responses", response(4, "uploads", "c1", uploads_item("p2")), page))
+    assert rows_of(stored_posts(lake), "video_id") == [("both",), ("new",)]
+    stored = lake.table(POSTS)
+    written = spark.read.parquet(f"{stored.folder}/{stored.history()[-1].folder}")
+    assert rows_of(written, "video_id", "_removed") == [("both", False), ("both", True), ("gone", True), ("new", False)]
+
+
+def test_large_batches_are_merged_into_snapshots_and_count_once_after_a_crash(spark, messy_dir, monkeypatch):
+    publish, published = Table.publish, []
+
+    def publish_and_crash(self, write):
+        publish(self, write)
+        published.append(write)
+        if len(published) == 1 + landing.DELIVERIES:
+            raise InterruptedError
+
+    def replay_with_restart(lake, archive, job):
+        def restarting(lake, rows):
+            with suppress(StreamingQueryException):
+                job(lake, rows).awaitTermination()
+            return job(lake, rows)
+
+        landing.replay(lake, archive, restarting)
+
+    monkeypatch.setattr(responses, "FEW_VIDEOS", 0)
+    monkeypatch.setattr(responses, "replay", replay_with_restart)
+    monkeypatch.setattr(Table, "publish", publish_and_crash)
+    _, expected = duckdb_result(messy_dir, streams_sql.STREAM_REFRESH_RESPONSES_SQL)
+    assert_rows(responses.run_stream_refresh_responses(spark, messy_dir), expected)
+    assert [write.is_snapshot for write in published] == [True] * (2 + landing.DELIVERIES)
